@@ -1,0 +1,46 @@
+"""The few file system calls that DataFrames don't offer, for any file system that Spark can write to."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, target = _locate(spark, path)
+    return system.exists(target)
+
+
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of the entries of ``folder``; none if it doesn't exist."""
+    system, target = _locate(spark, folder)
+    return [status.getPath().toString() for status in system.listStatus(target)] if system.exists(target) else []
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file unless there is one."""
+    system, target = _locate(spark, path)
+    system.createNewFile(target)
+
+
+class OwnFolder:
+    """A folder with a fresh random name, made in this run. Nothing else is ever deleted by the library."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/{uuid.uuid4().hex}"
+        self._system, self._target = _locate(spark, self.path)
+
+    def remove(self) -> None:
+        """Delete the folder."""
+        self._system.delete(self._target, True)
+
+    def remove_entries(self, names: set[str]) -> None:
+        """Delete those of the folder's own entries that have one of the names."""
+        for status in self._system.listStatus(self._target):
+            if status.getPath().getName() in names:
+                self._system.delete(status.getPath(), True)
+
+
+def _locate(spark: SparkSession, path: str):
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), target
