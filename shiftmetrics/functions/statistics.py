@@ -9,6 +9,11 @@ def is_finite(value: Column | str) -> Column:
     return F.abs(value) < float("inf")
 
 
+def weighted_mean(value: str, weight: Column) -> Column:
+    """Aggregates to the weighted mean over the rows that have a weight; null if the weights sum to 0."""
+    return F.try_divide(F.sum(F.col(value) * weight), F.sum(weight))
+
+
 def statistics_of(value: Column | str = "valor") -> list[Column]:
     """Aggregates ``min``, ``avg``, ``max`` and ``count`` over the non-null values."""
     return [
@@ -23,7 +28,7 @@ def combined_statistics() -> list[Column]:
     """Aggregates rows that hold the four statistics into those of all their values together."""
     return [
         F.min("min").alias("min"),
-        F.try_divide(F.sum(F.col("avg") * F.col("count")), F.sum("count")).alias("avg"),
+        weighted_mean("avg", F.col("count")).alias("avg"),
         F.max("max").alias("max"),
         F.sum("count").alias("count"),
     ]

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftmetrics.functions.clock import HOUR, floor_time, window_day
+from shiftmetrics.functions.clock import HOUR, Period, as_utc, floor_time, window_day
 from shiftmetrics.functions.indicators import LOAD
 from shiftmetrics.functions.statistics import is_finite, statistics_of
 from shiftmetrics.functions.time_labels import hour_label, read_hour_label
@@ -41,6 +41,12 @@ def with_hour(stored: DataFrame) -> DataFrame:
     return stored.withColumn("hour", read_hour_label("fecha")).where(F.col("hour").isNotNull())
 
 
+def stored_in(stored: DataFrame, period: Period) -> DataFrame:
+    """The stored rows whose hour begins in ``period``. Labels sort like times, so the scan skips the others."""
+    first, last = (as_utc(bound).strftime("%Y-%m-%dT%H:00") for bound in period)
+    return with_hour(stored.where(F.col("fecha").between(first, last))).where(period.contains("hour")).drop("hour")
+
+
 def has_statistics() -> Column:
     """Whether a stored row summarises at least one value, in finite numbers."""
     return (F.col("count") > 0) & is_finite("min") & is_finite("avg") & is_finite("max")
