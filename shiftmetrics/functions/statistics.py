@@ -14,6 +14,11 @@ def weighted_mean(value: str, weight: Column) -> Column:
     return F.try_divide(F.sum(F.col(value) * weight), F.sum(weight))
 
 
+def pearson(left: Column | str, right: Column | str) -> Column:
+    """Aggregates to Pearson's correlation; null, where Spark's ``corr`` would fail, if a side is constant."""
+    return F.try_divide(F.covar_pop(left, right), F.stddev_pop(left) * F.stddev_pop(right))
+
+
 def statistics_of(value: Column | str = "valor") -> list[Column]:
     """Aggregates ``min``, ``avg``, ``max`` and ``count`` over the non-null values."""
     return [

@@ -28,6 +28,11 @@ def so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def before(window: WindowSpec) -> WindowSpec:
+    """The window's rows up to, not including, the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def with_positions(blocks: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``position``, the running sum of ``weight`` within a key, and the key's ``total``. Keys are not null."""
     across = Window.partitionBy(*keys)

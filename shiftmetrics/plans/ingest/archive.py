@@ -6,24 +6,22 @@ from pyspark.sql import functions as F
 from shiftmetrics.functions.clock import utc_date, week_hour
 from shiftmetrics.functions.time_labels import ENGLISH_WEEKDAYS, clock_time, second_label, weekday_name
 from shiftmetrics.operators.lines import parse_samples, rejected_lines
-from shiftmetrics.schemas import MESSAGE_ID, SERIES
+from shiftmetrics.schemas import MESSAGE_ID, REJECTS, SAMPLES, SERIES
 from shiftmetrics.sources.tables import DataFolder
 from shiftmetrics.stores.table import PartitionedTable
 from shiftmetrics.workspace import new_folder
 
-_PLACE = "msg_partition bigint, msg_offset bigint, msg_time timestamp, arrival_day date"
-
 
 def archive_samples(metric_messages: DataFrame, path: str) -> DataFrame:
     """Add the samples that the archive at ``path`` doesn't hold yet, and return all it holds."""
-    archive = _by_arrival(metric_messages.sparkSession, path, "ts timestamp, nodo string, indicador string, valor double")
+    archive = _by_arrival(metric_messages.sparkSession, path, SAMPLES)
     _add_new(archive, parse_samples(metric_messages), metric_messages)
     return archive.read()
 
 
 def quarantine_bad_lines(metric_messages: DataFrame, path: str) -> DataFrame:
     """Add the bad lines, with their reasons and original bytes, that ``path`` lacks, and return all it holds."""
-    quarantine = _by_arrival(metric_messages.sparkSession, path, "reason string, line string, msg_value binary")
+    quarantine = _by_arrival(metric_messages.sparkSession, path, REJECTS)
     _add_new(quarantine, rejected_lines(metric_messages), metric_messages)
     return quarantine.read()
 
@@ -42,7 +40,7 @@ def label_with_calendar(samples: DataFrame) -> DataFrame:
 
 def _by_arrival(spark: SparkSession, path: str, columns: str) -> PartitionedTable:
     """Messages are read in arrival order, so this layout needs no shuffle, and wrong clocks can't scatter it."""
-    return PartitionedTable(spark, path, f"{_PLACE}, {columns}", ["arrival_day"])
+    return PartitionedTable(spark, path, f"{columns}, arrival_day date", ["arrival_day"])
 
 
 def _add_new(table: PartitionedTable, rows: DataFrame, messages: DataFrame) -> None:

@@ -19,6 +19,9 @@ MESSAGES = (
     "msg_offset bigint, msg_partition bigint, topic string, msg_key binary, msg_value binary, "
     "msg_time timestamp, time_type int"
 )
+MESSAGE_PLACE = "msg_time timestamp, msg_partition bigint, msg_offset bigint"
+SAMPLES = f"{MESSAGE_PLACE}, ts timestamp, nodo string, indicador string, valor double"
+REJECTS = f"{MESSAGE_PLACE}, reason string, line string, msg_value binary"
 BATCH_ROWS = (
     "fecha string, turno string, grupo string, nodo string, indicador string, "
     "min double, avg double, max double, count bigint"

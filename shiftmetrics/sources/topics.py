@@ -29,9 +29,10 @@ class KafkaTopic:
         records = spark.read.format("kafka").options(**self.reader_options(since)).load()
         return _appended_since(from_kafka_records(records), since)
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """Messages as they arrive. A new stream begins at the topic's end unless ``startingOffsets`` is set."""
-        return from_kafka_records(spark.readStream.format("kafka").options(**self.reader_options()).load())
+    def stream(self, spark: SparkSession, *, from_start: bool = False) -> DataFrame:
+        """Messages as they arrive. A new stream begins at the topic's end, or with ``from_start`` at its start."""
+        options = {"startingOffsets": "earliest" if from_start else "latest", **self.reader_options()}
+        return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
     def reader_options(self, since: datetime | None = None) -> dict[str, str]:
         """The connector options for a read; with ``since`` the brokers skip older messages themselves."""
@@ -57,8 +58,8 @@ class ParquetTopic:
         """All messages in the dump, or those appended from ``since`` on."""
         return _appended_since(spark.read.schema(schemas.MESSAGES).options(**self.options).parquet(self.path), since)
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """The messages of the files present, then of those that arrive."""
+    def stream(self, spark: SparkSession, *, from_start: bool = True) -> DataFrame:
+        """The messages of the files present, then of those that arrive. A dump is always read from its start."""
         # A file stream refuses the path of a single file, but takes a pattern that matches only it.
         folder, name = posixpath.split(self.path.rstrip("/"))
         pattern = posixpath.join(folder, f"{{{name}}}") if name.endswith(".parquet") else self.path

@@ -120,3 +120,14 @@ class PartitionedTable:
         columns = [*self.columns, _CHANGE] if _CHANGE in rows.columns else self.columns
         ordered = rows.select(*columns).sortWithinPartitions(*self.partition_by, *self.sort_by)
         return ordered.write.partitionBy(*self.partition_by)
+
+
+class BatchLog(PartitionedTable):
+    """Rows that a stream appends, in one folder per micro-batch."""
+
+    def __init__(self, spark: SparkSession, path: str, row_schema: str):
+        super().__init__(spark, path, f"{row_schema}, batch string", partition_by=["batch"])
+
+    def write_batch(self, rows: DataFrame, batch: str) -> None:
+        """Add a micro-batch. Written again, it replaces its own folder and so adds nothing."""
+        self.replace_partitions(rows.withColumn("batch", F.lit(batch)))

@@ -43,8 +43,8 @@ class BatchView(PartitionedTable):
 class SpeedView(PartitionedTable):
     """Every streamed sample with its shift and group, in one folder per window day and micro-batch."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        schema = f"{SPEED_ROWS}, window_day date, batch string"
+    def __init__(self, spark: SparkSession, path: str, row_schema: str = SPEED_ROWS):
+        schema = f"{row_schema}, window_day date, batch string"
         super().__init__(spark, path, schema, partition_by=["window_day", "batch"], sort_by=["nodo", "fecha"])
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
