@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shiftmetrics.operators.labels import Specs
 from shiftmetrics.plans.specs.shifts import validate_calendar
 from shiftmetrics.sources.topics import Topic, open_topic
-from shiftmetrics.stores import files
+from shiftmetrics import files
 from shiftmetrics.stores.connector import ConnectorStore
 from shiftmetrics.stores.console import print_rows
 
@@ -101,7 +101,8 @@ def load_specs(spark: SparkSession, args: Namespace) -> Specs:
     """The current groups and shifts, after reporting invalid shift records."""
     messages = spec_topic(args).read(spark)
     validate_calendar(messages, strict=args.strict_shifts)
-    return Specs(messages, wrap=not args.no_wrap)
+    specs = Specs.load(messages)
+    return specs.without_wrap() if args.no_wrap else specs
 
 
 def add_connector(parser: ArgumentParser) -> None:

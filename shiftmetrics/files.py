@@ -11,6 +11,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in the file at ``path`` or in all files below it; 0 if there is nothing."""
+    system, target = _locate(spark, path)
+    return system.getContentSummary(target).getLength() if system.exists(target) else 0
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The paths of the entries of ``folder``; none if it doesn't exist."""
     system, target = _locate(spark, folder)

@@ -27,17 +27,19 @@ _SS = "lpad(CAST(pmod({seconds}, 60) AS STRING), 2, '0')"
 _HOUR_LABEL = f"concat({_DATE}, 'T', {_HH}, ':00')"
 _CLOCK_HOUR = f"concat({_HH}, ':00:00')"
 _CLOCK_TIME = f"concat({_HH}, ':', {_MM}, ':', {_SS})"
-_DAY_NUMBER = (
+# A Spanish day name as 0 to 6, whatever its case and accents; null if it is unknown.
+DAY_NUMBER = (
     f"CAST(nullif(find_in_set(translate(lower(trim({{day}})), 'éá', 'ea'), '{','.join(SPANISH_WEEKDAYS)}'), 0)"
     " - 1 AS INT)"
 )
-_HOUR_NUMBER = "try_cast(regexp_extract(concat({clock}, ':'), '^(2[0-4]|[01]?[0-9]):', 1) AS INT)"
+# The hour, 0 to 24, before the first colon of a clock time; null if there is none.
+HOUR_NUMBER = "try_cast(regexp_extract(concat({clock}, ':'), '^(2[0-4]|[01]?[0-9]):', 1) AS INT)"
 
 _SQL_FUNCTIONS = {
     "hour_label(seconds BIGINT) RETURNS STRING": _HOUR_LABEL,
     "clock_hour(seconds BIGINT) RETURNS STRING": _CLOCK_HOUR,
     "clock_time(seconds BIGINT) RETURNS STRING": _CLOCK_TIME,
-    "hour_of_week(day STRING, clock STRING) RETURNS INT": f"{_DAY_NUMBER} * 24 + {_HOUR_NUMBER}",
+    "hour_of_week(day STRING, clock STRING) RETURNS INT": f"{DAY_NUMBER} * 24 + {HOUR_NUMBER}",
 }
 
 
@@ -72,16 +74,6 @@ def weekday_name(ts: str, names: tuple[str, ...] = SPANISH_WEEKDAYS) -> Column:
     return F.get(F.lit(list(names)), weekday(ts))
 
 
-def day_number(day: str) -> Column:
-    """The Spanish day name in column ``day`` as 0 to 6, whatever its case and accents; null if unknown."""
-    return F.expr(_DAY_NUMBER.format(day=day))
-
-
-def hour_number(clock: str) -> Column:
-    """The hour, 0 to 24, before the first colon of column ``clock``; null if there is none."""
-    return F.expr(_HOUR_NUMBER.format(clock=clock))
-
-
 def read_hour_label(label: Column | str) -> Column:
     """The time that ``yyyy-MM-ddTHH:00`` names; null for any other text or an impossible date."""
     return _read_label(label, _HOUR_LABEL_SHAPE)

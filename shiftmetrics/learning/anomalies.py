@@ -15,8 +15,6 @@ from shiftmetrics.functions.clock import HOUR, floor_time
 from shiftmetrics.functions.statistics import is_finite
 from shiftmetrics.functions.time_labels import hour_label
 from shiftmetrics.learning.surprise import NOISE_FLOOR
-from shiftmetrics.operators.labels import Specs
-from shiftmetrics.operators.lines import parse_samples
 from shiftmetrics.operators.lookup import Lookup
 from shiftmetrics.sources.tables import DataFolder
 from shiftmetrics.workspace import materialize
@@ -100,7 +98,7 @@ def _entry(a: str, b: str) -> str:
 def node_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn how each group's signals move together, and score every node hour by how far it departs from that."""
     data = DataFolder(spark, data_dir)
-    signals = standardised_signals(parse_samples(data.read("metric_messages")))
-    signals = Specs(data.read("spec_messages")).with_group(signals)
+    signals = standardised_signals(data.samples())
+    signals = data.specs().with_group(signals)
     scored = score_combinations(signals, learn_correlations(signals))
     return scored.select("nodo", hour_label("hour").alias("fecha"), "grupo", "signals", "score", "strongest_signal")

@@ -13,7 +13,6 @@ from shiftmetrics.functions.clock import HOUR, add_seconds, floor_time
 from shiftmetrics.functions.time_labels import hour_label
 from shiftmetrics.learning.surprise import series_surprises
 from shiftmetrics.operators.labels import Specs
-from shiftmetrics.operators.lines import parse_samples
 from shiftmetrics.operators.lookup import Lookup
 from shiftmetrics.sources.tables import DataFolder
 from shiftmetrics.workspace import materialize
@@ -83,5 +82,5 @@ def _best(scored: DataFrame, keys: Sequence[str], tie_breaker: str, places: int)
 def incident_cause_ranking(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:
     """For each ticket, rank the indicators and the peer nodes that most likely caused it."""
     data = DataFolder(spark, data_dir)
-    samples = parse_samples(data.read("metric_messages"))
-    return rank_causes(data.read("incident_tickets"), samples, Specs(data.read("spec_messages")), places)
+    samples = data.samples()
+    return rank_causes(data.read("incident_tickets"), samples, data.specs(), places)

@@ -12,7 +12,6 @@ from shiftmetrics.functions.clock import HOUR, floor_time, instant
 from shiftmetrics.functions.indicators import LOAD
 from shiftmetrics.functions.time_labels import hour_label
 from shiftmetrics.learning.surprise import series_surprises
-from shiftmetrics.operators.lines import parse_samples
 from shiftmetrics.operators.ordered import so_far
 from shiftmetrics.sources.tables import DataFolder
 from shiftmetrics.workspace import materialize_measured, new_folder
@@ -83,7 +82,7 @@ def incident_detection(
     scored by their strongest surprise alone.
     """
     data = DataFolder(spark, data_dir)
-    hours = with_incidents(node_hour_evidence(parse_samples(data.read("metric_messages"))), data.read("incident_tickets"))
+    hours = with_incidents(node_hour_evidence(data.samples()), data.read("incident_tickets"))
     past, incident = F.col("hour") < instant(cutoff), F.col("incident")
     hours, seen = materialize_measured(hours, troubled=F.count_if(past & incident), calm=F.count_if(past & ~incident))
     if seen["troubled"] and seen["calm"]:

@@ -20,8 +20,6 @@ from shiftmetrics.functions.clock import hour_of_day, weekday
 from shiftmetrics.functions.indicators import LOAD
 from shiftmetrics.functions.statistics import pearson
 from shiftmetrics.functions.vectors import dot, mean_vector
-from shiftmetrics.operators.labels import Specs
-from shiftmetrics.operators.lines import parse_samples
 from shiftmetrics.operators.lookup import Lookup
 from shiftmetrics.operators.series import hourly_means
 from shiftmetrics.sources.tables import DataFolder
@@ -124,7 +122,7 @@ def _cell_leaders(placed: DataFrame) -> Lookup:
 def group_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest a group for every node from its samples, to place unassigned nodes and question doubtful ones."""
     data = DataFolder(spark, data_dir)
-    signatures = load_signatures(parse_samples(data.read("metric_messages"), indicators=[LOAD]))
-    suggestions = materialize(suggest_groups(Specs(data.read("spec_messages")).with_group(signatures, default=None)))
+    signatures = load_signatures(data.samples(indicators=[LOAD]))
+    suggestions = materialize(suggest_groups(data.specs().with_group(signatures, default=None)))
     log.info("%s", held_out_accuracy(suggestions))
     return suggestions

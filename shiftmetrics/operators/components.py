@@ -31,7 +31,7 @@ def with_components(frame: DataFrame, vertex: str, edges: DataFrame) -> DataFram
 def _renaming(edges: DataFrame, seed: int) -> Lookup:
     a, b = (F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("name")) for end in "ab")
     offers = edges.select(F.explode(F.array("a", "b")).alias("old_name"), F.least(a, b).alias("offer"))
-    return Lookup.of(offers.groupBy("old_name").agg(F.min("offer")["name"].alias("new_name")), "old_name")
+    return Lookup.of(offers.groupBy("old_name").agg(F.min("offer")["name"].alias("new_name")), "old_name", salts=1)
 
 
 def _renamed(frame: DataFrame, column: str, renaming: Lookup) -> DataFrame:

@@ -1,55 +1,77 @@
 """Labelling rows with their node's group and the shifts on duty, the same way in tables and streams."""
 
-from functools import cached_property
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftmetrics.functions.clock import week_hour
-from shiftmetrics.operators.lookup import Lookup
-from shiftmetrics.operators.records import current_groups, shift_hours
+from shiftmetrics.functions.clock import WEEK_HOURS, week_hour
+from shiftmetrics.operators.lookup import Lookup, size_in_bytes
+from shiftmetrics.operators.records import COVERED_HOURS, latest_group, read_pieces
 from shiftmetrics.schemas import UNASSIGNED
+from shiftmetrics.workspace import materialize_measured
 
 
+@dataclass(frozen=True)
 class Specs:
-    """The node groups and the shift calendar that a set of spec messages defines.
+    """The node groups and the shift calendar, as one reading of the spec topic found them.
 
-    Each is loaded once, when first needed. With ``wrap=False`` shifts stop at Sunday midnight instead of
-    running into the next week, which is how older views were labelled.
+    ``groups`` has the current ``grupo`` of every specified ``nodo``. ``calendar`` has each ``turno`` on duty in
+    each ``week_hour``, so that no join needs a range; ``wrapped`` marks those that only come from last week.
     """
 
-    def __init__(self, messages: DataFrame, *, wrap: bool = True):
-        self.messages = messages
-        self.wrap = wrap
+    groups: Lookup
+    calendar: Lookup
 
-    @cached_property
-    def groups(self) -> Lookup:
-        """The current ``grupo`` of every specified ``nodo``."""
-        return Lookup.of(current_groups(self.messages), "nodo")
+    @classmethod
+    def load(cls, spec_messages: DataFrame) -> "Specs":
+        """Read the messages once, and store and measure both tables."""
+        # A piece speaks about its node, for which "covered" is null, and about each hour that its shift covers.
+        subjects = f"explode(array_append(coalesce({COVERED_HOURS}, array()), CAST(NULL AS INT))) AS covered"
+        both = (
+            read_pieces(spec_messages)
+            .selectExpr("*", subjects)
+            .groupBy(
+                F.expr("if(covered IS NULL, nodo, NULL) AS nodo"),
+                F.expr(f"covered % {WEEK_HOURS} AS week_hour"),
+                F.expr("if(covered IS NULL, NULL, nombre) AS turno"),
+            )
+            .agg(latest_group().alias("grupo"), F.expr(f"min(covered) >= {WEEK_HOURS} AS wrapped"))
+        )
+        is_node, is_shift = "nodo IS NOT NULL", "turno IS NOT NULL"
+        both, size = materialize_measured(both, nodes=size_in_bytes(both, is_node), shifts=size_in_bytes(both, is_shift))
+        return cls(
+            Lookup(both.where(is_node).select("nodo", "grupo"), ("nodo",), size["nodes"]),
+            Lookup(both.where(is_shift).select("week_hour", "turno", "wrapped"), ("week_hour",), size["shifts"]),
+        )
 
-    @cached_property
-    def calendar(self) -> Lookup:
-        """The sorted names on duty (``turnos``) in each covered ``week_hour``: at most 168 rows."""
-        hours = shift_hours(self.messages)
-        if not self.wrap:
-            hours = hours.where(~F.col("wrapped"))
-        on_duty = hours.groupBy("week_hour").agg(F.sort_array(F.collect_set("turno")).alias("turnos"))
-        return Lookup.of(on_duty, "week_hour")
+    def without_wrap(self) -> "Specs":
+        """The same specs with shifts that stop at Sunday midnight, which is how older views were labelled."""
+        return replace(self, calendar=replace(self.calendar, rows=self.calendar.rows.where("NOT wrapped")))
 
     def with_group(self, frame: DataFrame, default: str | None = UNASSIGNED) -> DataFrame:
         """Add ``grupo``: the group of each row's ``nodo``, else ``default``."""
-        return self.groups.attach(frame).withColumn("grupo", F.coalesce("grupo", F.lit(default)))
-
-    def with_shifts(self, frame: DataFrame, at: str) -> DataFrame:
-        """Add ``turnos``: the sorted names on duty at the time in column ``at``, possibly none."""
-        on_duty = self.calendar.attach(frame.withColumn("week_hour", week_hour(at)))
-        return on_duty.withColumn("turnos", F.coalesce("turnos", F.array())).drop("week_hour")
+        return _with_default(self.groups.attach(frame), "grupo", default)
 
     def per_shift(self, frame: DataFrame, at: str, default: str | None = UNASSIGNED) -> DataFrame:
         """Give each row once per ``turno`` on duty at the time in column ``at``, or once under ``default``."""
-        rows = self.with_shifts(frame, at).withColumn("turno", F.explode_outer("turnos"))
-        return rows.withColumn("turno", F.coalesce("turno", F.lit(default))).drop("turnos")
+        on_duty = self.calendar.attach(frame.withColumn("week_hour", week_hour(at)))
+        return _with_default(on_duty.drop("week_hour", "wrapped"), "turno", default)
 
     def label(self, frame: DataFrame, at: str, default: str | None = UNASSIGNED) -> DataFrame:
         """Apply both ``with_group`` and ``per_shift``."""
         return self.per_shift(self.with_group(frame, default), at, default)
+
+    def with_shifts(self, frame: DataFrame, at: str) -> DataFrame:
+        """Add ``turnos``: the sorted names on duty at the time in column ``at``, possibly none."""
+        return self.with_roster(frame.withColumn("week_hour", week_hour(at))).drop("week_hour")
+
+    def with_roster(self, week_hours: DataFrame) -> DataFrame:
+        """Add ``turnos``: the sorted names on duty in each row's ``week_hour``, possibly none."""
+        rosters = self.calendar.rows.groupBy("week_hour").agg(F.sort_array(F.collect_list("turno")).alias("turnos"))
+        on_duty = replace(self.calendar, rows=rosters).attach(week_hours)
+        return on_duty.withColumn("turnos", F.coalesce("turnos", F.array()))
+
+
+def _with_default(frame: DataFrame, column: str, default: str | None) -> DataFrame:
+    return frame if default is None else frame.fillna({column: default})

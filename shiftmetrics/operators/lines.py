@@ -7,22 +7,41 @@ One parser serves tables and streams, so the batch and speed layers agree on wha
   whole token.
 * The value is a finite decimal number, or ``nan``, which gives a sample with a null value.
 * The time has 1 to 10 digits; a decimal fraction is dropped.
+
+Parsing is the largest cost of most jobs. So *tidy* lines, which is nearly all of them, are read with a split and
+two casts, and only the others are matched against the pattern that states the full grammar.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftmetrics.functions.clock import Period, epoch_seconds, window_day_end
 from shiftmetrics.functions.indicators import indicator_is
-from shiftmetrics.functions.statistics import is_finite
 from shiftmetrics.schemas import MESSAGE_ID, MESSAGE_ORDER
 
+# A message's payload as text; null unless it is valid UTF-8.
+DECODED_TEXT = "try_validate_utf8(CAST(msg_value AS STRING))"
+
 # All quantifiers are possessive, so matching takes time linear in the line, however long or odd it is.
 _VALUE = r"(?:([+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+)|(?i:nan))"
 _SAMPLE = rf"\s*+([^\s.]\S*+)\s++{_VALUE}\s++(\d{{1,10}}+)(?:\.\d++)?+(?!\S)"
-_ANY_LINE = rf"(?s)\A(?:{_SAMPLE})?.*+"
+_MATCH = rf"split(regexp_replace(coalesce({DECODED_TEXT}, ''), r'(?s)\A(?:{_SAMPLE})?.*+', '$1 $2 $3'), ' ')"
+_MATCHED_FIELDS = """struct(
+    matched[0] AS path, double(nullif(matched[1], '')) AS valor, bigint(nullif(matched[2], '')) AS seconds)"""
+
+# A cast also takes words, type suffixes and hexadecimal numbers. These tests leave it only decimal ones.
+_TIDY_VALUE = """CASE
+    WHEN number >= '0' AND number < ':' AND substr(number, -1) BETWEEN '0' AND '9'
+        AND NOT startswith(number, '0x') AND NOT startswith(number, '0X')
+    THEN try_cast(number AS DOUBLE) END"""
+_TIDY_SECONDS = r"CASE WHEN substr(stamp, 11, 1) IN ('', '\r', '\n') THEN try_cast(substr(stamp, 1, 10) AS BIGINT) END"
+_PATH_HAS_SPACE = " OR ".join(f"contains(path, chr({ord(space)}))" for space in "\t\n\v\f\r")
+# Ten characters can only make a number this large if all are digits. The dot sorts before "0".
+_IS_TIDY = f"seconds >= 1000000000 AND valor IS NOT NULL AND path >= '0' AND NOT ({_PATH_HAS_SPACE})"
 
 # Unix times that differ only in their last five digits span a little over a day.
 _SECONDS_PER_STEM = 100_000
@@ -38,63 +57,60 @@ def parse_samples(
     result, since most other lines are ruled out by a byte search before they are parsed. Bad lines are
     skipped; with ``strict`` the first one fails the job.
     """
-    if not strict:
-        messages = _containing_any(messages, _time_stems(period) if period else ())
-        messages = _containing_any(messages, (max(mask.split("*"), key=len) for mask in indicators))
-    is_sample = F.col("is_sample")
     if strict:
         problem = F.format_string("bad metric line at partition %d, offset %d", *MESSAGE_ID)
-        is_sample = F.when(is_sample, True).otherwise(F.raise_error(problem))
-    samples = read_lines(messages).where(is_sample)
+        samples = read_lines(messages).withColumn("ts", F.when(F.col("is_sample"), F.col("ts")))
+        samples = samples.where(F.coalesce("ts", F.raise_error(problem)).isNotNull())
+    else:
+        messages = _containing_any(messages, [max(mask.split("*"), key=len) for mask in indicators])
+        messages = _containing_any(messages, _time_stems(period) if period else [])
+        samples = read_lines(messages).where("is_sample")
     if period:
         samples = samples.where(period.contains("ts"))
     if indicators:
         samples = samples.where(indicator_is(*indicators))
-    return samples.select(*MESSAGE_ORDER, "ts", "nodo", "indicador", "valor")
+    return samples.selectExpr(*MESSAGE_ORDER, "ts", "nodo", "indicador", "valor")
 
 
 def read_lines(messages: DataFrame) -> DataFrame:
     """Add ``is_sample`` to every message, and the sample's fields, which mean nothing where it is false."""
-    fields = F.regexp_replace(F.coalesce(decoded_text(), F.lit("")), _ANY_LINE, "$1 $2 $3")
-    path = F.substring_index("fields", " ", 1)
-    number = F.substring_index(F.substring_index("fields", " ", -2), " ", 1)
-    seconds = F.substring_index("fields", " ", -1)
-    # Filters can't be pushed through the generator, so the pattern runs once per line and not once per use.
+    kept = messages.columns
     return (
-        messages.withColumn("fields", F.explode(F.array(fields)))
-        .withColumns(
-            {
-                "is_sample": (seconds != "") & _in_range(number),
-                "ts": F.timestamp_seconds(F.when(seconds != "", seconds).cast("bigint")),
-                "nodo": F.substring_index(path, ".", 1),
-                "indicador": F.substr(path, F.instr(path, ".") + 1),
-                "valor": _as_double(number),
-            }
+        messages.selectExpr("*", f"split({DECODED_TEXT}, ' ', 4) AS parts")
+        .selectExpr("*", "get(parts, 0) AS path", "get(parts, 1) AS number", "get(parts, 2) AS stamp")
+        .selectExpr("*", f"{_TIDY_VALUE} AS valor", f"{_TIDY_SECONDS} AS seconds")
+        .selectExpr("*", f"if({_IS_TIDY}, NULL, {_MATCH}) AS matched")
+        # Filters can't be pushed through a generator, so a line is parsed once and not once per use of a field.
+        .selectExpr(*kept, f"inline(array(if(matched IS NULL, struct(path, valor, seconds), {_MATCHED_FIELDS})))")
+        .selectExpr(
+            *kept,
+            f"seconds IS NOT NULL AND {_in_range('valor')} AS is_sample",
+            "timestamp_seconds(seconds) AS ts",
+            "substring_index(path, '.', 1) AS nodo",
+            "substr(path, instr(path, '.') + 1) AS indicador",
+            "valor",
         )
-        .drop("fields")
     )
 
 
 def rejected_lines(messages: DataFrame) -> DataFrame:
     """The messages that are not samples, with their bytes, their text (``line``) and the first ``reason``."""
-    line = decoded_text()
-    tokens = F.regexp_extract_all(line, F.lit(r"\S+"), 0)
-    value, whole_value = F.get(tokens, 1), rf"\A{_VALUE}\z"
-    reason = (
-        F.when(F.col("msg_value").isNotNull() & line.isNull(), "encoding")
-        .when(line.isNull() | (F.size(tokens) == 0), "empty")
-        .when(F.size(tokens) < 3, "short")
-        .when(F.get(tokens, 0).startswith("."), "node")
-        .when(~(value.rlike(whole_value) & _in_range(F.regexp_extract(value, whole_value, 1))), "value")
-        .otherwise("time")
+    whole_value = rf"r'\A{_VALUE}\z'"
+    number = f"double(nullif(regexp_extract(tokens[1], {whole_value}), ''))"
+    reason = f"""CASE
+        WHEN msg_value IS NOT NULL AND line IS NULL THEN 'encoding'
+        WHEN line IS NULL OR size(tokens) = 0 THEN 'empty'
+        WHEN size(tokens) < 3 THEN 'short'
+        WHEN startswith(tokens[0], '.') THEN 'node'
+        WHEN NOT (tokens[1] RLIKE {whole_value} AND {_in_range(number)}) THEN 'value'
+        ELSE 'time' END"""
+    return (
+        read_lines(messages)
+        .where("NOT is_sample")
+        .selectExpr("*", f"{DECODED_TEXT} AS line")
+        .selectExpr("*", r"regexp_extract_all(line, r'\S+', 0) AS tokens")
+        .selectExpr(*MESSAGE_ORDER, f"{reason} AS reason", "line", "msg_value")
     )
-    rejected = read_lines(messages).where(~F.col("is_sample"))
-    return rejected.select(*MESSAGE_ORDER, reason.alias("reason"), line.alias("line"), "msg_value")
-
-
-def decoded_text() -> Column:
-    """``msg_value`` as text; null unless it is valid UTF-8."""
-    return F.try_validate_utf8(F.col("msg_value").cast("string"))
 
 
 def arrival_delay_micros() -> Column:
@@ -112,12 +128,9 @@ def missed_cutoff() -> Column:
     return F.col("msg_time") > window_day_end("ts")
 
 
-def _as_double(number: Column) -> Column:
-    return F.when(number != "", number).cast("double")
-
-
-def _in_range(number: Column) -> Column:
-    return F.coalesce(is_finite(_as_double(number)), F.lit(True))
+def _in_range(value: str) -> str:
+    """True unless the number was too large for a double; true also for the null that stands for ``nan``."""
+    return f"(abs({value}) IS DISTINCT FROM double('inf'))"
 
 
 def _time_stems(period: Period) -> list[str]:
@@ -128,9 +141,8 @@ def _time_stems(period: Period) -> list[str]:
     return [str(stem) for stem in range(first, last + 1)]
 
 
-def _containing_any(messages: DataFrame, needles: Iterable[str]) -> DataFrame:
-    found = None
-    for needle in needles:
-        test = F.col("msg_value").cast("string").contains(needle)
-        found = test if found is None else found | test
-    return messages if found is None else messages.where(found)
+def _containing_any(messages: DataFrame, needles: Sequence[str]) -> DataFrame:
+    if not needles:
+        return messages
+    payload = F.col("msg_value").cast("string")
+    return messages.where(reduce(or_, map(payload.contains, needles)))

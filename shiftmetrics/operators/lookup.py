@@ -1,6 +1,5 @@
 """Joining a large, possibly skewed table to one that has few rows per key."""
 
-import math
 import re
 from dataclasses import dataclass
 
@@ -10,12 +9,8 @@ from pyspark.sql.types import AtomicType, StringType
 
 from shiftmetrics.workspace import materialize_measured
 
-# Keys are counted in this many hash buckets to find the hot ones.
-KEY_BUCKETS = 4096
-# A bucket is split until each part holds at most this share of the rows.
-LARGEST_SHARE = 1 / 1024
-# The rows of a stream can't be counted beforehand, so all its keys are split this many ways.
-STREAM_SALTS = 16
+# Into how many parts the rows of each key are split when a lookup is too large to broadcast.
+SALTS = 16
 
 _ROW_OVERHEAD_BYTES = 16
 _FIELD_BYTES = 8
@@ -23,23 +18,27 @@ _FIELD_BYTES = 8
 
 @dataclass(frozen=True)
 class Lookup:
-    """A snapshot of a table, with its measured size, ready to be joined on ``keys``.
+    """A stored table with its measured size, ready to be joined on ``keys``.
 
-    Within ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast and the other side is not shuffled at all.
-    Beyond it both sides are shuffled, and the rows of hot keys are salted over many tasks. The size is
-    measured because Spark's estimate is unknown for topics and unreliable after parsing and exploding.
+    The size is measured because Spark's estimate is unknown for topics and unreliable after parsing and exploding.
+    Within ``spark.sql.autoBroadcastJoinThreshold`` the table is broadcast and the other side is not shuffled.
+
+    Beyond it the table is copied once per salt and both sides are shuffled by key and salt. That spreads a hot
+    key even in stateful streams, where Spark doesn't adapt its plans. Elsewhere Spark splits what is still skewed
+    by the sizes it sees, and is always free to, since no later step can rely on a salted partitioning.
+    A table that is about as large as the other side should have one salt, and leave all splitting to Spark.
     """
 
     rows: DataFrame
     keys: tuple[str, ...]
-    row_count: int
     size_bytes: int
+    salts: int = SALTS
 
     @classmethod
-    def of(cls, frame: DataFrame, *keys: str) -> "Lookup":
-        """Compute and measure ``frame`` in one pass."""
-        rows, measured = materialize_measured(frame, rows=F.count("*"), size=F.sum(_row_bytes(frame)))
-        return cls(rows, keys, measured["rows"], measured["size"] or 0)
+    def of(cls, frame: DataFrame, *keys: str, salts: int = SALTS) -> "Lookup":
+        """Compute, store and measure ``frame`` in one pass."""
+        rows, measured = materialize_measured(frame, size=size_in_bytes(frame))
+        return cls(rows, keys, measured["size"], salts)
 
     def attach(self, facts: DataFrame, how: str = "left", *, where: Column | None = None) -> DataFrame:
         """Join ``facts`` to the rows with equal keys that also meet ``where``.
@@ -48,26 +47,27 @@ class Lookup:
         """
         rows, keys, strategy = self.rows, self.keys, "broadcast"
         if self.size_bytes > broadcast_limit(facts.sparkSession):
-            salts = self._salts(facts)
             # The partition number spreads identical rows too, and is the same when a lost task is rerun.
-            facts = facts.withColumn("_salt", F.spark_partition_id() % salts)
-            rows = rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+            facts = facts.withColumn("_salt", F.spark_partition_id() % self.salts)
+            rows = rows.selectExpr("*", f"explode(sequence(0, {self.salts - 1})) AS _salt")
             keys, strategy = (*keys, "_salt"), "merge"
         twins = {key: f"_lookup_{key}" for key in keys}
-        conditions = [F.col(key) == F.col(twin) for key, twin in twins.items()]
+        condition = F.expr(" AND ".join(f"{key} = {twin}" for key, twin in twins.items()))
         if where is not None:
-            conditions.append(where)
-        return facts.join(rows.withColumnsRenamed(twins).hint(strategy), conditions, how).drop("_salt", *twins.values())
+            condition &= where
+        return facts.join(rows.withColumnsRenamed(twins).hint(strategy), condition, how).drop("_salt", *twins.values())
+
 
-    def _salts(self, facts: DataFrame) -> Column:
-        """Into how many parts the rows of a key are split: 1 for all but the hot keys."""
-        if facts.isStreaming:
-            return F.lit(STREAM_SALTS)
-        bucket = F.pmod(F.xxhash64(*self.keys), KEY_BUCKETS).cast("int")
-        counts = dict(facts.groupBy(bucket).count().collect())
-        part_rows = max(1.0, sum(counts.values()) * LARGEST_SHARE)
-        salts = [math.ceil(counts.get(number, 1) / part_rows) for number in range(KEY_BUCKETS)]
-        return F.get(F.from_json(F.lit(str(salts)), "array<int>"), bucket)
+def size_in_bytes(frame: DataFrame, where: str = "true") -> Column:
+    """Aggregates to about the memory that the rows of ``frame`` which meet the SQL condition ``where`` take."""
+    terms = [str(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(frame.columns))]
+    for column in frame.schema:
+        text_bytes = f"coalesce(octet_length(CAST(`{column.name}` AS STRING)), 0L)"
+        if isinstance(column.dataType, StringType):
+            terms.append(text_bytes)
+        elif not isinstance(column.dataType, AtomicType):
+            terms.append(f"{_FIELD_BYTES} * {text_bytes}")
+    return F.expr(f"coalesce(sum(if({where}, {' + '.join(terms)}, 0)), 0)")
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -75,13 +75,3 @@ def broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
-
-
-def _row_bytes(frame: DataFrame) -> Column:
-    size = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(frame.columns))
-    for column in frame.schema:
-        if isinstance(column.dataType, StringType):
-            size += F.coalesce(F.octet_length(column.name), F.lit(0))
-        elif not isinstance(column.dataType, AtomicType):
-            size += _FIELD_BYTES * F.coalesce(F.octet_length(F.col(column.name).cast("string")), F.lit(0))
-    return size

@@ -15,7 +15,8 @@ from shiftmetrics.workspace import materialize
 
 def in_time_blocks(readings: DataFrame, seconds: int = DAY) -> DataFrame:
     """Blocks for keys with at most one row per second of ``ts``; a block has at most ``seconds`` rows."""
-    return readings.withColumn("block", steps_since_epoch("ts", seconds))
+    # A block that can't be null gives joins no filter to push down, so both sides can share one shuffle.
+    return readings.withColumn("block", F.coalesce(steps_since_epoch("ts", seconds), F.lit(0)))
 
 
 def in_even_blocks(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -53,22 +54,37 @@ def with_positions(blocks: DataFrame, keys: Sequence[str], order: Sequence[str])
 
 
 def runs(
-    blocks: DataFrame, keys: Sequence[str], state: str, *, extremes_of: str | None = None, keep: Column | None = None
+    blocks: DataFrame,
+    keys: Sequence[str],
+    state: str,
+    *,
+    extremes_of: str | None = None,
+    states: Column | None = None,
+    least_samples: Column | int = 1,
 ) -> DataFrame:
     """One row per longest stretch of rows, consecutive by ``ts``, with equal ``state`` (null equals null).
 
     A run has its ``first_ts``, ``last_ts``, number of ``samples``, the ``next_ts`` of the row that ended it (null
-    if none did), the ``block`` it began in, and the ``min`` and ``max`` of ``extremes_of``. ``keep`` filters runs
-    on those columns; runs that lie inside one block are filtered before they are shuffled again.
+    if none did), the ``block`` it began in, and the ``min`` and ``max`` of ``extremes_of``. Only runs of at least
+    ``least_samples`` whose state meets the condition ``states`` are returned; the others are dropped early.
     """
-    keep = F.lit(True) if keep is None else keep
+    wanted = F.lit(True) if states is None else states
+    keep = wanted & (F.col("samples") >= least_samples)
     extremes = {"min": F.min, "max": F.max} if extremes_of else {}
 
     within = Window.partitionBy(*keys, "block").orderBy("ts")
     opens_block = F.lag("ts").over(within).isNull()
-    begins = opens_block | ~F.lag(state).over(within).eqNullSafe(F.col(state))
+    marks = {
+        "opens_block": opens_block,
+        "begins": opens_block | ~F.lag(state).over(within).eqNullSafe(F.col(state)),
+        "ends": ~F.lead(state).over(within).eqNullSafe(F.col(state)),
+        "next_ts": F.lead("ts").over(within),
+    }
+    at_edge = F.col("opens_block") | F.col("next_ts").isNull()
+    too_short = F.col("begins") & F.col("ends") & (F.lit(1) < least_samples)
     fragments = (
-        blocks.withColumns({"opens_block": opens_block, "begins": begins, "next_ts": F.lead("ts").over(within)})
+        blocks.withColumns(marks)
+        .where(at_edge | (wanted & ~too_short))
         .withColumn("fragment", F.count_if("begins").over(so_far(within)))
         .groupBy(*keys, "block", "fragment", state)
         .agg(
@@ -83,7 +99,6 @@ def runs(
 
     # Only a block's first and last fragments can be parts of longer runs. Those meet per key; the others,
     # which may be many, stay among their own block.
-    at_edge = F.col("opens_block") | F.col("next_ts").isNull()
     across = Window.partitionBy(*keys, "inner_block").orderBy("first_ts")
     continues = F.col("opens_block") & F.lag(state).over(across).eqNullSafe(F.col(state))
     return (

@@ -1,72 +1,75 @@
 """Statistics of a node's series over arbitrary, possibly overlapping periods.
 
-Joining periods to samples would touch a busy node's samples once per period. Instead the samples are summed
-up per second, hour and week, and each period is put together from the coarsest cells that fit in it: whole
-weeks in the middle, then hours, and single seconds only at its two ends.
+Joining periods to readings would touch a busy node's readings once per period. Instead the readings are summed
+up in nested cells of time, and each period is put together from the coarsest cells that fit in it: wide ones in
+the middle, and single seconds only at its two ends. So the work per period and series is bounded, however long
+the period is and however densely the series is sampled.
 """
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftmetrics.functions.clock import HOUR, WEEK
-from shiftmetrics.functions.statistics import combined_statistics, statistics_of
+from shiftmetrics.functions.clock import DAY, HOUR, MINUTE
+from shiftmetrics.functions.statistics import statistics_of
 from shiftmetrics.operators.lookup import Lookup
+from shiftmetrics.operators.ordered import in_time_blocks
 from shiftmetrics.schemas import SERIES
 
-# Sample times have at most ten digits; this whole number of weeks is longer.
-_ALL_TIME = 20_000 * WEEK
-# Each cell width in seconds, with the width of the cell that contains it.
-_LEVELS = ((1, HOUR), (HOUR, WEEK), (WEEK, _ALL_TIME))
+# Cell widths in seconds. Each divides the next, and the last is longer than any time of ten digits.
+_WIDTHS = (1, 5 * MINUTE, HOUR, 6 * HOUR, 2 * DAY, 64 * DAY, 128_000 * DAY)
+_BLOCK = 8 * DAY
 
 
-def period_statistics(samples: DataFrame, periods: DataFrame) -> DataFrame:
-    """Min, avg, max and count of each ``indicador`` of a period's ``nodo``, from ``start`` up to ``end``.
+def period_parts(readings: DataFrame, periods: DataFrame) -> DataFrame:
+    """For each period (``nodo``, ``start``, ``end``) and ``indicador``: the statistics of the cells that make it up.
 
-    The other columns of ``periods`` identify a period and are returned. Series without samples give no row.
+    The other columns of ``periods`` are passed on. Group by them and ``indicador``, and combine the statistics.
     """
-    identity = [column for column in periods.columns if column not in ("nodo", "start", "end")]
-    bounded = periods.withColumns({bound: _next_whole_second(bound) for bound in ("start", "end")})
-    stretches = bounded.select(*identity, "nodo", F.inline(F.array(*_stretches()))).where(F.col("low") < F.col("high"))
-    wanted = Lookup.of(stretches, "nodo", "width", "parent")
-
-    second = F.unix_seconds("ts")
-    cells = [
-        F.struct(F.lit(width).alias("width"), _down(second, parent).alias("parent"), _down(second, width).alias("cell"))
-        for width, parent in _LEVELS
-    ]
-    # Stretches begin and end on the cells' own boundaries, so a cell lies wholly inside or outside each.
-    inside = (F.col("cell") >= F.col("low")) & (F.col("cell") < F.col("high"))
-    reach = wanted.rows.groupBy(*wanted.keys).agg(F.min("low").alias("low"), F.max("high").alias("high"))
-    in_reach = Lookup.of(reach, *wanted.keys).attach(
-        samples.select(*SERIES, "valor", F.inline(F.array(*cells))), "left_semi", where=inside
+    passed_on = [column for column in periods.columns if column not in ("nodo", "start", "end")]
+    cells = ", ".join(
+        f"struct({width} AS width, {_down('second', parent)} AS parent, {_down('second', width)} AS cell)"
+        for width, parent in pairwise(_WIDTHS)
+    )
+    # With a block's cells in one task, the caller's aggregate combines most of a period before its shuffle.
+    summed = (
+        in_time_blocks(readings, _BLOCK)
+        .repartition(*SERIES, "block")
+        .selectExpr("*", "unix_seconds(ts) AS second")
+        .selectExpr(*SERIES, "block", "valor", f"inline(array({cells}))")
+        .groupBy(*SERIES, "block", "width", "parent", "cell")
+        .agg(*statistics_of())
+    )
+    # Stretches begin and end on their cells' boundaries, so a cell lies wholly inside or outside each.
+    stretches = Lookup.of(_stretches(periods, passed_on), "nodo", "width", "parent")
+    return stretches.attach(summed, "inner", where=F.expr("low <= cell AND cell < high"))
+
+
+def _stretches(periods: DataFrame, passed_on: list[str]) -> DataFrame:
+    """Per cell ``width``, the cells before a period's first whole ``parent`` cell, and those after its last one."""
+    levels = ", ".join(f"struct({width} AS width, {parent}L AS wider)" for width, parent in pairwise(_WIDTHS))
+    return (
+        periods.select(*passed_on, "nodo", _next_second("start").alias("since"), _next_second("end").alias("until"))
+        .selectExpr("*", f"inline(array({levels}))")
+        .selectExpr("*", f"{_up('since', 'width')} AS head", f"{_down('until', 'width')} AS tail_end")
+        .selectExpr("*", f"least({_up('head', 'wider')}, tail_end) AS head_end")
+        .selectExpr("*", f"greatest({_down('tail_end', 'wider')}, head_end) AS tail")
+        .selectExpr("*", "stack(2, head, head_end, tail, tail_end) AS (low, high)")
+        .where("low < high")
+        .selectExpr(*passed_on, "nodo", "width", f"{_down('low', 'wider')} AS parent", "low", "high")
     )
-    summed = in_reach.groupBy(*SERIES, "width", "parent", "cell").agg(*statistics_of())
-    return wanted.attach(summed, "inner", where=inside).groupBy(*identity, *SERIES).agg(*combined_statistics())
-
-
-def _stretches() -> list[Column]:
-    """Per level, the cells before the period's first whole parent cell and those after its last one."""
-    stretches = []
-    for width, parent in _LEVELS:
-        low, high = _up(F.col("start"), width), _down(F.col("end"), width)
-        head_end = F.least(_up(low, parent), high)
-        tail_start = F.greatest(_down(high, parent), head_end)
-        stretches += [
-            F.struct(F.lit(width).alias("width"), _down(first, parent).alias("parent"), first.alias("low"), end.alias("high"))
-            for first, end in ((low, head_end), (tail_start, high))
-        ]
-    return stretches
-
-
-def _next_whole_second(ts: str) -> Column:
-    """The first second not before ``ts``, brought within the times that samples can have."""
+
+
+def _next_second(ts: str) -> Column:
+    """The first whole second not before ``ts``, brought within the times that samples can have."""
     second = F.unix_seconds(ts) + (F.pmod(F.unix_micros(ts), 1_000_000) > 0).cast("bigint")
-    return F.least(F.greatest(second, F.lit(0)), F.lit(_ALL_TIME - WEEK))
+    return F.least(F.greatest(second, F.lit(0)), F.lit(_WIDTHS[-1] - _WIDTHS[-2]))
 
 
-def _down(second: Column, width: int) -> Column:
-    return second - second % width
+def _down(second: str, width: int | str) -> str:
+    return f"{second} DIV {width} * {width}"
 
 
-def _up(second: Column, width: int) -> Column:
-    return _down(second + (width - 1), width)
+def _up(second: str, width: str) -> str:
+    return _down(f"({second} + {width} - 1)", width)

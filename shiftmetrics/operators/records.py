@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftmetrics.functions.clock import WEEK_HOURS
-from shiftmetrics.functions.time_labels import day_number, hour_number
-from shiftmetrics.operators.lines import decoded_text
+from shiftmetrics.functions.time_labels import DAY_NUMBER, HOUR_NUMBER
+from shiftmetrics.operators.lines import DECODED_TEXT
 from shiftmetrics.schemas import MESSAGE_ORDER
 
 RECORD_ORDER = (*MESSAGE_ORDER, "piece")
@@ -17,56 +17,66 @@ RECORD_ORDER = (*MESSAGE_ORDER, "piece")
 # The fields of a node record, then those of a shift record. One object may be both.
 RECORD_FIELDS = ("servidor_nombre", "servidor_grupo", "nombre", "dia_inicio", "dia_fin", "hora_inicio", "hora_fin")
 
+# The hours that a piece's shift covers, counted on past 167 if it runs into the next week; null if there are none.
+COVERED_HOURS = """CASE WHEN nombre IS NOT NULL AND hora_inicio_num < hora_fin_num_ajustada
+    THEN sequence(hora_inicio_num, hora_fin_num_ajustada - 1) END"""
+
+_PIECES = r"CASE WHEN text RLIKE r'\S' THEN split(text, r'(?<=\})\s*+(?=\{)') END"
+# from_json ignores whatever follows the first value. Nothing can if the only closing brace is the last character.
+# Other texts are tried as an array element, which has to end where the value does.
+_IS_ONE_VALUE = """instr(json, '}') = length(json)
+    OR (json_array_length('[' || json || ']') = 1 AND json_array_length('[' || json || ',0]') = 2)"""
 _RECORD_SCHEMA = ", ".join(f"{name} string" for name in (*RECORD_FIELDS, "unreadable"))
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unreadable",
-}
-_BETWEEN_OBJECTS = r"(?<=\})\s*+(?=\{)"
+_RECORD = f"""from_json(json, '{_RECORD_SCHEMA}',
+    map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'unreadable'))"""
+_REASON = """CASE
+    WHEN undecodable THEN 'encoding'
+    WHEN index IS NULL THEN 'empty'
+    WHEN record IS NULL THEN 'json'
+    WHEN record.nombre IS NULL THEN if(record.servidor_nombre IS NULL, 'unknown', NULL)
+    WHEN start_day IS NULL OR end_day IS NULL THEN 'day'
+    WHEN start_hour IS NULL OR end_hour IS NULL THEN 'hour' END"""
 
 
 def read_pieces(messages: DataFrame) -> DataFrame:
     """One row per piece, numbered from 1, with its fields and the ``reason``, if any, why it is unusable.
 
+    A shift's start and end are given as week hours; the adjusted end is past 168 if the shift ends next week.
     A message without readable text gives a single row with piece 0.
     """
-    text = decoded_text()
-    pieces = messages.select(
-        *MESSAGE_ORDER,
-        (F.col("msg_value").isNotNull() & text.isNull()).alias("undecodable"),
-        F.posexplode_outer(F.when(text.rlike(r"\S"), F.split(text, _BETWEEN_OBJECTS))).alias("index", "json"),
-    )
-    parsed = F.when(_is_one_value(F.col("json")), F.from_json("json", _RECORD_SCHEMA, _STRICT_JSON))
-    pieces = pieces.withColumn("record", F.explode_outer(F.filter(F.array(parsed), lambda r: r.unreadable.isNull())))
-
-    start_day, end_day = day_number("record.dia_inicio"), day_number("record.dia_fin")
-    start_hour, end_hour = hour_number("record.hora_inicio"), hour_number("record.hora_fin")
-    is_shift = F.col("record.nombre").isNotNull()
-    reason = (
-        F.when(F.col("undecodable"), "encoding")
-        .when(F.col("index").isNull(), "empty")
-        .when(F.col("record").isNull(), "json")
-        .when(F.col("record.servidor_nombre").isNull() & ~is_shift, "unknown")
-        .when(is_shift & (start_day.isNull() | end_day.isNull()), "day")
-        .when(is_shift & (start_hour.isNull() | end_hour.isNull()), "hour")
-    )
-    return pieces.select(
-        *MESSAGE_ORDER,
-        F.coalesce(F.col("index") + 1, F.lit(0)).alias("piece"),
-        "record.servidor_nombre",
-        "record.servidor_grupo",
-        "record.nombre",
-        (start_day * 24 + start_hour).alias("hora_inicio_num"),
-        (end_day * 24 + end_hour).alias("hora_fin_num"),
-        reason.alias("reason"),
+    parsed = f"filter(array(CASE WHEN {_IS_ONE_VALUE} THEN {_RECORD} END), record -> record.unreadable IS NULL)"
+    return (
+        messages.selectExpr("*", f"{DECODED_TEXT} AS text")
+        .selectExpr(
+            *MESSAGE_ORDER,
+            "msg_value IS NOT NULL AND text IS NULL AS undecodable",
+            f"posexplode_outer({_PIECES}) AS (index, json)",
+        )
+        .selectExpr("*", f"explode_outer({parsed}) AS record")
+        .selectExpr(
+            "*",
+            f"{DAY_NUMBER.format(day='record.dia_inicio')} AS start_day",
+            f"{DAY_NUMBER.format(day='record.dia_fin')} AS end_day",
+            f"{HOUR_NUMBER.format(clock='record.hora_inicio')} AS start_hour",
+            f"{HOUR_NUMBER.format(clock='record.hora_fin')} AS end_hour",
+        )
+        .selectExpr(
+            *MESSAGE_ORDER,
+            "coalesce(index + 1, 0) AS piece",
+            "record.servidor_nombre AS nodo",
+            "record.servidor_grupo AS grupo",
+            "record.nombre",
+            "start_day * 24 + start_hour AS hora_inicio_num",
+            "end_day * 24 + end_hour AS hora_fin_num",
+            f"{_REASON} AS reason",
+        )
+        .selectExpr("*", f"hora_fin_num + if(hora_fin_num < hora_inicio_num, {WEEK_HOURS}, 0) AS hora_fin_num_ajustada")
     )
 
 
 def node_records(messages: DataFrame) -> DataFrame:
     """Every statement that ``nodo`` is in ``grupo`` (null for none), with its place in the topic."""
-    records = read_pieces(messages).where(F.col("servidor_nombre").isNotNull())
-    return records.select(*RECORD_ORDER, F.col("servidor_nombre").alias("nodo"), F.col("servidor_grupo").alias("grupo"))
+    return read_pieces(messages).where("nodo IS NOT NULL").select(*RECORD_ORDER, "nodo", "grupo")
 
 
 def latest_group() -> Column:
@@ -79,34 +89,23 @@ def current_groups(messages: DataFrame) -> DataFrame:
     return node_records(messages).groupBy("nodo").agg(latest_group().alias("grupo"))
 
 
-def shift_records(messages: DataFrame) -> DataFrame:
-    """Every valid shift record as week hours. The adjusted end is past 168 if the shift ends next week."""
-    start, end = F.col("hora_inicio_num"), F.col("hora_fin_num")
-    valid = read_pieces(messages).where(F.col("nombre").isNotNull() & start.isNotNull() & end.isNotNull())
-    adjusted_end = end + (end < start).cast("int") * WEEK_HOURS
-    return valid.select("msg_time", "nombre", start, end, adjusted_end.alias("hora_fin_num_ajustada"))
+def distinct_shifts(messages: DataFrame) -> DataFrame:
+    """One row per valid shift, however often it was published; ``known_since`` is the first time."""
+    valid = read_pieces(messages).where("nombre IS NOT NULL AND reason IS NULL")
+    shifts = valid.groupBy("nombre", "hora_inicio_num", "hora_fin_num", "hora_fin_num_ajustada")
+    return shifts.agg(F.min("msg_time").alias("known_since"))
 
 
 def shift_hours(messages: DataFrame) -> DataFrame:
     """One row per distinct shift and ``week_hour`` it covers, so that samples find their shifts by equality.
 
-    ``elapsed`` counts the hours of the shift before this one and ``duration`` all of them. ``wrapped`` marks
-    the hours past Sunday midnight. ``known_since`` is when the shift was first published.
+    ``elapsed`` counts the hours of the shift before this one and ``duration`` all of them.
     """
-    start, end = F.col("hora_inicio_num"), F.col("hora_fin_num_ajustada")
-    shifts = shift_records(messages).groupBy("nombre", start, end).agg(F.min("msg_time").alias("known_since"))
-    hours = shifts.withColumn("covered", F.explode(F.when(start < end, F.sequence(start, end - 1))))
-    return hours.select(
-        (F.col("covered") % WEEK_HOURS).alias("week_hour"),
-        F.col("nombre").alias("turno"),
-        (F.col("covered") - start).alias("elapsed"),
-        (end - start).alias("duration"),
-        (F.col("covered") >= WEEK_HOURS).alias("wrapped"),
+    hours = distinct_shifts(messages).selectExpr("*", f"explode({COVERED_HOURS}) AS covered")
+    return hours.selectExpr(
+        f"covered % {WEEK_HOURS} AS week_hour",
+        "nombre AS turno",
+        "covered - hora_inicio_num AS elapsed",
+        "hora_fin_num_ajustada - hora_inicio_num AS duration",
         "known_since",
     )
-
-
-def _is_one_value(json: Column) -> Column:
-    """``from_json`` ignores what follows the first value; as an array element the text must end with it."""
-    alone, followed = (F.json_array_length(F.concat(F.lit("["), json, F.lit(end))) for end in ("]", ",0]"))
-    return (alone == 1) & (followed == 2)

@@ -2,13 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftmetrics.functions.clock import DAY, instant
-from shiftmetrics.operators.lines import parse_samples
+from shiftmetrics.functions.statistics import weighted_mean
 from shiftmetrics.operators.lookup import Lookup
-from shiftmetrics.operators.periods import period_statistics
+from shiftmetrics.operators.periods import period_parts
 from shiftmetrics.operators.series import readings
 from shiftmetrics.sources.tables import DataFolder
 
@@ -20,33 +20,28 @@ def compare_with_day_before(tickets: DataFrame, samples: DataFrame, run_time: da
     """
     opened, closed = F.col("opened_at"), F.coalesce("closed_at", instant(run_time))
     day_before = F.timestamp_micros(F.unix_micros(opened) - DAY * 1_000_000)
+    phases = F.stack(F.lit(2), F.lit(True), opened, closed, F.lit(False), day_before, opened)
     periods = tickets.where(F.col("nodo").isNotNull() & (opened < closed)).select(
-        "ticket_id",
-        "nodo",
-        F.stack(F.lit(2), F.lit("during"), opened, closed, F.lit("before"), day_before, opened).alias(
-            "phase", "start", "end"
-        ),
+        "ticket_id", "nodo", phases.alias("during", "start", "end")
     )
     spans = Lookup.of(periods.groupBy("nodo").agg(F.min("start").alias("start"), F.max("end").alias("end")), "nodo")
     relevant = spans.attach(samples, "left_semi", where=F.col("ts").between(F.col("start"), F.col("end")))
+
+    during, count = F.col("during"), F.col("count")
     return (
-        period_statistics(readings(relevant), periods)
+        period_parts(readings(relevant), periods)
         .groupBy("ticket_id", "indicador", "nodo")
         .agg(
-            _of_phase("during", "count").alias("samples"),
-            _of_phase("during", "avg").alias("avg_during"),
-            _of_phase("during", "max").alias("max_during"),
-            _of_phase("before", "avg").alias("avg_before"),
+            F.sum(F.when(during, count)).alias("samples"),
+            weighted_mean("avg", F.when(during, count)).alias("avg_during"),
+            F.max(F.when(during, F.col("max"))).alias("max_during"),
+            weighted_mean("avg", F.when(~during, count)).alias("avg_before"),
         )
         .where(F.col("samples").isNotNull())
     )
 
 
-def _of_phase(phase: str, statistic: str) -> Column:
-    return F.max(F.when(F.col("phase") == phase, F.col(statistic)))
-
-
 def incident_context(spark: SparkSession, data_dir: str, run_time: datetime = datetime(2025, 10, 28, 20)) -> DataFrame:
     """For every ticket, set each indicator of the node during the incident against the day before it."""
     data = DataFolder(spark, data_dir)
-    return compare_with_day_before(data.read("incident_tickets"), parse_samples(data.read("metric_messages")), run_time)
+    return compare_with_day_before(data.read("incident_tickets"), data.samples(), run_time)

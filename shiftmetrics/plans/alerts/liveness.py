@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shiftmetrics.functions.clock import HOUR, WEEK_HOURS, Period, instant, seconds_between, steps_since_epoch
 from shiftmetrics.operators.labels import Specs
-from shiftmetrics.operators.lines import parse_samples
 from shiftmetrics.operators.ordered import in_time_blocks, runs
 from shiftmetrics.operators.series import readings
 from shiftmetrics.schemas import SERIES
@@ -36,18 +35,18 @@ def find_silences(samples: DataFrame, specs: Specs, period: Period, longer_than:
 
 def find_stuck_runs(series: DataFrame, least_samples: int = 6, least_seconds: int = 4 * HOUR) -> DataFrame:
     """Long runs of one value in a series' readings. Zero doesn't count: idle devices report it honestly."""
-    lasts = (F.col("samples") >= least_samples) & (seconds_between("first_ts", "last_ts") >= least_seconds)
-    stuck = runs(in_time_blocks(series), SERIES, "valor", keep=lasts & (F.col("valor") != 0))
+    repeats = runs(in_time_blocks(series), SERIES, "valor", states=F.col("valor") != 0, least_samples=least_samples)
+    stuck = repeats.where(seconds_between("first_ts", "last_ts") >= least_seconds)
     return stuck.select(*SERIES, "first_ts", "last_ts", "valor", "samples", F.col("next_ts").isNull().alias("ongoing"))
 
 
 def node_silences(spark: SparkSession, data_dir: str, run_time: datetime = datetime(2025, 10, 28, 20)) -> DataFrame:
     """List the times in the last week when a node sent nothing for over two hours, and who was on duty."""
     data = DataFolder(spark, data_dir)
-    samples = parse_samples(data.read("metric_messages"))
-    return find_silences(samples, Specs(data.read("spec_messages")), Period.before(run_time, hours=WEEK_HOURS))
+    samples = data.samples()
+    return find_silences(samples, data.specs(), Period.before(run_time, hours=WEEK_HOURS))
 
 
 def stuck_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find frozen sensors: series that report the same non-zero value for hours."""
-    return find_stuck_runs(readings(parse_samples(DataFolder(spark, data_dir).read("metric_messages"))))
+    return find_stuck_runs(readings(DataFolder(spark, data_dir).samples()))

@@ -53,7 +53,8 @@ def score_against_history(
 
 def _with_peer_median(hours: DataFrame, value: str, name: str, least_peers: int) -> DataFrame:
     ranked = ranked_values(hours, _PEERS, [value]).where(F.col("total") >= least_peers)
-    return Lookup.of(ranked.groupBy(*_PEERS).agg(quantile(value, 0.5).alias(name)), *_PEERS).attach(hours, "inner")
+    medians = ranked.groupBy(*_PEERS).agg(quantile(value, 0.5).alias(name))
+    return Lookup.of(medians, *_PEERS, salts=1).attach(hours, "inner")
 
 
 def peer_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

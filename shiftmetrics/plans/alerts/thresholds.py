@@ -1,15 +1,12 @@
-"""Alert rules over the whole topic: sustained breaches, storms of them, and a basis for choosing limits."""
+"""Alert rules over the whole topic: sustained breaches, and storms of them."""
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiftmetrics.functions.clock import HOUR, floor_time, seconds_between
 from shiftmetrics.functions.time_labels import hour_label
 from shiftmetrics.operators.components import with_components
 from shiftmetrics.operators.labels import Specs
-from shiftmetrics.operators.lines import parse_samples
 from shiftmetrics.operators.lookup import Lookup
 from shiftmetrics.operators.ordered import in_time_blocks, runs, so_far
 from shiftmetrics.operators.rules import Rules
@@ -18,14 +15,12 @@ from shiftmetrics.schemas import SERIES
 from shiftmetrics.sources.tables import DataFolder
 from shiftmetrics.workspace import materialize
 
-_BASELINE_KEY = ("grupo", "indicador")
-
 
 def find_episodes(series: DataFrame, specs: Specs, rules: Rules) -> DataFrame:
     """Per rule and series, each unbroken run of breaching readings that is at least the rule's ``hits`` long."""
     checked = in_time_blocks(rules.check(specs.with_group(series)))
-    sustained = F.col("breach") & (F.col("samples") >= F.col("hits"))
-    episodes = runs(checked, ["rule_id", *SERIES, "hits", "grupo"], "breach", extremes_of="valor", keep=sustained)
+    watch = ["rule_id", *SERIES, "hits", "grupo"]
+    episodes = runs(checked, watch, "breach", extremes_of="valor", states=F.col("breach"), least_samples=F.col("hits"))
     return specs.with_shifts(episodes, at="first_ts").select(
         "rule_id", *SERIES, "first_ts", "last_ts", "samples", "min", "max", "grupo", "turnos"
     )
@@ -52,7 +47,7 @@ def bundle_storms(samples: DataFrame, specs: Specs, rules: Rules) -> DataFrame:
 
     meeting = ("hour", "grupo", "rule_id")
     attendance = alerts.where(F.col("grupo").isNotNull()).withColumn("rule_id", F.explode("rule_ids"))
-    leaders = Lookup.of(attendance.groupBy(*meeting).agg(F.min("spell").alias("b")), *meeting)
+    leaders = Lookup.of(attendance.groupBy(*meeting).agg(F.min("spell").alias("b")), *meeting, salts=1)
     links = leaders.attach(attendance, "inner").select(F.col("spell").alias("a"), "b")
     bundled = materialize(with_components(alerts.select("nodo", "hour", "spell"), "spell", links))
 
@@ -71,57 +66,15 @@ def bundle_storms(samples: DataFrame, specs: Specs, rules: Rules) -> DataFrame:
     )
 
 
-def clip_outliers(series: DataFrame, specs: Specs, deviations: float = 3.0, most_rounds: int = 10) -> DataFrame:
-    """Mean and deviation per group and indicator after repeatedly discarding values far from the mean.
-
-    The values kept always form a range, so a pass needs only the previous pass's figures and one aggregation
-    of the stored values. Groups whose extremes are within bounds are settled and skipped from then on.
-    """
-
-    def is_near(value: str) -> Column:
-        return F.abs(F.col(value) - F.col("mean")) <= deviations * F.col("deviation")
-
-    values = materialize(specs.with_group(series).select(*_BASELINE_KEY, "valor"))
-    is_settled = (F.col("low") == F.col("high")) | (is_near("low") & is_near("high"))
-    survives = F.col("valor").between(F.col("low"), F.col("high")) & is_near("valor")
-
-    figures = Lookup.of(_describe(values).withColumn("samples", F.col("kept")), *_BASELINE_KEY)
-    outcomes = []
-    for rounds in range(most_rounds + 1):
-        outcomes.append(figures.rows.where(is_settled | F.lit(rounds == most_rounds)).withColumn("rounds", F.lit(rounds)))
-        if rounds == most_rounds or figures.rows.where(~is_settled).isEmpty():
-            break
-        kept = figures.attach(values, "inner", where=~is_settled & survives)
-        figures = Lookup.of(_describe(kept, "samples"), *_BASELINE_KEY)
-    return reduce(DataFrame.unionByName, outcomes).select(*_BASELINE_KEY, "samples", "kept", "rounds", "mean", "deviation")
-
-
-def _describe(values: DataFrame, *carried: str) -> DataFrame:
-    low, high = F.min("valor"), F.max("valor")
-    return values.groupBy(*_BASELINE_KEY, *carried).agg(
-        F.count("*").alias("kept"),
-        F.avg("valor").alias("mean"),
-        F.when(low < high, F.stddev_samp("valor")).otherwise(0.0).alias("deviation"),
-        low.alias("low"),
-        high.alias("high"),
-    )
-
-
 def threshold_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each sustained breach of a rule, with the node's group and the shifts on duty when it began."""
     data = DataFolder(spark, data_dir)
-    series = readings(parse_samples(data.read("metric_messages")))
-    return find_episodes(series, Specs(data.read("spec_messages")), Rules(data.read("threshold_rules")))
+    series = readings(data.samples())
+    return find_episodes(series, data.specs(), Rules(data.read("threshold_rules")))
 
 
 def alert_storms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bundle chained breaches into storms, so that operators see one event instead of hundreds."""
     data = DataFolder(spark, data_dir)
-    samples = parse_samples(data.read("metric_messages"))
-    return bundle_storms(samples, Specs(data.read("spec_messages")), Rules(data.read("threshold_rules")))
-
-
-def robust_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the normal level and spread of each indicator per group, as a basis for alert limits."""
-    data = DataFolder(spark, data_dir)
-    return clip_outliers(readings(parse_samples(data.read("metric_messages"))), Specs(data.read("spec_messages")))
+    samples = data.samples()
+    return bundle_storms(samples, data.specs(), Rules(data.read("threshold_rules")))

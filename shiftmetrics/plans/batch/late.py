@@ -53,6 +53,6 @@ def merge_late_samples(metric_messages: DataFrame, specs: Specs, view: BatchView
 def batch_view_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a view from the punctual samples, merge the late ones in, and return the rows they touched."""
     data, view = DataFolder(spark, data_dir), BatchView(spark, new_folder(spark, "batch-view"))
-    messages, specs = data.read("metric_messages"), Specs(data.read("spec_messages"))
-    view.replace_partitions(view.clustered(view_rows(parse_samples(messages).where(~missed_cutoff()), specs)))
+    messages, specs = data.read("metric_messages"), data.specs()
+    view.replace_partitions(view_rows(parse_samples(messages).where(~missed_cutoff()), specs))
     return merge_late_samples(messages, specs, view)

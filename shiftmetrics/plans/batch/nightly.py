@@ -72,13 +72,13 @@ def run_nightly(
 
 def run_backfill(metric_messages: DataFrame, specs: Specs, view: BatchView) -> None:
     """Rebuild, in one pass over the topic, every window day that has a sample in it."""
-    view.replace_partitions(view.clustered(view_rows(parse_samples(metric_messages), specs)))
+    view.replace_partitions(view_rows(parse_samples(metric_messages), specs))
 
 
 def batch_view_daily(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Run the nightly job into a new view and return the hourly statistics it stored."""
     data, view = DataFolder(spark, data_dir), BatchView(spark, new_folder(spark, "batch-view"))
-    run_nightly(data.read("metric_messages"), Specs(data.read("spec_messages")), view, run_time)
+    run_nightly(data.read("metric_messages"), data.specs(), view, run_time)
     return view.rows()
 
 
@@ -87,14 +87,14 @@ def batch_view_local_zone(
 ) -> DataFrame:
     """Build the nightly rows on the operators' local clock instead of UTC."""
     data = DataFolder(spark, data_dir)
-    specs = Specs(data.read("spec_messages"))
+    specs = data.specs()
     return summarise_day(data.read("metric_messages"), specs, closed_day(run_time, zone), zone).select(*BATCH_COLUMNS)
 
 
 def batch_view_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every day that the topic still holds into a new view and return it."""
     data, view = DataFolder(spark, data_dir), BatchView(spark, new_folder(spark, "batch-view"))
-    run_backfill(data.read("metric_messages"), Specs(data.read("spec_messages")), view)
+    run_backfill(data.read("metric_messages"), data.specs(), view)
     return view.rows_by_day()
 
 
@@ -104,6 +104,6 @@ def batch_view_scheduled_runs(
     """Replay several nightly runs into one view, each seeing only what had arrived by its run time."""
     data, view = DataFolder(spark, data_dir), BatchView(spark, new_folder(spark, "batch-view"))
     for run_time in run_times:
-        specs = Specs(appended_until(data.read("spec_messages"), run_time))
+        specs = Specs.load(appended_until(data.read("spec_messages"), run_time))
         run_nightly(appended_until(data.read("metric_messages"), run_time), specs, view, run_time)
     return view.rows_by_day()

@@ -72,7 +72,7 @@ def batch_view_compact(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_view_relabel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restate the stored batch view under the current calendar and groups, without the raw samples."""
     data = DataFolder(spark, data_dir)
-    return relabel(data.read("batch_store"), Specs(data.read("spec_messages")), new_folder(spark, "relabelled"))
+    return relabel(data.read("batch_store"), data.specs(), new_folder(spark, "relabelled"))
 
 
 def batch_view_day_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,4 +70,4 @@ def metric_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_calendar_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every sample its readable time, its weekday in English and Spanish, and its hour of the week."""
-    return label_with_calendar(parse_samples(DataFolder(spark, data_dir).read("metric_messages")))
+    return label_with_calendar(DataFolder(spark, data_dir).samples())

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftmetrics.operators.lines import missed_cutoff, parse_samples, read_lines
+from shiftmetrics.operators.lines import missed_cutoff, read_lines
 from shiftmetrics.operators.quantiles import ranked_values, value_at
 from shiftmetrics.schemas import MESSAGE_ORDER, SERIES
 from shiftmetrics.sources.tables import DataFolder
@@ -112,9 +112,9 @@ def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_delay_by_node(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how late each node's samples arrive, how many miss the nightly run, and which clocks run ahead."""
-    return measure_delays(parse_samples(DataFolder(spark, data_dir).read("metric_messages")))
+    return measure_delays(DataFolder(spark, data_dir).samples())
 
 
 def repeated_samples_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the resent measurements that inflate the batch counts, and tell plain resends from conflicts."""
-    return find_repeats(parse_samples(DataFolder(spark, data_dir).read("metric_messages")))
+    return find_repeats(DataFolder(spark, data_dir).samples())

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from shiftmetrics.functions.clock import window_day
 from shiftmetrics.operators.labels import Specs
-from shiftmetrics.operators.lines import parse_samples
 from shiftmetrics.schemas import SERIES
 from shiftmetrics.sources.tables import DataFolder
 from shiftmetrics.stores.table import PartitionedTable
@@ -63,16 +62,16 @@ class SeriesSketches(PartitionedTable):
 
 def indicator_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every indicator that the cluster reports, with its source, reach and value range."""
-    return catalog_indicators(parse_samples(DataFolder(spark, data_dir).read("metric_messages")))
+    return catalog_indicators(DataFolder(spark, data_dir).samples())
 
 
 def approx_top_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the nodes and indicators that flood the metric topic."""
-    return find_top_senders(parse_samples(DataFolder(spark, data_dir).read("metric_messages")))
+    return find_top_senders(DataFolder(spark, data_dir).samples())
 
 
 def approx_active_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct series per day, per group and overall, from stored daily sketches."""
     data, sketches = DataFolder(spark, data_dir), SeriesSketches(spark, new_folder(spark, "series-sketches"))
-    sketches.summarise(parse_samples(data.read("metric_messages")), Specs(data.read("spec_messages")))
+    sketches.summarise(data.samples(), data.specs())
     return sketches.totals()

@@ -9,7 +9,6 @@ from shiftmetrics.functions.statistics import statistics_of, weighted_mean
 from shiftmetrics.functions.time_labels import hour_label
 from shiftmetrics.operators.hourly import series_hours
 from shiftmetrics.operators.labels import Specs
-from shiftmetrics.operators.lines import parse_samples
 from shiftmetrics.operators.timeline import SpecTimeline
 from shiftmetrics.schemas import STATISTICS, UNASSIGNED
 from shiftmetrics.sources.tables import DataFolder
@@ -49,10 +48,10 @@ def summarise_groups_as_of(samples: DataFrame, timeline: SpecTimeline) -> DataFr
 def node_hour_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the samples into one wide row per node and hour."""
     data = DataFolder(spark, data_dir)
-    return widen_node_hours(parse_samples(data.read("metric_messages")), Specs(data.read("spec_messages")))
+    return widen_node_hours(data.samples(), data.specs())
 
 
 def group_stats_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give hourly group statistics that moving a node later never changes."""
     data = DataFolder(spark, data_dir)
-    return summarise_groups_as_of(parse_samples(data.read("metric_messages")), SpecTimeline(data.read("spec_messages")))
+    return summarise_groups_as_of(data.samples(), SpecTimeline(data.read("spec_messages")))

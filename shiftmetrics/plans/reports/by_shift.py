@@ -18,7 +18,6 @@ from shiftmetrics.functions.clock import (
 from shiftmetrics.functions.statistics import combined_statistics
 from shiftmetrics.operators.hourly import series_hours, trusted_load
 from shiftmetrics.operators.labels import Specs
-from shiftmetrics.operators.lines import parse_samples
 from shiftmetrics.operators.lookup import Lookup
 from shiftmetrics.operators.records import shift_hours
 from shiftmetrics.schemas import UNASSIGNED
@@ -29,10 +28,10 @@ PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 PERCENTILE_ACCURACY = 1000
 
 
-def summarise_worked_shifts(samples: DataFrame, specs: Specs) -> DataFrame:
+def summarise_worked_shifts(samples: DataFrame, spec_messages: DataFrame) -> DataFrame:
     """Statistics per occurrence of a shift, group and indicator. Midnight and the week's end split nothing."""
-    occurrences = shift_hours(specs.messages).select("week_hour", "turno", "elapsed", "duration").distinct()
-    hours = specs.with_group(series_hours(samples)).withColumn("week_hour", week_hour("hour"))
+    occurrences = shift_hours(spec_messages).select("week_hour", "turno", "elapsed", "duration").distinct()
+    hours = Specs.load(spec_messages).with_group(series_hours(samples)).withColumn("week_hour", week_hour("hour"))
     starts_at = add_seconds("hour", -F.col("elapsed") * HOUR)
     ends_at = add_seconds(starts_at, F.col("duration") * HOUR)
     return (
@@ -94,7 +93,7 @@ def estimate_percentiles(samples: DataFrame, specs: Specs) -> DataFrame:
 def shift_handover_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each worked shift as a whole, per group and indicator."""
     data = DataFolder(spark, data_dir)
-    return summarise_worked_shifts(parse_samples(data.read("metric_messages")), Specs(data.read("spec_messages")))
+    return summarise_worked_shifts(data.samples(), data.read("spec_messages"))
 
 
 def shift_availability(
@@ -102,8 +101,8 @@ def shift_availability(
 ) -> DataFrame:
     """Report how much of each shift the specified nodes of each group were reporting."""
     data = DataFolder(spark, data_dir)
-    samples = parse_samples(data.read("metric_messages"))
-    return measure_availability(samples, Specs(data.read("spec_messages")), first_day, last_day)
+    samples = data.samples()
+    return measure_availability(samples, data.specs(), first_day, last_day)
 
 
 def busiest_nodes_per_shift(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
@@ -114,4 +113,4 @@ def busiest_nodes_per_shift(spark: SparkSession, data_dir: str, places: int = 3)
 def approx_shift_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and tail values of every indicator per shift and group."""
     data = DataFolder(spark, data_dir)
-    return estimate_percentiles(parse_samples(data.read("metric_messages")), Specs(data.read("spec_messages")))
+    return estimate_percentiles(data.samples(), data.specs())

@@ -5,15 +5,15 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shiftmetrics.functions.clock import DAY, HOUR, MINUTE, add_seconds, floor_time, seconds_between
+from shiftmetrics.functions.clock import DAY, HOUR, MINUTE, add_seconds, floor_time, seconds_between, steps_since_epoch
 from shiftmetrics.functions.indicators import COUNTERS
 from shiftmetrics.functions.time_labels import hour_label
-from shiftmetrics.operators.lines import parse_samples
 from shiftmetrics.operators.ordered import in_time_blocks, so_far
 from shiftmetrics.operators.series import readings
 from shiftmetrics.schemas import MESSAGE_ORDER, SERIES
 from shiftmetrics.sources.tables import DataFolder
 
+_SLOTS_PER_BLOCK = 10_000
 # Within a block, weights are scaled by up to two to this power, far inside the range of a double.
 _HALF_LIVES_PER_BLOCK = 64
 # After this many half-lives even the largest double has faded to less than the smallest.
@@ -55,21 +55,30 @@ def rate_counters(counters: DataFrame) -> DataFrame:
 
 
 def resample(samples: DataFrame, step: int = 15 * MINUTE, max_age: int = HOUR) -> DataFrame:
-    """The latest value of each series at every multiple of ``step`` seconds, if younger than ``max_age``."""
+    """The latest value of each series at every multiple of ``step`` seconds, if younger than ``max_age``.
+
+    Only the newest sample before each grid time is shuffled. It fills the slots up to those of the next one. A long
+    series is cut into blocks, and the samples at the start of one are copied into the one before as its lookahead.
+    """
     latest = F.max(F.struct("ts", *MESSAGE_ORDER, "valor"))
-    first_slot = F.unix_seconds(floor_time(add_seconds("ts", step - 1), step))
+    first_slot = floor_time(add_seconds("ts", step - 1), step)
     newest_per_step = (
         samples.where(F.col("valor").isNotNull())
         .groupBy(first_slot.alias("first_slot"), *SERIES)
-        .agg(latest["ts"].alias("ts"), latest["valor"].alias("valor"))
+        .agg(F.unix_seconds(latest["ts"]).alias("second"), latest["valor"].alias("valor"))
     )
-    slots = F.sequence(F.col("first_slot"), F.col("first_slot") + (max_age - 1), F.lit(step).cast("bigint"))
+
+    width = step * _SLOTS_PER_BLOCK
+    own_block = steps_since_epoch("first_slot", width)
+    first_block_served = steps_since_epoch(add_seconds("first_slot", -max_age), width)
+    superseded = F.lead("first_slot").over(Window.partitionBy(*SERIES, "block").orderBy("first_slot"))
+    first, last = F.unix_seconds("first_slot"), F.col("last_second")
     return (
-        newest_per_step.withColumn("slot", F.explode(slots))
-        .withColumn("age", F.col("slot") - F.unix_seconds("ts"))
-        .where(F.col("age") < max_age)
-        .groupBy(*SERIES, F.timestamp_seconds("slot").alias("slot"))
-        .agg(F.min_by("valor", "age").alias("valor"), F.min("age").cast("int").alias("age_seconds"))
+        newest_per_step.withColumn("block", F.explode(F.sequence(first_block_served, own_block)))
+        .withColumn("last_second", F.least(F.unix_seconds(superseded), F.col("second") + max_age) - 1)
+        .where((F.col("block") == own_block) & (first <= last))
+        .withColumn("slot", F.explode(F.sequence(first, last, F.lit(step).cast("bigint"))))
+        .selectExpr(*SERIES, "timestamp_seconds(slot) AS slot", "valor", "CAST(slot - second AS INT) AS age_seconds")
     )
 
 
@@ -142,20 +151,19 @@ def _step_resets() -> Column:
 
 def counter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the network and disk counters into hourly rates per second, allowing for restarts."""
-    messages = DataFolder(spark, data_dir).read("metric_messages")
-    return rate_counters(readings(parse_samples(messages, indicators=COUNTERS)))
+    return rate_counters(readings(DataFolder(spark, data_dir).samples(indicators=COUNTERS)))
 
 
 def series_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put all series on one 15-minute grid, carrying the last value over gaps of less than an hour."""
-    return resample(parse_samples(DataFolder(spark, data_dir).read("metric_messages")))
+    return resample(DataFolder(spark, data_dir).samples())
 
 
 def chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thin every series to at most four points per six hours, so that spikes stay visible."""
-    return downsample(readings(parse_samples(DataFolder(spark, data_dir).read("metric_messages"))))
+    return downsample(readings(DataFolder(spark, data_dir).samples()))
 
 
 def series_smoothing(spark: SparkSession, data_dir: str, half_life: float = HOUR) -> DataFrame:
     """Smooth every series with a fading average that respects uneven sampling and gaps."""
-    return smooth(readings(parse_samples(DataFolder(spark, data_dir).read("metric_messages"))), half_life)
+    return smooth(readings(DataFolder(spark, data_dir).samples()), half_life)

@@ -13,7 +13,7 @@ from shiftmetrics.operators.hourly import fullest_rows, has_statistics, trusted_
 from shiftmetrics.operators.lookup import Lookup
 from shiftmetrics.schemas import BATCH_COLUMNS, SERIES, SPEED_COLUMNS, SPEED_ROWS, STATISTICS, UNASSIGNED, VIEW_KEY
 from shiftmetrics.sources.tables import DataFolder
-from shiftmetrics.stores.files import OwnFolder
+from shiftmetrics.files import OwnFolder
 from shiftmetrics.stores.table import PartitionedTable
 from shiftmetrics.workspace import new_folder
 
@@ -97,7 +97,7 @@ class SpeedViewCopy:
         days_held = [row[0] for row in stored.select(day).distinct().collect()]
         hours = batch_rows.select(*SERIES, read_hour_label("fecha").alias("hour"))
         hours = hours.where(window_day("hour").cast("string").isin(days_held)).distinct()
-        marked = Lookup.of(hours.withColumn("covered", F.lit(True)), *SERIES, "hour").attach(stored)
+        marked = Lookup.of(hours.withColumn("covered", F.lit(True)), *SERIES, "hour", salts=1).attach(stored)
 
         survives = F.col("covered").isNull()
         tally = marked.groupBy(day.alias("day")).agg(F.count("covered").alias("removed"), F.count_if(survives).alias("kept"))

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftmetrics.functions.time_labels import register_sql_functions, weekday_name
-from shiftmetrics.operators.lines import parse_samples
 from shiftmetrics.schemas import BATCH_ROWS
 from shiftmetrics.sources.tables import DataFolder
 
@@ -48,7 +47,7 @@ def batch_view_sql_report(spark: SparkSession, data_dir: str, name: str = "batch
 def sql_time_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the time conversions by name and apply them, through SQL, to every sampled second."""
     register_sql_functions(spark)
-    samples = parse_samples(DataFolder(spark, data_dir).read("metric_messages"))
+    samples = DataFolder(spark, data_dir).samples()
     seconds = (
         samples.groupBy("ts")
         .agg(F.count("*").alias("samples"))

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftmetrics.operators.lines import parse_samples
 from shiftmetrics.operators.ordered import with_positions
 from shiftmetrics.operators.records import current_groups
 from shiftmetrics.operators.timeline import group_periods
@@ -49,4 +48,4 @@ def node_group_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def node_inventory_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find nodes that send but have no group, and nodes that are specified but send nothing."""
     data = DataFolder(spark, data_dir)
-    return audit_inventory(parse_samples(data.read("metric_messages")), data.read("spec_messages"))
+    return audit_inventory(data.samples(), data.read("spec_messages"))

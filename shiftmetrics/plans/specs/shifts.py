@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from shiftmetrics.functions.clock import HOUR, WEEK_HOURS, floor_time, week_hour
 from shiftmetrics.functions.time_labels import hour_label
 from shiftmetrics.operators.labels import Specs
-from shiftmetrics.operators.lines import parse_samples
-from shiftmetrics.operators.records import read_pieces, shift_records
+from shiftmetrics.operators.records import distinct_shifts, read_pieces
 from shiftmetrics.schemas import MESSAGE_ID
 from shiftmetrics.sources.tables import DataFolder
 from shiftmetrics.workspace import materialize
@@ -44,7 +43,7 @@ def validate_calendar(spec_messages: DataFrame, *, strict: bool = False) -> int:
 def load_calendar(spec_messages: DataFrame, *, strict: bool = False) -> DataFrame:
     """The distinct valid shifts as ranges of week hours. Invalid records are reported by ``validate_calendar``."""
     validate_calendar(spec_messages, strict=strict)
-    return shift_records(spec_messages).drop("msg_time").distinct()
+    return distinct_shifts(spec_messages).drop("known_since")
 
 
 def check_week_coverage(samples: DataFrame, specs: Specs) -> DataFrame:
@@ -53,19 +52,16 @@ def check_week_coverage(samples: DataFrame, specs: Specs) -> DataFrame:
     hours = week.select(F.col("id").cast("int").alias("week_hour"), F.lit(0).alias("samples")).unionByName(
         samples.select(week_hour("ts").alias("week_hour"), F.lit(1).alias("samples"))
     )
-    covered = specs.calendar.attach(hours.groupBy("week_hour").agg(F.sum("samples").alias("samples")))
-    names = F.coalesce("turnos", F.array())
-    status = F.when(F.size(names) == 0, "gap").when(F.size(names) == 1, "single").otherwise("overlap")
-    return covered.select("week_hour", names.alias("turnos"), status.alias("status"), "samples")
+    covered = specs.with_roster(hours.groupBy("week_hour").agg(F.sum("samples").alias("samples")))
+    status = F.when(F.size("turnos") == 0, "gap").when(F.size("turnos") == 1, "single").otherwise("overlap")
+    return covered.select("week_hour", "turnos", status.alias("status"), "samples")
 
 
-def compare_wrap_rules(samples: DataFrame, spec_messages: DataFrame) -> DataFrame:
+def compare_wrap_rules(samples: DataFrame, specs: Specs) -> DataFrame:
     """Samples per hour and shift when shifts run into the next week, and when they stop at Sunday midnight."""
     hours = materialize(samples.groupBy(floor_time("ts", HOUR).alias("hour")).count())
-    wrapping, stopping = (
-        Specs(spec_messages, wrap=wrap).per_shift(hours, at="hour").withColumn("wrap", F.lit(wrap))
-        for wrap in (True, False)
-    )
+    wrapping = specs.per_shift(hours, at="hour").withColumn("wrap", F.lit(True))
+    stopping = specs.without_wrap().per_shift(hours, at="hour").withColumn("wrap", F.lit(False))
     return (
         wrapping.unionByName(stopping)
         .groupBy(hour_label("hour").alias("fecha"), "turno")
@@ -89,10 +85,10 @@ def spec_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def shift_week_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the calendar for uncovered and doubly covered hours, and show how many samples fall in each."""
     data = DataFolder(spark, data_dir)
-    return check_week_coverage(parse_samples(data.read("metric_messages")), Specs(data.read("spec_messages")))
+    return check_week_coverage(data.samples(), data.specs())
 
 
 def shift_wrap_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which samples change shift when shifts may run past Sunday midnight."""
     data = DataFolder(spark, data_dir)
-    return compare_wrap_rules(parse_samples(data.read("metric_messages")), data.read("spec_messages"))
+    return compare_wrap_rules(data.samples(), data.specs())

@@ -1,10 +1,14 @@
 """A data folder: dumps of both topics, both stored views and the operators' tables, side by side."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftmetrics import schemas
+from shiftmetrics.functions.clock import Period
+from shiftmetrics.operators.labels import Specs
+from shiftmetrics.operators.lines import parse_samples
 from shiftmetrics.sources.topics import ParquetTopic
 
 TABLES = {
@@ -31,8 +35,18 @@ class DataFolder:
 
     def read(self, name: str) -> DataFrame:
         """The table, with its declared schema."""
+        if TABLES[name] == schemas.MESSAGES:
+            return self.topic(name).read(self.spark)
         return self.spark.read.schema(TABLES[name]).parquet(self.location(name))
 
+    def samples(self, *, period: Period | None = None, indicators: Sequence[str] = ()) -> DataFrame:
+        """The samples of the metric topic, or those in ``period`` and of the ``indicators`` (masks)."""
+        return parse_samples(self.read("metric_messages"), period=period, indicators=indicators)
+
+    def specs(self) -> Specs:
+        """The node groups and the shift calendar that the whole spec topic defines."""
+        return Specs.load(self.read("spec_messages"))
+
     def topic(self, name: str) -> ParquetTopic:
         """One of the two message tables as a topic."""
         return ParquetTopic(self.location(name))

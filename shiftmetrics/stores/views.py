@@ -41,11 +41,14 @@ class BatchView(PartitionedTable):
 
 
 class SpeedView(PartitionedTable):
-    """Every streamed sample with its shift and group, in one folder per window day and micro-batch."""
+    """Every streamed sample with its shift and group, in one folder per window day and micro-batch.
+
+    Rows stay in order of arrival. That is close to time order, so a lookup skips most pages without any sorting.
+    """
 
     def __init__(self, spark: SparkSession, path: str, row_schema: str = SPEED_ROWS):
         schema = f"{row_schema}, window_day date, batch string"
-        super().__init__(spark, path, schema, partition_by=["window_day", "batch"], sort_by=["nodo", "fecha"])
+        super().__init__(spark, path, schema, partition_by=["window_day", "batch"])
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
         """Add a micro-batch. Written again, it replaces its own folders and so adds nothing."""

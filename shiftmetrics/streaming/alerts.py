@@ -11,13 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shiftmetrics.operators.labels import Specs
 from shiftmetrics.operators.lines import parse_samples
+from shiftmetrics.operators.lookup import Lookup
 from shiftmetrics.operators.ordered import before, in_even_blocks, so_far
 from shiftmetrics.operators.rules import Rules
 from shiftmetrics.schemas import MESSAGE_ID, MESSAGE_ORDER, SAMPLES, SERIES
 from shiftmetrics.sources.tables import DataFolder
 from shiftmetrics.stores.table import BatchLog, PartitionedTable
 from shiftmetrics.streaming.runner import Schedule, key_bucket, start
-from shiftmetrics.workspace import materialize, new_folder
+from shiftmetrics.workspace import cached, materialize, new_folder
 
 _WATCH = ("rule_id", *SERIES)
 
@@ -40,17 +41,16 @@ class AlertLog:
 
     def write_batch(self, checked: DataFrame, batch: str) -> None:
         """Log the changes of state that a batch of checked samples causes, and store the streaks it leaves."""
-        within = Window.partitionBy(*_WATCH, "block").orderBy(*MESSAGE_ORDER)
-        numbered = (
-            in_even_blocks(checked, _WATCH, MESSAGE_ORDER)
-            .withColumn("number", F.row_number().over(within))
-            .withColumn("calm_number", F.when(~F.col("breach"), F.col("number")))
-        )
-        blocks = materialize(self._streaks_at_block_ends(numbered, batch))
+        with cached(checked):
+            uneasy = in_even_blocks(self._uneasy_watches(checked, batch).attach(checked, "inner"), _WATCH, MESSAGE_ORDER)
+        within, breach = Window.partitionBy(*_WATCH, "block").orderBy(*MESSAGE_ORDER), F.col("breach")
+        number = F.row_number().over(within)
+        numbered = uneasy.withColumns({"number": number, "calm_number": F.when(~breach, number)})
+        blocks = materialize(_streaks_at_block_ends(numbered))
 
         last_calm = F.coalesce(F.max("calm_number").over(before(within)), -F.col("entering"))
         streak, hits = F.col("streak"), F.col("hits")
-        state = F.when(F.col("breach") & (streak + 1 == hits), "raised").when(~F.col("breach") & (streak >= hits), "cleared")
+        state = F.when(breach & (streak + 1 == hits), "raised").when(~breach & (streak >= hits), "cleared")
         changes = (
             numbered.join(blocks.select(*_WATCH, "block", "entering").hint("merge"), [*_WATCH, "block"])
             .withColumn("streak", F.col("number") - 1 - last_calm)
@@ -67,29 +67,34 @@ class AlertLog:
         """Every change of state, with the sample that caused it."""
         return self._changes.read().select("rule_id", *MESSAGE_ID, *SERIES, "ts", "valor", "state")
 
-    def _streaks_at_block_ends(self, numbered: DataFrame, batch: str) -> DataFrame:
-        """The streak when ``entering`` and ``leaving`` each block, and the ``opening`` one of the whole batch."""
-        blocks = numbered.groupBy(*_WATCH, "block").agg(F.count("*").alias("size"), F.max("calm_number").alias("calm"))
-        across = Window.partitionBy(*_WATCH).orderBy("block")
-        last_calm = F.max(F.col("end") - F.col("size") + F.col("calm")).over(so_far(across))
-        return (
-            blocks.join(self._opening_streaks(batch), list(_WATCH), "left")
-            .fillna({"opening": 0})
-            .withColumn("end", F.sum("size").over(so_far(across)))
-            .withColumn("leaving", F.col("end") - F.coalesce(last_calm, -F.col("opening")))
-            .withColumn("entering", F.coalesce(F.lag("leaving").over(across), "opening"))
-        )
+    def _uneasy_watches(self, checked: DataFrame, batch: str) -> Lookup:
+        """The rules and series that breach in this batch or did just before it. No others can change state.
 
-    def _opening_streaks(self, batch: str) -> DataFrame:
-        """The streaks before ``batch``, even if an earlier attempt at it has already stored those after it."""
+        ``opening`` is the streak before the batch, even if an earlier attempt at it has stored the one after it.
+        """
         self._streaks.finish_interrupted_merge()
         opening = F.when(F.col("batch") == batch, F.col("opening")).otherwise(F.col("closing"))
-        return self._streaks.read().select(*_WATCH, opening.alias("opening"))
+        ongoing = self._streaks.read().select(*_WATCH, opening.alias("opening")).where("opening > 0")
+        breaching = checked.where("breach").selectExpr(*_WATCH, "0L AS opening")
+        return Lookup.of(breaching.union(ongoing).groupBy(*_WATCH).agg(F.max("opening").alias("opening")), *_WATCH)
+
+
+def _streaks_at_block_ends(numbered: DataFrame) -> DataFrame:
+    """The streak when ``entering`` and when ``leaving`` each block."""
+    across = Window.partitionBy(*_WATCH).orderBy("block")
+    last_calm = F.max(F.col("end") - F.col("size") + F.col("calm")).over(so_far(across))
+    return (
+        numbered.groupBy(*_WATCH, "opening", "block")
+        .agg(F.count("*").alias("size"), F.max("calm_number").alias("calm"))
+        .withColumn("end", F.sum("size").over(so_far(across)))
+        .withColumn("leaving", F.col("end") - F.coalesce(last_calm, -F.col("opening")))
+        .withColumn("entering", F.coalesce(F.lag("leaving").over(across), "opening"))
+    )
 
 
 def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the metric topic through the alert rules and return each raising and clearing of an alert."""
     data, log = DataFolder(spark, data_dir), AlertLog(spark, new_folder(spark, "alerts"))
-    specs, rules = Specs(data.read("spec_messages")), Rules(data.read("threshold_rules"))
+    specs, rules = data.specs(), Rules(data.read("threshold_rules"))
     log.start(data.stream("metric_messages"), specs, rules, Schedule.drain_afresh(spark)).awaitTermination()
     return log.rows()

@@ -79,6 +79,6 @@ def stream_node_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the metric topic into a board of each series' newest value and return it."""
     data, board = DataFolder(spark, data_dir), LatestValueBoard(spark, new_folder(spark, "latest-values"))
-    specs = Specs(data.read("spec_messages"))
+    specs = data.specs()
     board.start(data.stream("metric_messages"), specs, Schedule.drain_afresh(spark)).awaitTermination()
     return board.rows()

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shiftmetrics.workspace import new_folder
+from shiftmetrics.workspace import cached, new_folder
 
 # Called with a micro-batch's rows and its name.
 BatchHandler = Callable[[DataFrame, str], None]
@@ -59,12 +59,9 @@ def to_all(handlers: Sequence[BatchHandler]) -> BatchHandler:
         return handlers[0]
 
     def handle(rows: DataFrame, batch: str) -> None:
-        rows.persist()
-        try:
+        with cached(rows):
             for handler in handlers:
                 handler(rows, batch)
-        finally:
-            rows.unpersist()
 
     return handle
 

@@ -102,7 +102,7 @@ class RefreshingSpeedView(SpeedView):
 def speed_view_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the real-time job over the whole topic into a new speed view and return what it stored."""
     data, view = DataFolder(spark, data_dir), SpeedView(spark, new_folder(spark, "speed-view"))
-    specs, schedule = Specs(data.read("spec_messages")), Schedule.drain_afresh(spark)
+    specs, schedule = data.specs(), Schedule.drain_afresh(spark)
     start_speed_view(data.stream("metric_messages"), specs, [view.write_batch], schedule).awaitTermination()
     return view.rows()
 
@@ -114,7 +114,7 @@ def speed_view_restart(spark: SparkSession, data_dir: str, stop_at: datetime = d
     second has arrived, and is restarted again with nothing new.
     """
     data, view = DataFolder(spark, data_dir), SpeedView(spark, new_folder(spark, "speed-view"))
-    specs, schedule = Specs(data.read("spec_messages")), Schedule.drain_afresh(spark)
+    specs, schedule = data.specs(), Schedule.drain_afresh(spark)
     replay = ParquetTopic(new_folder(spark, "replay"))
 
     def run_until_drained() -> None:
@@ -140,7 +140,7 @@ def speed_view_restart(spark: SparkSession, data_dir: str, stop_at: datetime = d
 def speed_view_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a keyed speed view, where corrections overwrite, and return what it holds."""
     data, view = DataFolder(spark, data_dir), KeyedSpeedView(spark, new_folder(spark, "keyed-speed-view"))
-    specs = Specs(data.read("spec_messages"))
+    specs = data.specs()
     view.start(data.stream("metric_messages"), specs, Schedule.drain_afresh(spark)).awaitTermination()
     return view.rows()
 

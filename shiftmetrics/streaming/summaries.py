@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shiftmetrics.functions.clock import HOUR, WEEK, steps_since_epoch
+from shiftmetrics.functions.clock import HOUR, WEEK, steps_since_epoch, utc_date
 from shiftmetrics.functions.indicators import LOAD, MEMORY_FREE, MEMORY_USED
 from shiftmetrics.functions.statistics import combined_statistics
 from shiftmetrics.functions.time_labels import hour_label
@@ -65,8 +65,8 @@ class SlidingGroupLoad(PartitionedTable):
     KEY = ("window_start", "grupo")
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = "window_start timestamp, grupo string, avg double, max double, count bigint, unix_hour bigint"
-        super().__init__(spark, path, schema, partition_by=["unix_hour"], sort_by=self.KEY)
+        schema = "window_start timestamp, grupo string, avg double, max double, count bigint, day date"
+        super().__init__(spark, path, schema, partition_by=["day"], sort_by=self.KEY)
 
     def start(
         self, metric_stream: DataFrame, specs: Specs, schedule: Schedule, tolerance: int = TOLERANCE, max_lag: int = WEEK
@@ -82,13 +82,13 @@ class SlidingGroupLoad(PartitionedTable):
             .withWatermark("ts", f"{2 * tolerance + max_lag} seconds")
             .groupBy(F.window("ts", "60 minutes", "15 minutes"), "grupo")
             .agg(F.avg("valor").alias("avg"), F.max("valor").alias("max"), F.count("*").alias("count"))
-            .withColumns({"window_start": F.col("window.start"), "unix_hour": steps_since_epoch("window.start", HOUR)})
+            .withColumns({"window_start": F.col("window.start"), "day": utc_date("window.start")})
         )
         return start(windows, lambda changed, batch: self.upsert(changed, self.KEY), schedule, "update")
 
     def rows(self) -> DataFrame:
         """The windows without bookkeeping columns."""
-        return self.read().drop("unix_hour")
+        return self.read().drop("day")
 
 
 class MemoryShare(PartitionedTable):
@@ -133,7 +133,7 @@ class MemoryShare(PartitionedTable):
 def stream_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the metric topic into continuously updated hourly statistics and return them."""
     data, view = DataFolder(spark, data_dir), LiveHourlyView(spark, new_folder(spark, "live-hours"))
-    specs = Specs(data.read("spec_messages"))
+    specs = data.specs()
     view.start(data.stream("metric_messages"), specs, Schedule.drain_afresh(spark)).awaitTermination()
     return view.rows()
 
@@ -141,7 +141,7 @@ def stream_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sliding_group_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the metric topic into each group's load over the last hour, every 15 minutes, and return it."""
     data, table = DataFolder(spark, data_dir), SlidingGroupLoad(spark, new_folder(spark, "group-load"))
-    specs = Specs(data.read("spec_messages"))
+    specs = data.specs()
     table.start(data.stream("metric_messages"), specs, Schedule.drain_afresh(spark)).awaitTermination()
     return table.rows()
 

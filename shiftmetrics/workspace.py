@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -40,3 +42,12 @@ def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFram
     observation = Observation()
     stored = materialize(frame.observe(observation, *(column.alias(name) for name, column in measures.items())))
     return stored, observation.get
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame`` on the executors while it is used several times. What they lose is computed again."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
