@@ -7,10 +7,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shiftmetrics import files
 from shiftmetrics.operators.labels import Specs
 from shiftmetrics.plans.specs.shifts import validate_calendar
 from shiftmetrics.sources.topics import Topic, open_topic
-from shiftmetrics import files
 from shiftmetrics.stores.connector import ConnectorStore
 from shiftmetrics.stores.console import print_rows
 
@@ -54,7 +54,9 @@ def existing(spark: SparkSession, location: str) -> str:
 
 def add_pairs(parser: ArgumentParser, name: str, purpose: str) -> None:
     """Add a repeatable ``KEY=VALUE`` option."""
-    parser.add_argument(name, type=_pair, action="append", default=[], metavar="KEY=VALUE", help=f"{purpose}; repeatable")
+    parser.add_argument(
+        name, type=_pair, action="append", default=[], metavar="KEY=VALUE", help=f"{purpose}; repeatable"
+    )
 
 
 def add_metrics(parser: ArgumentParser) -> None:
@@ -71,7 +73,7 @@ def metric_topic(args: Namespace) -> Topic:
 def add_metric_history(parser: ArgumentParser) -> None:
     """Add the arguments that ``metric_history`` reads."""
     add_metrics(parser)
-    parser.add_argument("--since", type=datetime.fromisoformat, metavar="TIME", help="skip messages that arrived earlier")
+    parser.add_argument("--since", type=datetime.fromisoformat, metavar="TIME", help="skip what arrived earlier")
 
 
 def metric_history(spark: SparkSession, args: Namespace) -> DataFrame:

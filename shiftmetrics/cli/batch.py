@@ -47,12 +47,12 @@ def merge_late(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Copy a batch view that reruns appended to, leaving one row per key."""
-    repair.compact(BatchView(spark, existing(spark, args.view)).rows(), args.output, args.set_aside)
+    repair.compact(BatchView(spark, existing(spark, args.view)), args.output, args.set_aside)
 
 
 def relabel(spark: SparkSession, args: Namespace) -> None:
     """Copy a batch view under the current shifts and groups."""
-    repair.relabel(BatchView(spark, existing(spark, args.view)).rows(), load_specs(spark, args), args.output)
+    repair.relabel(BatchView(spark, existing(spark, args.view)), load_specs(spark, args), args.output)
 
 
 def expire(spark: SparkSession, args: Namespace) -> None:
@@ -89,6 +89,6 @@ COMMANDS = (
     Command(merge_late, [add_metric_history, add_specs, _VIEW]),
     Command(compact, [_VIEW, _NEW_VIEW, path("--set-aside", "where rows without an hour label go")]),
     Command(relabel, [_VIEW, add_specs, _NEW_VIEW]),
-    Command(expire, [_VIEW, path("--speed-view", "the speed view"), path("--output", "the folder to make the copy in")]),
+    Command(expire, [_VIEW, path("--speed-view", "the speed view"), path("--output", "where to make the copy")]),
     Command(archive, [add_metric_history, path("--archive", "the samples"), path("--quarantine", "the bad lines")]),
 )

@@ -65,12 +65,13 @@ def _minute(text: str) -> str:
 
 
 _NODE = argument("node", help="the node's exact name")
+_MINUTE = argument("minute", type=_minute, help="yyyy-MM-ddTHH:mm")
 _BATCH_VIEW = path("--view", "the batch view")
 _SPEED_VIEW = argument("--view", metavar="PATH", help="the Parquet speed view")
 
 COMMANDS = (
     Command(lookup_batch, [_NODE, argument("hour", help="yyyy-MM-ddTHH:00"), _BATCH_VIEW]),
-    Command(lookup_speed, [_NODE, argument("minute", type=_minute, help="yyyy-MM-ddTHH:mm"), _SPEED_VIEW, add_connector]),
+    Command(lookup_speed, [_NODE, _MINUTE, _SPEED_VIEW, add_connector]),
     Command(sql, [argument("statement"), _BATCH_VIEW, add_output]),
     Command(score_incidents, [add_metric_history, path("--model", "the saved model"), add_output]),
 )

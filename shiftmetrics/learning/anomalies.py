@@ -68,29 +68,34 @@ def score_combinations(signals: DataFrame, correlations: DataFrame) -> DataFrame
     later ones. That is Gaussian elimination in column expressions, and it simply passes over absent signals.
     """
     names = list(SIGNALS)
-    hours = Lookup.of(correlations, "grupo").attach(signals).withColumns({_entry(name, name): F.lit(1.0) for name in names})
+    hours = Lookup.of(correlations, "grupo").attach(signals)
+    hours = hours.withColumns({_entry(name, name): F.lit(1.0) for name in names})
     for index, name in enumerate(names):
-        later, residual = names[index + 1 :], F.col(name)
-        variance = F.greatest(_entry(name, name), F.lit(LEAST_VARIANCE))
-        slopes = {other: F.when(residual.isNull(), 0.0).otherwise(F.col(_entry(name, other)) / variance) for other in later}
-        updates = {name: residual**2 / variance}
-        for other in later:
-            updates[other] = F.col(other) - slopes[other] * F.coalesce(residual, F.lit(0.0))
-        for a, b in combinations_with_replacement(later, 2):
-            updates[_entry(a, b)] = F.col(_entry(a, b)) - slopes[a] * F.col(_entry(name, b))
-        hours = hours.withColumns(updates)
-
-    present = sum(F.col(name).isNotNull().cast("int") for name in names)
-    squared = sum(F.coalesce(name, F.lit(0.0)) for name in names)
-    strongest = F.greatest(*(F.when(F.col(name) > 0, F.struct(F.col(name).alias("share"), F.lit(name).alias("name"))) for name in names))
-    return hours.select(
+        hours = _eliminate(hours, name, later=names[index + 1 :])
+
+    present = " + ".join(f"int({name} IS NOT NULL)" for name in names)
+    squared = " + ".join(f"coalesce({name}, 0)" for name in names)
+    shares = ", ".join(f"if({name} > 0, struct({name} AS share, '{name}' AS name), NULL)" for name in names)
+    return hours.selectExpr(
         *(column for column in signals.columns if column not in SIGNALS),
-        present.alias("signals"),
-        F.sqrt(squared / F.greatest(present, F.lit(1))).alias("score"),
-        strongest["name"].alias("strongest_signal"),
+        f"{present} AS signals",
+        f"sqrt(({squared}) / greatest({present}, 1)) AS score",
+        f"greatest({shares}).name AS strongest_signal",
     )
 
 
+def _eliminate(hours: DataFrame, name: str, later: list[str]) -> DataFrame:
+    """Turn the signal ``name`` into its share of the squared distance, and take it out of the ``later`` ones."""
+    variance = f"greatest({_entry(name, name)}, {LEAST_VARIANCE}D)"
+    slope = {other: f"if({name} IS NULL, 0, {_entry(name, other)} / {variance})" for other in later}
+    updates = {name: f"{name} * {name} / {variance}"}
+    for other in later:
+        updates[other] = f"{other} - {slope[other]} * coalesce({name}, 0)"
+    for a, b in combinations_with_replacement(later, 2):
+        updates[_entry(a, b)] = f"{_entry(a, b)} - {slope[a]} * {_entry(name, b)}"
+    return hours.withColumns({column: F.expr(formula) for column, formula in updates.items()})
+
+
 def _entry(a: str, b: str) -> str:
     return f"{a}_with_{b}"
 

@@ -33,9 +33,11 @@ def rank_causes(tickets: DataFrame, samples: DataFrame, specs: Specs, places: in
     Scores are maxima, so the best suspects overall are among the best of some hour. Cutting each hour to
     those first is therefore exact, and spares pairing every ticket with every node of a large group.
     """
-    notable = series_surprises(samples).where(F.abs("surprise") >= LEAST_SURPRISE)
-    notable = notable.select("nodo", "indicador", "hour", F.abs("surprise").alias("score"), F.signum("surprise").alias("sign"))
-    notable = materialize(notable)
+    notable = materialize(
+        series_surprises(samples)
+        .selectExpr("nodo", "indicador", "hour", "abs(surprise) AS score", "signum(surprise) AS sign")
+        .where(F.col("score") >= LEAST_SURPRISE)
+    )
 
     strongest = Lookup.of(_best(notable, ["nodo", "hour"], "indicador", places).drop("place"), "nodo", "hour")
     own = strongest.attach(_onset_hours(tickets.select("ticket_id", "nodo", "opened_at")), "inner")

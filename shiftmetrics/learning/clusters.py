@@ -17,7 +17,7 @@ def daily_profiles(batch_rows: DataFrame) -> DataFrame:
     """Each node's mean load in the 24 hours of the day, relative to their average. Incomplete nodes are left out."""
     hours = trusted_load(batch_rows).groupBy("nodo", hour_of_day("hour").alias("at")).agg(F.avg("avg").alias("load"))
     nodes = hours.groupBy("nodo").agg(F.sort_array(F.collect_list(F.struct("at", "load")))["load"].alias("loads"))
-    complete = nodes.where(F.size("loads") == 24).withColumn("level", vector_sum("loads") / 24).where(F.col("level") > 0)
+    complete = nodes.withColumn("level", vector_sum("loads") / 24).where("size(loads) = 24 AND level > 0")
     return complete.select("nodo", F.transform("loads", lambda load: load / F.col("level")).alias("profile"))
 
 
@@ -29,9 +29,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, attempts: int = 3)
     profiles, measured = materialize_measured(profiles, nodes=F.count("*"))
     if measured["nodes"] > 1:
         vectors = profiles.withColumn("features", array_to_vector("profile"))
-        models = [
-            KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster").fit(vectors) for seed in range(attempts)
-        ]
+        # Spark's default solver fails where there are fewer distinct profiles than clusters.
+        k_means = KMeans(k=clusters, maxIter=100, solver="row", predictionCol="cluster")
+        models = [k_means.setSeed(seed).fit(vectors) for seed in range(attempts)]
         assigned = min(models, key=lambda model: model.summary.trainingCost).transform(vectors)
     else:
         assigned = profiles.withColumn("cluster", F.lit(0))

@@ -88,7 +88,7 @@ def incident_detection(
     if seen["troubled"] and seen["calm"]:
         model_path = model_path or new_folder(spark, "incident-model")
         train_detector(hours.where(past), model_path)
-        log.info("saved the model, learnt from %d troubled and %d calm hours, at %s", seen["troubled"], seen["calm"], model_path)
+        log.info("learnt from %d troubled and %d calm hours; model at %s", seen["troubled"], seen["calm"], model_path)
         scored = score_hours(hours.where(~past), model_path)
     else:
         log.warning("no model: %d troubled and %d calm hours to learn from", seen["troubled"], seen["calm"])

@@ -80,7 +80,8 @@ def held_out_accuracy(suggestions: DataFrame) -> HeldOutAccuracy:
         .agg(F.count("*").alias("nodes"), F.count_if(F.col("suggested") == F.col("grupo")).alias("right"))
     )
     nodes = F.sum("nodes")
-    return HeldOutAccuracy(*groups.agg(F.coalesce(nodes, F.lit(0)), F.sum("right") / nodes, F.max("nodes") / nodes).first())
+    totals = groups.agg(F.coalesce(nodes, F.lit(0)), F.sum("right") / nodes, F.max("nodes") / nodes)
+    return HeldOutAccuracy(*totals.first())
 
 
 def _place_in_cells(nodes: DataFrame, partitions: int, seed: int) -> DataFrame:

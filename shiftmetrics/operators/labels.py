@@ -39,7 +39,9 @@ class Specs:
             .agg(latest_group().alias("grupo"), F.expr(f"min(covered) >= {WEEK_HOURS} AS wrapped"))
         )
         is_node, is_shift = "nodo IS NOT NULL", "turno IS NOT NULL"
-        both, size = materialize_measured(both, nodes=size_in_bytes(both, is_node), shifts=size_in_bytes(both, is_shift))
+        both, size = materialize_measured(
+            both, nodes=size_in_bytes(both, is_node), shifts=size_in_bytes(both, is_shift)
+        )
         return cls(
             Lookup(both.where(is_node).select("nodo", "grupo"), ("nodo",), size["nodes"]),
             Lookup(both.where(is_shift).select("week_hour", "turno", "wrapped"), ("week_hour",), size["shifts"]),

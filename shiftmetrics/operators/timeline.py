@@ -16,9 +16,10 @@ _MOST_SLICES = 100_000
 
 def group_periods(spec_messages: DataFrame) -> DataFrame:
     """Each stay of a ``nodo`` in a ``grupo``: ``valid_from``, ``valid_to`` (null while it lasts) and its ``block``."""
-    updates = node_records(spec_messages).groupBy("nodo", F.col("msg_time").alias("ts")).agg(latest_group().alias("grupo"))
+    records = node_records(spec_messages)
+    updates = records.groupBy("nodo", F.col("msg_time").alias("ts")).agg(latest_group().alias("grupo"))
     stays = runs(in_even_blocks(updates, ["nodo"], ["ts"]), ["nodo"], "grupo")
-    return stays.select("nodo", "grupo", F.col("first_ts").alias("valid_from"), F.col("next_ts").alias("valid_to"), "block")
+    return stays.selectExpr("nodo", "grupo", "first_ts AS valid_from", "next_ts AS valid_to", "block")
 
 
 class SpecTimeline:
@@ -64,8 +65,8 @@ class SpecTimeline:
     @cached_property
     def _past(self) -> Lookup:
         closed = self._current.attach(self._periods.where(F.col("valid_to").isNotNull()))
-        slices = F.explode(F.sequence(_slice_of("valid_from"), _slice_of("valid_to")))
-        return Lookup.of(closed.select("nodo", slices.alias("slice"), "grupo", "valid_from", "valid_to"), "nodo", "slice")
+        slices = F.explode(F.sequence(_slice_of("valid_from"), _slice_of("valid_to"))).alias("slice")
+        return Lookup.of(closed.select("nodo", slices, "grupo", "valid_from", "valid_to"), "nodo", "slice")
 
     @cached_property
     def _calendar(self) -> Lookup:

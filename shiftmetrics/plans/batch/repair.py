@@ -10,24 +10,26 @@ from shiftmetrics.operators.labels import Specs
 from shiftmetrics.schemas import BATCH_COLUMNS, BATCH_ROWS, SERIES, VIEW_KEY
 from shiftmetrics.sources.tables import DataFolder
 from shiftmetrics.stores.table import PartitionedTable
+from shiftmetrics.stores.views import BatchView
 from shiftmetrics.workspace import materialize, new_folder
 
 
-def compact(stored: DataFrame, destination: str, set_aside: str) -> DataFrame:
+def compact(view: BatchView, destination: str, set_aside: str) -> DataFrame:
     """Write the fullest row of each key to a new view, and return it with the number of ``copies`` there were.
 
     Copies are never added up: they summarise the same samples. Rows whose ``fecha`` is no hour label go to
     ``set_aside``. Neither location may exist yet.
     """
-    best = with_hour(fullest_rows(stored, VIEW_KEY))
+    stored = view.read()
+    best = with_hour(fullest_rows(stored, VIEW_KEY, "last_arrival"))
     compacted = _write_new_view(best, destination, f"{BATCH_ROWS}, copies bigint")
-    stored.where(read_hour_label("fecha").isNull()).write.parquet(set_aside)
+    stored.where(read_hour_label("fecha").isNull()).select(*BATCH_COLUMNS).write.parquet(set_aside)
     return compacted
 
 
-def relabel(stored: DataFrame, specs: Specs, destination: str) -> DataFrame:
+def relabel(view: BatchView, specs: Specs, destination: str) -> DataFrame:
     """Write each stored series and hour under today's shifts and groups to a new view, and return it."""
-    hours = with_hour(fullest_rows(stored, ("fecha", *SERIES)))
+    hours = with_hour(fullest_rows(view.read(), ("fecha", *SERIES), "last_arrival"))
     return _write_new_view(specs.label(hours, at="hour"), destination, BATCH_ROWS).select(*BATCH_COLUMNS)
 
 
@@ -55,24 +57,23 @@ def audit_days(stored: DataFrame) -> DataFrame:
 
 
 def _write_new_view(hours: DataFrame, destination: str, schema: str) -> DataFrame:
-    """Write rows that have an ``hour`` in the layout of ``BatchView``, so that nightly runs can continue there."""
-    table = PartitionedTable(
-        hours.sparkSession, destination, f"window_day date, {schema}", ["window_day"], sort_by=["nodo", "fecha"]
-    )
+    """Write rows that have an ``hour`` in the layout of ``BatchView``, so that runs and merges can continue there."""
+    schema = f"window_day date, {schema}, last_arrival timestamp"
+    table = PartitionedTable(hours.sparkSession, destination, schema, ["window_day"], sort_by=["nodo", "fecha"])
     table.create(table.clustered(hours.withColumn("window_day", window_day("hour"))))
-    return table.read()
+    return table.read().drop("last_arrival")
 
 
 def batch_view_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the stored batch view with one row per key."""
     folder = new_folder(spark, "compacted")
-    return compact(DataFolder(spark, data_dir).read("batch_store"), f"{folder}/view", f"{folder}/set-aside")
+    return compact(DataFolder(spark, data_dir).batch_view(), f"{folder}/view", f"{folder}/set-aside")
 
 
 def batch_view_relabel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restate the stored batch view under the current calendar and groups, without the raw samples."""
     data = DataFolder(spark, data_dir)
-    return relabel(data.read("batch_store"), data.specs(), new_folder(spark, "relabelled"))
+    return relabel(data.batch_view(), data.specs(), new_folder(spark, "relabelled"))
 
 
 def batch_view_day_audit(spark: SparkSession, data_dir: str) -> DataFrame:

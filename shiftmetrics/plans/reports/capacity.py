@@ -53,7 +53,10 @@ def compare_weeks(batch_rows: DataFrame, cutoff: datetime) -> DataFrame:
     pairs = (
         trusted_hours(stored_in(batch_rows, Period.before(cutoff, hours=2 * WEEK_HOURS)))
         .groupBy(*SERIES, week_hour("hour"))
-        .agg(F.max(F.when(is_recent, F.col("avg"))).alias("now"), F.max(F.when(~is_recent, F.col("avg"))).alias("before"))
+        .agg(
+            F.max(F.when(is_recent, F.col("avg"))).alias("now"),
+            F.max(F.when(~is_recent, F.col("avg"))).alias("before"),
+        )
         .where(F.col("now").isNotNull() & F.col("before").isNotNull())
     )
     return (

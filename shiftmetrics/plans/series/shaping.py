@@ -137,7 +137,8 @@ def smooth(series: DataFrame, half_life: float = HOUR) -> DataFrame:
         .select(*SERIES, "block", "since", (smoothed_before - F.col("first_valor")).alias("offset"))
     )
     smoothed = F.col("alone") + F.coalesce(F.col("offset") * fade("since", "ts"), F.lit(0.0))
-    return blocks.join(offsets.hint("merge"), [*SERIES, "block"]).select(*SERIES, "ts", "valor", smoothed.alias("smoothed"))
+    joined = blocks.join(offsets.hint("merge"), [*SERIES, "block"])
+    return joined.select(*SERIES, "ts", "valor", smoothed.alias("smoothed"))
 
 
 def _step_increase() -> Column:

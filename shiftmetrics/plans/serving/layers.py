@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftmetrics.files import OwnFolder
 from shiftmetrics.functions.clock import HOUR, floor_time, window_day
 from shiftmetrics.functions.statistics import is_finite, statistics_of
 from shiftmetrics.functions.time_labels import hour_label, read_hour_label
@@ -13,7 +14,6 @@ from shiftmetrics.operators.hourly import fullest_rows, has_statistics, trusted_
 from shiftmetrics.operators.lookup import Lookup
 from shiftmetrics.schemas import BATCH_COLUMNS, SERIES, SPEED_COLUMNS, SPEED_ROWS, STATISTICS, UNASSIGNED, VIEW_KEY
 from shiftmetrics.sources.tables import DataFolder
-from shiftmetrics.files import OwnFolder
 from shiftmetrics.stores.table import PartitionedTable
 from shiftmetrics.workspace import new_folder
 
@@ -100,8 +100,8 @@ class SpeedViewCopy:
         marked = Lookup.of(hours.withColumn("covered", F.lit(True)), *SERIES, "hour", salts=1).attach(stored)
 
         survives = F.col("covered").isNull()
-        tally = marked.groupBy(day.alias("day")).agg(F.count("covered").alias("removed"), F.count_if(survives).alias("kept"))
-        days = tally.collect()
+        by_day = marked.groupBy(day.alias("day"))
+        days = by_day.agg(F.count("covered").alias("removed"), F.count_if(survives).alias("kept")).collect()
         partly_covered = [row.day for row in days if row.removed and row.kept]
         if partly_covered:
             self._table.replace_partitions(marked.where(day.isin(partly_covered) & survives))

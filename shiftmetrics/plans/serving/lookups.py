@@ -9,7 +9,7 @@ from shiftmetrics.functions.clock import MINUTE, epoch_seconds, floor_time
 from shiftmetrics.functions.time_labels import read_minute_label
 from shiftmetrics.operators.lookup import Lookup
 from shiftmetrics.sources.tables import DataFolder
-from shiftmetrics.stores.views import BatchView, SpeedView, minute_period
+from shiftmetrics.stores.views import minute_period
 
 log = logging.getLogger(__name__)
 
@@ -55,14 +55,14 @@ def batch_view_lookup(
     spark: SparkSession, data_dir: str, node: str = DEFAULT_NODE, hour: str = DEFAULT_TIME
 ) -> DataFrame:
     """Serve the stored hourly statistics of one node for one hour, exactly as stored."""
-    return BatchView(spark, DataFolder(spark, data_dir).location("batch_store")).lookup(node, hour)
+    return DataFolder(spark, data_dir).batch_view().lookup(node, hour)
 
 
 def speed_view_lookup(
     spark: SparkSession, data_dir: str, node: str = DEFAULT_NODE, minute: str = DEFAULT_TIME
 ) -> DataFrame:
     """Serve the stored samples of one node for one minute, exactly as stored, and log how many there are."""
-    rows = SpeedView(spark, DataFolder(spark, data_dir).location("speed_store")).lookup(node, minute)
+    rows = DataFolder(spark, data_dir).speed_view().lookup(node, minute)
     log.info(describe_minute(minute, rows))
     return rows
 

@@ -10,6 +10,7 @@ from shiftmetrics.functions.clock import Period
 from shiftmetrics.operators.labels import Specs
 from shiftmetrics.operators.lines import parse_samples
 from shiftmetrics.sources.topics import ParquetTopic
+from shiftmetrics.stores.views import BatchView, SpeedView
 
 TABLES = {
     "metric_messages": schemas.MESSAGES,
@@ -47,6 +48,14 @@ class DataFolder:
         """The node groups and the shift calendar that the whole spec topic defines."""
         return Specs.load(self.read("spec_messages"))
 
+    def batch_view(self) -> BatchView:
+        """The stored hourly statistics."""
+        return BatchView(self.spark, self.location("batch_store"))
+
+    def speed_view(self) -> SpeedView:
+        """The stored real-time samples."""
+        return SpeedView(self.spark, self.location("speed_store"))
+
     def topic(self, name: str) -> ParquetTopic:
         """One of the two message tables as a topic."""
         return ParquetTopic(self.location(name))

@@ -42,7 +42,8 @@ class AlertLog:
     def write_batch(self, checked: DataFrame, batch: str) -> None:
         """Log the changes of state that a batch of checked samples causes, and store the streaks it leaves."""
         with cached(checked):
-            uneasy = in_even_blocks(self._uneasy_watches(checked, batch).attach(checked, "inner"), _WATCH, MESSAGE_ORDER)
+            watches = self._uneasy_watches(checked, batch)
+            uneasy = in_even_blocks(watches.attach(checked, "inner"), _WATCH, MESSAGE_ORDER)
         within, breach = Window.partitionBy(*_WATCH, "block").orderBy(*MESSAGE_ORDER), F.col("breach")
         number = F.row_number().over(within)
         numbered = uneasy.withColumns({"number": number, "calm_number": F.when(~breach, number)})

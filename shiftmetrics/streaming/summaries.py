@@ -69,16 +69,21 @@ class SlidingGroupLoad(PartitionedTable):
         super().__init__(spark, path, schema, partition_by=["day"], sort_by=self.KEY)
 
     def start(
-        self, metric_stream: DataFrame, specs: Specs, schedule: Schedule, tolerance: int = TOLERANCE, max_lag: int = WEEK
+        self,
+        metric_stream: DataFrame,
+        specs: Specs,
+        schedule: Schedule,
+        tolerance: int = TOLERANCE,
+        max_lag: int = WEEK,
     ) -> StreamingQuery:
         """Aggregate the windows in Spark's state and store those that change.
 
         The watermark frees a window's state only when no timely sample can still reach it, even from a topic
         partition that is read ``max_lag`` seconds behind the others. Set that to the topic's retention.
         """
-        load = parse_samples(metric_stream, indicators=[LOAD]).where(F.col("valor").isNotNull() & arrived_within(tolerance))
+        load = parse_samples(metric_stream, indicators=[LOAD])
         windows = (
-            specs.with_group(load)
+            specs.with_group(load.where(F.col("valor").isNotNull() & arrived_within(tolerance)))
             .withWatermark("ts", f"{2 * tolerance + max_lag} seconds")
             .groupBy(F.window("ts", "60 minutes", "15 minutes"), "grupo")
             .agg(F.avg("valor").alias("avg"), F.max("valor").alias("max"), F.count("*").alias("count"))

@@ -15,6 +15,26 @@ GATEWAY = "puerta00"
 # Names that differ only in case, contain quotes, or sort differently by code point than by UTF-16 unit.
 NODES = (GATEWAY, "a1", "A1", "o'neil", "ñu", "ｚ", "\U0001f40d", "flap", "stray")
 FIRST, LAST = datetime(2025, 10, 21, 14), datetime(2025, 10, 28, 20)
+# Three ordinary delays in seconds, then ones on both sides of each limit that a job applies.
+DELAYS = (0, 0.0005, 3.25, -60, -60.0005, -601, 7200, 7200.001, 1e5, 2e5)
+
+ODD_STATISTICS = (
+    (None, None, None, 0),
+    (0.0, NAN, 9.0, 6),
+    (-INF, 1.0, 2.0, 9),
+    (1.0, None, 3.0, 6),
+    (1.0, 2.0, 3.0, -1),
+)
+
+BAD_HOUR_LABELS = (
+    "2025-02-30T10:00",
+    "2025-10-20T24:00",
+    "2025-10-20T22:30",
+    "2025-10-29 10:00",
+    "2025-1-5T1:00",
+    "",
+    "2025-10-29T10:00\n",
+)
 
 ODD_LINES = (
     None,
@@ -86,7 +106,7 @@ def _metric_messages(chance: random.Random) -> list[Message]:
 
     def send(node: str, value, ts: datetime, indicator: str = LOAD) -> None:
         while True:
-            delay = chance.choices([0, 0.0005, 3.25, -60, -60.0005, -601, 7200, 7200.001, 1e5, 2e5], [30, 9, 30, *[1] * 7])[0]
+            delay = chance.choices(DELAYS, [30, 9, 30, *[1] * 7])[0]
             messages.append(sample(node, value, ts, indicator, delay=delay, partition=chance.choice([0, 0, 0, 1, 5])))
             if chance.random() > 0.05:
                 return
@@ -104,7 +124,8 @@ def _metric_messages(chance: random.Random) -> list[Message]:
                 send(node, counter, ts, "interface-eth0.if_octets.rx")
                 send(node, frozen, ts, "thermal-zone0.temperature")
             if node in NODES[2:5]:
-                send(node, round(50 + NODES.index(node) % 3 * (ts - FIRST).days * 4.1, 1), ts, "df-root.percent_bytes-used")
+                percent = round(50 + NODES.index(node) % 3 * (ts - FIRST).days * 4.1, 1)
+                send(node, percent, ts, "df-root.percent_bytes-used")
                 send(node, chance.choice([0, 2e9]), ts, MEMORY_USED)
                 send(node, chance.choice([0, 6e9]), ts + timedelta(seconds=chance.random() < 0.1), MEMORY_FREE)
             ts += timedelta(seconds=chance.choices([900, 3599, 3600, 7200, 7201, 90_000], [20, 5, 60, 9, 5, 1])[0])
@@ -152,7 +173,8 @@ def _spec_messages(chance: random.Random) -> list[Message]:
     ]
     for _ in range(150):
         published = datetime(2025, 10, 22) + timedelta(hours=chance.randrange(140), microseconds=chance.randrange(2))
-        messages.append(Message(node_record("flap", chance.choice(["web", "web", "db", None])), published, chance.randrange(2)))
+        move = node_record("flap", chance.choice(["web", "web", "db", None]))
+        messages.append(Message(move, published, chance.randrange(2)))
     return messages
 
 
@@ -168,12 +190,11 @@ def _batch_rows(chance: random.Random) -> list[tuple]:
             for indicator, value in series:
                 for shift in chance.choices([["day"], ["day", "night"], ["day", "day"]], [12, 1, 1])[0]:
                     usual = (value - 1, value, value + 1, chance.choice([5, 6]))
-                    odd = [(None, None, None, 0), (0.0, NAN, 9.0, 6), (-INF, 1.0, 2.0, 9), (1.0, None, 3.0, 6), (1.0, 2.0, 3.0, -1)]
                     group = chance.choices(["web", "db", "Sin Asignar"], [30, 1, 1])[0]
-                    figures = chance.choices([usual, *odd], [200, *[1] * len(odd)])[0]
+                    figures = chance.choices([usual, *ODD_STATISTICS], [200, *[1] * len(ODD_STATISTICS)])[0]
                     rows.append((label(at(hours=hour)), shift, group, node, indicator, *figures))
-    bad = ("2025-02-30T10:00", "2025-10-20T24:00", "2025-10-20T22:30", "2025-10-29 10:00", "2025-1-5T1:00", "", "2025-10-29T10:00\n")
-    rows += [(fecha, "day", "web", GATEWAY, LOAD, 1.0, 2.0, 3.0, 4) for fecha in (*bad, "2025-03-09T02:00")]
+    for fecha in (*BAD_HOUR_LABELS, "2025-03-09T02:00"):
+        rows.append((fecha, "day", "web", GATEWAY, LOAD, 1.0, 2.0, 3.0, 4))
     rows += [("2025-10-20T22:00", "day", "web", GATEWAY, "agrees", 1.0, 2.0, 3.0, 2)] * 2
     return rows
 
@@ -240,7 +261,8 @@ def _tickets(chance: random.Random) -> list[tuple]:
     ]
     for _ in range(40):
         opened = FIRST + timedelta(minutes=chance.randrange(0, 10_000, 20))
-        periods.append((chance.choice(NODES[:4]), opened, opened + timedelta(minutes=chance.choice([40, 60, 500, 4000]))))
+        node = chance.choice(NODES[:4])
+        periods.append((node, opened, opened + timedelta(minutes=chance.choice([40, 60, 500, 4000]))))
     return [(number, *period, None, None) for number, period in enumerate(periods)]
 
 

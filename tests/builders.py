@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftmetrics.functions.clock import epoch_seconds
 from shiftmetrics.functions.indicators import LOAD
+from shiftmetrics.operators.labels import Specs
 from shiftmetrics.schemas import MESSAGES
 from shiftmetrics.sources.tables import TABLES
 
 MONDAY = datetime(2025, 10, 20)
+READINGS = "nodo string, indicador string, ts timestamp, valor double"
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -51,6 +53,11 @@ def sample(node: str, value, ts: datetime, indicator: str = LOAD, *, delay: floa
     return Message(f"{node}.{indicator} {value} {epoch_seconds(ts)}\n", ts + timedelta(seconds=delay), partition)
 
 
+def stored_row(node: str, hour: datetime, avg: float, indicator: str = LOAD, count: int = 1) -> tuple:
+    """A row of the batch view whose values were all the same."""
+    return label(hour), "day", "web", node, indicator, avg, avg, avg, count
+
+
 def node_record(node: str, group: str | None) -> str:
     """The JSON that puts a node in a group."""
     return json.dumps({"servidor_nombre": node, "servidor_grupo": group})
@@ -89,6 +96,11 @@ def topic(spark: SparkSession, messages: Iterable[Message | str | bytes | None])
     return frame(spark, topic_rows(messages), MESSAGES)
 
 
+def specs_of(spark: SparkSession, *records: Message | str) -> Specs:
+    """The groups and shifts that the records define."""
+    return Specs.load(topic(spark, records))
+
+
 def write_folder(path: Path, **tables: list[tuple]) -> str:
     """Write a data folder; tables that aren't given are empty."""
     path.mkdir(parents=True, exist_ok=True)

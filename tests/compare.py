@@ -1,13 +1,16 @@
 """Comparing a DataFrame with a SQL statement run by DuckDB, or with rows computed another way."""
 
 import math
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
 from shiftmetrics.sources.tables import TABLES
+from shiftmetrics.statements import with_definitions
 
 _SPARK_TYPES = {
     "VARCHAR": "string",
@@ -30,6 +33,26 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def select(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a statement that may use the library's shared SQL terms."""
+    with connect(data_dir) as connection:
+        return connection.sql(with_definitions(statement)).fetchall()
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
+def files_under(folder: str) -> dict[Path, int]:
+    """When each file below ``folder`` was last changed. The folder must hold some."""
+    found = {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+    assert found, f"no files in {folder}"
+    return found
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The frame's rows in a fixed order, with timestamps in UTC and without a zone."""
     columns = [[_plain(value) for value in column.to_pylist()] for column in frame.toArrow().columns]

@@ -1,4 +1,4 @@
-"""Every query that has a SQL statement returns what the statement says."""
+"""Every query that has a SQL statement returns what the statement says, and every query copes with no data."""
 
 import pytest
 
@@ -14,10 +14,10 @@ def test_every_statement_belongs_to_a_query():
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_cluster(spark, sample_folder, name):
-    assert_matches_statement(QUERIES[name](spark, sample_folder), STATEMENTS[name], sample_folder)
+def test_query_matches_its_statement(spark, any_folder, name):
+    assert_matches_statement(QUERIES[name](spark, any_folder), STATEMENTS[name], any_folder)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_rows_without_broadcasts(spark, awkward_folder, as_if_large, name):
-    assert_matches_statement(QUERIES[name](spark, awkward_folder), STATEMENTS[name], awkward_folder)
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_runs_on_empty_tables(spark, empty_folder, name):
+    assert len(QUERIES[name](spark, empty_folder).collect()) == (168 if name == "shift_week_coverage" else 0)
