@@ -2,7 +2,7 @@
 
 import logging
 from argparse import ArgumentTypeError, Namespace
-from datetime import datetime
+from datetime import date, datetime
 from zoneinfo import available_timezones
 
 from pyspark.sql import SparkSession
@@ -20,8 +20,9 @@ from shiftmetrics.cli.arguments import (
 from shiftmetrics.plans.batch import repair
 from shiftmetrics.plans.batch.late import merge_late_samples
 from shiftmetrics.plans.batch.nightly import UTC, run_backfill, run_nightly
-from shiftmetrics.plans.ingest.archive import archive_samples, quarantine_bad_lines
-from shiftmetrics.plans.serving.layers import SpeedViewCopy
+from shiftmetrics.plans.batch.recovery import rebuild_days
+from shiftmetrics.plans.ingest.archive import archive_samples, quarantine_bad_lines, read_archive
+from shiftmetrics.plans.serving.upkeep import SpeedViewCopy, compact_speed_rows
 from shiftmetrics.stores.views import BatchView, SpeedView
 
 log = logging.getLogger(__name__)
@@ -39,6 +40,12 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     run_backfill(metric_history(spark, args), load_specs(spark, args), BatchView(spark, args.view))
 
 
+def rebuild(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild a span of window days from the archive."""
+    samples = read_archive(spark, existing(spark, args.archive))
+    rebuild_days(samples, load_specs(spark, args), BatchView(spark, args.view), args.first_day, args.last_day)
+
+
 def merge_late(spark: SparkSession, args: Namespace) -> None:
     """Add the samples that missed their night's run to the batch view."""
     view = BatchView(spark, existing(spark, args.view))
@@ -55,6 +62,11 @@ def relabel(spark: SparkSession, args: Namespace) -> None:
     repair.relabel(BatchView(spark, existing(spark, args.view)), load_specs(spark, args), args.output)
 
 
+def compact_speed(spark: SparkSession, args: Namespace) -> None:
+    """Copy the speed view into few sorted files, without repeated rows."""
+    compact_speed_rows(SpeedView(spark, existing(spark, args.speed_view)).rows(), args.output)
+
+
 def expire(spark: SparkSession, args: Namespace) -> None:
     """Copy the speed view without the samples that the batch view covers."""
     batch_rows = BatchView(spark, existing(spark, args.view)).rows()
@@ -76,6 +88,9 @@ def _zone(name: str) -> str:
 
 
 _VIEW = path("--view", "the batch view")
+_SPEED_VIEW = path("--speed-view", "the speed view")
+_ARCHIVE = path("--archive", "the archive of samples")
+_DAYS = [argument(name, type=date.fromisoformat, help="yyyy-MM-dd, included") for name in ("first_day", "last_day")]
 _NEW_VIEW = path("--output", "where the new view goes; must not exist")
 _NIGHTLY_ARGUMENTS = (
     argument("--run-time", type=datetime.fromisoformat, metavar="TIME", help="run as of this time (default: now)"),
@@ -86,9 +101,11 @@ _NIGHTLY_ARGUMENTS = (
 COMMANDS = (
     Command(nightly, [add_metric_history, add_specs, _VIEW, *_NIGHTLY_ARGUMENTS]),
     Command(backfill, [add_metric_history, add_specs, _VIEW]),
+    Command(rebuild, [*_DAYS, _ARCHIVE, add_specs, _VIEW]),
     Command(merge_late, [add_metric_history, add_specs, _VIEW]),
     Command(compact, [_VIEW, _NEW_VIEW, path("--set-aside", "where rows without an hour label go")]),
     Command(relabel, [_VIEW, add_specs, _NEW_VIEW]),
-    Command(expire, [_VIEW, path("--speed-view", "the speed view"), path("--output", "where to make the copy")]),
-    Command(archive, [add_metric_history, path("--archive", "the samples"), path("--quarantine", "the bad lines")]),
+    Command(compact_speed, [_SPEED_VIEW, _NEW_VIEW]),
+    Command(expire, [_VIEW, _SPEED_VIEW, path("--output", "where to make the copy")]),
+    Command(archive, [add_metric_history, _ARCHIVE, path("--quarantine", "the bad lines")]),
 )

@@ -5,7 +5,7 @@ zone or language can change a result. A *window day* runs from 02:00 to 02:00 an
 starts on. The *week hour* runs from 0 (Monday 00 h) to 167 (Sunday 23 h).
 """
 
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, time, timedelta, timezone
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -59,6 +59,12 @@ def last_window_day(run_time: datetime) -> Period:
     return Period.before(since_cutoff.replace(hour=CUTOFF_HOUR, minute=0, second=0, microsecond=0), hours=24)
 
 
+def window_days(first_day: date, last_day: date) -> Period:
+    """The window days from ``first_day`` to ``last_day``, both included."""
+    cutoff = time(CUTOFF_HOUR, tzinfo=timezone.utc)
+    return Period(datetime.combine(first_day, cutoff), datetime.combine(last_day + timedelta(days=1), cutoff))
+
+
 def add_seconds(ts: Column | str, seconds: Column | int) -> Column:
     """``ts``, cut to whole seconds, moved by ``seconds``."""
     return F.timestamp_seconds(F.unix_seconds(ts) + seconds)

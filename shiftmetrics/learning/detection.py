@@ -5,14 +5,14 @@ from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftmetrics.functions.clock import HOUR, floor_time, instant
+from shiftmetrics.functions.clock import instant
 from shiftmetrics.functions.indicators import LOAD
 from shiftmetrics.functions.time_labels import hour_label
 from shiftmetrics.learning.surprise import series_surprises
-from shiftmetrics.operators.ordered import so_far
+from shiftmetrics.operators.tickets import with_incidents
 from shiftmetrics.sources.tables import DataFolder
 from shiftmetrics.workspace import materialize_measured, new_folder
 
@@ -37,27 +37,6 @@ def node_hour_evidence(samples: DataFrame) -> DataFrame:
     return series_surprises(samples).groupBy("nodo", "hour").agg(filled.alias("evidence"))
 
 
-def with_incidents(node_hours: DataFrame, tickets: DataFrame) -> DataFrame:
-    """Add ``incident``: whether the hour overlaps a ticket of the node that was closed after it was opened.
-
-    That is so if the latest closing, among tickets opened by the hour's end, lies after its start. A running
-    maximum over one row per node and hour finds that without pairing tickets with hours.
-    """
-    openings = (
-        tickets.where(F.col("nodo").isNotNull() & (F.col("closed_at") > F.col("opened_at")))
-        .groupBy("nodo", floor_time("opened_at", HOUR).alias("hour"))
-        .agg(F.max("closed_at").alias("closed_at"))
-    )
-    troubled_until = F.max("closed_at").over(so_far(Window.partitionBy("nodo").orderBy("hour")))
-    return (
-        node_hours.withColumn("sampled", F.lit(True))
-        .join(openings, ["nodo", "hour"], "full")
-        .withColumn("incident", F.coalesce(troubled_until > F.col("hour"), F.lit(False)))
-        .where("sampled")
-        .select(*node_hours.columns, "incident")
-    )
-
-
 def train_detector(labelled_hours: DataFrame, model_path: str) -> None:
     """Fit a logistic regression of ``incident`` on ``evidence`` and save it at a new path."""
     examples = labelled_hours.select(

@@ -10,7 +10,7 @@ from shiftmetrics.functions.indicators import LOAD
 from shiftmetrics.functions.statistics import is_finite, statistics_of
 from shiftmetrics.functions.time_labels import hour_label, read_hour_label
 from shiftmetrics.operators.labels import Specs
-from shiftmetrics.schemas import BATCH_COLUMNS, SERIES
+from shiftmetrics.schemas import BATCH_COLUMNS, SERIES, UNASSIGNED
 
 # Of several stored rows for one hour, the greatest in this order wins: the run that saw most samples.
 FULLEST_FIRST = ("count", "avg", "max", "min")
@@ -36,11 +36,29 @@ def view_rows(samples: DataFrame, specs: Specs) -> DataFrame:
     return labelled.select(window_day("hour").alias("window_day"), *BATCH_COLUMNS, "samples", "last_arrival")
 
 
+def speed_hours(speed_rows: DataFrame) -> DataFrame:
+    """Speed rows summed up as the batch view would hold them, with their ``hour``. Replayed rows count once."""
+    return (
+        speed_rows.where("indicador IS NOT NULL")
+        .fillna(UNASSIGNED, subset=["turno", "grupo"])
+        .distinct()
+        .groupBy(floor_time("fecha", HOUR).alias("hour"), "turno", "grupo", *SERIES)
+        .agg(*statistics_of(F.when(is_finite("valor"), F.col("valor"))))
+        .withColumn("fecha", hour_label("hour"))
+    )
+
+
 def with_hour(stored: DataFrame) -> DataFrame:
     """The stored rows whose ``fecha`` is an hour label, with that time as ``hour``."""
     return stored.withColumn("hour", read_hour_label("fecha")).where(F.col("hour").isNotNull())
 
 
+def end_of_view(stored: DataFrame) -> Column | None:
+    """The end of the latest stored hour, as a literal that scans can skip by; None if no hour is stored."""
+    latest = with_hour(stored.select("fecha").distinct()).agg(F.max(F.unix_seconds("hour"))).first()[0]
+    return None if latest is None else F.timestamp_seconds(F.lit(latest + HOUR))
+
+
 def stored_in(stored: DataFrame, period: Period) -> DataFrame:
     """The stored rows whose hour begins in ``period``. Labels sort like times, so the scan skips the others."""
     first, last = (as_utc(bound).strftime("%Y-%m-%dT%H:00") for bound in period)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shiftmetrics.functions.clock import DAY, steps_since_epoch
+from shiftmetrics.functions.clock import DAY, seconds_between, steps_since_epoch
 from shiftmetrics.workspace import materialize
 
 
@@ -53,6 +53,22 @@ def with_positions(blocks: DataFrame, keys: Sequence[str], order: Sequence[str])
     return joined.withColumn("position", F.col("offset") + in_block).drop("offset")
 
 
+def pauses(frame: DataFrame, keys: Sequence[str], longer_than: int, until: Column | None = None) -> DataFrame:
+    """Each gap of more than ``longer_than`` seconds between a key's ``ts``: ``last_seen``, ``resumed_at``, ``seconds``.
+
+    With ``until``, the time from a key's last row to then counts too; its ``resumed_at`` is null. No such gap fits
+    inside a block of that length, so a block's first and last time are all that has to be shuffled.
+    """
+    return (
+        frame.groupBy(*keys, steps_since_epoch("ts", longer_than))
+        .agg(F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"))
+        .withColumn("resumed_at", F.lead("first_seen").over(Window.partitionBy(*keys).orderBy("first_seen")))
+        .withColumn("seconds", seconds_between("last_seen", F.coalesce("resumed_at", F.lit(until))))
+        .where(F.col("seconds") > longer_than)
+        .select(*keys, "last_seen", "resumed_at", "seconds")
+    )
+
+
 def runs(
     blocks: DataFrame,
     keys: Sequence[str],

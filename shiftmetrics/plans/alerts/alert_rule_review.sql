@@ -1,0 +1,22 @@
+WITH watched AS (
+    SELECT rule_id, nodo, date_trunc('hour', ts) AS hour_start,
+           bool_or(valor < lower_limit OR valor > upper_limit) AS breach
+    FROM samples JOIN series_rules USING (nodo, indicador)
+    WHERE valor IS NOT NULL
+    GROUP BY ALL
+),
+judged AS (
+    SELECT *, EXISTS (
+        SELECT 1 FROM tickets
+        WHERE tickets.nodo = watched.nodo AND opened_at < closed_at
+          AND opened_at < hour_start + INTERVAL 1 HOUR AND closed_at > hour_start) AS incident
+    FROM watched
+)
+SELECT rule_id, count(hour_start) AS watched_hours, count(*) FILTER (breach) AS breach_hours,
+       count(*) FILTER (incident) AS incident_hours,
+       count(*) FILTER (breach AND incident) / nullif(breach_hours, 0) AS "precision",
+       count(*) FILTER (breach AND incident) / nullif(incident_hours, 0) AS recall,
+       CASE WHEN watched_hours = 0 THEN 'unused' WHEN breach_hours = 0 THEN 'quiet'
+            WHEN "precision" < 0.5 THEN 'noisy' ELSE 'useful' END AS verdict
+FROM rules LEFT JOIN judged USING (rule_id)
+GROUP BY rule_id

@@ -2,34 +2,20 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftmetrics.functions.clock import HOUR, WEEK_HOURS, Period, instant, seconds_between, steps_since_epoch
+from shiftmetrics.functions.clock import HOUR, WEEK_HOURS, Period, instant, seconds_between
 from shiftmetrics.operators.labels import Specs
-from shiftmetrics.operators.ordered import in_time_blocks, runs
+from shiftmetrics.operators.ordered import in_time_blocks, pauses, runs
 from shiftmetrics.operators.series import readings
 from shiftmetrics.schemas import SERIES
 from shiftmetrics.sources.tables import DataFolder
 
 
 def find_silences(samples: DataFrame, specs: Specs, period: Period, longer_than: int = 2 * HOUR) -> DataFrame:
-    """Pauses of more than ``longer_than`` seconds between a node's samples in ``period``, or before its end.
-
-    No such pause fits inside a time bucket of that length, so a bucket's first and last sample are all that
-    has to be shuffled: 85 rows per node for a week, however much the node sends.
-    """
-    buckets = (
-        samples.where(period.contains("ts"))
-        .groupBy("nodo", steps_since_epoch("ts", longer_than))
-        .agg(F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"))
-    )
-    silences = (
-        buckets.withColumn("resumed_at", F.lead("first_seen").over(Window.partitionBy("nodo").orderBy("first_seen")))
-        .withColumn("seconds", seconds_between("last_seen", F.coalesce("resumed_at", instant(period.end))))
-        .where(F.col("seconds") > longer_than)
-        .select("nodo", "last_seen", "resumed_at", "seconds")
-    )
+    """Pauses of more than ``longer_than`` seconds between a node's samples in ``period``, or before its end."""
+    silences = pauses(samples.where(period.contains("ts")), ["nodo"], longer_than, until=instant(period.end))
     return specs.with_shifts(specs.with_group(silences), at="last_seen")
 
 

@@ -1,0 +1,76 @@
+"""Looking back at operations: which alert rules earn their keep, and how each shift dealt with its incidents."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shiftmetrics.functions.clock import HOUR, MINUTE, floor_time, seconds_between
+from shiftmetrics.operators.labels import Specs
+from shiftmetrics.operators.rules import Rules
+from shiftmetrics.operators.tickets import merged_incidents, with_incidents
+from shiftmetrics.schemas import UNASSIGNED
+from shiftmetrics.sources.tables import DataFolder
+
+
+def review_rules(
+    samples: DataFrame, specs: Specs, threshold_rules: DataFrame, tickets: DataFrame, least_precision: float = 0.5
+) -> DataFrame:
+    """Judge each rule by the node hours it watched, taking the tickets as the truth. ``hits`` plays no part.
+
+    ``precision`` is the share of its breaching hours that lay in an incident, and ``recall`` the share of the
+    incident hours in which it was breached. The ``verdict`` is unused, quiet, noisy or useful.
+    """
+    node_hours = (
+        Rules(threshold_rules)
+        .check(specs.with_group(samples))
+        .groupBy("nodo", floor_time("ts", HOUR).alias("hour"), "rule_id")
+        .agg(F.bool_or("breach").alias("breach"))
+    )
+    breach, incident = F.col("breach"), F.col("incident")
+    verdict = (
+        F.when(F.col("watched_hours") == 0, "unused")
+        .when(F.col("breach_hours") == 0, "quiet")
+        .when(F.col("precision") < least_precision, "noisy")
+        .otherwise("useful")
+    )
+    return (
+        with_incidents(node_hours, tickets)
+        .unionByName(threshold_rules.select("rule_id"), allowMissingColumns=True)
+        .groupBy("rule_id")
+        .agg(
+            F.count("hour").alias("watched_hours"),
+            F.count_if(breach).alias("breach_hours"),
+            F.count_if(incident).alias("incident_hours"),
+            F.try_divide(F.count_if(breach & incident), F.count_if(breach)).alias("precision"),
+            F.try_divide(F.count_if(breach & incident), F.count_if(incident)).alias("recall"),
+        )
+        .withColumn("verdict", verdict)
+    )
+
+
+def review_responses(tickets: DataFrame, specs: Specs) -> DataFrame:
+    """Per shift on duty when they began, and per group: the closed incidents and how long they took.
+
+    An incident was ``handed_over`` if that shift wasn't on duty when it was closed.
+    """
+    incidents = specs.with_shifts(specs.label(merged_incidents(tickets), at="opened_at"), at="closed_at")
+    still_on_duty = F.when(F.size("turnos") == 0, F.array(F.lit(UNASSIGNED))).otherwise(F.col("turnos"))
+    minutes = seconds_between("opened_at", "closed_at") / MINUTE
+    return incidents.groupBy("turno", "grupo").agg(
+        F.count("*").alias("incidents"),
+        F.sum("tickets").alias("tickets"),
+        F.count_if(~F.array_contains(still_on_duty, F.col("turno"))).alias("handed_over"),
+        F.avg(minutes).alias("mean_minutes"),
+        F.max(minutes).alias("longest_minutes"),
+    )
+
+
+def alert_rule_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each alert rule against the filed tickets, to find rules that match nothing or cry wolf."""
+    data = DataFolder(spark, data_dir)
+    return review_rules(data.samples(), data.specs(), data.read("threshold_rules"), data.read("incident_tickets"))
+
+
+def shift_incident_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many incidents each shift met in each group, how long they lasted and how many it handed over."""
+    data = DataFolder(spark, data_dir)
+    return review_responses(data.read("incident_tickets"), data.specs())

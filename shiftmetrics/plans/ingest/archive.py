@@ -19,6 +19,11 @@ def archive_samples(metric_messages: DataFrame, path: str) -> DataFrame:
     return archive.read()
 
 
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The samples that the archive at ``path`` holds."""
+    return _by_arrival(spark, path, SAMPLES).read()
+
+
 def quarantine_bad_lines(metric_messages: DataFrame, path: str) -> DataFrame:
     """Add the bad lines, with their reasons and original bytes, that ``path`` lacks, and return all it holds."""
     quarantine = _by_arrival(metric_messages.sparkSession, path, REJECTS)

@@ -1,19 +1,18 @@
 """Reports for the people who work the shifts."""
 
-from datetime import date, datetime, time, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiftmetrics.functions.clock import (
-    CUTOFF_HOUR,
     HOUR,
-    Period,
     add_seconds,
     epoch_seconds,
     floor_time,
     week_hour,
     window_day,
+    window_days,
 )
 from shiftmetrics.functions.statistics import combined_statistics
 from shiftmetrics.operators.hourly import series_hours, trusted_load
@@ -44,8 +43,7 @@ def summarise_worked_shifts(samples: DataFrame, spec_messages: DataFrame) -> Dat
 
 def measure_availability(samples: DataFrame, specs: Specs, first_day: date, last_day: date) -> DataFrame:
     """Per window day, shift and group: the share of the specified nodes' hours in which they sent anything."""
-    cutoff = time(CUTOFF_HOUR)
-    period = Period(datetime.combine(first_day, cutoff), datetime.combine(last_day + timedelta(days=1), cutoff))
+    period = window_days(first_day, last_day)
     all_hours = F.sequence(F.lit(epoch_seconds(period.start)), F.lit(epoch_seconds(period.end) - HOUR), F.lit(HOUR))
     expected = (
         specs.groups.rows.groupBy("grupo")

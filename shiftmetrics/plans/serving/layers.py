@@ -1,38 +1,27 @@
-"""Where the two layers meet: one view over both, a comparison of them, and the handover of old samples."""
-
-import logging
-from typing import NamedTuple
+"""Where the two layers meet: one view over both, and a comparison of them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftmetrics.files import OwnFolder
-from shiftmetrics.functions.clock import HOUR, floor_time, window_day
 from shiftmetrics.functions.statistics import is_finite, statistics_of
-from shiftmetrics.functions.time_labels import hour_label, read_hour_label
-from shiftmetrics.operators.hourly import fullest_rows, has_statistics, trusted_hours, with_hour
+from shiftmetrics.functions.time_labels import hour_label
+from shiftmetrics.operators.hourly import (
+    end_of_view,
+    fullest_rows,
+    has_statistics,
+    speed_hours,
+    trusted_hours,
+    with_hour,
+)
 from shiftmetrics.operators.lookup import Lookup
-from shiftmetrics.schemas import BATCH_COLUMNS, SERIES, SPEED_COLUMNS, SPEED_ROWS, STATISTICS, UNASSIGNED, VIEW_KEY
+from shiftmetrics.schemas import BATCH_COLUMNS, SERIES, STATISTICS, VIEW_KEY
 from shiftmetrics.sources.tables import DataFolder
-from shiftmetrics.stores.table import PartitionedTable
-from shiftmetrics.workspace import new_folder
-
-log = logging.getLogger(__name__)
 
 
 def merge_layers(batch_rows: DataFrame, speed_rows: DataFrame) -> DataFrame:
     """Hourly rows from the batch view up to its latest hour and from the speed view after it, by ``layer``."""
-    latest = with_hour(batch_rows.select("fecha").distinct()).agg(F.max(F.unix_seconds("hour"))).first()[0]
-    if latest is not None:
-        speed_rows = speed_rows.where(F.col("fecha") >= F.timestamp_seconds(F.lit(latest + HOUR)))
-    recent = (
-        speed_rows.where(F.col("indicador").isNotNull())
-        .fillna(UNASSIGNED, subset=["turno", "grupo"])
-        .distinct()
-        .groupBy(floor_time("fecha", HOUR).alias("hour"), "turno", "grupo", *SERIES)
-        .agg(*statistics_of(F.when(is_finite("valor"), F.col("valor"))))
-        .withColumn("fecha", hour_label("hour"))
-    )
+    end = end_of_view(batch_rows)
+    recent = speed_hours(speed_rows if end is None else speed_rows.where(F.col("fecha") >= end))
     past = with_hour(fullest_rows(batch_rows, VIEW_KEY))
     return past.select(*BATCH_COLUMNS, F.lit("batch").alias("layer")).unionByName(
         recent.select(*BATCH_COLUMNS, F.lit("speed").alias("layer"))
@@ -64,51 +53,6 @@ def reconcile_layers(batch_rows: DataFrame, speed_rows: DataFrame) -> DataFrame:
     return both.select(*key, *figures, status.alias("status"))
 
 
-class Expiry(NamedTuple):
-    """How many rows an expiry removed and kept."""
-
-    removed: int
-    kept: int
-
-
-class SpeedViewCopy:
-    """A stored working copy of speed rows, in a new folder under ``parent``, from which rows can be deleted."""
-
-    def __init__(self, speed_rows: DataFrame, parent: str):
-        spark = speed_rows.sparkSession
-        self._folder = OwnFolder(spark, parent)
-        self.path = self._folder.path
-        self._table = PartitionedTable(
-            spark, self.path, f"{SPEED_ROWS}, window_day date", ["window_day"], sort_by=["nodo", "fecha"]
-        )
-        self._table.create(speed_rows.withColumn("window_day", window_day("fecha")))
-
-    def rows(self) -> DataFrame:
-        """What the copy holds now."""
-        return self._table.read().select(*SPEED_COLUMNS)
-
-    def expire(self, batch_rows: DataFrame) -> Expiry:
-        """Delete the rows whose series and hour the batch view covers.
-
-        Days covered in full are dropped, days covered in part are rewritten, and the others aren't touched.
-        """
-        stored = self._table.read().withColumn("hour", floor_time("fecha", HOUR))
-        day = F.col("window_day").cast("string")
-        days_held = [row[0] for row in stored.select(day).distinct().collect()]
-        hours = batch_rows.select(*SERIES, read_hour_label("fecha").alias("hour"))
-        hours = hours.where(window_day("hour").cast("string").isin(days_held)).distinct()
-        marked = Lookup.of(hours.withColumn("covered", F.lit(True)), *SERIES, "hour", salts=1).attach(stored)
-
-        survives = F.col("covered").isNull()
-        by_day = marked.groupBy(day.alias("day"))
-        days = by_day.agg(F.count("covered").alias("removed"), F.count_if(survives).alias("kept")).collect()
-        partly_covered = [row.day for row in days if row.removed and row.kept]
-        if partly_covered:
-            self._table.replace_partitions(marked.where(day.isin(partly_covered) & survives))
-        self._folder.remove_entries({f"window_day={row.day}" for row in days if not row.kept})
-        return Expiry(sum(row.removed for row in days), sum(row.kept for row in days))
-
-
 def serving_merged_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve one up-to-date hourly view: batch rows for the past, summarised speed rows since the last run."""
     data = DataFolder(spark, data_dir)
@@ -119,11 +63,3 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expose samples that one layer lost or saw differently."""
     data = DataFolder(spark, data_dir)
     return reconcile_layers(data.read("batch_store"), data.read("speed_store"))
-
-
-def speed_view_expire(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete from a copy of the speed view what the batch view now covers, and return the rest."""
-    data = DataFolder(spark, data_dir)
-    copy = SpeedViewCopy(data.read("speed_store"), new_folder(spark, "speed-view"))
-    log.info("removed %d rows, kept %d", *copy.expire(data.read("batch_store")))
-    return copy.rows()

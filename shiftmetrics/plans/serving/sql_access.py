@@ -7,10 +7,16 @@ from shiftmetrics.functions.time_labels import register_sql_functions, weekday_n
 from shiftmetrics.schemas import BATCH_ROWS
 from shiftmetrics.sources.tables import DataFolder
 
+# Summing over the indicators first leaves the two distinct counts far fewer rows to expand.
 HOLDINGS_PER_SHIFT_AND_GROUP = """
-    SELECT turno, grupo, count(*) AS view_rows, count(DISTINCT nodo) AS nodes, count(DISTINCT fecha) AS hours,
-           sum(`count`) AS samples, min(fecha) AS first_fecha, max(fecha) AS last_fecha
-    FROM IDENTIFIER(:view)
+    WITH node_hours AS (
+        SELECT turno, grupo, nodo, fecha, count(*) AS view_rows, sum(`count`) AS samples
+        FROM IDENTIFIER(:view)
+        GROUP BY turno, grupo, nodo, fecha
+    )
+    SELECT turno, grupo, sum(view_rows) AS view_rows, count(DISTINCT nodo) AS nodes, count(DISTINCT fecha) AS hours,
+           sum(samples) AS samples, min(fecha) AS first_fecha, max(fecha) AS last_fecha
+    FROM node_hours
     GROUP BY turno, grupo
 """
 

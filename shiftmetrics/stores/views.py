@@ -4,6 +4,7 @@ Both are written with one partition per window day. Both can also be read from a
 files, as older jobs left them; ``window_day`` is then null and lookups rely on row-group statistics alone.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,12 +44,12 @@ class BatchView(PartitionedTable):
 class SpeedView(PartitionedTable):
     """Every streamed sample with its shift and group, in one folder per window day and micro-batch.
 
-    Rows stay in order of arrival. That is close to time order, so a lookup skips most pages without any sorting.
+    A stream needn't sort them: their order of arrival is close enough to time order for a lookup to skip most.
     """
 
-    def __init__(self, spark: SparkSession, path: str, row_schema: str = SPEED_ROWS):
+    def __init__(self, spark: SparkSession, path: str, row_schema: str = SPEED_ROWS, sort_by: Sequence[str] = ()):
         schema = f"{row_schema}, window_day date, batch string"
-        super().__init__(spark, path, schema, partition_by=["window_day", "batch"])
+        super().__init__(spark, path, schema, partition_by=["window_day", "batch"], sort_by=sort_by)
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
         """Add a micro-batch. Written again, it replaces its own folders and so adds nothing."""

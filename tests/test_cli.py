@@ -2,6 +2,7 @@
 
 import json
 import shlex
+from pathlib import Path
 
 import pytest
 
@@ -60,11 +61,13 @@ def test_the_real_time_job_feeds_all_its_sinks_and_resumes(command):
 def test_maintenance_commands_build_on_each_other(command, spark, tmp_path, caplog):
     command(f"archive {METRICS} --archive ~/archive --quarantine ~/quarantine")
     command(f"backfill {METRICS} {SPECS} --view ~/view")
+    command(f"rebuild 2025-10-20 2025-10-20 --archive ~/archive {SPECS} --view ~/view")
     command("compact --view ~/view --output ~/compact --set-aside ~/aside")
     command(f"relabel --view ~/compact {SPECS} --no-wrap --output ~/relabelled")
     command(f"merge-late {METRICS} {SPECS} --view ~/relabelled")
     command(f"stream {METRICS} {SPECS} --view ~/speed --checkpoint ~/progress --drain")
-    command("expire --view ~/relabelled --speed-view ~/speed --output ~/recent")
+    command("compact-speed --speed-view ~/speed --output ~/tidy")
+    command("expire --view ~/relabelled --speed-view ~/tidy --output ~/recent")
     assert [spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("archive", "quarantine")] == [5, 1]
     assert command("sql 'SELECT sum(`count`) AS n FROM batch_view' --view ~/relabelled") == ['{"n":5}']
     assert "removed 5 rows, kept 0" in caplog.text
@@ -89,11 +92,12 @@ def test_a_named_query_takes_parameters(command):
     assert len(command("run batch_view_daily --data ~ --set run_time=2025-10-21T02:00")) == 4
 
 
-def test_the_help_describes_every_query(command, capsys):
+def test_the_help_and_the_manual_describe_every_query(command, capsys):
     with pytest.raises(SystemExit):
         command("run --help")
     printed = capsys.readouterr().out
-    assert all(name in printed for name in queries())
+    manual = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert all(name in printed and f"`{name}`" in manual for name in queries())
 
 
 @pytest.mark.parametrize(
