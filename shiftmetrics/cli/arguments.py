@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftmetrics import files
 from shiftmetrics.operators.labels import Specs
-from shiftmetrics.plans.specs.shifts import validate_calendar
+from shiftmetrics.plans.specs.shifts import load_calendar
 from shiftmetrics.sources.topics import Topic, open_topic
 from shiftmetrics.stores.connector import ConnectorStore
 from shiftmetrics.stores.console import print_rows
@@ -102,7 +102,7 @@ def add_specs(parser: ArgumentParser) -> None:
 def load_specs(spark: SparkSession, args: Namespace) -> Specs:
     """The current groups and shifts, after reporting invalid shift records."""
     messages = spec_topic(args).read(spark)
-    validate_calendar(messages, strict=args.strict_shifts)
+    load_calendar(messages, strict=args.strict_shifts)
     specs = Specs.load(messages)
     return specs.without_wrap() if args.no_wrap else specs
 

@@ -13,6 +13,7 @@ from shiftmetrics.operators.lines import DECODED_TEXT
 from shiftmetrics.schemas import MESSAGE_ORDER
 
 RECORD_ORDER = (*MESSAGE_ORDER, "piece")
+SHIFT_COLUMNS = ("nombre", "hora_inicio_num", "hora_fin_num", "hora_fin_num_ajustada")
 
 # The fields of a node record, then those of a shift record. One object may be both.
 RECORD_FIELDS = ("servidor_nombre", "servidor_grupo", "nombre", "dia_inicio", "dia_fin", "hora_inicio", "hora_fin")
@@ -92,8 +93,7 @@ def current_groups(messages: DataFrame) -> DataFrame:
 def distinct_shifts(messages: DataFrame) -> DataFrame:
     """One row per valid shift, however often it was published; ``known_since`` is the first time."""
     valid = read_pieces(messages).where("nombre IS NOT NULL AND reason IS NULL")
-    shifts = valid.groupBy("nombre", "hora_inicio_num", "hora_fin_num", "hora_fin_num_ajustada")
-    return shifts.agg(F.min("msg_time").alias("known_since"))
+    return valid.groupBy(*SHIFT_COLUMNS).agg(F.min("msg_time").alias("known_since"))
 
 
 def shift_hours(messages: DataFrame) -> DataFrame:

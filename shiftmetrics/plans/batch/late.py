@@ -31,7 +31,7 @@ def merge_late_samples(metric_messages: DataFrame, specs: Specs, view: BatchView
 
     view.finish_interrupted_merge()
     late_hours = Lookup.of(late.select(*_SERIES_HOUR).distinct(), *_SERIES_HOUR)
-    stored = materialize(late_hours.attach(view.read().where(F.col("window_day").isin(measured["days"])), "left_semi"))
+    stored = materialize(late_hours.attach(view.read(measured["days"]), "left_semi"))
     counted = Lookup.of(stored.groupBy(*_SERIES_HOUR).agg(F.max("last_arrival").alias("counted_until")), *_SERIES_HOUR)
     lacking = counted.attach(late, "left_anti", where=F.col("msg_time") <= F.col("counted_until"))
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from shiftmetrics.functions.clock import HOUR, WEEK_HOURS, floor_time, week_hour
 from shiftmetrics.functions.time_labels import hour_label
 from shiftmetrics.operators.labels import Specs
-from shiftmetrics.operators.records import distinct_shifts, read_pieces
+from shiftmetrics.operators.records import SHIFT_COLUMNS, read_pieces
 from shiftmetrics.schemas import MESSAGE_ID
 from shiftmetrics.sources.tables import DataFolder
-from shiftmetrics.workspace import materialize
+from shiftmetrics.workspace import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -25,25 +25,21 @@ def list_unusable_pieces(spec_messages: DataFrame) -> DataFrame:
     return read_pieces(spec_messages).where(F.col("reason").isNotNull()).select(*MESSAGE_ID, "piece", "reason")
 
 
-def validate_calendar(spec_messages: DataFrame, *, strict: bool = False) -> int:
-    """Count the invalid shift records and log a warning about them, or with ``strict`` raise an error."""
-    invalid = list_unusable_pieces(spec_messages).where(F.col("reason").isin("day", "hour"))
-    count, example = invalid.agg(F.count("*"), F.min(F.struct(*invalid.columns))).first()
-    if count:
+def load_calendar(spec_messages: DataFrame, *, strict: bool = False) -> DataFrame:
+    """The distinct valid shifts as ranges of week hours. Invalid ones give a warning, or with ``strict`` an error."""
+    place = F.when(F.col("reason").isNotNull(), F.struct(*MESSAGE_ID, "piece", "reason"))
+    records = read_pieces(spec_messages).where("nombre IS NOT NULL")
+    records, invalid = materialize_measured(records, count=F.count("reason"), first=F.min(place))
+    if invalid["count"]:
+        partition, offset, piece, reason = invalid["first"]
         problem = (
-            f"{count} invalid shift records, such as the bad {example.reason} at partition {example.msg_partition}, "
-            f"offset {example.msg_offset}, piece {example.piece}"
+            f"{invalid['count']} invalid shift records, "
+            f"such as the bad {reason} at partition {partition}, offset {offset}, piece {piece}"
         )
         if strict:
             raise InvalidShiftError(problem)
         log.warning("skipping %s", problem)
-    return count
-
-
-def load_calendar(spec_messages: DataFrame, *, strict: bool = False) -> DataFrame:
-    """The distinct valid shifts as ranges of week hours. Invalid records are reported by ``validate_calendar``."""
-    validate_calendar(spec_messages, strict=strict)
-    return distinct_shifts(spec_messages).drop("known_since")
+    return records.where("reason IS NULL").select(*SHIFT_COLUMNS).distinct()
 
 
 def check_week_coverage(samples: DataFrame, specs: Specs) -> DataFrame:

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Streams run for months and checkpoint intermediate results in every micro-batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Enough for all the code of a micro-batch, so that the next one needn't compile it again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording where each column expression was written makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

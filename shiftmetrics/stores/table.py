@@ -1,6 +1,6 @@
 """A partitioned Parquet folder that jobs can write to again, after a failure or on purpose, without harm."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +27,8 @@ class PartitionedTable:
     ):
         self.spark = spark
         self.path = path
-        self.schema = schema
-        self.columns = StructType.fromDDL(schema).names
+        self._stored_schema = StructType.fromDDL(f"{schema}, {_CHANGE} string")
+        self.columns = self._stored_schema.names[:-1]
         self.partition_by = tuple(partition_by)
         self.sort_by = tuple(sort_by)
 
@@ -36,11 +36,16 @@ class PartitionedTable:
         """Whether anything was ever written here."""
         return files.exists(self.spark, self.path)
 
-    def read(self) -> DataFrame:
-        """All stored rows; none before the first write."""
-        if not self.exists():
-            return self.spark.createDataFrame([], self.schema)
-        return self._scan(self.path).select(*self.columns)
+    def read(self, partitions: Iterable | None = None) -> DataFrame:
+        """All stored rows; none before the first write.
+
+        Given values of the first partition column, only their folders are listed, however large the table is.
+        """
+        return self._scan(self.path, partitions).selectExpr(*self.columns)
+
+    def folder_of(self, partition) -> str:
+        """Where the rows with this value of the first partition column lie."""
+        return f"{self.path}/{self.partition_by[0]}={partition}"
 
     def create(self, rows: DataFrame) -> None:
         """Write the table for the first time; fails if the location is taken."""
@@ -93,10 +98,10 @@ class PartitionedTable:
         (partition,) = self.partition_by
         changes, measured = materialize_measured(changes, touched=F.collect_set(partition))
         touched = set(measured["touched"])
-        stored = self._scan(self.path)
-        if touched and change_id is not None:
-            taken = stored.where(F.col(partition).isin(touched) & (F.col(_CHANGE) == change_id))
-            touched -= {row[partition] for row in taken.select(partition).distinct().collect()}
+        stored = self._scan(self.path, touched)
+        if change_id is not None:
+            taken = stored.where(F.col(_CHANGE) == change_id).select(partition).distinct()
+            touched -= {row[partition] for row in taken.collect()}
         if not touched:
             return
 
@@ -118,8 +123,13 @@ class PartitionedTable:
         self.replace_partitions(self._scan(staged))
         files.touch(self.spark, f"{staged}/_PUBLISHED")
 
-    def _scan(self, path: str) -> DataFrame:
-        return self.spark.read.schema(f"{self.schema}, {_CHANGE} string").parquet(path)
+    def _scan(self, path: str, partitions: Iterable | None = None) -> DataFrame:
+        wanted = [path] if partitions is None else map(self.folder_of, partitions)
+        if folders := [folder for folder in wanted if files.exists(self.spark, folder)]:
+            base = {} if partitions is None else {"basePath": path}
+            return self.spark.read.schema(self._stored_schema).options(**base).parquet(*folders)
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._stored_schema)
+        return self.spark.range(0).select(*nulls)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         columns = [*self.columns, _CHANGE] if _CHANGE in rows.columns else self.columns

@@ -5,13 +5,14 @@ files, as older jobs left them; ``window_day`` is then null and lookups rely on
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftmetrics.functions.clock import Period, instant, window_day
-from shiftmetrics.functions.time_labels import parse_minute, read_hour_label
+from shiftmetrics import files
+from shiftmetrics.functions.clock import CUTOFF_HOUR, Period, window_day
+from shiftmetrics.functions.time_labels import parse_minute
 from shiftmetrics.schemas import BATCH_COLUMNS, BATCH_ROWS, SPEED_COLUMNS, SPEED_ROWS
 from shiftmetrics.stores.table import PartitionedTable
 
@@ -37,7 +38,10 @@ class BatchView(PartitionedTable):
 
     def lookup(self, node: str, hour: str) -> DataFrame:
         """The rows stored for exactly this node and hour label, reading only the day they can be in."""
-        day = self.read().where(_in_window_day_of(read_hour_label(F.lit(hour))))
+        try:
+            day = _read_day_of(self, parse_minute(hour))
+        except ValueError:
+            day = self.read()
         return day.where((F.col("nodo") == node) & (F.col("fecha") == hour)).select(*BATCH_COLUMNS)
 
 
@@ -61,8 +65,7 @@ class SpeedView(PartitionedTable):
 
     def lookup(self, node: str, minute: str) -> DataFrame:
         """The rows stored for this node and minute, reading only the day they can be in."""
-        day = self.read().where(_in_window_day_of(instant(parse_minute(minute))))
-        return rows_of_minute(day, node, minute)
+        return rows_of_minute(_read_day_of(self, parse_minute(minute)), node, minute)
 
 
 def minute_period(minute: str) -> Period:
@@ -76,5 +79,9 @@ def rows_of_minute(speed_rows: DataFrame, node: str, minute: str) -> DataFrame:
     return speed_rows.where((F.col("nodo") == node) & minute_period(minute).contains("fecha")).select(*SPEED_COLUMNS)
 
 
-def _in_window_day_of(moment: Column) -> Column:
-    return F.col("window_day").isNull() | (F.col("window_day") == window_day(moment))
+def _read_day_of(view: PartitionedTable, moment: datetime) -> DataFrame:
+    """The folder of the window day that holds ``moment``. Without one, the view is flat or lacks that day."""
+    day = (moment - timedelta(hours=CUTOFF_HOUR)).date()
+    if files.exists(view.spark, view.folder_of(day)):
+        return view.read([day])
+    return view.read().where("window_day IS NULL")

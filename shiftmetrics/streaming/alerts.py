@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shiftmetrics.functions.clock import HOUR, steps_since_epoch
 from shiftmetrics.operators.labels import Specs
 from shiftmetrics.operators.lines import parse_samples
 from shiftmetrics.operators.lookup import Lookup
@@ -20,7 +21,9 @@ from shiftmetrics.stores.table import BatchLog, PartitionedTable
 from shiftmetrics.streaming.runner import Schedule, key_bucket, start
 from shiftmetrics.workspace import cached, materialize, new_folder
 
+# A watch is one rule applied to one series.
 _WATCH = ("rule_id", *SERIES)
+_PERIOD = 6 * HOUR
 
 
 class AlertLog:
@@ -42,8 +45,9 @@ class AlertLog:
     def write_batch(self, checked: DataFrame, batch: str) -> None:
         """Log the changes of state that a batch of checked samples causes, and store the streaks it leaves."""
         with cached(checked):
-            watches = self._uneasy_watches(checked, batch)
-            uneasy = in_even_blocks(watches.attach(checked, "inner"), _WATCH, MESSAGE_ORDER)
+            by_period = checked.withColumn("period", steps_since_epoch("msg_time", _PERIOD))
+            periods = self._uneasy_periods(by_period, batch)
+            uneasy = in_even_blocks(periods.attach(by_period, "inner"), _WATCH, MESSAGE_ORDER)
         within, breach = Window.partitionBy(*_WATCH, "block").orderBy(*MESSAGE_ORDER), F.col("breach")
         number = F.row_number().over(within)
         numbered = uneasy.withColumns({"number": number, "calm_number": F.when(~breach, number)})
@@ -68,16 +72,25 @@ class AlertLog:
         """Every change of state, with the sample that caused it."""
         return self._changes.read().select("rule_id", *MESSAGE_ID, *SERIES, "ts", "valor", "state")
 
-    def _uneasy_watches(self, checked: DataFrame, batch: str) -> Lookup:
-        """The rules and series that breach in this batch or did just before it. No others can change state.
+    def _uneasy_periods(self, checked: DataFrame, batch: str) -> Lookup:
+        """Per watch, the periods of arrival that hold a breach or follow one. No state changes in the others.
 
         ``opening`` is the streak before the batch, even if an earlier attempt at it has stored the one after it.
         """
         self._streaks.finish_interrupted_merge()
         opening = F.when(F.col("batch") == batch, F.col("opening")).otherwise(F.col("closing"))
         ongoing = self._streaks.read().select(*_WATCH, opening.alias("opening")).where("opening > 0")
-        breaching = checked.where("breach").selectExpr(*_WATCH, "0L AS opening")
-        return Lookup.of(breaching.union(ongoing).groupBy(*_WATCH).agg(F.max("opening").alias("opening")), *_WATCH)
+        return Lookup.of(
+            checked.groupBy(*_WATCH, "period")
+            .agg(F.bool_or("breach").alias("holds"))
+            .join(ongoing.hint("merge"), list(_WATCH), "left")
+            .withColumn("follows", F.lag("holds").over(Window.partitionBy(*_WATCH).orderBy("period")))
+            .where("holds OR coalesce(follows, opening > 0)")
+            .selectExpr(*_WATCH, "period", "coalesce(opening, 0) AS opening"),
+            *_WATCH,
+            "period",
+            salts=1,
+        )
 
 
 def _streaks_at_block_ends(numbered: DataFrame) -> DataFrame:

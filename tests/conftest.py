@@ -9,16 +9,22 @@ from shiftmetrics.session import build_session
 from tests.awkward import awkward_tables
 from tests.builders import write_folder
 
+# Tiny jobs end before the optimising compiler pays off, and spend much of their time on one chmod process per file.
+QUICK_FOR_TINY_JOBS = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving and a half-hour offset, which must not show in any result."""
     session = build_session(
         {
+            **QUICK_FOR_TINY_JOBS,
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # Jobs this short end before the optimising compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

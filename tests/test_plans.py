@@ -41,9 +41,10 @@ def test_a_line_is_parsed_once_however_its_fields_are_used(spark, sample_folder)
 
 def test_a_batch_lookup_reads_one_day_and_pushes_both_filters_down(spark, tmp_path):
     view = BatchView(spark, f"{tmp_path}/view")
-    run_backfill(topic(spark, [sample("a", 1, at(hours=1))]), specs_of(spark), view)
-    plan = plan_of(view.lookup("a", "2025-10-20T01:00"))
-    assert re.search(r"PartitionFilters: \[[^]]*2025-10-19", plan)
+    run_backfill(topic(spark, [sample("a", 1, at(hours=hour)) for hour in (1, 2)]), specs_of(spark), view)
+    found = view.lookup("a", "2025-10-20T01:00")
+    assert [path.split("/")[-2] for path in found.inputFiles()] == ["window_day=2025-10-19"]
+    plan = plan_of(found)
     assert "EqualTo(nodo,a)" in plan and "EqualTo(fecha,2025-10-20T01:00)" in plan
 
 
