@@ -11,8 +11,10 @@ MEMORY_FREE = "memory.memory-free"
 SWAP_USED = "swap.swap-used"
 DISK_PERCENT = "df-*.percent_bytes-used"
 TEMPERATURE = "thermal-*.temperature"
+NETWORK_BYTES = "*.if_octets.*"
+DISK_OPERATIONS = "*.disk_ops.*"
 # Totals that only grow, until their node restarts.
-COUNTERS = ("*.if_octets.*", "*.disk_ops.*")
+COUNTERS = (NETWORK_BYTES, DISK_OPERATIONS)
 
 # Replacements, in order, that turn a mask into a LIKE pattern.
 _MASK_TO_LIKE = (("\\", "\\\\"), ("%", "\\%"), ("_", "\\_"), ("*", "%"))
@@ -33,8 +35,3 @@ def like_pattern(mask: Column) -> Column:
     for old, new in _MASK_TO_LIKE:
         mask = F.replace(mask, F.lit(old), F.lit(new))
     return mask
-
-
-def value_of(mask: str) -> Column:
-    """``valor`` where ``indicador`` matches the mask, else null."""
-    return F.when(indicator_is(mask), F.col("valor"))

@@ -1,103 +1,105 @@
 """Scoring node hours by how unusual their *combination* of signals is, without any labels.
 
-Each signal is standardised per node, so that large and small machines compare. Per group, the correlations
-between the signals are learnt from all its node hours. An hour's score is its Mahalanobis distance under those
-correlations: high load with a hot, busy CPU is unremarkable; high load with an idle one is not.
+Each series is standardised, so that large and small machines compare, and a node's series of one kind make up a
+*signal*. Per group, the correlations between the signals are learnt from all its node hours. An hour's score is its
+Mahalanobis distance under those: high load with a hot, busy CPU is unremarkable; high load with an idle one is not.
 """
 
-from itertools import combinations, combinations_with_replacement
-
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiftmetrics.functions import indicators
-from shiftmetrics.functions.clock import HOUR, floor_time
 from shiftmetrics.functions.statistics import is_finite
 from shiftmetrics.functions.time_labels import hour_label
 from shiftmetrics.learning.surprise import NOISE_FLOOR
 from shiftmetrics.operators.lookup import Lookup
+from shiftmetrics.operators.series import hourly_levels
+from shiftmetrics.schemas import SERIES
 from shiftmetrics.sources.tables import DataFolder
 from shiftmetrics.workspace import materialize
 
+# A series belongs to the first signal whose mask matches it.
 SIGNALS = {
     "load": indicators.LOAD,
     "cpu_idle": indicators.CPU_IDLE,
     "cpu_wait": indicators.CPU_WAIT,
     "memory_used": indicators.MEMORY_USED,
+    "memory_free": indicators.MEMORY_FREE,
     "swap_used": indicators.SWAP_USED,
     "temperature": indicators.TEMPERATURE,
+    "network": indicators.NETWORK_BYTES,
+    "disk_operations": indicators.DISK_OPERATIONS,
+    "disk_percent": indicators.DISK_PERCENT,
+    "other": "*",
 }
 # Correlations are learnt as if this many uncorrelated hours had been seen too, which steadies small groups.
 PRIOR_HOURS = 24
-# No signal is taken to be predictable from the others to better than this share of its variance.
+# No combination of signals is taken to vary less than this, so that no slight mismatch dominates a score.
 LEAST_VARIANCE = 0.1
 
 
 def standardised_signals(samples: DataFrame) -> DataFrame:
-    """Per node and ``hour`` with a value: each signal's mean in deviations from the node's own, or null."""
-    hours = materialize(
-        samples.where(F.col("valor").isNotNull())
-        .groupBy("nodo", floor_time("ts", HOUR).alias("hour"))
-        .agg(*(F.avg(indicators.value_of(mask)).alias(signal) for signal, mask in SIGNALS.items()))
-    )
-    norms = hours.groupBy("nodo").agg(
-        *(F.avg(signal).alias(f"{signal}_mean") for signal in SIGNALS),
-        *(F.hypot(F.stddev_pop(signal), NOISE_FLOOR * F.avg(signal)).alias(f"{signal}_spread") for signal in SIGNALS),
+    """Per node and ``hour`` with a value: each signal, in its series' deviations from their own means, or null."""
+    whole_series = Window.partitionBy(*SERIES)
+    mean, deviation = F.avg("avg").over(whole_series), F.stddev_pop("avg").over(whole_series)
+    signal = F.coalesce(*(F.when(indicators.indicator_is(mask), name) for name, mask in SIGNALS.items()))
+    departure = F.try_divide(F.col("avg") - mean, F.hypot(deviation, NOISE_FLOOR * mean))
+    return materialize(
+        hourly_levels(samples)
+        .withColumns({"signal": signal, "departure": F.when(is_finite(departure), departure)})
+        .groupBy("nodo", "hour")
+        .agg(*(F.expr(f"avg(departure) FILTER (WHERE signal = '{name}') AS {name}") for name in SIGNALS))
     )
-    scores = {signal: F.try_divide(F.col(signal) - F.col(f"{signal}_mean"), f"{signal}_spread") for signal in SIGNALS}
-    finite = (F.when(is_finite(score), score).alias(signal) for signal, score in scores.items())
-    return Lookup.of(norms, "nodo").attach(hours).select("nodo", "hour", *finite)
 
 
 def learn_correlations(signals: DataFrame) -> DataFrame:
-    """Per ``grupo``, the correlation of each two signals over the hours that have both."""
-
-    def correlation(a: str, b: str) -> Column:
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        energy_a, energy_b = (F.sum(F.when(both, F.col(name) ** 2).otherwise(0.0)) + PRIOR_HOURS for name in (a, b))
-        return F.coalesce(F.sum(F.col(a) * F.col(b)), F.lit(0.0)) / F.sqrt(energy_a * energy_b)
-
-    return signals.groupBy("grupo").agg(*(correlation(a, b).alias(_entry(a, b)) for a, b in combinations(SIGNALS, 2)))
+    """Per ``grupo``, the ``correlations`` of each two signals over the hours that have both: a matrix's upper half."""
+
+    def energy(signal: str, partner: str) -> str:
+        return f"(coalesce(sum({signal} * {signal}) FILTER (WHERE {partner} IS NOT NULL), 0) + {PRIOR_HOURS})"
+
+    # A row per signal keeps the aggregate narrow enough for Spark to compile.
+    row = (f"coalesce(sum(own * {name}), 0) / sqrt({energy('own', name)} * {energy(name, 'own')})" for name in SIGNALS)
+    return (
+        signals.selectExpr("*", f"posexplode(array({', '.join(SIGNALS)})) AS (index, own)")
+        .groupBy("grupo", "index")
+        .agg(F.expr(f"slice(array({', '.join(row)}), index + 2, {len(SIGNALS)}) AS later"))
+        .groupBy("grupo")
+        .agg(F.expr("flatten(sort_array(collect_list(struct(index, later))).later) AS correlations"))
+    )
 
 
 def score_combinations(signals: DataFrame, correlations: DataFrame) -> DataFrame:
     """Add ``signals`` (how many the hour has), ``score`` and the ``strongest_signal`` in it.
 
-    The score is the distance per signal present, so about 1 is normal for any node. It is built up signal by
-    signal: each adds what the earlier ones fail to predict of it, and then refines the prediction of the
-    later ones. That is Gaussian elimination in column expressions, and it simply passes over absent signals.
+    The score is the distance per signal present, so about 1 is normal for any node.
     """
     names = list(SIGNALS)
-    hours = Lookup.of(correlations, "grupo").attach(signals)
-    hours = hours.withColumns({_entry(name, name): F.lit(1.0) for name in names})
-    for index, name in enumerate(names):
-        hours = _eliminate(hours, name, later=names[index + 1 :])
-
-    present = " + ".join(f"int({name} IS NOT NULL)" for name in names)
-    squared = " + ".join(f"coalesce({name}, 0)" for name in names)
-    shares = ", ".join(f"if({name} > 0, struct({name} AS share, '{name}' AS name), NULL)" for name in names)
-    return hours.selectExpr(
-        *(column for column in signals.columns if column not in SIGNALS),
-        f"{present} AS signals",
-        f"sqrt(({squared}) / greatest({present}, 1)) AS score",
-        f"greatest({shares}).name AS strongest_signal",
-    )
-
 
-def _eliminate(hours: DataFrame, name: str, later: list[str]) -> DataFrame:
-    """Turn the signal ``name`` into its share of the squared distance, and take it out of the ``later`` ones."""
-    variance = f"greatest({_entry(name, name)}, {LEAST_VARIANCE}D)"
-    slope = {other: f"if({name} IS NULL, 0, {_entry(name, other)} / {variance})" for other in later}
-    updates = {name: f"{name} * {name} / {variance}"}
-    for other in later:
-        updates[other] = f"{other} - {slope[other]} * coalesce({name}, 0)"
-    for a, b in combinations_with_replacement(later, 2):
-        updates[_entry(a, b)] = f"{_entry(a, b)} - {slope[a]} * {_entry(name, b)}"
-    return hours.withColumns({column: F.expr(formula) for column, formula in updates.items()})
+    # Being local, the function travels with the job, so the executors don't need this package.
+    @F.pandas_udf("signals int, score double, strongest_signal string")
+    def judge(hours: pd.DataFrame, upper_halves: pd.Series) -> pd.DataFrame:
+        present, values = hours.notna().to_numpy(), hours.fillna(0.0).to_numpy()
+        rows, columns = np.triu_indices(len(names), 1)
+        matrices = np.tile(np.eye(len(names)), (len(hours), 1, 1))
+        matrices[:, rows, columns] = np.stack(upper_halves) * present[:, rows] * present[:, columns]
+        variances, axes = np.linalg.eigh(matrices, UPLO="U")
+        along_axes = np.einsum("hsa,hs->ha", axes, values) / np.maximum(variances, LEAST_VARIANCE)
+        shares = values * np.einsum("hsa,ha->hs", axes, along_axes)
+        count, squared = present.sum(axis=1), shares.sum(axis=1)
+        return pd.DataFrame(
+            {
+                "signals": count,
+                "score": np.sqrt(squared / np.maximum(count, 1)),
+                "strongest_signal": np.where(squared > 0, np.take(names, shares.argmax(axis=1)), None),
+            }
+        )
 
-
-def _entry(a: str, b: str) -> str:
-    return f"{a}_with_{b}"
+    hours = Lookup.of(correlations, "grupo").attach(signals)
+    judged = hours.withColumn("judgement", judge(F.struct(*names), "correlations"))
+    return judged.select(*(column for column in signals.columns if column not in SIGNALS), "judgement.*")
 
 
 def node_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftmetrics.functions.indicators import COUNTERS, indicator_is
 from shiftmetrics.functions.statistics import is_finite
-from shiftmetrics.operators.series import hourly_means, with_history
+from shiftmetrics.operators.series import hourly_levels, with_history
 from shiftmetrics.schemas import SERIES
 
 HISTORY_HOURS = 72
@@ -20,14 +19,14 @@ def series_surprises(samples: DataFrame) -> DataFrame:
     * ``surprise``: the signed distance from their mean, in deviations; the noise floor keeps it within ±100.
     * ``change``: the same distance relative to the size of the values, between -1 and 1.
 
-    Both are null for counters, which always exceed their past, and where there is too little history.
+    Counters are judged by their pace. Both are null where there is too little history.
     """
-    judged = (F.col("history_hours") >= LEAST_HISTORY_HOURS) & ~indicator_is(*COUNTERS)
+    judged = F.col("history_hours") >= LEAST_HISTORY_HOURS
     distance, size = F.col("avg") - F.col("baseline"), (F.abs("avg") + F.abs("baseline")) / 2
     measures = {
         "surprise": F.try_divide(distance, F.col("deviation") + NOISE_FLOOR * size),
         "change": F.try_divide(distance, 2 * size),
     }
-    return with_history(hourly_means(samples), HISTORY_HOURS).select(
+    return with_history(hourly_levels(samples), HISTORY_HOURS).select(
         *SERIES, "hour", *(F.when(judged & is_finite(value), value).alias(name) for name, value in measures.items())
     )

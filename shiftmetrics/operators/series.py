@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftmetrics.functions.clock import DAY, HOUR, add_seconds, floor_time, steps_since_epoch
+from shiftmetrics.functions.indicators import COUNTERS, indicator_is
 from shiftmetrics.schemas import MESSAGE_ORDER, SERIES
 
 _HISTORY_BLOCK = 60 * DAY
@@ -22,6 +23,21 @@ def hourly_means(samples: DataFrame) -> DataFrame:
     return valued.groupBy(*SERIES, floor_time("ts", HOUR).alias("hour")).agg(F.avg("valor").alias("avg"))
 
 
+def hourly_levels(samples: DataFrame) -> DataFrame:
+    """Like ``hourly_means``, except that the ``avg`` of a counter is its growth per second since the hour before.
+
+    A counter always exceeds its past, so only its pace says anything. That is null in its first hour and on a restart.
+    """
+    valued = samples.where(F.col("valor").isNotNull())
+    hours = valued.groupBy(*SERIES, floor_time("ts", HOUR).alias("hour")).agg(
+        F.avg("valor").alias("mean"), F.max("valor").alias("peak"), F.max(F.unix_seconds("ts")).alias("last_second")
+    )
+    in_order = Window.partitionBy(*SERIES).orderBy("hour")
+    growth, seconds = (F.col(name) - F.lag(name).over(in_order) for name in ("peak", "last_second"))
+    level = F.when(~indicator_is(*COUNTERS), F.col("mean")).when(growth >= 0, growth / seconds)
+    return hours.select(*SERIES, "hour", level.alias("avg"))
+
+
 def with_history(hourly: DataFrame, hours: int) -> DataFrame:
     """Describe, for each series and ``hour``, its ``avg`` in the preceding clock ``hours``.
 

@@ -30,10 +30,11 @@ def merge_late_samples(metric_messages: DataFrame, specs: Specs, view: BatchView
     late, measured = materialize_measured(late, days=F.collect_set(window_day("ts")))
 
     view.finish_interrupted_merge()
-    late_hours = Lookup.of(late.select(*_SERIES_HOUR).distinct(), *_SERIES_HOUR)
+    late_hours = Lookup.of(late.select(*_SERIES_HOUR).distinct(), *_SERIES_HOUR, salts=1)
     stored = materialize(late_hours.attach(view.read(measured["days"]), "left_semi"))
-    counted = Lookup.of(stored.groupBy(*_SERIES_HOUR).agg(F.max("last_arrival").alias("counted_until")), *_SERIES_HOUR)
-    lacking = counted.attach(late, "left_anti", where=F.col("msg_time") <= F.col("counted_until"))
+    counted = stored.groupBy(*_SERIES_HOUR).agg(F.max("last_arrival").alias("counted_until"))
+    is_counted = F.col("msg_time") <= F.col("counted_until")
+    lacking = Lookup.of(counted, *_SERIES_HOUR, salts=1).attach(late, "left_anti", where=is_counted)
 
     merged = materialize(
         stored.unionByName(view_rows(lacking, specs), allowMissingColumns=True)
@@ -46,7 +47,8 @@ def merge_late_samples(metric_messages: DataFrame, specs: Specs, view: BatchView
         )
         .where(F.col("late_samples") > 0)
     )
-    view.upsert(merged, VIEW_KEY)
+    changed = Lookup.of(merged.select(*VIEW_KEY), *VIEW_KEY, salts=1)
+    view.merge(merged, lambda days, changes: changed.attach(days, "left_anti").unionByName(changes))
     return merged.select(*VIEW_KEY, "action", "late_samples", *STATISTICS)
 
 

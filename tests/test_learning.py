@@ -139,7 +139,7 @@ def test_anomaly_scores_are_mahalanobis_distances_over_the_signals_present(spark
     correlations = anomalies.learn_correlations(signals)
 
     upper = np.zeros((len(names), len(names)))
-    upper[np.triu_indices(len(names), 1)] = correlations.first()[1:]
+    upper[np.triu_indices(len(names), 1)] = correlations.first().correlations
     matrix = upper + upper.T + np.eye(len(names))
     expected = [
         (index, float(np.sqrt(row[has] @ np.linalg.solve(matrix[np.ix_(has, has)], row[has]) / has.sum())))

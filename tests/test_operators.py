@@ -16,7 +16,7 @@ from shiftmetrics.operators.lookup import Lookup, broadcast_limit
 from shiftmetrics.operators.ordered import in_even_blocks, in_time_blocks, runs
 from shiftmetrics.operators.periods import period_parts
 from shiftmetrics.operators.quantiles import quantile, ranked_values
-from shiftmetrics.operators.series import with_history
+from shiftmetrics.operators.series import hourly_levels, with_history
 from tests.builders import READINGS, at, frame
 from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.graphs import connected_sets
@@ -113,6 +113,13 @@ def test_periods_of_any_length_are_put_together_exactly(spark):
     assert_same_rows(parts.groupBy("id").agg(*combined_statistics()), expected)
 
 
+def test_a_counters_level_is_its_pace(spark):
+    totals = list(enumerate([0.0, 3600.0, 10_800.0, 5.0, 3605.0]))
+    rows = [("n", name, at(hours=hour), total) for name in ("eth.if_octets.rx", "gauge") for hour, total in totals]
+    levels = [row[-1] for row in hourly_levels(frame(spark, rows, READINGS)).orderBy("indicador", "hour").collect()]
+    assert levels == [None, 1.0, 2.0, None, 1.0, *(total for _, total in totals)]
+
+
 def test_history_reaches_across_blocks(spark):
     chance = random.Random(10)
     means = {at(hours=hour): chance.random() for hour in chance.sample(range(24 * 150), 2000)}
