@@ -2,7 +2,7 @@
 
 import logging
 from argparse import ArgumentTypeError, Namespace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta, timezone
 from zoneinfo import available_timezones
 
 from pyspark.sql import SparkSession
@@ -10,16 +10,18 @@ from pyspark.sql import SparkSession
 from shiftmetrics.cli.arguments import (
     Command,
     add_metric_history,
+    add_metrics,
     add_specs,
     argument,
     existing,
     load_specs,
     metric_history,
+    metric_topic,
     path,
 )
 from shiftmetrics.plans.batch import repair
 from shiftmetrics.plans.batch.late import merge_late_samples
-from shiftmetrics.plans.batch.nightly import UTC, run_backfill, run_nightly
+from shiftmetrics.plans.batch.nightly import UTC, earliest_arrival, run_backfill, run_nightly
 from shiftmetrics.plans.batch.recovery import rebuild_days
 from shiftmetrics.plans.ingest.archive import archive_samples, quarantine_bad_lines, read_archive
 from shiftmetrics.plans.serving.upkeep import SpeedViewCopy, compact_speed_rows
@@ -30,8 +32,10 @@ log = logging.getLogger(__name__)
 
 def nightly(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the last closed window day in the batch view."""
-    messages, specs, view = metric_history(spark, args), load_specs(spark, args), BatchView(spark, args.view)
-    day = run_nightly(messages, specs, view, args.run_time, args.zone, strict=args.strict_lines)
+    run_time = args.run_time or datetime.now(timezone.utc)
+    since = None if args.max_ahead is None else earliest_arrival(run_time, args.zone, timedelta(hours=args.max_ahead))
+    messages, specs, view = metric_topic(args).read(spark, since), load_specs(spark, args), BatchView(spark, args.view)
+    day = run_nightly(messages, specs, view, run_time, args.zone, strict=args.strict_lines)
     log.info("rebuilt window day %s in %s", day, args.view)
 
 
@@ -95,11 +99,12 @@ _NEW_VIEW = path("--output", "where the new view goes; must not exist")
 _NIGHTLY_ARGUMENTS = (
     argument("--run-time", type=datetime.fromisoformat, metavar="TIME", help="run as of this time (default: now)"),
     argument("--zone", type=_zone, default=UTC, help="the clock that hours, shifts and the run time follow"),
+    argument("--max-ahead", type=float, metavar="HOURS", help="no clock runs further ahead, so skip older messages"),
     argument("--strict-lines", action="store_true", help="fail on a bad metric line instead of skipping it"),
 )
 
 COMMANDS = (
-    Command(nightly, [add_metric_history, add_specs, _VIEW, *_NIGHTLY_ARGUMENTS]),
+    Command(nightly, [add_metrics, add_specs, _VIEW, *_NIGHTLY_ARGUMENTS]),
     Command(backfill, [add_metric_history, add_specs, _VIEW]),
     Command(rebuild, [*_DAYS, _ARCHIVE, add_specs, _VIEW]),
     Command(merge_late, [add_metric_history, add_specs, _VIEW]),

@@ -80,7 +80,7 @@ def score_combinations(signals: DataFrame, correlations: DataFrame) -> DataFrame
 
     # Being local, the function travels with the job, so the executors don't need this package.
     @F.pandas_udf("signals int, score double, strongest_signal string")
-    def judge(hours: pd.DataFrame, upper_halves: pd.Series) -> pd.DataFrame:
+    def measure(hours: pd.DataFrame, upper_halves: pd.Series) -> pd.DataFrame:
         present, values = hours.notna().to_numpy(), hours.fillna(0.0).to_numpy()
         rows, columns = np.triu_indices(len(names), 1)
         matrices = np.tile(np.eye(len(names)), (len(hours), 1, 1))
@@ -98,8 +98,8 @@ def score_combinations(signals: DataFrame, correlations: DataFrame) -> DataFrame
         )
 
     hours = Lookup.of(correlations, "grupo").attach(signals)
-    judged = hours.withColumn("judgement", judge(F.struct(*names), "correlations"))
-    return judged.select(*(column for column in signals.columns if column not in SIGNALS), "judgement.*")
+    scored = hours.withColumn("measured", measure(F.struct(*names), "correlations"))
+    return scored.select(*(column for column in signals.columns if column not in SIGNALS), "measured.*")
 
 
 def node_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shiftmetrics.functions.clock import hour_of_day, weekday
 from shiftmetrics.functions.indicators import LOAD
 from shiftmetrics.functions.statistics import pearson
-from shiftmetrics.functions.vectors import dot, mean_vector
+from shiftmetrics.functions.vectors import dot
 from shiftmetrics.operators.lookup import Lookup
 from shiftmetrics.operators.series import hourly_means
 from shiftmetrics.sources.tables import DataFolder
@@ -85,8 +85,9 @@ def held_out_accuracy(suggestions: DataFrame) -> HeldOutAccuracy:
 
 
 def _place_in_cells(nodes: DataFrame, partitions: int, seed: int) -> DataFrame:
-    """Each node's ``cell`` in every ``partition``. The hyperplanes pass through the mean signature."""
-    nodes, measured = materialize_measured(nodes, count=F.count("*"), centre=mean_vector("signature", _SIGNATURE_SIZE))
+    """Each node's ``cell`` in every ``partition``. The hyperplanes pass through the median signature."""
+    medians = (F.percentile_approx(F.col("signature")[index], 0.5) for index in range(_SIGNATURE_SIZE))
+    nodes, measured = materialize_measured(nodes, count=F.count("*"), centre=F.array(*medians))
     # More nodes allow finer cells. The first partition has a single cell, so that every node gets a vote.
     coarsest = max(1, measured["count"].bit_length() - 2)
     depths = [0, *(coarsest + number % 4 for number in range(1, partitions))]

@@ -17,6 +17,6 @@ SELECT rule_id, count(hour_start) AS watched_hours, count(*) FILTER (breach) AS
        count(*) FILTER (breach AND incident) / nullif(breach_hours, 0) AS "precision",
        count(*) FILTER (breach AND incident) / nullif(incident_hours, 0) AS recall,
        CASE WHEN watched_hours = 0 THEN 'unused' WHEN breach_hours = 0 THEN 'quiet'
-            WHEN "precision" < 0.5 THEN 'noisy' ELSE 'useful' END AS verdict
+            WHEN "precision" < 0.5 THEN 'noisy' ELSE 'useful' END AS rating
 FROM rules LEFT JOIN judged USING (rule_id)
 GROUP BY rule_id

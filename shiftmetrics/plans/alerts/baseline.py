@@ -14,7 +14,7 @@ from shiftmetrics.workspace import materialize, materialize_measured
 _KEY = ("grupo", "indicador")
 
 
-def clip_outliers(series: DataFrame, specs: Specs, deviations: float = 3.0, most_rounds: int = 10) -> DataFrame:
+def clip_outliers(series: DataFrame, specs: Specs, deviations: float = 3.0, most_passes: int = 10) -> DataFrame:
     """Mean and deviation per group and indicator after repeatedly discarding values far from the mean.
 
     The values kept always form a range, so a pass needs only the previous pass's figures and one aggregation
@@ -31,7 +31,7 @@ def clip_outliers(series: DataFrame, specs: Specs, deviations: float = 3.0, most
     values = materialize(specs.with_group(series).select(*_KEY, "valor"))
     figures = _describe(values).withColumn("samples", F.col("kept"))
     outcomes = []
-    while len(outcomes) < most_rounds:
+    while len(outcomes) < most_passes:
         figures, measured = materialize_measured(figures, open_size=size_in_bytes(figures, is_open))
         if not measured["open_size"]:
             break

@@ -11,13 +11,13 @@ from shiftmetrics.schemas import UNASSIGNED
 from shiftmetrics.sources.tables import DataFolder
 
 
-def review_rules(
+def rate_rules(
     samples: DataFrame, specs: Specs, threshold_rules: DataFrame, tickets: DataFrame, least_precision: float = 0.5
 ) -> DataFrame:
-    """Judge each rule by the node hours it watched, taking the tickets as the truth. ``hits`` plays no part.
+    """Rate each rule by the node hours it watched, taking the tickets as the truth. ``hits`` plays no part.
 
     ``precision`` is the share of its breaching hours that lay in an incident, and ``recall`` the share of the
-    incident hours in which it was breached. The ``verdict`` is unused, quiet, noisy or useful.
+    incident hours in which it was breached. The ``rating`` is unused, quiet, noisy or useful.
     """
     node_hours = (
         Rules(threshold_rules)
@@ -26,7 +26,7 @@ def review_rules(
         .agg(F.bool_or("breach").alias("breach"))
     )
     breach, incident = F.col("breach"), F.col("incident")
-    verdict = (
+    rating = (
         F.when(F.col("watched_hours") == 0, "unused")
         .when(F.col("breach_hours") == 0, "quiet")
         .when(F.col("precision") < least_precision, "noisy")
@@ -43,11 +43,11 @@ def review_rules(
             F.try_divide(F.count_if(breach & incident), F.count_if(breach)).alias("precision"),
             F.try_divide(F.count_if(breach & incident), F.count_if(incident)).alias("recall"),
         )
-        .withColumn("verdict", verdict)
+        .withColumn("rating", rating)
     )
 
 
-def review_responses(tickets: DataFrame, specs: Specs) -> DataFrame:
+def summarise_responses(tickets: DataFrame, specs: Specs) -> DataFrame:
     """Per shift on duty when they began, and per group: the closed incidents and how long they took.
 
     An incident was ``handed_over`` if that shift wasn't on duty when it was closed.
@@ -64,13 +64,13 @@ def review_responses(tickets: DataFrame, specs: Specs) -> DataFrame:
     )
 
 
-def alert_rule_review(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_rule_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each alert rule against the filed tickets, to find rules that match nothing or cry wolf."""
     data = DataFolder(spark, data_dir)
-    return review_rules(data.samples(), data.specs(), data.read("threshold_rules"), data.read("incident_tickets"))
+    return rate_rules(data.samples(), data.specs(), data.read("threshold_rules"), data.read("incident_tickets"))
 
 
 def shift_incident_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many incidents each shift met in each group, how long they lasted and how many it handed over."""
     data = DataFolder(spark, data_dir)
-    return review_responses(data.read("incident_tickets"), data.specs())
+    return summarise_responses(data.read("incident_tickets"), data.specs())

@@ -40,6 +40,12 @@ def closed_day(run_time: datetime | None = None, zone: str = UTC) -> Period:
     return last_window_day(wall_clock.replace(tzinfo=None))
 
 
+def earliest_arrival(run_time: datetime, zone: str, max_ahead: timedelta) -> datetime:
+    """From when on a run has to read the topic, given that no node's clock runs more than ``max_ahead`` ahead."""
+    start = closed_day(run_time, zone).start.replace(tzinfo=ZoneInfo(zone))
+    return start.astimezone(timezone.utc) - max_ahead
+
+
 def summarise_day(
     metric_messages: DataFrame, specs: Specs, day: Period, zone: str = UTC, *, strict: bool = False
 ) -> DataFrame:

@@ -17,6 +17,8 @@ SETTINGS = {
     # Recording where each column expression was written makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    # Progress bars would run into the printed rows.
+    "spark.ui.showConsoleProgress": "false",
 }
 
 

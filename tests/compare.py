@@ -2,11 +2,11 @@
 
 import math
 from contextlib import redirect_stdout
-from datetime import datetime, timezone
 from io import StringIO
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shiftmetrics.sources.tables import TABLES
@@ -55,14 +55,13 @@ def files_under(folder: str) -> dict[Path, int]:
 
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The frame's rows in a fixed order, with timestamps in UTC and without a zone."""
-    columns = [[_plain(value) for value in column.to_pylist()] for column in frame.toArrow().columns]
-    return sorted(zip(*columns), key=_order)
+    return sorted(_fetch(frame), key=_order)
 
 
 def assert_same_rows(actual: DataFrame | list, expected: DataFrame | list) -> None:
     """Assert equal rows, in any order and as often, allowing for floating-point error."""
     actual, expected = (
-        rows_of(rows) if isinstance(rows, DataFrame) else sorted(rows, key=_order) for rows in (actual, expected)
+        sorted(_fetch(rows) if isinstance(rows, DataFrame) else rows, key=_order) for rows in (actual, expected)
     )
     for got, wanted in zip(actual, expected):
         assert got == wanted or _close(got, wanted), f"got {got}, expected {wanted}"
@@ -77,10 +76,10 @@ def assert_matches_statement(frame: DataFrame, statement: str, data_dir: str) ->
         assert_same_rows(frame, result.fetchall())
 
 
-def _plain(value):
-    if isinstance(value, datetime) and value.tzinfo:
-        return value.astimezone(timezone.utc).replace(tzinfo=None)
-    return value
+def _fetch(frame: DataFrame) -> list[tuple]:
+    columns = frame.toArrow().columns
+    naive = (column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in columns)
+    return list(zip(*(column.to_pylist() for column in naive)))
 
 
 def _order(row: tuple) -> tuple:

@@ -39,7 +39,7 @@ def command(spark, tmp_path, capsys):
 
 
 def test_the_nightly_job_and_its_lookups(command):
-    command(f"nightly {METRICS} {SPECS} --view ~/view --run-time 2025-10-21T02:00")
+    command(f"nightly {METRICS} {SPECS} --view ~/view --run-time 2025-10-21T02:00 --max-ahead 1")
     command(f"merge-late {METRICS} {SPECS} --view ~/view")
     (row,) = map(json.loads, command("lookup-batch b 2025-10-20T06:00 --view ~/view"))
     assert list(row.values()) == ["2025-10-20T06:00", "day", "Sin Asignar", "b", "x" * 100, 1.0, 2.0, 3.0, 2]

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings, strategies
 
 from shiftmetrics.functions import clock, time_labels
-from shiftmetrics.plans.batch.nightly import closed_day
+from shiftmetrics.plans.batch.nightly import closed_day, earliest_arrival
 from tests.builders import frame
 from tests.compare import assert_same_rows
 
@@ -27,6 +27,11 @@ def test_a_run_time_with_a_zone_is_read_on_the_local_clock():
     assert closed_day(run_time, "Europe/Madrid").start.day == 30
 
 
+def test_a_run_reads_from_before_the_first_pass_of_a_repeated_hour():
+    since = earliest_arrival(datetime(2025, 10, 27, 9, 30), "Europe/Madrid", timedelta(hours=1))
+    assert since == datetime(2025, 10, 25, 23, tzinfo=timezone.utc)
+
+
 def test_calendar_columns_ignore_the_session_zone(spark):
     chance = random.Random(1)
     moments = [datetime(1970, 1, 1) + timedelta(seconds=chance.randrange(-(10**8), 10**10)) for _ in range(2000)]
