@@ -1,6 +1,7 @@
 """Hourly rows: making them from samples, and picking the trustworthy ones from a stored view."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,7 +51,8 @@ def speed_hours(speed_rows: DataFrame) -> DataFrame:
 
 def with_hour(stored: DataFrame) -> DataFrame:
     """The stored rows whose ``fecha`` is an hour label, with that time as ``hour``."""
-    return stored.withColumn("hour", read_hour_label("fecha")).where(F.col("hour").isNotNull())
+    # The generator keeps the filter from reading each label a second time.
+    return stored.withColumn("hour", F.explode(F.array(read_hour_label("fecha")))).where("hour IS NOT NULL")
 
 
 def end_of_view(stored: DataFrame) -> Column | None:
@@ -60,9 +62,9 @@ def end_of_view(stored: DataFrame) -> Column | None:
 
 
 def stored_in(stored: DataFrame, period: Period) -> DataFrame:
-    """The stored rows whose hour begins in ``period``. Labels sort like times, so the scan skips the others."""
-    first, last = (as_utc(bound).strftime("%Y-%m-%dT%H:00") for bound in period)
-    return with_hour(stored.where(F.col("fecha").between(first, last))).where(period.contains("hour")).drop("hour")
+    """Leave out the hours that don't begin in ``period``. Labels sort like times, so the scan skips them."""
+    first, end = ((as_utc(bound) + timedelta(hours=1, microseconds=-1)).strftime("%Y-%m-%dT%H:00") for bound in period)
+    return stored.where((F.col("fecha") >= first) & (F.col("fecha") < end))
 
 
 def has_statistics() -> Column:
@@ -70,16 +72,19 @@ def has_statistics() -> Column:
     return (F.col("count") > 0) & is_finite("min") & is_finite("avg") & is_finite("max")
 
 
-def fullest_rows(stored: DataFrame, keys: Sequence[str], *tie_breakers: str) -> DataFrame:
-    """Per key, the statistics (and ``tie_breakers``) of the fullest row, and how many ``copies`` there were."""
-    best = F.max(F.struct(*FULLEST_FIRST, *tie_breakers))
-    return stored.groupBy(*keys).agg(best.alias("best"), F.count("*").alias("copies")).select(*keys, "best.*", "copies")
+def fullest_rows(stored: DataFrame, also_by: Sequence[str] = (), ties_by: Sequence[str] = ()) -> DataFrame:
+    """Per ``hour``, series and ``also_by``: the statistics and ``ties_by`` of the fullest row, and its ``copies``.
+
+    Rows without an hour label are left out.
+    """
+    keys, best = ("hour", *SERIES, *also_by), F.max(F.struct(*FULLEST_FIRST, *ties_by))
+    fullest = with_hour(stored).groupBy(*keys).agg(best.alias("best"), F.count("*").alias("copies"))
+    return fullest.select(hour_label("hour").alias("fecha"), *keys, "best.*", "copies")
 
 
 def trusted_hours(stored: DataFrame, *also_by: str) -> DataFrame:
     """One valid row per series and ``hour`` (and ``also_by``), so overlapping shifts and reruns count once."""
-    best = fullest_rows(stored.where(has_statistics()), (*SERIES, "fecha", *also_by), "grupo")
-    return with_hour(best).drop("copies")
+    return fullest_rows(stored.where(has_statistics()), also_by, ties_by=["grupo"]).drop("copies")
 
 
 def trusted_load(stored: DataFrame, *also_by: str) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftmetrics.functions.time_labels import hour_label
 from shiftmetrics.operators.hourly import trusted_hours
-from shiftmetrics.operators.lookup import Lookup
-from shiftmetrics.operators.quantiles import quantile, ranked_values
+from shiftmetrics.operators.quantiles import has_large_key, with_median
 from shiftmetrics.operators.series import with_history
 from shiftmetrics.schemas import SERIES, UNASSIGNED
 from shiftmetrics.sources.tables import DataFolder
@@ -27,14 +27,15 @@ def score_against_peers(batch_rows: DataFrame, least_peers: int = 5, least_score
     Medians resist the very outliers they are to expose, which a mean would follow.
     """
     grouped = trusted_hours(batch_rows).where(F.col("grupo") != UNASSIGNED)
-    hours = materialize(grouped.select(*_PEERS, "fecha", "nodo", "avg"))
-    centred = _with_peer_median(hours, "avg", "peer_median", least_peers)
+    hours = materialize(grouped.select(*_PEERS, "nodo", "avg"))
+    split = has_large_key(hours, _PEERS)
+    centred = with_median(hours, _PEERS, "avg", "peer_median", split=split).where(F.col("total") >= least_peers)
     difference = F.col("avg") - F.col("peer_median")
     return (
-        _with_peer_median(centred.withColumn("distance", F.abs(difference)), "distance", "spread", least_peers)
+        with_median(centred.withColumn("distance", F.abs(difference)), _PEERS, "distance", "spread", split=split)
         .withColumn("score", F.when(F.col("spread") > LEAST_SPREAD, NORMAL_SPREAD * difference / F.col("spread")))
         .where(F.abs("score") > least_score)
-        .select("fecha", *SERIES, "grupo", "avg", "peer_median", "score")
+        .select(hour_label("hour").alias("fecha"), *SERIES, "grupo", "avg", "peer_median", "score")
     )
 
 
@@ -47,16 +48,10 @@ def score_against_history(
         with_history(trusted_hours(batch_rows), hours)
         .withColumn("score", F.when(varies, (F.col("avg") - F.col("baseline")) / F.col("deviation")))
         .where((F.col("history_hours") >= least_hours) & (F.abs("score") > least_score))
-        .select("fecha", *SERIES, "avg", "history_hours", "baseline", "deviation", "score")
+        .select(hour_label("hour").alias("fecha"), *SERIES, "avg", "history_hours", "baseline", "deviation", "score")
     )
 
 
-def _with_peer_median(hours: DataFrame, value: str, name: str, least_peers: int) -> DataFrame:
-    ranked = ranked_values(hours, _PEERS, [value]).where(F.col("total") >= least_peers)
-    medians = ranked.groupBy(*_PEERS).agg(quantile(value, 0.5).alias(name))
-    return Lookup.of(medians, *_PEERS, salts=1).attach(hours, "inner")
-
-
 def peer_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find nodes that behave unlike the rest of their group in the same hour."""
     return score_against_peers(DataFolder(spark, data_dir).read("batch_store"))

@@ -7,7 +7,7 @@ from shiftmetrics.functions.clock import window_day
 from shiftmetrics.functions.time_labels import read_hour_label
 from shiftmetrics.operators.hourly import fullest_rows, with_hour
 from shiftmetrics.operators.labels import Specs
-from shiftmetrics.schemas import BATCH_COLUMNS, BATCH_ROWS, SERIES, VIEW_KEY
+from shiftmetrics.schemas import BATCH_COLUMNS, BATCH_ROWS, VIEW_KEY
 from shiftmetrics.sources.tables import DataFolder
 from shiftmetrics.stores.table import PartitionedTable
 from shiftmetrics.stores.views import BatchView
@@ -21,7 +21,7 @@ def compact(view: BatchView, destination: str, set_aside: str) -> DataFrame:
     ``set_aside``. Neither location may exist yet.
     """
     stored = view.read()
-    best = with_hour(fullest_rows(stored, VIEW_KEY, "last_arrival"))
+    best = fullest_rows(stored, also_by=["turno", "grupo"], ties_by=["last_arrival"])
     compacted = _write_new_view(best, destination, f"{BATCH_ROWS}, copies bigint")
     stored.where(read_hour_label("fecha").isNull()).select(*BATCH_COLUMNS).write.parquet(set_aside)
     return compacted
@@ -29,7 +29,7 @@ def compact(view: BatchView, destination: str, set_aside: str) -> DataFrame:
 
 def relabel(view: BatchView, specs: Specs, destination: str) -> DataFrame:
     """Write each stored series and hour under today's shifts and groups to a new view, and return it."""
-    hours = with_hour(fullest_rows(view.read(), ("fecha", *SERIES), "last_arrival"))
+    hours = fullest_rows(view.read(), ties_by=["last_arrival"])
     return _write_new_view(specs.label(hours, at="hour"), destination, BATCH_ROWS).select(*BATCH_COLUMNS)
 
 

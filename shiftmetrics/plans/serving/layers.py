@@ -1,8 +1,11 @@
 """Where the two layers meet: one view over both, and a comparison of them."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftmetrics.functions.clock import HOUR, floor_time
 from shiftmetrics.functions.statistics import is_finite, statistics_of
 from shiftmetrics.functions.time_labels import hour_label
 from shiftmetrics.operators.hourly import (
@@ -14,7 +17,7 @@ from shiftmetrics.operators.hourly import (
     with_hour,
 )
 from shiftmetrics.operators.lookup import Lookup
-from shiftmetrics.schemas import BATCH_COLUMNS, SERIES, STATISTICS, VIEW_KEY
+from shiftmetrics.schemas import BATCH_COLUMNS, SERIES, STATISTICS
 from shiftmetrics.sources.tables import DataFolder
 
 
@@ -22,7 +25,7 @@ def merge_layers(batch_rows: DataFrame, speed_rows: DataFrame) -> DataFrame:
     """Hourly rows from the batch view up to its latest hour and from the speed view after it, by ``layer``."""
     end = end_of_view(batch_rows)
     recent = speed_hours(speed_rows if end is None else speed_rows.where(F.col("fecha") >= end))
-    past = with_hour(fullest_rows(batch_rows, VIEW_KEY))
+    past = fullest_rows(batch_rows, also_by=["turno", "grupo"])
     return past.select(*BATCH_COLUMNS, F.lit("batch").alias("layer")).unionByName(
         recent.select(*BATCH_COLUMNS, F.lit("speed").alias("layer"))
     )
@@ -32,13 +35,14 @@ def reconcile_layers(batch_rows: DataFrame, speed_rows: DataFrame) -> DataFrame:
     """Compare the layers per series in the hours that both hold. Shifts, reruns and replays count once."""
     batch_rows = batch_rows.where(has_statistics())
     measured = speed_rows.where(F.col("indicador").isNotNull() & is_finite("valor")).select(
-        hour_label("fecha").alias("fecha"), F.col("fecha").alias("ts"), *SERIES, "valor"
+        floor_time("fecha", HOUR).alias("hour"), F.col("fecha").alias("ts"), *SERIES, "valor"
     )
     # The layers overlap by a day or so, so finding those hours first spares shuffling the rest of either.
-    shared = Lookup.of(batch_rows.select("fecha").distinct().intersect(measured.select("fecha").distinct()), "fecha")
+    in_batch, in_speed = with_hour(batch_rows.select("fecha").distinct()), measured.select("hour").distinct()
+    shared = Lookup.of(in_batch.join(in_speed, "hour", "left_semi"), "hour")
 
-    key = ["fecha", *SERIES]
-    batch = trusted_hours(shared.attach(batch_rows, "left_semi"))
+    key = ["hour", *SERIES]
+    batch = trusted_hours(replace(shared, keys=("fecha",)).attach(batch_rows, "left_semi"))
     speed = shared.attach(measured, "left_semi").distinct().groupBy(*key).agg(*statistics_of())
     both = batch.select(*key, F.struct(*STATISTICS).alias("batch")).join(
         speed.select(*key, F.struct(*STATISTICS).alias("speed")), key, "full"
@@ -50,7 +54,7 @@ def reconcile_layers(batch_rows: DataFrame, speed_rows: DataFrame) -> DataFrame:
         .otherwise("differs")
     )
     figures = [F.col(layer)[name].alias(f"{layer}_{name}") for layer in ("batch", "speed") for name in ("count", "avg")]
-    return both.select(*key, *figures, status.alias("status"))
+    return both.select(hour_label("hour").alias("fecha"), *SERIES, *figures, status.alias("status"))
 
 
 def serving_merged_view(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from shiftmetrics.files import OwnFolder
 from shiftmetrics.functions.clock import HOUR, floor_time, window_day
-from shiftmetrics.functions.time_labels import read_hour_label
+from shiftmetrics.functions.time_labels import hour_label
+from shiftmetrics.operators.hourly import with_hour
 from shiftmetrics.operators.lookup import Lookup
 from shiftmetrics.operators.ordered import pauses
 from shiftmetrics.schemas import SERIES, SPEED_COLUMNS, SPEED_ROWS, UNASSIGNED
@@ -69,13 +70,11 @@ class SpeedViewCopy:
         Days covered in full are dropped, days covered in part are rewritten, and the others aren't touched.
         """
         stored = self._table.read().withColumn("hour", floor_time("fecha", HOUR))
-        day = F.col("window_day").cast("string")
-        days_held = [row[0] for row in stored.select(day).distinct().collect()]
-        hours = batch_rows.select(*SERIES, read_hour_label("fecha").alias("hour"))
-        hours = hours.where(window_day("hour").cast("string").isin(days_held)).distinct()
+        first, last = stored.select("hour").distinct().agg(F.min(hour_label("hour")), F.max(hour_label("hour"))).first()
+        hours = with_hour(batch_rows.where(F.col("fecha").between(first, last))).select(*SERIES, "hour").distinct()
         marked = Lookup.of(hours.withColumn("covered", F.lit(True)), *SERIES, "hour", salts=1).attach(stored)
 
-        survives = F.col("covered").isNull()
+        day, survives = F.col("window_day").cast("string"), F.col("covered").isNull()
         by_day = marked.groupBy(day.alias("day"))
         days = by_day.agg(F.count("covered").alias("removed"), F.count_if(survives).alias("kept")).collect()
         partly_covered = [row.day for row in days if row.removed and row.kept]

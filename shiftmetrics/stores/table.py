@@ -57,7 +57,8 @@ class PartitionedTable:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in and leave all others alone."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        self.finish_interrupted_merge()
+        self._overwrite(rows)
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Gather the rows of each partition, so that it gets few files. Spark splits a large one over tasks."""
@@ -110,19 +111,23 @@ class PartitionedTable:
         # Spark swaps a partition by deleting and then renaming. The staged copy repairs a stop in between.
         staged = files.OwnFolder(self.spark, f"{self.path}/_staged")
         self.clustered(merged).withColumn(_CHANGE, stamp).write.parquet(staged.path)
+        files.touch(self.spark, f"{staged.path}/_READY")
         self._publish(staged.path)
         staged.remove()
 
     def finish_interrupted_merge(self) -> None:
-        """Complete a merge that was stopped while it swapped partitions. Every merge begins with this."""
+        """Complete a merge that was stopped while it swapped partitions. Every rewrite begins with this."""
         for staged in files.children(self.spark, f"{self.path}/_staged"):
-            if files.exists(self.spark, f"{staged}/_SUCCESS") and not files.exists(self.spark, f"{staged}/_PUBLISHED"):
+            if files.exists(self.spark, f"{staged}/_READY") and not files.exists(self.spark, f"{staged}/_PUBLISHED"):
                 self._publish(staged)
 
     def _publish(self, staged: str) -> None:
-        self.replace_partitions(self._scan(staged))
+        self._overwrite(self._scan(staged))
         files.touch(self.spark, f"{staged}/_PUBLISHED")
 
+    def _overwrite(self, rows: DataFrame) -> None:
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+
     def _scan(self, path: str, partitions: Iterable | None = None) -> DataFrame:
         wanted = [path] if partitions is None else map(self.folder_of, partitions)
         if folders := [folder for folder in wanted if files.exists(self.spark, folder)]:

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from shiftmetrics.operators import quantiles
 from shiftmetrics.session import build_session
 from tests.awkward import awkward_tables
 from tests.builders import write_folder
@@ -52,9 +53,10 @@ def configure(spark):
 
 
 @pytest.fixture
-def as_if_large(configure):
-    """Make small inputs take the paths of large ones: nothing is broadcast, and shuffles keep all their tasks."""
+def as_if_large(configure, monkeypatch):
+    """Make small inputs take the paths of large ones: nothing is broadcast, keys are split, no tasks are merged."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(quantiles, "LARGEST_WHOLE_KEY", 1)
 
 
 @pytest.fixture(scope="session")

@@ -44,21 +44,33 @@ def test_a_repeated_merge_adds_nothing(spark, table):
     assert rows_of(table.read()) == [(1, "a", 7), (2, None, 5), (3, "c", 2)]
 
 
-def test_a_merge_that_stopped_while_swapping_partitions_is_completed(spark, table, monkeypatch):
-    changes, replace = frame(spark, [(1, "a", 1), (2, None, 1)], TOTALS), table.replace_partitions
+@pytest.fixture
+def interrupted_changes(spark, table, monkeypatch) -> DataFrame:
+    """Changes whose merge into ``table`` stopped while it was swapping partitions."""
+    changes, overwrite = frame(spark, [(1, "a", 1), (2, None, 1)], TOTALS), table._overwrite
 
     def damage_one_partition_and_stop(rows: DataFrame) -> None:
-        replace(frame(spark, [(1, "half written", 0)], TOTALS))
+        overwrite(frame(spark, [(1, "half written", 0)], TOTALS))
         raise ConnectionError
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(table, "replace_partitions", damage_one_partition_and_stop)
+        patch.setattr(table, "_overwrite", damage_one_partition_and_stop)
         table.merge(changes, add_up, "first")
-    table.merge(changes, add_up, "first")
-    table.merge(changes, add_up, "second")
+    return changes
+
+
+def test_an_interrupted_merge_is_completed_once(table, interrupted_changes):
+    table.merge(interrupted_changes, add_up, "first")
+    table.merge(interrupted_changes, add_up, "second")
     assert rows_of(table.read()) == [(1, "a", 7), (2, None, 7)]
 
 
+def test_an_interrupted_merge_cannot_undo_a_later_rebuild(spark, table, interrupted_changes):
+    table.replace_partitions(frame(spark, [(1, "a", 100)], TOTALS))
+    table.merge(interrupted_changes, add_up, "second")
+    assert rows_of(table.read()) == [(1, "a", 101), (2, None, 7)]
+
+
 def test_files_are_sorted_for_lookups(spark, table):
     numbers = spark.range(500, numPartitions=1)
     table.replace_partitions(numbers.selectExpr("1 AS part", "md5(string(id)) AS key", "id AS total"))
