@@ -105,7 +105,6 @@ def score_combinations(signals: DataFrame, correlations: DataFrame) -> DataFrame
 def node_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn how each group's signals move together, and score every node hour by how far it departs from that."""
     data = DataFolder(spark, data_dir)
-    signals = standardised_signals(data.samples())
-    signals = data.specs().with_group(signals)
+    signals = data.specs().with_group(standardised_signals(data.samples()))
     scored = score_combinations(signals, learn_correlations(signals))
     return scored.select("nodo", hour_label("hour").alias("fecha"), "grupo", "signals", "score", "strongest_signal")

@@ -88,18 +88,11 @@ def runs(
     keep = wanted & (F.col("samples") >= least_samples)
     extremes = {"min": F.min, "max": F.max} if extremes_of else {}
 
-    within = Window.partitionBy(*keys, "block").orderBy("ts")
-    opens_block = F.lag("ts").over(within).isNull()
-    marks = {
-        "opens_block": opens_block,
-        "begins": opens_block | ~F.lag(state).over(within).eqNullSafe(F.col(state)),
-        "ends": ~F.lead(state).over(within).eqNullSafe(F.col(state)),
-        "next_ts": F.lead("ts").over(within),
-    }
     at_edge = F.col("opens_block") | F.col("next_ts").isNull()
     too_short = F.col("begins") & F.col("ends") & (F.lit(1) < least_samples)
+    within = Window.partitionBy(*keys, "block").orderBy("ts")
     fragments = (
-        blocks.withColumns(marks)
+        _with_run_marks(blocks, within, state)
         .where(at_edge | (wanted & ~too_short))
         .withColumn("fragment", F.count_if("begins").over(so_far(within)))
         .groupBy(*keys, "block", "fragment", state)
@@ -134,3 +127,16 @@ def runs(
         .where(keep)
         .drop("inner_block", "run")
     )
+
+
+def _with_run_marks(blocks: DataFrame, within: WindowSpec, state: str) -> DataFrame:
+    """Say of each row whether it opens its block, whether a run begins or ends with it there, and what time follows."""
+    opens_block = F.lag("ts").over(within).isNull()
+    return blocks.withColumns(
+        {
+            "opens_block": opens_block,
+            "begins": opens_block | ~F.lag(state).over(within).eqNullSafe(F.col(state)),
+            "ends": ~F.lead(state).over(within).eqNullSafe(F.col(state)),
+            "next_ts": F.lead("ts").over(within),
+        }
+    )

@@ -26,16 +26,8 @@ def merge_late_samples(metric_messages: DataFrame, specs: Specs, view: BatchView
     merging twice, or merging what a late nightly run already saw, changes nothing; and hence each merge
     must be given the topic up to some time, not a later part of it before an earlier one.
     """
-    late = parse_samples(metric_messages).where(missed_cutoff()).withColumn("fecha", hour_label("ts"))
-    late, measured = materialize_measured(late, days=F.collect_set(window_day("ts")))
-
     view.finish_interrupted_merge()
-    late_hours = Lookup.of(late.select(*_SERIES_HOUR).distinct(), *_SERIES_HOUR, salts=1)
-    stored = materialize(late_hours.attach(view.read(measured["days"]), "left_semi"))
-    counted = stored.groupBy(*_SERIES_HOUR).agg(F.max("last_arrival").alias("counted_until"))
-    is_counted = F.col("msg_time") <= F.col("counted_until")
-    lacking = Lookup.of(counted, *_SERIES_HOUR, salts=1).attach(late, "left_anti", where=is_counted)
-
+    stored, lacking = _compare_with_view(parse_samples(metric_messages).where(missed_cutoff()), view)
     merged = materialize(
         stored.unionByName(view_rows(lacking, specs), allowMissingColumns=True)
         .groupBy("window_day", *VIEW_KEY)
@@ -52,6 +44,17 @@ def merge_late_samples(metric_messages: DataFrame, specs: Specs, view: BatchView
     return merged.select(*VIEW_KEY, "action", "late_samples", *STATISTICS)
 
 
+def _compare_with_view(late: DataFrame, view: BatchView) -> tuple[DataFrame, DataFrame]:
+    """The stored rows of the series and hours that have late samples, and those samples that they don't count yet."""
+    late = late.withColumn("fecha", hour_label("ts"))
+    late, touched = materialize_measured(late, days=F.collect_set(window_day("ts")))
+    late_hours = Lookup.of(late.select(*_SERIES_HOUR).distinct(), *_SERIES_HOUR, salts=1)
+    stored = materialize(late_hours.attach(view.read(touched["days"]), "left_semi"))
+    counted = stored.groupBy(*_SERIES_HOUR).agg(F.max("last_arrival").alias("counted_until"))
+    is_counted = F.col("msg_time") <= F.col("counted_until")
+    return stored, Lookup.of(counted, *_SERIES_HOUR, salts=1).attach(late, "left_anti", where=is_counted)
+
+
 def batch_view_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a view from the punctual samples, merge the late ones in, and return the rows they touched."""
     data, view = DataFolder(spark, data_dir), BatchView(spark, new_folder(spark, "batch-view"))

@@ -5,7 +5,7 @@ row. A streak is the distance back to the last calm sample, which windows can fi
 needs no state machine per series, and a series that floods the topic is still shared among tasks.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,6 +23,7 @@ from shiftmetrics.workspace import cached, materialize, new_folder
 
 # A watch is one rule applied to one series.
 _WATCH = ("rule_id", *SERIES)
+# A backlog is searched for breaches in periods of this many seconds, and only those near one are sorted.
 _PERIOD = 6 * HOUR
 
 
@@ -48,21 +49,10 @@ class AlertLog:
             by_period = checked.withColumn("period", steps_since_epoch("msg_time", _PERIOD))
             periods = self._uneasy_periods(by_period, batch)
             uneasy = in_even_blocks(periods.attach(by_period, "inner"), _WATCH, MESSAGE_ORDER)
-        within, breach = Window.partitionBy(*_WATCH, "block").orderBy(*MESSAGE_ORDER), F.col("breach")
-        number = F.row_number().over(within)
-        numbered = uneasy.withColumns({"number": number, "calm_number": F.when(~breach, number)})
+        number = F.row_number().over(_within_block())
+        numbered = uneasy.withColumns({"number": number, "calm_number": F.when(~F.col("breach"), number)})
         blocks = materialize(_streaks_at_block_ends(numbered))
-
-        last_calm = F.coalesce(F.max("calm_number").over(before(within)), -F.col("entering"))
-        streak, hits = F.col("streak"), F.col("hits")
-        state = F.when(breach & (streak + 1 == hits), "raised").when(~breach & (streak >= hits), "cleared")
-        changes = (
-            numbered.join(blocks.select(*_WATCH, "block", "entering").hint("merge"), [*_WATCH, "block"])
-            .withColumn("streak", F.col("number") - 1 - last_calm)
-            .withColumn("state", state)
-            .where(F.col("state").isNotNull())
-        )
-        self._changes.write_batch(changes, batch)
+        self._changes.write_batch(_state_changes(numbered, blocks), batch)
 
         ends = blocks.groupBy(*_WATCH, "opening").agg(F.max_by("leaving", "block").alias("closing"))
         moved = ends.where(F.col("opening") != F.col("closing"))
@@ -80,17 +70,19 @@ class AlertLog:
         self._streaks.finish_interrupted_merge()
         opening = F.when(F.col("batch") == batch, F.col("opening")).otherwise(F.col("closing"))
         ongoing = self._streaks.read().select(*_WATCH, opening.alias("opening")).where("opening > 0")
-        return Lookup.of(
+        periods = (
             checked.groupBy(*_WATCH, "period")
             .agg(F.bool_or("breach").alias("holds"))
             .join(ongoing.hint("merge"), list(_WATCH), "left")
             .withColumn("follows", F.lag("holds").over(Window.partitionBy(*_WATCH).orderBy("period")))
             .where("holds OR coalesce(follows, opening > 0)")
-            .selectExpr(*_WATCH, "period", "coalesce(opening, 0) AS opening"),
-            *_WATCH,
-            "period",
-            salts=1,
+            .selectExpr(*_WATCH, "period", "coalesce(opening, 0) AS opening")
         )
+        return Lookup.of(periods, *_WATCH, "period", salts=1)
+
+
+def _within_block() -> WindowSpec:
+    return Window.partitionBy(*_WATCH, "block").orderBy(*MESSAGE_ORDER)
 
 
 def _streaks_at_block_ends(numbered: DataFrame) -> DataFrame:
@@ -106,6 +98,19 @@ def _streaks_at_block_ends(numbered: DataFrame) -> DataFrame:
     )
 
 
+def _state_changes(numbered: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The samples that complete a streak of ``hits`` and so raise an alert, and those that end one and so clear it."""
+    last_calm = F.coalesce(F.max("calm_number").over(before(_within_block())), -F.col("entering"))
+    streak, hits, breach = F.col("streak_before"), F.col("hits"), F.col("breach")
+    state = F.when(breach & (streak + 1 == hits), "raised").when(~breach & (streak >= hits), "cleared")
+    return (
+        numbered.join(blocks.select(*_WATCH, "block", "entering").hint("merge"), [*_WATCH, "block"])
+        .withColumn("streak_before", F.col("number") - 1 - last_calm)
+        .withColumn("state", state)
+        .where("state IS NOT NULL")
+    )
+
+
 def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the metric topic through the alert rules and return each raising and clearing of an alert."""
     data, log = DataFolder(spark, data_dir), AlertLog(spark, new_folder(spark, "alerts"))

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shiftmetrics.functions.clock import HOUR, instant, steps_since_epoch
 from shiftmetrics.operators.labels import Specs
 from shiftmetrics.operators.lines import parse_samples
+from shiftmetrics.operators.lookup import Lookup
 from shiftmetrics.operators.timeline import SpecTimeline
 from shiftmetrics.schemas import MESSAGE_ID, MESSAGE_ORDER, MESSAGE_PLACE, SERIES, SPEED_COLUMNS, SPEED_ROWS
 from shiftmetrics.sources.tables import DataFolder
@@ -20,7 +21,7 @@ from shiftmetrics.sources.topics import ParquetTopic, Topic
 from shiftmetrics.stores.table import PartitionedTable
 from shiftmetrics.stores.views import SpeedView
 from shiftmetrics.streaming.runner import BatchHandler, Schedule, start, to_all
-from shiftmetrics.workspace import new_folder
+from shiftmetrics.workspace import materialize_measured, new_folder
 
 
 def start_speed_view(
@@ -39,7 +40,7 @@ class KeyedSpeedView(PartitionedTable):
     """A speed view with one row per series, second and shift, in which a resent sample replaces the original.
 
     Rows remember their message's place in the topic, so an older message never overwrites a newer one,
-    whatever the order of the batches. A batch rewrites only the hours it has samples for.
+    whatever the order of the batches.
     """
 
     KEY = ("fecha", "turno", *SERIES)
@@ -55,7 +56,7 @@ class KeyedSpeedView(PartitionedTable):
             last_sent = F.max(F.struct(*MESSAGE_ORDER, "valor")).alias("last_sent")
             newest = samples.groupBy(F.col("ts").alias("fecha"), *SERIES).agg(last_sent)
             rows = specs.label(newest.select("fecha", *SERIES, "last_sent.*"), at="fecha", default=None)
-            self.upsert(rows.withColumn("unix_hour", steps_since_epoch("fecha", HOUR)), self.KEY, MESSAGE_ORDER)
+            self._take_in(rows.withColumn("unix_hour", steps_since_epoch("fecha", HOUR)))
 
         return start(parse_samples(metric_stream), upsert_batch, schedule)
 
@@ -63,6 +64,18 @@ class KeyedSpeedView(PartitionedTable):
         """The view's rows without bookkeeping columns."""
         return self.read().select(*SPEED_COLUMNS)
 
+    def _take_in(self, rows: DataFrame) -> None:
+        """Rewrite only the hours in which a sample was sent again. Late samples touch many; those are appended to."""
+        if self.exists():
+            self.finish_interrupted_merge()
+            rows, touched = materialize_measured(rows, hours=F.collect_set("unix_hour"))
+            sent = Lookup.of(rows.select("fecha", *SERIES), "fecha", *SERIES, salts=1)
+            resent = sent.attach(self.read(touched["hours"]), "left_semi")
+            has_resend = F.col("unix_hour").isin([hour for (hour,) in resent.select("unix_hour").distinct().collect()])
+            self.upsert(rows.where(has_resend), self.KEY, newest_by=MESSAGE_ORDER)
+            rows = rows.where(~has_resend)
+        self.append(self.clustered(rows))
+
 
 class RefreshingSpeedView(SpeedView):
     """A speed view whose rows carry the labels that were published when their message arrived.

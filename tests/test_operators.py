@@ -51,6 +51,16 @@ def test_a_salted_lookup_spreads_identical_rows(spark, as_if_large):
     assert max(rows_per_task.values()) < 16_000 / 2
 
 
+def test_spark_may_split_a_hot_key_even_if_it_is_grouped_by_afterwards(spark, as_if_large, configure):
+    sizes = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
+    configure({f"spark.sql.adaptive.{name}": "20kb" for name in sizes})
+    facts = spark.range(200_000, numPartitions=8).selectExpr("if(id % 50 = 0, id, 0) AS key", "id")
+    lookup = Lookup.of(spark.range(1000).selectExpr("id AS key", "id AS value"), "key", salts=1)
+    totals = lookup.attach(facts).groupBy("key").agg(F.sum("id"), F.sum("value"))
+    totals.collect()
+    assert "skew=true" in plan_of(totals)
+
+
 def test_even_blocks_split_a_key_that_holds_most_rows(spark, as_if_large):
     rows = spark.range(8000).selectExpr("if(id % 10 = 0, id, 0) AS key", "id")
     assert max(count for _, count in rows_of(in_even_blocks(rows, ["key"], ["id"]).groupBy("block").count())) < 2000

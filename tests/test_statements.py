@@ -1,10 +1,12 @@
 """Every query that has a SQL statement returns what the statement says, and every query copes with no data."""
 
+import re
+
 import pytest
 
 from shiftmetrics.catalog import queries
 from shiftmetrics.statements import statements
-from tests.compare import assert_matches_statement
+from tests.compare import assert_matches_statement, plan_of
 
 QUERIES, STATEMENTS = queries(), statements()
 
@@ -14,8 +16,10 @@ def test_every_statement_belongs_to_a_query():
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, any_folder, name):
-    assert_matches_statement(QUERIES[name](spark, any_folder), STATEMENTS[name], any_folder)
+def test_query_matches_its_statement_without_pairing_all_rows(spark, any_folder, name):
+    result = QUERIES[name](spark, any_folder)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+    assert_matches_statement(result, STATEMENTS[name], any_folder)
 
 
 @pytest.mark.parametrize("name", QUERIES)

@@ -1,6 +1,6 @@
 """Every stream gives the same result in several batches, across restarts and after a crash, as SQL does at once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -21,7 +21,7 @@ from shiftmetrics.streaming.runner import Schedule
 from shiftmetrics.streaming.sessions import NodeSessions
 from shiftmetrics.streaming.speed import KeyedSpeedView, RefreshingSpeedView, start_speed_view
 from shiftmetrics.streaming.summaries import LiveHourlyView, MemoryShare, SlidingGroupLoad
-from tests.builders import Message, arrow_table, at, node_record, sample, topic_rows
+from tests.builders import Message, arrow_table, at, node_record, sample, specs_of, topic_rows
 from tests.compare import assert_matches_statement, assert_same_rows, rows_of, select
 
 PARTS = 3
@@ -145,6 +145,36 @@ def test_alerts(spark, specs, rehearsal):
     rehearsal.check(log.rows(), "stream_threshold_alerts")
 
 
+def deliver_one_by_one(spark, folder: Path, start: Callable, messages: list[Message]) -> Iterator[None]:
+    """Give each message a micro-batch of its own, pausing after each."""
+    inbox, schedule = folder / "inbox", Schedule(str(folder / "progress"), drain=True)
+    inbox.mkdir()
+    for number, row in enumerate(topic_rows(messages)):
+        pq.write_table(arrow_table([row], MESSAGES), inbox / f"{number}.parquet")
+        start(ParquetTopic(str(inbox)).stream(spark), schedule).awaitTermination()
+        yield
+
+
+def test_a_correction_overwrites_but_an_older_message_does_not(spark, tmp_path):
+    view, specs = KeyedSpeedView(spark, f"{tmp_path}/view"), specs_of(spark)
+    messages = [
+        sample("a", 1, at(), delay=1),
+        sample("b", 2, at(), delay=2),
+        sample("a", "nan", at(), delay=9),
+        sample("a", 4, at(), delay=5),
+    ]
+    steps = deliver_one_by_one(spark, tmp_path, lambda stream, schedule: view.start(stream, specs, schedule), messages)
+    history = [dict(rows_of(view.rows().groupBy("nodo").agg({"valor": "sum"}))) for _ in steps]
+    assert history == [{"a": 1}, {"a": 1, "b": 2}, {"a": None, "b": 2}, {"a": None, "b": 2}]
+
+
+def test_a_late_sample_joins_two_sessions(spark, tmp_path):
+    table = NodeSessions(spark, f"{tmp_path}/sessions")
+    messages = [sample("a", 1, at(hours=0)), sample("a", 1, at(hours=4)), sample("a", 1, at(hours=2), delay=9000)]
+    assert [table.rows().count() for _ in deliver_one_by_one(spark, tmp_path, table.start, messages)] == [1, 2, 1]
+    assert rows_of(table.rows()) == [("a", at(hours=0), at(hours=4), 3)]
+
+
 def test_a_running_stream_takes_in_new_specs(spark, tmp_path):
     metrics, spec_topic = (tmp_path / name for name in ("metrics", "specs"))
     metrics.mkdir()
