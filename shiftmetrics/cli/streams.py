@@ -111,10 +111,11 @@ def _add_schedule(parser: ArgumentParser) -> None:
     pace = parser.add_mutually_exclusive_group()
     pace.add_argument("--drain", action="store_true", help="stop once all available messages are processed")
     pace.add_argument("--interval", help='time between micro-batches, such as "30 seconds"')
+    parser.add_argument("--state-partitions", type=int, metavar="N", help="for a new stream that keeps state in Spark")
 
 
 def _schedule(args: Namespace) -> Schedule:
-    return Schedule(args.checkpoint, args.drain, args.interval)
+    return Schedule(args.checkpoint, args.drain, args.interval, args.state_partitions)
 
 
 _INTO_TABLE = (path("--table", "the folder that the job maintains"), _add_schedule)

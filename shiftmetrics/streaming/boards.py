@@ -33,7 +33,7 @@ class NodeGroupBoard(PartitionedTable):
             )
             .withColumn("bucket", key_bucket("servidor_nombre"))
         )
-        return start(nodes, lambda changed, batch: self.upsert(changed, ["servidor_nombre"]), schedule, "update")
+        return start(nodes, lambda changed, batch: self.upsert(changed, ["servidor_nombre"]), schedule, stateful=True)
 
     def rows(self) -> DataFrame:
         """The board without bookkeeping columns."""

@@ -15,6 +15,8 @@ BatchHandler = Callable[[DataFrame, str], None]
 # Tables keyed by node or series are partitioned into this many hash buckets.
 KEY_BUCKETS = 16
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -22,20 +24,25 @@ class Schedule:
 
     With ``drain`` it stops once it has caught up. Otherwise it runs until stopped, with a micro-batch every
     ``interval`` (such as "30 seconds") or, without one, as soon as the last has finished.
+
+    Every batch writes a file per partition of Spark's state, so a stream with state wants far fewer
+    ``state_partitions`` than a batch job wants shuffle partitions. Without a number it gets as many.
     """
 
     checkpoint: str
     drain: bool = False
     interval: str | None = None
+    state_partitions: int | None = None
 
     @classmethod
     def drain_afresh(cls, spark: SparkSession) -> "Schedule":
         """Read the source from its beginning, with progress kept in a new folder, and stop at its end."""
-        return cls(new_folder(spark, "stream-progress"), drain=True)
+        cores = spark.sparkContext.defaultParallelism
+        return cls(new_folder(spark, "stream-progress"), drain=True, state_partitions=cores)
 
 
-def start(rows: DataFrame, handle: BatchHandler, schedule: Schedule, output_mode: str = "append") -> StreamingQuery:
-    """Start or resume a stream.
+def start(rows: DataFrame, handle: BatchHandler, schedule: Schedule, *, stateful: bool = False) -> StreamingQuery:
+    """Start or resume a stream. A ``stateful`` one is an aggregate, whose batches are the rows that changed.
 
     A batch replayed after a failure has the same name as before, which is how handlers avoid doubling it.
     The name includes the stream's identity, so a stream begun anew never passes for a replay of an old one.
@@ -45,12 +52,22 @@ def start(rows: DataFrame, handle: BatchHandler, schedule: Schedule, output_mode
         stream = batch_rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(batch_rows, f"{stream}-{number:08d}")
 
-    writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", schedule.checkpoint)
+    writer = rows.writeStream.foreachBatch(handle_named).option("checkpointLocation", schedule.checkpoint)
     if schedule.drain:
         writer = writer.trigger(availableNow=True)
     elif schedule.interval:
         writer = writer.trigger(processingTime=schedule.interval)
-    return writer.foreachBatch(handle_named).start()
+    if not stateful:
+        return writer.start()
+
+    # A stream copies the session's settings when it starts.
+    settings = rows.sparkSession.conf
+    usual_partitions = settings.get(_SHUFFLE_PARTITIONS)
+    settings.set(_SHUFFLE_PARTITIONS, schedule.state_partitions or usual_partitions)
+    try:
+        return writer.outputMode("update").start()
+    finally:
+        settings.set(_SHUFFLE_PARTITIONS, usual_partitions)
 
 
 def to_all(handlers: Sequence[BatchHandler]) -> BatchHandler:

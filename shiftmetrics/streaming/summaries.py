@@ -89,7 +89,7 @@ class SlidingGroupLoad(PartitionedTable):
             .agg(F.avg("valor").alias("avg"), F.max("valor").alias("max"), F.count("*").alias("count"))
             .withColumns({"window_start": F.col("window.start"), "day": utc_date("window.start")})
         )
-        return start(windows, lambda changed, batch: self.upsert(changed, self.KEY), schedule, "update")
+        return start(windows, lambda changed, batch: self.upsert(changed, self.KEY), schedule, stateful=True)
 
     def rows(self) -> DataFrame:
         """The windows without bookkeeping columns."""

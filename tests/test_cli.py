@@ -88,6 +88,12 @@ def test_each_stream_fills_its_table(command, tmp_path, job):
     assert list((tmp_path / "table").rglob("*.parquet"))
 
 
+def test_state_partitions_apply_to_the_stream_alone(command, spark, tmp_path):
+    command(f"stream-groups {SPECS} --table ~/table --checkpoint ~/progress --drain --state-partitions 2")
+    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_a_named_query_takes_parameters(command):
     assert len(command("run batch_view_daily --data ~ --set run_time=2025-10-21T02:00")) == 4
 
