@@ -19,6 +19,7 @@ from shiftmetrics.cli.arguments import (
     metric_topic,
     path,
 )
+from shiftmetrics.functions.clock import window_days
 from shiftmetrics.plans.batch import repair
 from shiftmetrics.plans.batch.late import merge_late_samples
 from shiftmetrics.plans.batch.nightly import UTC, earliest_arrival, run_backfill, run_nightly
@@ -41,7 +42,8 @@ def nightly(spark: SparkSession, args: Namespace) -> None:
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Rebuild every window day that has samples in the topic."""
-    run_backfill(metric_history(spark, args), load_specs(spark, args), BatchView(spark, args.view))
+    days = window_days(*args.days) if args.days else None
+    run_backfill(metric_history(spark, args), load_specs(spark, args), BatchView(spark, args.view), days)
 
 
 def rebuild(spark: SparkSession, args: Namespace) -> None:
@@ -95,6 +97,7 @@ _VIEW = path("--view", "the batch view")
 _SPEED_VIEW = path("--speed-view", "the speed view")
 _ARCHIVE = path("--archive", "the archive of samples")
 _DAYS = [argument(name, type=date.fromisoformat, help="yyyy-MM-dd, included") for name in ("first_day", "last_day")]
+_ONLY_DAYS = argument("--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="spare all others")
 _NEW_VIEW = path("--output", "where the new view goes; must not exist")
 _NIGHTLY_ARGUMENTS = (
     argument("--run-time", type=datetime.fromisoformat, metavar="TIME", help="run as of this time (default: now)"),
@@ -105,7 +108,7 @@ _NIGHTLY_ARGUMENTS = (
 
 COMMANDS = (
     Command(nightly, [add_metrics, add_specs, _VIEW, *_NIGHTLY_ARGUMENTS]),
-    Command(backfill, [add_metric_history, add_specs, _VIEW]),
+    Command(backfill, [add_metric_history, add_specs, _VIEW, _ONLY_DAYS]),
     Command(rebuild, [*_DAYS, _ARCHIVE, add_specs, _VIEW]),
     Command(merge_late, [add_metric_history, add_specs, _VIEW]),
     Command(compact, [_VIEW, _NEW_VIEW, path("--set-aside", "where rows without an hour label go")]),

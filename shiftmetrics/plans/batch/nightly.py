@@ -76,9 +76,12 @@ def run_nightly(
     return day.start.date()
 
 
-def run_backfill(metric_messages: DataFrame, specs: Specs, view: BatchView) -> None:
-    """Rebuild, in one pass over the topic, every window day that has a sample in it."""
-    view.replace_partitions(view_rows(parse_samples(metric_messages), specs))
+def run_backfill(metric_messages: DataFrame, specs: Specs, view: BatchView, days: Period | None = None) -> None:
+    """Rebuild, in one pass over the topic, every window day that has a sample in it, or only those among ``days``.
+
+    A single sample from a wrong clock is enough to replace a day, so give ``days`` if the view has older history.
+    """
+    view.replace_partitions(view_rows(parse_samples(metric_messages, period=days), specs))
 
 
 def batch_view_daily(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:

@@ -12,9 +12,8 @@ from shiftmetrics.functions.time_labels import hour_label
 from shiftmetrics.operators.hourly import with_hour
 from shiftmetrics.operators.lookup import Lookup
 from shiftmetrics.operators.ordered import pauses
-from shiftmetrics.schemas import SERIES, SPEED_COLUMNS, SPEED_ROWS, UNASSIGNED
+from shiftmetrics.schemas import SERIES, UNASSIGNED
 from shiftmetrics.sources.tables import DataFolder
-from shiftmetrics.stores.table import PartitionedTable
 from shiftmetrics.stores.views import SpeedView
 from shiftmetrics.workspace import new_folder
 
@@ -49,27 +48,28 @@ class Expiry(NamedTuple):
 
 
 class SpeedViewCopy:
-    """A stored working copy of speed rows, in a new folder under ``parent``, from which rows can be deleted."""
+    """A working copy of speed rows, in a new folder under ``parent``, from which rows can be deleted.
+
+    It has the layout of a speed view, so the real-time job can continue on it.
+    """
 
     def __init__(self, speed_rows: DataFrame, parent: str):
         spark = speed_rows.sparkSession
         self._folder = OwnFolder(spark, parent)
         self.path = self._folder.path
-        self._table = PartitionedTable(
-            spark, self.path, f"{SPEED_ROWS}, window_day date", ["window_day"], sort_by=["nodo", "fecha"]
-        )
-        self._table.create(speed_rows.withColumn("window_day", window_day("fecha")))
+        self._view = SpeedView(spark, self.path)
+        self._view.write_batch(speed_rows, "copied")
 
     def rows(self) -> DataFrame:
         """What the copy holds now."""
-        return self._table.read().select(*SPEED_COLUMNS)
+        return self._view.rows()
 
     def expire(self, batch_rows: DataFrame) -> Expiry:
         """Delete the rows whose series and hour the batch view covers.
 
         Days covered in full are dropped, days covered in part are rewritten, and the others aren't touched.
         """
-        stored = self._table.read().withColumn("hour", floor_time("fecha", HOUR))
+        stored = self._view.read().withColumn("hour", floor_time("fecha", HOUR))
         first, last = stored.select("hour").distinct().agg(F.min(hour_label("hour")), F.max(hour_label("hour"))).first()
         hours = with_hour(batch_rows.where(F.col("fecha").between(first, last))).select(*SERIES, "hour").distinct()
         marked = Lookup.of(hours.withColumn("covered", F.lit(True)), *SERIES, "hour", salts=1).attach(stored)
@@ -79,7 +79,7 @@ class SpeedViewCopy:
         days = by_day.agg(F.count("covered").alias("removed"), F.count_if(survives).alias("kept")).collect()
         partly_covered = [row.day for row in days if row.removed and row.kept]
         if partly_covered:
-            self._table.replace_partitions(marked.where(day.isin(partly_covered) & survives))
+            self._view.replace_partitions(marked.where(day.isin(partly_covered) & survives))
         self._folder.remove_entries({f"window_day={row.day}" for row in days if not row.kept})
         return Expiry(sum(row.removed for row in days), sum(row.kept for row in days))
 

@@ -60,7 +60,7 @@ def test_the_real_time_job_feeds_all_its_sinks_and_resumes(command):
 
 def test_maintenance_commands_build_on_each_other(command, spark, tmp_path, caplog):
     command(f"archive {METRICS} --archive ~/archive --quarantine ~/quarantine")
-    command(f"backfill {METRICS} {SPECS} --view ~/view")
+    command(f"backfill {METRICS} {SPECS} --view ~/view --days 2025-10-20 2025-10-20")
     command(f"rebuild 2025-10-20 2025-10-20 --archive ~/archive {SPECS} --view ~/view")
     command("compact --view ~/view --output ~/compact --set-aside ~/aside")
     command(f"relabel --view ~/compact {SPECS} --no-wrap --output ~/relabelled")
