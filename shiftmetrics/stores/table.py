@@ -11,8 +11,6 @@ from shiftmetrics.workspace import materialize_measured
 
 # Stored with the rows of a merged partition and hidden from readers: the change that wrote them.
 _CHANGE = "last_change"
-# Files per partition where Spark can't choose their number by size.
-_FIXED_FILES = 2
 
 
 class PartitionedTable:
@@ -63,8 +61,8 @@ class PartitionedTable:
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Gather the rows of each partition, so that it gets few files. Spark splits a large one over tasks."""
         if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "false":
-            # Stateful streams don't adapt their plans and would ignore the hint.
-            return rows.repartition(self.partition_by[0], F.pmod(F.xxhash64(*self.columns), _FIXED_FILES))
+            # Stateful streams don't adapt their plans and would ignore the hint, so sizes are sampled instead.
+            return rows.repartitionByRange(self.partition_by[0], *self.sort_by)
         return rows.hint("rebalance", self.partition_by[0])
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], newest_by: Sequence[str] = ()) -> None:

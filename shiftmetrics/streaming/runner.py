@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shiftmetrics.workspace import cached, new_folder
+from shiftmetrics.workspace import cached, materialize, new_folder
 
 # Called with a micro-batch's rows and its name.
 BatchHandler = Callable[[DataFrame, str], None]
@@ -50,7 +50,8 @@ def start(rows: DataFrame, handle: BatchHandler, schedule: Schedule, *, stateful
 
     def handle_named(batch_rows: DataFrame, number: int) -> None:
         stream = batch_rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch_rows, f"{stream}-{number:08d}")
+        # Every use of an aggregate's rows would update its state again, so they are computed once.
+        handle(materialize(batch_rows) if stateful else batch_rows, f"{stream}-{number:08d}")
 
     writer = rows.writeStream.foreachBatch(handle_named).option("checkpointLocation", schedule.checkpoint)
     if schedule.drain:

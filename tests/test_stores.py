@@ -79,6 +79,12 @@ def test_files_are_sorted_for_lookups(spark, table):
     assert len(keys) == 500 and keys == sorted(keys)
 
 
+def test_a_large_partition_is_shared_among_tasks_without_adaptive_execution(spark, table, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    rows = table.clustered(spark.range(5000).selectExpr("1 AS part", "string(id) AS key"))
+    assert rows.select(F.spark_partition_id()).distinct().count() == 8
+
+
 def test_a_speed_batch_written_again_adds_nothing_and_can_be_looked_up(spark, tmp_path):
     view = SpeedView(spark, str(tmp_path / "speed"))
     assert view.lookup("o'neil", "2025-10-20T02:00").isEmpty()
