@@ -1,39 +1,43 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by the star operations of Kiveris et al., "Connected Components in MapReduce and Beyond".
 
-In each pass every vertex takes the name of the vertex with the least hash among itself and its neighbours.
-That merges a constant share of the vertices, so the graph shrinks geometrically and the number of passes
-grows with the logarithm of its size, not with the length of its chains.
+Every edge points from its greater end, the child, to its lesser end, the parent. A pass hangs all other parents of a
+vertex under its least one, and then hangs each child under its grandparent. Neither step adds an edge, chains
+are halved, and only minima are aggregated, so a vertex with very many neighbours is never gathered in one task.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftmetrics.operators.lookup import Lookup
-from shiftmetrics.workspace import materialize_measured
 
 
 def with_components(frame: DataFrame, vertex: str, edges: DataFrame) -> DataFrame:
-    """Add ``component``, which is equal for rows whose vertices are connected by ``edges`` (``a``, ``b``)."""
-    labelled = frame.withColumn("component", F.col(vertex))
-    for seed in count():
-        proper = edges.where(F.col("a") != F.col("b"))
-        distinct = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        edges, measured = materialize_measured(distinct, remaining=F.count("*"))
-        if not measured["remaining"]:
-            return labelled
-        renaming = _renaming(edges, seed)
-        edges = _renamed(_renamed(edges, "a", renaming), "b", renaming)
-        labelled = _renamed(labelled, "component", renaming)
-
-
-def _renaming(edges: DataFrame, seed: int) -> Lookup:
-    a, b = (F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("name")) for end in "ab")
-    offers = edges.select(F.explode(F.array("a", "b")).alias("old_name"), F.least(a, b).alias("offer"))
-    return Lookup.of(offers.groupBy("old_name").agg(F.min("offer")["name"].alias("new_name")), "old_name", salts=1)
-
-
-def _renamed(frame: DataFrame, column: str, renaming: Lookup) -> DataFrame:
-    joined = renaming.attach(frame.withColumnRenamed(column, "old_name"))
-    return joined.withColumn(column, F.coalesce("new_name", "old_name")).drop("old_name", "new_name")
+    """Add ``component``: the least vertex that ``edges`` (``a``, ``b``) connect with the row's, itself included."""
+    return with_roots(frame.withColumn("component", F.col(vertex)), "component", component_roots(edges))
+
+
+def component_roots(edges: DataFrame) -> Lookup:
+    """Every vertex (``child``) that ``edges`` connect with a lesser one, and the least such vertex (``parent``)."""
+    edges = edges.where("a != b").selectExpr("greatest(a, b) AS child", "least(a, b) AS parent")
+    while True:
+        forest = Lookup.of(edges.distinct(), "child", salts=1)
+        unsettled = _unsettled(forest.rows) if forest.size_bytes else forest
+        if not unsettled.size_bytes:
+            return forest
+        under_least = unsettled.attach(forest.rows).selectExpr(
+            "if(least_parent < parent, parent, child) AS child", "coalesce(least_parent, parent) AS parent"
+        )
+        edges = with_roots(under_least, "parent", unsettled)
+
+
+def with_roots(frame: DataFrame, column: str, roots: Lookup) -> DataFrame:
+    """Replace each vertex in ``column`` by the one that ``roots`` names for it, if any."""
+    renamed = Lookup(roots.rows.toDF(column, "_root"), (column,), roots.size_bytes, roots.salts)
+    return renamed.attach(frame).withColumn(column, F.coalesce("_root", column)).drop("_root")
+
+
+def _unsettled(edges: DataFrame) -> Lookup:
+    """The vertices that have several parents, or both a parent and children, each with its least parent."""
+    ends = edges.selectExpr("stack(2, child, parent, parent, NULL) AS (child, parent)")
+    vertices = ends.groupBy("child").agg(F.min("parent").alias("least_parent"), F.count("*").alias("degree"))
+    return Lookup.of(vertices.where("least_parent IS NOT NULL AND degree > 1").drop("degree"), "child", salts=1)
