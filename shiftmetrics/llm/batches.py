@@ -1,4 +1,7 @@
-"""Running numpy code over the texts of a DataFrame, about a megabyte at a time."""
+"""Running numpy code over the texts of a DataFrame, about a megabyte at a time.
+
+To bound the memory of Python workers, using this module lowers the size of the session's Arrow batches.
+"""
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -18,6 +21,8 @@ from shiftmetrics.llm.frames import other_columns
 # Slices of this size keep a task's working arrays small, and mostly in the processor's cache.
 _SLICE_BYTES = 1 << 20
 _ROW_BYTES = 256
+# Spark's default of 64 MB is buffered several times over in each task, outside the heap and in Python.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * _SLICE_BYTES
 
 
 def text_bytes() -> Column:
@@ -53,6 +58,7 @@ def annotate(
     ``compute`` gets a list of UTF-8 texts, and a list for each of ``arguments``. It returns the values of the new
     columns by name. No other column is sent to Python.
     """
+    frame.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     result = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result))
 
@@ -69,6 +75,14 @@ def annotate(
     return frame.select(*other_columns(frame, result.names), computed)
 
 
+def map_batches(
+    frame: DataFrame, transform: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """``DataFrame.mapInArrow`` over small batches."""
+    frame.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return frame.mapInArrow(transform, schema)
+
+
 def share(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast an object of this package, whose size the caller has bounded, together with its code."""
     return spark.sparkContext.broadcast(_WithCode(cloudpickle.dumps(model)))

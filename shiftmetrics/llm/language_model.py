@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftmetrics.llm.batches import annotate, chunks, share, slices, text_bytes
+from shiftmetrics.llm.batches import annotate, chunks, map_batches, share, slices, text_bytes
 from shiftmetrics.llm.frames import settle
 from shiftmetrics.llm.window_network import WindowNetwork
 from shiftmetrics.llm.words import AS_WRITTEN, Words, mix, run_starts
@@ -134,7 +134,7 @@ def _count_vocabulary(texts: DataFrame, size: int) -> Vocabulary:
             starts = np.flatnonzero(run_starts(keys))
             yield pa.record_batch({"key": keys[starts], "uses": np.diff(starts, append=len(keys))})
 
-    counts = settle(texts.mapInArrow(count, "key long, uses long").groupBy("key").agg(F.sum("uses").alias("uses")))
+    counts = settle(map_batches(texts, count, "key long, uses long").groupBy("key").agg(F.sum("uses").alias("uses")))
     by_look = counts.groupBy(F.pmod("key", F.lit(_LOOK_CLASSES)).alias("look_class"))
     totals = by_look.agg(F.sum("uses").alias("uses"), F.count("*").alias("words"))
     # A word seen once says nothing about its own frequency, and stays among the rare ones.
@@ -157,5 +157,5 @@ def _averaged_copies(texts: DataFrame, model: MaskedModel, mask_rate: float, see
         if seen:
             yield pa.record_batch({"index": np.arange(len(values)), "value": values, "seen": np.full(len(values), seen)})
 
-    copies = texts.mapInArrow(train, "index long, value float, seen long")
+    copies = map_batches(texts, train, "index long, value float, seen long")
     return copies.groupBy("index").agg(F.expr("sum(double(value) * seen) / sum(seen) AS value")).toArrow()

@@ -13,13 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftmetrics.llm.batches import chunks, slices, text_bytes
+from shiftmetrics.llm.batches import chunks, map_batches, slices, text_bytes
 from shiftmetrics.llm.words import AS_WRITTEN, Words, repeated, run_starts
 
 # A task holds about this many entries, of 24 bytes, beside the distinct entries of one hash range.
 ENTRIES_AT_ONCE = 1 << 20
 TEXT_BYTES_PER_RANGE = 4 << 20
 
+_BATCHES_PER_CHUNK = 16
 _LINK_COLUMNS = ("doc_id", "source_id", "block")
 
 
@@ -31,12 +32,13 @@ def reference_links(texts: DataFrame, window: int, block_words: int) -> DataFram
     """
     texts = texts.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), text_bytes())
     ranges = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TEXT_BYTES_PER_RANGE
-    parcels = texts.mapInArrow(
+    parcels = map_batches(
+        texts,
         lambda batches: _parcels(_entries(batches, window, block_words), ranges),
         "hash_range long, resolved boolean, triples binary",
     )
     by_range = parcels.repartition("hash_range").sortWithinPartitions("hash_range", "resolved")
-    return by_range.mapInArrow(_links, ", ".join(f"{name} long" for name in _LINK_COLUMNS)).distinct()
+    return map_batches(by_range, _links, ", ".join(f"{name} long" for name in _LINK_COLUMNS)).distinct()
 
 
 def _entries(batches: Iterable[pa.RecordBatch], window: int, block_words: int) -> Iterator[np.ndarray]:
@@ -54,17 +56,16 @@ def _parcels(entries: Iterable[np.ndarray], ranges: int) -> Iterator[pa.RecordBa
     for chunk in chunks(entries, ENTRIES_AT_ONCE):
         firsts, links = _resolve(chunk)
         targets = (firsts[:, 0] % ranges).astype(np.min_scalar_type(ranges))
-        order = np.argsort(targets, kind="stable")
-        firsts, targets = firsts.take(order, axis=0), targets[order]
-        starts = np.flatnonzero(run_starts(targets))
-        packed = [_pack(firsts[start:end]) for start, end in pairwise([*starts, len(firsts)])]
-        yield pa.record_batch(
-            {
-                "hash_range": [*targets[starts].tolist(), int(chunk[0, 1] % ranges)],
-                "resolved": [False] * len(packed) + [True],
-                "triples": [*packed, _pack(links)],
-            }
-        )
+        for part in np.array_split(np.argsort(targets, kind="stable"), _BATCHES_PER_CHUNK):
+            ordered, starts = firsts.take(part, axis=0), np.flatnonzero(run_starts(targets[part]))
+            packed = [_pack(ordered[start:end]) for start, end in pairwise([*starts, len(part)])]
+            yield _batch(targets[part[starts]].tolist(), packed, resolved=False)
+        yield _batch([int(chunk[0, 0] % ranges)], [_pack(links)], resolved=True)
+
+
+def _batch(ranges: list[int], packed: list[bytes], *, resolved: bool) -> pa.RecordBatch:
+    schema = pa.schema({"hash_range": pa.int64(), "resolved": pa.bool_(), "triples": pa.binary()})
+    return pa.record_batch([ranges, [resolved] * len(packed), packed], schema=schema)
 
 
 def _links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
