@@ -1,5 +1,6 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
+import os
 from collections.abc import Sequence
 from functools import cached_property
 from itertools import pairwise
@@ -14,8 +15,8 @@ from shiftmetrics.llm.batches import annotate, share
 
 ID_TYPE = np.dtype("<u4")
 
-# A Python worker remembers the ids of this many words, in about 150 MB.
-_REMEMBERED_WORDS = 1_000_000
+# A Python worker remembers the ids of this many words, in about 100 MB.
+_REMEMBERED_WORDS = 500_000
 _WORDS_PER_CALL = 256
 _SPACING_PROBE = " One  two,\tthree.\n\n4 's (five)\r\nsix "
 
@@ -70,10 +71,13 @@ class Encoder:
         self._known.update(zip(words, parts, strict=True))
 
     def _ids(self, text: bytes) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids, ID_TYPE)
+        (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
