@@ -86,21 +86,26 @@ def _sets(texts: DataFrame, width: int) -> DataFrame:
     return annotate(texts, signed_sets, "shingles array<long>").drop("text")
 
 
+def _with_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """Join rows to an aggregate of themselves. Spark splits a hot key only if the aggregate is stored first."""
+    return rows.join(settle(summary), key)
+
+
 def _exact_copies(sketches: DataFrame) -> DataFrame:
     firsts = sketches.groupBy("fingerprint").agg(F.min("doc_id").alias("b"), F.count("*").alias("copies"))
-    return sketches.join(firsts.where("copies > 1"), "fingerprint").selectExpr("doc_id AS a", "b")
+    return _with_summary(sketches, firsts.where("copies > 1"), "fingerprint").selectExpr("doc_id AS a", "b")
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
     members = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("bucket_size"))
-    return members.join(sizes.where("bucket_size > 1"), "bucket")
+    return _with_summary(members, sizes.where("bucket_size > 1"), "bucket")
 
 
 def _pivot_pairs(members: DataFrame) -> DataFrame:
     """Each document ``a`` with the pivot ``b`` of each of its buckets, which may be itself."""
     pivots = members.groupBy("bucket").agg(F.max(F.struct("centrality", "doc_id"))["doc_id"].alias("b"))
-    return members.join(pivots, "bucket").selectExpr("doc_id AS a", "b").distinct()
+    return _with_summary(members, pivots, "bucket").selectExpr("doc_id AS a", "b").distinct()
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int, name: str = "doc_id") -> DataFrame:
@@ -117,7 +122,7 @@ def _in_split_buckets(pairs: DataFrame, groups: Lookup) -> DataFrame:
     """The documents, with their ``group`` so far, that share a pivot with a document of another group."""
     members = with_roots(pairs.selectExpr("a AS doc_id", "a AS group", "b AS pivot"), "group", groups)
     split = members.groupBy("pivot").agg((F.min("group") != F.max("group")).alias("split")).where("split")
-    return members.join(split, "pivot", "left_semi").select("doc_id", "group").distinct()
+    return _with_summary(members, split, "pivot").select("doc_id", "group").distinct()
 
 
 def _possible_pairs(sets: DataFrame, percent: int) -> DataFrame:
@@ -156,7 +161,7 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     )
     overlap = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("frequency"), "shingle"))
     return (
-        uses.join(settle(shingles.where("bridges")), "shingle")
+        _with_summary(uses, shingles.where("bridges"), "shingle")
         .withColumn("overlap", overlap.cast("long"))
         .withColumn("reach", F.expr(f"(overlap * {100 + percent}) div {percent} - size"))
         .where(f"100 * reach >= {percent} * size")
