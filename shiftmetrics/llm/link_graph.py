@@ -39,5 +39,8 @@ def propagate(edges: DataFrame, seeds: DataFrame, *, damping: float = 0.85, tole
 def _routes(edges: DataFrame) -> DataFrame:
     """Each link forwards for trust and backwards for distrust, with the number of ways that its sender splits mass."""
     links = edges.select("source", "target").where("source != target").distinct()
-    routes = settle(links.selectExpr("stack(2, source, true, target, target, false, source) AS (host, trusted, receiver)"))
-    return settle(routes.join(routes.groupBy("host", "trusted").agg(F.count("*").alias("fan_out")), ["host", "trusted"]))
+    both_ways = "stack(2, source, true, target, target, false, source) AS (host, trusted, receiver)"
+    routes = settle(links.selectExpr(both_ways))
+    # Stored first, so that Spark is free to split the routes of a host that very many others link to.
+    fan_outs = settle(routes.groupBy("host", "trusted").agg(F.count("*").alias("fan_out")))
+    return settle(routes.join(fan_outs, ["host", "trusted"]))
