@@ -34,6 +34,16 @@ def settle_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, di
         return materialize_measured(frame, **measures)
 
 
+def lowest_draws(frame: DataFrame, size: int) -> DataFrame:
+    """A repeatable sample: the ``size`` rows with the lowest ``draw``, which is a distinct 64-bit hash for each.
+
+    Draws that are far too high go first, so that the one task that picks doesn't get ``size`` rows from every other.
+    """
+    frame, measured = settle_measured(frame, rows=F.count("*"))
+    highest = min((2 * size + 100) * 2**64 // max(measured["rows"], 1), 2**64 - 1) - 2**63
+    return frame.where(F.col("draw") <= highest).orderBy("draw").limit(size)
+
+
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Spark reads the setting when a DataFrame is made, so only those made in this block are affected."""

@@ -135,10 +135,12 @@ def _count_vocabulary(texts: DataFrame, size: int) -> Vocabulary:
             yield pa.record_batch({"key": keys[starts], "uses": np.diff(starts, append=len(keys))})
 
     counts = settle(map_batches(texts, count, "key long, uses long").groupBy("key").agg(F.sum("uses").alias("uses")))
-    by_look = counts.groupBy(F.pmod("key", F.lit(_LOOK_CLASSES)).alias("look_class"))
-    totals = by_look.agg(F.sum("uses").alias("uses"), F.count("*").alias("words"))
-    # A word seen once says nothing about its own frequency, and stays among the rare ones.
-    return Vocabulary(counts.where("uses > 1").orderBy(F.desc("uses"), "key").limit(size).toArrow(), totals.toArrow())
+    kinds = counts.groupBy(F.pmod("key", F.lit(_LOOK_CLASSES)).alias("look_class"), F.expr("int(log2(uses)) AS power"))
+    totals = kinds.agg(F.sum("uses").alias("uses"), F.count("*").alias("words")).toArrow()
+    # Only words that can be among the commonest go to the one task that picks them. One seen once never is.
+    at_least = np.bincount(totals["power"].to_numpy(), totals["words"].to_numpy())[::-1].cumsum()[::-1]
+    contenders = counts.where(F.col("uses") >= 2 ** int(np.flatnonzero(at_least >= size).max(initial=1)))
+    return Vocabulary(contenders.orderBy(F.desc("uses"), "key").limit(size).toArrow(), totals)
 
 
 def _averaged_copies(texts: DataFrame, model: MaskedModel, mask_rate: float, seed: int) -> pa.Table:

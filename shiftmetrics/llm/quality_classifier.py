@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftmetrics.llm.batches import annotate
-from shiftmetrics.llm.frames import settle
+from shiftmetrics.llm.frames import lowest_draws, settle
 from shiftmetrics.llm.text_statistics import with_statistics
 from shiftmetrics.llm.weak_labels import default_labellers, estimate_accuracies, posterior, sigmoid
 from shiftmetrics.llm.words import AS_WRITTEN, Words, mix
@@ -70,7 +70,7 @@ def train_quality_model(
 
     patterns = voted.groupBy("votes").count().toArrow()
     accuracies = estimate_accuracies(_votes(patterns, len(labellers)), patterns["count"].to_numpy())
-    drawn = voted.distinct().orderBy("draw").limit(most_examples)
+    drawn = lowest_draws(voted.distinct(), most_examples)
     examples = _frequencies(texts.join(F.broadcast(drawn), "draw"), dimensions).dropDuplicates(["draw"]).toArrow()
     examples = examples.sort_by("draw")
     weights, bias = _fit(examples, posterior(_votes(examples, len(labellers)), accuracies), dimensions)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftmetrics.llm.decision_list import Rule, learn_decision_list
+from shiftmetrics.llm.frames import lowest_draws
 from shiftmetrics.llm.text_statistics import RATIOS, ratio, with_statistics
 
 
@@ -20,9 +21,9 @@ def learn_quality_rules(docs: DataFrame, labels: DataFrame, *, most_examples: in
     """
     known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL")
     verdicts = known.groupBy("doc_id").agg((F.min("quality") == 0).alias("junk"))
-    drawn = verdicts.orderBy(F.xxhash64("doc_id")).limit(most_examples)
+    drawn = lowest_draws(verdicts.withColumn("draw", F.xxhash64("doc_id")), most_examples)
     measured = with_statistics(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"))
-    examples = measured.select(F.xxhash64("doc_id").alias("draw"), "junk", *(ratio(n).alias(n) for n in RATIOS))
+    examples = measured.select("draw", "junk", *(ratio(name).alias(name) for name in RATIOS))
     table = examples.orderBy(*examples.columns).limit(most_examples).toArrow()
     return learn_decision_list({name: table[name].to_numpy() for name in RATIOS}, table["junk"].to_numpy())
 
