@@ -11,53 +11,66 @@ from pyspark.sql import functions as F
 
 from shiftmetrics.functions.clock import HOUR, add_seconds, floor_time
 from shiftmetrics.functions.time_labels import hour_label
-from shiftmetrics.learning.surprise import series_surprises
+from shiftmetrics.learning.surprise import HISTORY_HOURS, level_surprises
 from shiftmetrics.operators.labels import Specs
 from shiftmetrics.operators.lookup import Lookup
+from shiftmetrics.operators.series import hourly_levels
 from shiftmetrics.sources.tables import DataFolder
 from shiftmetrics.workspace import materialize
 
 # The weight of a surprise, by hours after the one in which the ticket was opened.
 ONSET_WEIGHTS = {-2: 0.5, -1: 1.0, 0: 1.0, 1: 0.7, 2: 0.4}
-# Less than this many deviations is ordinary variation and no evidence of anything.
-LEAST_SURPRISE = 2.0
 
 
 def rank_causes(tickets: DataFrame, samples: DataFrame, specs: Specs, places: int = 5) -> DataFrame:
     """Per ticket, the best ``places`` suspects of each ``kind``, with the series and hour that speak against them.
 
-    * An *indicator* of the ticket's node scores its greatest weighted surprise.
-    * A *peer*, another node of the group, scores where one of those indicators moved in the same direction on
+    * An *indicator* of the ticket's node scores its greatest weighted surprise; below about 2 that is ordinary.
+    * A *peer*, another node of the group, scores where any of the node's indicators moved in the same direction on
       it too: the geometric mean of both nodes' weighted surprises.
+    * A ticket whose node has no samples to judge around its opening gets one row, of the kind *no evidence*.
 
     Scores are maxima, so the best suspects overall are among the best of some hour. Cutting each hour to
     those first is therefore exact, and spares pairing every ticket with every node of a large group.
     """
-    notable = materialize(
-        series_surprises(samples)
+    tickets = specs.with_group(tickets.select("ticket_id", "nodo", "opened_at"), default=None)
+    evidence = materialize(
+        level_surprises(_levels_around(tickets, samples, specs))
+        .where("surprise IS NOT NULL")
         .selectExpr("nodo", "indicador", "hour", "abs(surprise) AS score", "signum(surprise) AS sign")
-        .where(F.col("score") >= LEAST_SURPRISE)
     )
-
-    strongest = Lookup.of(_best(notable, ["nodo", "hour"], "indicador", places).drop("place"), "nodo", "hour")
-    own = strongest.attach(_onset_hours(tickets.select("ticket_id", "nodo", "opened_at")), "inner")
-    indicators = materialize(_rank(own, "indicador", F.col("score") * F.col("weight"), places))
+    own = Lookup.of(_onset_hours(tickets), "nodo", "hour").attach(evidence, "inner")
+    indicators = materialize(_strongest(own, "indicador", F.col("score") * F.col("weight")))
 
     moment = ["grupo", "indicador", "sign", "hour"]
-    grouped = specs.with_group(notable, default=None).where(F.col("grupo").isNotNull())
+    moved = specs.with_group(evidence, default=None).where("grupo IS NOT NULL AND score > 0")
     # One place more, since the ticket's own node may take one.
-    leading = Lookup.of(_best(grouped, moment, "nodo", places + 1).drop("place"), *moment)
-    symptoms = specs.with_group(indicators, default=None).drop("hour", "weight", "place")
-    symptoms = _onset_hours(symptoms.withColumnsRenamed({"nodo": "patient", "score": "own_score"}))
-    alike = leading.attach(symptoms, "inner", where=F.col("nodo") != F.col("patient"))
-    peers = _rank(alike, "nodo", F.sqrt(F.col("own_score") * F.col("score") * F.col("weight")), places)
-
-    def listed(suspects: DataFrame, kind: str) -> DataFrame:
-        direction = F.when(F.col("sign") > 0, "up").otherwise("down")
-        described = suspects.withColumns({"kind": F.lit(kind), "fecha": hour_label("hour"), "direction": direction})
+    leading = Lookup.of(_best(moved, moment, "nodo", places + 1).drop("place"), *moment)
+    symptoms = indicators.drop("hour", "weight").withColumnsRenamed({"nodo": "patient", "score": "own_score"})
+    alike = leading.attach(_onset_hours(symptoms), "inner", where=F.col("nodo") != F.col("patient"))
+    peers = _strongest(alike, "nodo", F.sqrt(F.col("own_score") * F.col("score") * F.col("weight")))
+
+    def listed(suspects: DataFrame, kind: str, name: str) -> DataFrame:
+        direction = F.when(F.col("sign") > 0, "up").when(F.col("sign") < 0, "down").otherwise("level")
+        ranked = _best(suspects, ["ticket_id"], name, places)
+        described = ranked.withColumns({"kind": F.lit(kind), "fecha": hour_label("hour"), "direction": direction})
         return described.select("ticket_id", "kind", "place", "nodo", "indicador", "fecha", "direction", "score")
 
-    return listed(indicators, "indicator").unionByName(listed(peers, "peer"))
+    unexplained = tickets.join(indicators.select("ticket_id").distinct(), "ticket_id", "left_anti")
+    unexplained = unexplained.selectExpr("ticket_id", "'no evidence' AS kind", "1 AS place", "nodo")
+    suspects = listed(indicators, "indicator", "indicador").unionByName(listed(peers, "peer", "nodo"))
+    return suspects.unionByName(unexplained, allowMissingColumns=True)
+
+
+def _levels_around(tickets: DataFrame, samples: DataFrame, specs: Specs) -> DataFrame:
+    """The hourly levels of the tickets' nodes and their peers, in the onset hours and their history."""
+    circle = F.coalesce(F.concat(F.lit("group "), "grupo"), F.concat(F.lit("node "), "nodo"))
+    offsets = F.explode(F.sequence(F.lit(min(ONSET_WEIGHTS) - HISTORY_HOURS), F.lit(max(ONSET_WEIGHTS))))
+    hours = tickets.withColumns({"circle": circle, "offset": offsets}).select(
+        "circle", add_seconds(floor_time("opened_at", HOUR), F.col("offset") * HOUR).alias("hour")
+    )
+    levels = specs.with_group(hourly_levels(samples), default=None).withColumn("circle", circle)
+    return Lookup.of(hours.distinct(), "circle", "hour").attach(levels, "left_semi").drop("circle", "grupo")
 
 
 def _onset_hours(tickets: DataFrame) -> DataFrame:
@@ -69,11 +82,11 @@ def _onset_hours(tickets: DataFrame) -> DataFrame:
     return tickets.select("*", F.inline(F.array(*onset)))
 
 
-def _rank(evidence: DataFrame, suspect: str, score: Column, places: int) -> DataFrame:
-    """Keep each suspect's best piece of evidence, and each ticket's best suspects."""
+def _strongest(evidence: DataFrame, suspect: str, score: Column) -> DataFrame:
+    """Keep the best piece of evidence against each suspect of each ticket."""
     others = [name for name in evidence.columns if name not in ("ticket_id", suspect, "score")]
     best = evidence.groupBy("ticket_id", suspect).agg(F.max(F.struct(score.alias("score"), *others)).alias("best"))
-    return _best(best.select("ticket_id", suspect, "best.*"), ["ticket_id"], suspect, places)
+    return best.select("ticket_id", suspect, "best.*")
 
 
 def _best(scored: DataFrame, keys: Sequence[str], tie_breaker: str, places: int) -> DataFrame:

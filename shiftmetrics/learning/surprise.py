@@ -14,6 +14,11 @@ NOISE_FLOOR = 0.02
 
 
 def series_surprises(samples: DataFrame) -> DataFrame:
+    """``level_surprises`` of every hour of the samples."""
+    return level_surprises(hourly_levels(samples))
+
+
+def level_surprises(levels: DataFrame) -> DataFrame:
     """Per series and ``hour`` with a value, judged only by the hours before it:
 
     * ``surprise``: the signed distance from their mean, in deviations; the noise floor keeps it within ±100.
@@ -27,6 +32,6 @@ def series_surprises(samples: DataFrame) -> DataFrame:
         "surprise": F.try_divide(distance, F.col("deviation") + NOISE_FLOOR * size),
         "change": F.try_divide(distance, 2 * size),
     }
-    return with_history(hourly_levels(samples), HISTORY_HOURS).select(
+    return with_history(levels, HISTORY_HOURS).select(
         *SERIES, "hour", *(F.when(judged & is_finite(value), value).alias(name) for name, value in measures.items())
     )

@@ -6,15 +6,12 @@ shuffle and the distinct ones are ranked across tasks, so a key may be of any si
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftmetrics.operators.lookup import Lookup
 from shiftmetrics.operators.ordered import in_even_blocks, with_positions
 
-# A key with more rows than this is shared among tasks.
-LARGEST_WHOLE_KEY = 50_000
-
 
 def ranked_values(frame: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column) -> DataFrame:
     """One row per key and distinct ``order``, with its ``weight`` in rows, its rank and any further aggregates.
@@ -37,20 +34,10 @@ def quantile(value: str, fraction: float) -> Column:
     return lower + (upper - lower) * F.max(index - F.floor(index))
 
 
-def has_large_key(frame: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether any key is too large for one task. This reads ``frame``, which should therefore be stored."""
-    largest = frame.groupBy(*keys).count().agg(F.max("count")).first()[0]
-    return (largest or 0) > LARGEST_WHOLE_KEY
-
-
-def with_median(frame: DataFrame, keys: Sequence[str], value: str, name: str, *, split: bool) -> DataFrame:
+def with_median(frame: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Add to each row its key's median ``value``, as ``name``, and the key's ``total`` number of rows.
 
-    To ``split`` keys takes several shuffles instead of one, so pass the answer of ``has_large_key``.
+    This reads ``frame`` twice, which should therefore be stored.
     """
-    if split:
-        ranked = ranked_values(frame, keys, [value])
-        medians = ranked.groupBy(*keys, "total").agg(quantile(value, 0.5).alias(name))
-        return Lookup.of(medians, *keys, salts=1).attach(frame.drop("total"), "inner")
-    key = Window.partitionBy(*keys)
-    return frame.withColumns({"total": F.count("*").over(key), name: F.median(value).over(key)})
+    medians = ranked_values(frame, keys, [value]).groupBy(*keys, "total").agg(quantile(value, 0.5).alias(name))
+    return Lookup.of(medians, *keys, salts=1).attach(frame.drop("total"), "inner")

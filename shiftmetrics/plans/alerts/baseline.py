@@ -17,8 +17,8 @@ _KEY = ("grupo", "indicador")
 def clip_outliers(series: DataFrame, specs: Specs, deviations: float = 3.0, most_passes: int = 10) -> DataFrame:
     """Mean and deviation per group and indicator after repeatedly discarding values far from the mean.
 
-    The values kept always form a range, so a pass needs only the previous pass's figures and one aggregation
-    of the stored values. Groups whose extremes are within bounds are settled and skipped from then on.
+    A group whose extremes are within bounds is settled. Each pass hands on only the surviving values of the other
+    groups, so later passes read less and less.
     """
 
     def is_near(value: str) -> str:
@@ -26,7 +26,7 @@ def clip_outliers(series: DataFrame, specs: Specs, deviations: float = 3.0, most
 
     is_settled = f"low = high OR ({is_near('low')} AND {is_near('high')})"
     is_open = f"NOT ({is_settled})"
-    survives = F.expr(f"valor BETWEEN low AND high AND {is_near('valor')}")
+    survives = F.expr(is_near("valor"))
 
     values = materialize(specs.with_group(series).select(*_KEY, "valor"))
     figures = _describe(values).withColumn("samples", F.col("kept"))
@@ -37,7 +37,9 @@ def clip_outliers(series: DataFrame, specs: Specs, deviations: float = 3.0, most
             break
         outcomes.append(figures.where(is_settled))
         unsettled = Lookup(figures.where(is_open), _KEY, measured["open_size"])
-        figures = _describe(unsettled.attach(values, "inner", where=survives), "samples")
+        survivors = unsettled.attach(values.select(*_KEY, "valor"), "inner", where=survives)
+        values = materialize(survivors.select(*_KEY, "samples", "valor"))
+        figures = _describe(values, "samples")
 
     numbered = (outcome.withColumn("rounds", F.lit(passes)) for passes, outcome in enumerate([*outcomes, figures]))
     return reduce(DataFrame.unionByName, numbered).select(*_KEY, "samples", "kept", "rounds", "mean", "deviation")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shiftmetrics.functions.time_labels import hour_label
 from shiftmetrics.operators.hourly import trusted_hours
-from shiftmetrics.operators.quantiles import has_large_key, with_median
+from shiftmetrics.operators.quantiles import with_median
 from shiftmetrics.operators.series import with_history
 from shiftmetrics.schemas import SERIES, UNASSIGNED
 from shiftmetrics.sources.tables import DataFolder
@@ -28,11 +28,10 @@ def score_against_peers(batch_rows: DataFrame, least_peers: int = 5, least_score
     """
     grouped = trusted_hours(batch_rows).where(F.col("grupo") != UNASSIGNED)
     hours = materialize(grouped.select(*_PEERS, "nodo", "avg"))
-    split = has_large_key(hours, _PEERS)
-    centred = with_median(hours, _PEERS, "avg", "peer_median", split=split).where(F.col("total") >= least_peers)
+    centred = with_median(hours, _PEERS, "avg", "peer_median").where(F.col("total") >= least_peers)
     difference = F.col("avg") - F.col("peer_median")
     return (
-        with_median(centred.withColumn("distance", F.abs(difference)), _PEERS, "distance", "spread", split=split)
+        with_median(centred.withColumn("distance", F.abs(difference)), _PEERS, "distance", "spread")
         .withColumn("score", F.when(F.col("spread") > LEAST_SPREAD, NORMAL_SPREAD * difference / F.col("spread")))
         .where(F.abs("score") > least_score)
         .select(hour_label("hour").alias("fecha"), *SERIES, "grupo", "avg", "peer_median", "score")

@@ -100,8 +100,8 @@ def smooth(series: DataFrame, half_life: float = HOUR) -> DataFrame:
     """Add ``smoothed`` to readings: an average in which the past loses half its weight every ``half_life`` seconds.
 
     The recurrence is linear, so it needn't run through a series in one task. Each block is first smoothed as
-    if the series began there, which is a weighted running sum. The true value differs from that only by a
-    fading multiple of the block's ``offset``: the smoothed value before it, less its first reading.
+    if the series began there, which is a weighted running sum. The true value differs from that only in
+    that a fading weight goes to the smoothed value before the block instead of to its first reading.
     """
     if half_life <= 0:
         raise ValueError("the half-life must be positive")
@@ -109,6 +109,10 @@ def smooth(series: DataFrame, half_life: float = HOUR) -> DataFrame:
     def fade(since: Column | str, until: Column | str) -> Column:
         return F.pow(0.5, seconds_between(since, until) / half_life)
 
+    def carry(alone: Column, first: Column, past: Column, weight: Column) -> Column:
+        # In this order every partial sum is a weighted mean or less, and can't overflow.
+        return alone - first * weight + past * weight
+
     width = max(1, min(DAY, int(_HALF_LIVES_PER_BLOCK * half_life)))
     within = Window.partitionBy(*SERIES, "block").orderBy("ts")
     block_end = F.timestamp_seconds((F.col("block") + 1) * width - 1)
@@ -123,7 +127,7 @@ def smooth(series: DataFrame, half_life: float = HOUR) -> DataFrame:
     reach = math.ceil(_HALF_LIVES_TO_VANISH * half_life / width) + 1
     effect = F.struct("first_valor", "last_alone", F.coalesce(fade("since", "last_ts"), F.lit(0.0)).alias("fade"))
     smoothed_before = F.aggregate(
-        "earlier_blocks", F.lit(0.0), lambda before, block: block.last_alone + (before - block.first_valor) * block.fade
+        "earlier_blocks", F.lit(0.0), lambda past, block: carry(block.last_alone, block.first_valor, past, block.fade)
     )
     offsets = (
         blocks.groupBy(*SERIES, "block")
@@ -134,9 +138,9 @@ def smooth(series: DataFrame, half_life: float = HOUR) -> DataFrame:
         )
         .withColumn("since", F.lag("last_ts").over(across))
         .withColumn("earlier_blocks", F.collect_list(effect).over(across.rowsBetween(-reach, -1)))
-        .select(*SERIES, "block", "since", (smoothed_before - F.col("first_valor")).alias("offset"))
+        .select(*SERIES, "block", "since", "first_valor", smoothed_before.alias("past"))
     )
-    smoothed = F.col("alone") + F.coalesce(F.col("offset") * fade("since", "ts"), F.lit(0.0))
+    smoothed = carry(F.col("alone"), F.col("first_valor"), F.col("past"), F.coalesce(fade("since", "ts"), F.lit(0.0)))
     joined = blocks.join(offsets.hint("merge"), [*SERIES, "block"])
     return joined.select(*SERIES, "ts", "valor", smoothed.alias("smoothed"))
 

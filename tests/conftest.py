@@ -5,7 +5,6 @@ from pathlib import Path
 
 import pytest
 
-from shiftmetrics.operators import quantiles
 from shiftmetrics.session import build_session
 from tests.awkward import awkward_tables
 from tests.builders import write_folder
@@ -53,15 +52,16 @@ def configure(spark):
 
 
 @pytest.fixture
-def as_if_large(configure, monkeypatch):
-    """Make small inputs take the paths of large ones: nothing is broadcast, keys are split, no tasks are merged."""
+def as_if_large(configure):
+    """Make small inputs take the paths of large ones: nothing is broadcast and no tasks are merged."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    monkeypatch.setattr(quantiles, "LARGEST_WHOLE_KEY", 1)
 
 
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
     """A week of a small cluster's data."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample data folder sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

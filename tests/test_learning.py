@@ -158,5 +158,12 @@ def test_the_planted_cause_and_the_peer_that_shares_it_rank_first(spark, planted
     assert [row for row in suspects if row[2] == 1] == [
         (1, "indicator", 1, "n0", MEMORY_USED, label(LEAK), "up"),
         (1, "peer", 1, "n1", MEMORY_USED, label(LEAK), "up"),
+        (2, "no evidence", 1, None, None, None, None),
     ]
     assert all(row[3] != "n7" for row in suspects)
+
+
+def test_every_ticket_is_answered_and_first_places_do_not_depend_on_how_many_are_asked_for(spark, sample_folder):
+    one, many = (incident_cause_ranking(spark, sample_folder, places).where("place = 1") for places in (1, 9))
+    assert_same_rows(one, many)
+    assert_same_rows(one.select("ticket_id").distinct(), select(sample_folder, "SELECT ticket_id FROM tickets"))

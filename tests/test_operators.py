@@ -15,7 +15,7 @@ from shiftmetrics.operators.components import with_components
 from shiftmetrics.operators.lookup import Lookup, broadcast_limit
 from shiftmetrics.operators.ordered import in_even_blocks, in_time_blocks, runs
 from shiftmetrics.operators.periods import period_parts
-from shiftmetrics.operators.quantiles import has_large_key, quantile, ranked_values, with_median
+from shiftmetrics.operators.quantiles import quantile, ranked_values, with_median
 from shiftmetrics.operators.series import hourly_levels, with_history
 from tests.builders import READINGS, at, frame
 from tests.compare import assert_same_rows, plan_of, rows_of
@@ -86,17 +86,15 @@ def test_runs_do_not_depend_on_the_blocks(spark, width, least_samples, unwanted)
     assert_same_rows(found.select("state", "first_ts", "last_ts", "samples", "next_ts", "max"), expected)
 
 
-@pytest.mark.parametrize("split", [True, False])
-def test_quantiles_are_exact_whether_or_not_keys_span_tasks(spark, as_if_large, split):
+def test_quantiles_are_exact_when_keys_span_tasks(spark, as_if_large):
     chance, fractions = random.Random(4), (0.0, 0.5, 0.95, 1.0)
     values = {"hot": [round(chance.gauss(), 2) for _ in range(5000)], "pair": [1.0, 2.0], "same": [7.0] * 50}
     rows = frame(spark, [(key, value) for key in values for value in values[key]], "key string, value double")
     ranked = ranked_values(rows, ["key"], ["value"])
     found = ranked.groupBy("key").agg(*(quantile("value", fraction) for fraction in fractions))
     assert_same_rows(found, [(key, *np.quantile(values[key], fractions).tolist()) for key in values])
-    medians = with_median(rows, ["key"], "value", "median", split=split).groupBy("key", "median", "total").count()
+    medians = with_median(rows, ["key"], "value", "median").groupBy("key", "median", "total").count()
     assert_same_rows(medians, [(key, statistics.median(values[key]), *[len(values[key])] * 2) for key in values])
-    assert has_large_key(rows, ["key"]) and not has_large_key(rows.distinct(), ["key", "value"])
 
 
 def test_components_of_a_long_chain_a_star_and_scattered_pairs(spark):
