@@ -1,49 +1,57 @@
-"""Incident tickets as periods of trouble. Both functions first reduce a node's tickets to one row per hour."""
+"""Incident tickets as periods of trouble."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftmetrics.functions.clock import HOUR, floor_time
+from shiftmetrics.functions.clock import HOUR, floor_time, instant
 from shiftmetrics.operators.ordered import before, so_far
 
+_NEVER = datetime(9999, 12, 31)
+_IS_PERIOD = "nodo IS NOT NULL AND closed_at > opened_at"
+
+
+def lasting_while_open(tickets: DataFrame) -> DataFrame:
+    """Give open tickets a closing time beyond all others, so that they count as trouble that goes on."""
+    return tickets.withColumn("closed_at", F.coalesce("closed_at", instant(_NEVER)))
 
-def with_incidents(node_hours: DataFrame, tickets: DataFrame) -> DataFrame:
-    """Add ``incident``: whether the ``hour`` overlaps a ticket of the node that was closed after it was opened.
 
-    That is so if the latest closing, among tickets opened by the hour's end, lies after its start. A running
-    maximum finds that without pairing tickets with hours.
+def with_trouble(node_hours: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Add ``troubled_until``: the latest closing among the node's tickets opened by the end of the ``hour``.
+
+    Tickets are reduced to one row per hour, and a running maximum spares pairing them with hours.
     """
-    troubled_until = F.max("closed_at").over(so_far(Window.partitionBy("nodo").orderBy("hour")))
+    openings = tickets.where(_IS_PERIOD).groupBy("nodo", floor_time("opened_at", HOUR).alias("hour"))
     return (
         node_hours.withColumn("asked", F.lit(True))
-        .join(_openings(tickets), ["nodo", "hour"], "full")
-        .withColumn("incident", F.coalesce(troubled_until > F.col("hour"), F.lit(False)))
+        .join(openings.agg(F.max("closed_at").alias("closed_at")), ["nodo", "hour"], "full")
+        .withColumn("troubled_until", F.max("closed_at").over(so_far(Window.partitionBy("nodo").orderBy("hour"))))
         .where("asked")
-        .select(*node_hours.columns, "incident")
+        .select(*node_hours.columns, "troubled_until")
     )
 
 
+def with_incidents(node_hours: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Add ``incident``: whether the ``hour`` overlaps a ticket of the node that was closed after it was opened."""
+    incident = F.expr("coalesce(troubled_until > hour, false) AS incident")
+    return with_trouble(node_hours, tickets).select(*node_hours.columns, incident)
+
+
 def merged_incidents(tickets: DataFrame) -> DataFrame:
-    """One row per closed incident of a ``nodo``: ``opened_at``, ``closed_at`` and its number of ``tickets``.
+    """One row per incident of a ``nodo``: ``opened_at``, ``closed_at`` (null while open) and its number of ``tickets``.
 
-    Tickets opened in the same clock hour, or before an earlier one was closed, are about the same incident.
+    A ticket opened before an earlier one was closed is about the same incident.
     """
-    in_order = Window.partitionBy("nodo").orderBy("hour")
+    in_order = Window.partitionBy("nodo").orderBy("opened_at")
     is_new = F.coalesce(F.col("opened_at") >= F.max("closed_at").over(before(in_order)), F.lit(True))
     return (
-        _openings(tickets)
+        lasting_while_open(tickets)
+        .where(_IS_PERIOD)
+        .groupBy("nodo", "opened_at")
+        .agg(F.max("closed_at").alias("closed_at"), F.count("*").alias("tickets"))
         .withColumn("begins_at", F.when(is_new, F.col("opened_at")))
         .withColumn("opened_at", F.max("begins_at").over(so_far(in_order)))
         .groupBy("nodo", "opened_at")
-        .agg(F.max("closed_at").alias("closed_at"), F.sum("tickets").alias("tickets"))
-    )
-
-
-def _openings(tickets: DataFrame) -> DataFrame:
-    return (
-        tickets.where("nodo IS NOT NULL AND closed_at > opened_at")
-        .groupBy("nodo", floor_time("opened_at", HOUR).alias("hour"))
-        .agg(
-            F.min("opened_at").alias("opened_at"), F.max("closed_at").alias("closed_at"), F.count("*").alias("tickets")
-        )
+        .agg(F.nullif(F.max("closed_at"), instant(_NEVER)).alias("closed_at"), F.sum("tickets").alias("tickets"))
     )

@@ -1,69 +1,106 @@
 """Looking back at operations: which alert rules earn their keep, and how each shift dealt with its incidents."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shiftmetrics.functions.clock import HOUR, MINUTE, floor_time, seconds_between
+from shiftmetrics.functions.clock import HOUR, MINUTE, WEEK_HOURS, add_seconds, floor_time, seconds_between, week_hour
 from shiftmetrics.operators.labels import Specs
+from shiftmetrics.operators.lookup import Lookup
+from shiftmetrics.operators.ordered import so_far
 from shiftmetrics.operators.rules import Rules
-from shiftmetrics.operators.tickets import merged_incidents, with_incidents
-from shiftmetrics.schemas import UNASSIGNED
+from shiftmetrics.operators.series import readings
+from shiftmetrics.operators.tickets import lasting_while_open, merged_incidents, with_trouble
+from shiftmetrics.plans.alerts.thresholds import find_episodes
 from shiftmetrics.sources.tables import DataFolder
+from shiftmetrics.workspace import materialize
+
+_WATCHED_HOUR = ["rule_id", "nodo", "hour"]
 
 
 def rate_rules(
     samples: DataFrame, specs: Specs, threshold_rules: DataFrame, tickets: DataFrame, least_precision: float = 0.5
 ) -> DataFrame:
-    """Rate each rule by the node hours it watched, taking the tickets as the truth. ``hits`` plays no part.
+    """Rate each rule by the alerts it would have raised, taking the tickets, open ones included, as the truth.
 
-    ``precision`` is the share of its breaching hours that lay in an incident, and ``recall`` the share of the
-    incident hours in which it was breached. The ``rating`` is unused, quiet, noisy or useful.
+    An alert is an episode: at least the rule's ``hits`` breaches in a row. ``precision`` is the share of ``episodes``
+    that touch a clock hour of a ticket of their node. ``recall`` is the share of such ``incident_hours``, among the
+    node hours that the rule watched, that an episode touched. The ``rating`` is unused, quiet, noisy or useful.
     """
-    node_hours = (
-        Rules(threshold_rules)
-        .check(specs.with_group(samples))
-        .groupBy("nodo", floor_time("ts", HOUR).alias("hour"), "rule_id")
-        .agg(F.bool_or("breach").alias("breach"))
-    )
-    breach, incident = F.col("breach"), F.col("incident")
+    series, rules = materialize(readings(samples)), Rules(threshold_rules)
+    episodes = materialize(find_episodes(series, specs, rules).select("rule_id", "nodo", "first_ts", "last_ts"))
+    watched = rules.check(specs.with_group(series)).select("rule_id", "nodo", floor_time("ts", HOUR).alias("hour"))
+    watched = materialize(with_trouble(watched.distinct(), lasting_while_open(tickets)))
     rating = (
         F.when(F.col("watched_hours") == 0, "unused")
-        .when(F.col("breach_hours") == 0, "quiet")
+        .when(F.col("episodes") == 0, "quiet")
         .when(F.col("precision") < least_precision, "noisy")
         .otherwise("useful")
     )
     return (
-        with_incidents(node_hours, tickets)
-        .unionByName(threshold_rules.select("rule_id"), allowMissingColumns=True)
+        threshold_rules.select("rule_id")
+        .join(_recall(episodes, watched), "rule_id", "left")
+        .join(_precision(episodes, watched), "rule_id", "left")
+        .fillna(0, ["watched_hours", "incident_hours", "episodes"])
+        .withColumn("rating", rating)
+    )
+
+
+def _precision(episodes: DataFrame, watched: DataFrame) -> DataFrame:
+    at_end = episodes.withColumn("hour", floor_time("last_ts", HOUR)).join(watched.hint("merge"), _WATCHED_HOUR)
+    justified = F.count_if(F.col("troubled_until") > floor_time("first_ts", HOUR))
+    return at_end.groupBy("rule_id").agg(F.count("*").alias("episodes"), (justified / F.count("*")).alias("precision"))
+
+
+def _recall(episodes: DataFrame, watched: DataFrame) -> DataFrame:
+    begun = episodes.groupBy("rule_id", "nodo", floor_time("first_ts", HOUR).alias("hour"))
+    alerting_until = F.max("last_ts").over(so_far(Window.partitionBy("rule_id", "nodo").orderBy("hour")))
+    incident = F.col("troubled_until") > F.col("hour")
+    return (
+        watched.join(begun.agg(F.max("last_ts").alias("last_ts")).hint("merge"), _WATCHED_HOUR, "left")
+        .withColumn("alerting", alerting_until >= F.col("hour"))
         .groupBy("rule_id")
         .agg(
-            F.count("hour").alias("watched_hours"),
-            F.count_if(breach).alias("breach_hours"),
+            F.count("*").alias("watched_hours"),
             F.count_if(incident).alias("incident_hours"),
-            F.try_divide(F.count_if(breach & incident), F.count_if(breach)).alias("precision"),
-            F.try_divide(F.count_if(breach & incident), F.count_if(incident)).alias("recall"),
+            F.try_divide(F.count_if(incident & F.col("alerting")), F.count_if(incident)).alias("recall"),
         )
-        .withColumn("rating", rating)
     )
 
 
 def summarise_responses(tickets: DataFrame, specs: Specs) -> DataFrame:
-    """Per shift on duty when they began, and per group: the closed incidents and how long they took.
+    """Per shift on duty when they began, and per group: the incidents, and how long the closed ones took.
 
-    An incident was ``handed_over`` if that shift wasn't on duty when it was closed.
+    An incident was ``handed_over`` if it outlasted that turn of the shift. One that is ``still_open`` has lasted until
+    the latest time that any ticket names.
     """
-    incidents = specs.with_shifts(specs.label(merged_incidents(tickets), at="opened_at"), at="closed_at")
-    still_on_duty = F.when(F.size("turnos") == 0, F.array(F.lit(UNASSIGNED))).otherwise(F.col("turnos"))
+    latest = tickets.agg(F.max(F.unix_micros(F.greatest("opened_at", "closed_at")))).first()[0] or 0
+    incidents = specs.label(merged_incidents(tickets), at="opened_at").withColumn("week_hour", week_hour("opened_at"))
+    turn_end = add_seconds(floor_time("opened_at", HOUR), F.col("hours_left") * HOUR)
     minutes = seconds_between("opened_at", "closed_at") / MINUTE
-    return incidents.groupBy("turno", "grupo").agg(
-        F.count("*").alias("incidents"),
-        F.sum("tickets").alias("tickets"),
-        F.count_if(~F.array_contains(still_on_duty, F.col("turno"))).alias("handed_over"),
-        F.avg(minutes).alias("mean_minutes"),
-        F.max(minutes).alias("longest_minutes"),
+    return (
+        _hours_left(tickets.sparkSession, specs)
+        .attach(incidents)
+        .groupBy("turno", "grupo")
+        .agg(
+            F.count("*").alias("incidents"),
+            F.sum("tickets").alias("tickets"),
+            F.count_if(F.col("closed_at").isNull()).alias("still_open"),
+            F.count_if(F.coalesce("closed_at", F.timestamp_micros(F.lit(latest))) > turn_end).alias("handed_over"),
+            F.avg(minutes).alias("mean_minutes"),
+            F.max(minutes).alias("longest_minutes"),
+        )
     )
 
 
+def _hours_left(spark: SparkSession, specs: Specs) -> Lookup:
+    """For each shift and week hour on duty, the hours until its turn ends; null for a shift that never does."""
+    week = spark.range(WEEK_HOURS).select(F.timestamp_seconds(F.col("id") * HOUR).alias("hour"))
+    shifts = specs.per_shift(week, at="hour").groupBy("turno").agg(F.collect_set(week_hour("hour")).alias("duty"))
+    off_duty = f"filter(sequence(1, {WEEK_HOURS}), n -> NOT array_contains(duty, (week_hour + n) % {WEEK_HOURS}))"
+    hours = shifts.withColumn("week_hour", F.explode("duty")).withColumn("hours_left", F.array_min(F.expr(off_duty)))
+    return Lookup.of(hours.drop("duty"), "turno", "week_hour")
+
+
 def alert_rule_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each alert rule against the filed tickets, to find rules that match nothing or cry wolf."""
     data = DataFolder(spark, data_dir)
