@@ -11,6 +11,7 @@ from shiftmetrics.cli import batch, named, serving, streams
 from shiftmetrics.cli.arguments import UsageError, add_pairs
 from shiftmetrics.plans.specs.shifts import InvalidShiftError
 from shiftmetrics.session import build_session
+from shiftmetrics.stores.table import FlatFolderError
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -37,5 +38,5 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("shiftmetrics").setLevel(logging.INFO)
     try:
         args.run(spark or build_session(dict(args.conf)), args)
-    except (UsageError, InvalidShiftError) as error:
+    except (UsageError, InvalidShiftError, FlatFolderError) as error:
         parser.exit(2, f"{parser.prog}: error: {error}\n")

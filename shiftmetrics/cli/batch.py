@@ -24,6 +24,7 @@ from shiftmetrics.plans.batch import repair
 from shiftmetrics.plans.batch.late import merge_late_samples
 from shiftmetrics.plans.batch.nightly import UTC, earliest_arrival, run_backfill, run_nightly
 from shiftmetrics.plans.batch.recovery import rebuild_days
+from shiftmetrics.plans.batch.takeover import import_flat_view
 from shiftmetrics.plans.ingest.archive import archive_samples, quarantine_bad_lines, read_archive
 from shiftmetrics.plans.serving.upkeep import SpeedViewCopy, compact_speed_rows
 from shiftmetrics.stores.views import BatchView, SpeedView
@@ -58,6 +59,13 @@ def merge_late(spark: SparkSession, args: Namespace) -> None:
     log.info("changed %d rows", merge_late_samples(metric_history(spark, args), load_specs(spark, args), view).count())
 
 
+def import_view(spark: SparkSession, args: Namespace) -> None:
+    """Copy a flat batch view, with min and max as numbers or text, into one that the nightly job can continue."""
+    old_rows = spark.read.parquet(existing(spark, args.old_view))
+    report = import_flat_view(old_rows, BatchView(spark, args.view), args.set_aside)
+    log.info("imported %d rows, set aside %d; %d have min above max; %d belong to days already rebuilt", *report)
+
+
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Copy a batch view that reruns appended to, leaving one row per key."""
     repair.compact(BatchView(spark, existing(spark, args.view)), args.output, args.set_aside)
@@ -69,14 +77,15 @@ def relabel(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact_speed(spark: SparkSession, args: Namespace) -> None:
-    """Copy the speed view into few sorted files, without repeated rows."""
-    compact_speed_rows(SpeedView(spark, existing(spark, args.speed_view)).rows(), args.output)
+    """Copy the speed view into few sorted files; this also takes over a flat one."""
+    stored = SpeedView(spark, existing(spark, args.speed_view)).read()
+    compact_speed_rows(stored, args.output, drop_repeats=args.drop_repeats)
 
 
 def expire(spark: SparkSession, args: Namespace) -> None:
     """Copy the speed view without the samples that the batch view covers."""
     batch_rows = BatchView(spark, existing(spark, args.view)).rows()
-    copy = SpeedViewCopy(SpeedView(spark, existing(spark, args.speed_view)).rows(), args.output)
+    copy = SpeedViewCopy(SpeedView(spark, existing(spark, args.speed_view)).read(), args.output)
     log.info("removed %d rows, kept %d in %s", *copy.expire(batch_rows), copy.path)
 
 
@@ -99,6 +108,7 @@ _ARCHIVE = path("--archive", "the archive of samples")
 _DAYS = [argument(name, type=date.fromisoformat, help="yyyy-MM-dd, included") for name in ("first_day", "last_day")]
 _ONLY_DAYS = argument("--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="spare all others")
 _NEW_VIEW = path("--output", "where the new view goes; must not exist")
+_DROP_REPEATS = argument("--drop-repeats", action="store_true", help="merge equal rows that an older job replayed")
 _NIGHTLY_ARGUMENTS = (
     argument("--run-time", type=datetime.fromisoformat, metavar="TIME", help="run as of this time (default: now)"),
     argument("--zone", type=_zone, default=UTC, help="the clock that hours, shifts and the run time follow"),
@@ -111,9 +121,10 @@ COMMANDS = (
     Command(backfill, [add_metric_history, add_specs, _VIEW, _ONLY_DAYS]),
     Command(rebuild, [*_DAYS, _ARCHIVE, add_specs, _VIEW]),
     Command(merge_late, [add_metric_history, add_specs, _VIEW]),
+    Command(import_view, [path("--old-view", "the flat folder"), _VIEW, path("--set-aside", "where bad rows go")]),
     Command(compact, [_VIEW, _NEW_VIEW, path("--set-aside", "where rows without an hour label go")]),
     Command(relabel, [_VIEW, add_specs, _NEW_VIEW]),
-    Command(compact_speed, [_SPEED_VIEW, _NEW_VIEW]),
+    Command(compact_speed, [_SPEED_VIEW, _NEW_VIEW, _DROP_REPEATS]),
     Command(expire, [_VIEW, _SPEED_VIEW, path("--output", "where to make the copy")]),
     Command(archive, [add_metric_history, _ARCHIVE, path("--quarantine", "the bad lines")]),
 )

@@ -19,6 +19,7 @@ _READERS = {
     bool: {"true": True, "false": False}.__getitem__,
     date: date.fromisoformat,
     datetime: datetime.fromisoformat,
+    datetime | None: datetime.fromisoformat,
     Sequence[datetime]: lambda text: [datetime.fromisoformat(item) for item in text.split(",")],
 }
 

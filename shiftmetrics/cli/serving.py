@@ -39,8 +39,7 @@ def lookup_speed(spark: SparkSession, args: Namespace) -> None:
         rows = SpeedView(spark, existing(spark, args.view)).lookup(args.node, args.minute)
     else:
         rows = rows_of_minute(connector_store(args).read(spark), args.node, args.minute)
-    print_rows(rows)
-    print(describe_minute(args.minute, rows))
+    print(describe_minute(args.minute, print_rows(rows)))
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:

@@ -21,26 +21,19 @@ from shiftmetrics.cli.arguments import (
 from shiftmetrics.operators.rules import Rules
 from shiftmetrics.schemas import THRESHOLD_RULES
 from shiftmetrics.stores.console import print_batch
+from shiftmetrics.stores.table import refuse_flat_folder
 from shiftmetrics.stores.views import SpeedView
 from shiftmetrics.streaming.alerts import AlertLog
 from shiftmetrics.streaming.boards import LatestValueBoard, NodeGroupBoard
-from shiftmetrics.streaming.runner import Schedule
+from shiftmetrics.streaming.runner import BatchHandler, Schedule
 from shiftmetrics.streaming.sessions import NodeSessions
-from shiftmetrics.streaming.speed import KeyedSpeedView, RefreshingSpeedView, start_speed_view
+from shiftmetrics.streaming.speed import KeyedSpeedView, start_refreshing_speed_view, start_speed_view
 from shiftmetrics.streaming.summaries import LiveHourlyView, MemoryShare, SlidingGroupLoad
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Label samples as they arrive and append them to the speed view."""
-    sinks = []
-    if args.view:
-        sinks.append(SpeedView(spark, args.view).write_batch)
-    if args.store_format:
-        sinks.append(connector_store(args).write_batch)
-    if args.console:
-        sinks.append(print_batch)
-    if not sinks:
-        raise UsageError("give at least one of --view, --store-format and --console")
+    sinks = _speed_sinks(spark, args)
     start_speed_view(_metrics(spark, args), load_specs(spark, args), sinks, _schedule(args)).awaitTermination()
 
 
@@ -51,9 +44,9 @@ def stream_keyed(spark: SparkSession, args: Namespace) -> None:
 
 
 def stream_refreshing(spark: SparkSession, args: Namespace) -> None:
-    """Keep a speed view that takes in new groups and shifts while it runs."""
-    view = RefreshingSpeedView(spark, args.table)
-    view.start(_metrics(spark, args), spec_topic(args), _schedule(args)).awaitTermination()
+    """Like stream, and take in new groups and shifts while running."""
+    sinks = _speed_sinks(spark, args)
+    start_refreshing_speed_view(_metrics(spark, args), spec_topic(args), sinks, _schedule(args)).awaitTermination()
 
 
 def stream_hourly(spark: SparkSession, args: Namespace) -> None:
@@ -93,8 +86,22 @@ def stream_groups(spark: SparkSession, args: Namespace) -> None:
 def stream_alerts(spark: SparkSession, args: Namespace) -> None:
     """Raise and clear alerts."""
     rules = Rules(spark.read.schema(THRESHOLD_RULES).parquet(args.rules))
-    alerts = AlertLog(spark, args.table)
-    alerts.start(_metrics(spark, args), load_specs(spark, args), rules, _schedule(args)).awaitTermination()
+    alerts, metrics, specs = AlertLog(spark, args.table), _metrics(spark, args), load_specs(spark, args)
+    alerts.start(metrics, specs, rules, _schedule(args), range(args.partitions), args.max_wait).awaitTermination()
+
+
+def _speed_sinks(spark: SparkSession, args: Namespace) -> list[BatchHandler]:
+    sinks = []
+    if args.view:
+        refuse_flat_folder(spark, args.view)
+        sinks.append(SpeedView(spark, args.view).write_batch)
+    if args.store_format:
+        sinks.append(connector_store(args).write_batch)
+    if args.console:
+        sinks.append(print_batch)
+    if not sinks:
+        raise UsageError("give at least one of --view, --store-format and --console")
+    return sinks
 
 
 def _add_metric_stream(parser: ArgumentParser) -> None:
@@ -124,16 +131,21 @@ _SPEED_SINKS = (
     add_connector,
     argument("--console", action="store_true", help="print every row in full"),
 )
+_ALERTING = (
+    path("--rules", "the threshold rules"),
+    argument("--partitions", type=int, required=True, metavar="N", help="how many the metric topic has"),
+    argument("--max-wait", type=int, metavar="SECONDS", help="don't wait for a partition that is further behind"),
+)
 
 COMMANDS = (
     Command(stream, [_add_metric_stream, add_specs, *_SPEED_SINKS, _add_schedule]),
     Command(stream_keyed, [_add_metric_stream, add_specs, *_INTO_TABLE]),
-    Command(stream_refreshing, [_add_metric_stream, add_spec_topic, *_INTO_TABLE]),
+    Command(stream_refreshing, [_add_metric_stream, add_spec_topic, *_SPEED_SINKS, _add_schedule]),
     Command(stream_hourly, [_add_metric_stream, add_specs, *_INTO_TABLE]),
     Command(stream_latest, [_add_metric_stream, add_specs, *_INTO_TABLE]),
     Command(stream_group_load, [_add_metric_stream, add_specs, *_INTO_TABLE]),
     Command(stream_memory, [_add_metric_stream, *_INTO_TABLE]),
     Command(stream_sessions, [_add_metric_stream, *_INTO_TABLE]),
     Command(stream_groups, [add_spec_topic, *_INTO_TABLE]),
-    Command(stream_alerts, [_add_metric_stream, add_specs, path("--rules", "the threshold rules"), *_INTO_TABLE]),
+    Command(stream_alerts, [_add_metric_stream, add_specs, *_ALERTING, *_INTO_TABLE]),
 )

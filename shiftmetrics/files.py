@@ -11,10 +11,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in the file at ``path`` or in all files below it; 0 if there is nothing."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with its scheme, as a catalog records it."""
     system, target = _locate(spark, path)
-    return system.getContentSummary(target).getLength() if system.exists(target) else 0
+    return system.makeQualified(target).toString()
+
+
+def has_data_files(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file, or a folder directly in which lie files that Spark would read."""
+    system, target = _locate(spark, path)
+    found = system.listFiles(target, False) if system.exists(target) else None
+    while found is not None and found.hasNext():
+        if not found.next().getPath().getName().startswith(("_", ".")):
+            return True
+    return False
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
@@ -32,19 +42,23 @@ def touch(spark: SparkSession, path: str) -> None:
 class OwnFolder:
     """A folder with a fresh random name, made in this run. Nothing else is ever deleted by the library."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent}/{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
+        self.name = f"{prefix}{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
         self._system, self._target = _locate(spark, self.path)
 
     def remove(self) -> None:
         """Delete the folder."""
         self._system.delete(self._target, True)
 
-    def remove_entries(self, names: set[str]) -> None:
-        """Delete those of the folder's own entries that have one of the names."""
-        for status in self._system.listStatus(self._target):
-            if status.getPath().getName() in names:
-                self._system.delete(status.getPath(), True)
+    def remove_entries(self, names: set[tuple[str, str]]) -> None:
+        """Delete those entries of the folder's own subfolders that have one of the (subfolder, entry) names."""
+        subfolders = {subfolder for subfolder, _ in names}
+        for outer in self._system.listStatus(self._target):
+            if (subfolder := outer.getPath().getName()) in subfolders:
+                for inner in self._system.listStatus(outer.getPath()):
+                    if (subfolder, inner.getPath().getName()) in names:
+                        self._system.delete(inner.getPath(), True)
 
 
 def _locate(spark: SparkSession, path: str):

@@ -17,13 +17,13 @@ from shiftmetrics.schemas import BATCH_COLUMNS, SERIES, UNASSIGNED
 FULLEST_FIRST = ("count", "avg", "max", "min")
 
 
-def series_hours(samples: DataFrame) -> DataFrame:
-    """Per ``hour`` and series: the four statistics, the number of ``samples`` and their ``last_arrival``.
+def series_hours(samples: DataFrame, *aggregates: Column) -> DataFrame:
+    """Per ``hour`` and series: the statistics, the number of ``samples``, their ``last_arrival`` and any others.
 
     Tasks aggregate before the shuffle, so a series sends one row per task and hour however much it holds.
     """
     return samples.groupBy(floor_time("ts", HOUR).alias("hour"), *SERIES).agg(
-        *statistics_of(), F.count("*").alias("samples"), F.max("msg_time").alias("last_arrival")
+        *statistics_of(), F.count("*").alias("samples"), F.max("msg_time").alias("last_arrival"), *aggregates
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shiftmetrics.functions.clock import window_day
 from shiftmetrics.functions.statistics import combined_statistics
 from shiftmetrics.functions.time_labels import hour_label
-from shiftmetrics.operators.hourly import view_rows
+from shiftmetrics.operators.hourly import fullest_rows, series_hours, view_rows
 from shiftmetrics.operators.labels import Specs
 from shiftmetrics.operators.lines import missed_cutoff, parse_samples
 from shiftmetrics.operators.lookup import Lookup
@@ -25,12 +25,16 @@ def merge_late_samples(metric_messages: DataFrame, specs: Specs, view: BatchView
     topic any more. A sample is lacking if it arrived after the ``last_arrival`` of its series and hour. Hence
     merging twice, or merging what a late nightly run already saw, changes nothing; and hence each merge
     must be given the topic up to some time, not a later part of it before an earlier one.
+
+    An hour that changes gets the rows that a rebuild would give it, under the current groups and shifts.
     """
     view.finish_interrupted_merge()
     stored, lacking = _compare_with_view(parse_samples(metric_messages).where(missed_cutoff()), view)
-    merged = materialize(
-        stored.unionByName(view_rows(lacking, specs), allowMissingColumns=True)
-        .groupBy("window_day", *VIEW_KEY)
+    # Each shift's row of an hour has the same statistics, so one stands for all.
+    hours = (
+        fullest_rows(stored, ties_by=["last_arrival"])
+        .unionByName(series_hours(lacking), allowMissingColumns=True)
+        .groupBy("hour", *SERIES)
         .agg(
             F.when(F.bool_or(F.col("samples").isNull()), "update").otherwise("insert").alias("action"),
             F.sum("samples").alias("late_samples"),
@@ -38,8 +42,10 @@ def merge_late_samples(metric_messages: DataFrame, specs: Specs, view: BatchView
             F.max("last_arrival").alias("last_arrival"),
         )
         .where(F.col("late_samples") > 0)
+        .withColumns({"fecha": hour_label("hour"), "window_day": window_day("hour")})
     )
-    changed = Lookup.of(merged.select(*VIEW_KEY), *VIEW_KEY, salts=1)
+    merged = materialize(specs.label(hours, at="hour"))
+    changed = Lookup.of(merged.select(*_SERIES_HOUR), *_SERIES_HOUR, salts=1)
     view.merge(merged, lambda days, changes: changed.attach(days, "left_anti").unionByName(changes))
     return merged.select(*VIEW_KEY, "action", "late_samples", *STATISTICS)
 

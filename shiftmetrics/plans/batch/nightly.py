@@ -72,7 +72,7 @@ def run_nightly(
 ) -> date:
     """Rebuild the last closed window day in ``view``, keep all other days, and return that day's date."""
     day = closed_day(run_time, zone)
-    view.replace_partitions(summarise_day(metric_messages, specs, day, zone, strict=strict))
+    view.replace_partitions(view.clustered(summarise_day(metric_messages, specs, day, zone, strict=strict)))
     return day.start.date()
 
 
@@ -81,7 +81,7 @@ def run_backfill(metric_messages: DataFrame, specs: Specs, view: BatchView, days
 
     A single sample from a wrong clock is enough to replace a day, so give ``days`` if the view has older history.
     """
-    view.replace_partitions(view_rows(parse_samples(metric_messages, period=days), specs))
+    view.replace_partitions(view.clustered(view_rows(parse_samples(metric_messages, period=days), specs)))
 
 
 def batch_view_daily(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:

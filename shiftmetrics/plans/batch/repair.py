@@ -22,7 +22,7 @@ def compact(view: BatchView, destination: str, set_aside: str) -> DataFrame:
     """
     stored = view.read()
     best = fullest_rows(stored, also_by=["turno", "grupo"], ties_by=["last_arrival"])
-    compacted = _write_new_view(best, destination, f"{BATCH_ROWS}, copies bigint")
+    compacted = write_new_view(best, destination, f"{BATCH_ROWS}, copies bigint")
     stored.where(read_hour_label("fecha").isNull()).select(*BATCH_COLUMNS).write.parquet(set_aside)
     return compacted
 
@@ -30,7 +30,7 @@ def compact(view: BatchView, destination: str, set_aside: str) -> DataFrame:
 def relabel(view: BatchView, specs: Specs, destination: str) -> DataFrame:
     """Write each stored series and hour under today's shifts and groups to a new view, and return it."""
     hours = fullest_rows(view.read(), ties_by=["last_arrival"])
-    return _write_new_view(specs.label(hours, at="hour"), destination, BATCH_ROWS).select(*BATCH_COLUMNS)
+    return write_new_view(specs.label(hours, at="hour"), destination, BATCH_ROWS).select(*BATCH_COLUMNS)
 
 
 def audit_days(stored: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def audit_days(stored: DataFrame) -> DataFrame:
     return all_days.join(per_day, "window_day", "left").fillna(0).withColumn("status", status)
 
 
-def _write_new_view(hours: DataFrame, destination: str, schema: str) -> DataFrame:
+def write_new_view(hours: DataFrame, destination: str, schema: str) -> DataFrame:
     """Write rows that have an ``hour`` in the layout of ``BatchView``, so that runs and merges can continue there."""
     schema = f"window_day date, {schema}, last_arrival timestamp"
     table = PartitionedTable(hours.sparkSession, destination, schema, ["window_day"], sort_by=["nodo", "fecha"])

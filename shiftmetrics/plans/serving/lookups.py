@@ -10,6 +10,7 @@ from shiftmetrics.functions.time_labels import read_minute_label
 from shiftmetrics.operators.lookup import Lookup
 from shiftmetrics.sources.tables import DataFolder
 from shiftmetrics.stores.views import minute_period
+from shiftmetrics.workspace import materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -17,10 +18,10 @@ DEFAULT_NODE = "puerta00"
 DEFAULT_TIME = "2025-10-20T22:00"
 
 
-def describe_minute(minute: str, rows: DataFrame) -> str:
+def describe_minute(minute: str, rows: int) -> str:
     """Say which range of epoch milliseconds a speed lookup covered and how many ``rows`` it found."""
     from_ms, to_ms = (epoch_seconds(bound) * 1000 for bound in minute_period(minute))
-    return f"from_ms={from_ms} to_ms={to_ms} rows={rows.count()}"
+    return f"from_ms={from_ms} to_ms={to_ms} rows={rows}"
 
 
 def answer_batch_requests(requests: DataFrame, batch_rows: DataFrame) -> DataFrame:
@@ -63,7 +64,9 @@ def speed_view_lookup(
 ) -> DataFrame:
     """Serve the stored samples of one node for one minute, exactly as stored, and log how many there are."""
     rows = DataFolder(spark, data_dir).speed_view().lookup(node, minute)
-    log.info(describe_minute(minute, rows))
+    if log.isEnabledFor(logging.INFO):
+        rows, measured = materialize_measured(rows, found=F.count("*"))
+        log.info(describe_minute(minute, measured["found"]))
     return rows
 
 

@@ -1 +1 @@
-SELECT DISTINCT fecha, turno, grupo, nodo, indicador, valor FROM speed_rows
+SELECT fecha, turno, grupo, nodo, indicador, valor FROM speed_rows

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftmetrics.files import qualified
 from shiftmetrics.functions.time_labels import register_sql_functions, weekday_name
 from shiftmetrics.schemas import BATCH_ROWS
 from shiftmetrics.sources.tables import DataFolder
@@ -39,6 +40,9 @@ def register_batch_view(spark: SparkSession, path: str, name: str, *, persistent
         return
     if not spark.catalog.tableExists(name):
         spark.catalog.createTable(name, path, source="parquet")
+    details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", args={"name": name})
+    if details.where((F.col("col_name") == "Location") & (F.col("data_type") == qualified(spark, path))).isEmpty():
+        raise ValueError(f"{name} already names something other than the view at {path}; drop it or choose another")
     if any(column.isPartition for column in spark.catalog.listColumns(name)):
         spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)

@@ -1,13 +1,14 @@
 """Looking after the speed view: merging its many small files, expiring its old rows and finding its outages."""
 
 import logging
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftmetrics.files import OwnFolder
-from shiftmetrics.functions.clock import HOUR, floor_time, window_day
+from shiftmetrics.functions.clock import HOUR, floor_time, instant
 from shiftmetrics.functions.time_labels import hour_label
 from shiftmetrics.operators.hourly import with_hour
 from shiftmetrics.operators.lookup import Lookup
@@ -19,25 +20,31 @@ from shiftmetrics.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
+_COPIED = "copied"
 
-def compact_speed_rows(speed_rows: DataFrame, destination: str) -> SpeedView:
-    """Write each distinct row once to a new speed view, in few files per day, sorted by node and time.
 
-    A stream leaves a folder per micro-batch, and an older job repeated its rows whenever it replayed one.
+def compact_speed_rows(speed_rows: DataFrame, destination: str, *, drop_repeats: bool = False) -> SpeedView:
+    """Copy speed rows to a new view with few files per hour, instead of a folder per micro-batch.
+
+    ``drop_repeats`` is for the stores of older jobs, which repeated their rows whenever they replayed a batch. As those
+    rows don't say which message they came from, it also merges the lines that really were sent twice.
     """
-    view = SpeedView(speed_rows.sparkSession, destination, sort_by=["nodo", "fecha"])
-    distinct = speed_rows.distinct().withColumn("window_day", window_day("fecha"))
-    view.create(view.clustered(distinct).withColumn("batch", F.lit("compacted")))
+    view = SpeedView(speed_rows.sparkSession, destination)
+    placed = view.placed(speed_rows, "compacted")
+    view.create(view.clustered(placed.distinct() if drop_repeats else placed))
     return view
 
 
-def find_outages(speed_rows: DataFrame, longer_than: int = HOUR) -> DataFrame:
+def find_outages(speed_rows: DataFrame, longer_than: int = HOUR, until: datetime | None = None) -> DataFrame:
     """The times when the view got nothing from a whole group for more than ``longer_than`` seconds.
 
-    An outage of one group points to its network or power; one of all groups to the real-time job itself.
+    An outage of one group points to its network or power; one of all groups to the real-time job itself. One that
+    lasts ``until`` the end has no ``resumed_at``. By default the end is the view's latest time; give it if a clock
+    may run far ahead.
     """
     grouped = speed_rows.fillna({"grupo": UNASSIGNED}).withColumnRenamed("fecha", "ts")
-    return pauses(grouped, ["grupo"], longer_than)
+    end = instant(until) if until else F.timestamp_micros(F.lit(grouped.agg(F.max(F.unix_micros("ts"))).first()[0] or 0))
+    return pauses(grouped.where(F.col("ts") <= end), ["grupo"], longer_than, until=end)
 
 
 class Expiry(NamedTuple):
@@ -58,7 +65,7 @@ class SpeedViewCopy:
         self._folder = OwnFolder(spark, parent)
         self.path = self._folder.path
         self._view = SpeedView(spark, self.path)
-        self._view.write_batch(speed_rows, "copied")
+        self._view.write_batch(speed_rows, _COPIED)
 
     def rows(self) -> DataFrame:
         """What the copy holds now."""
@@ -67,31 +74,34 @@ class SpeedViewCopy:
     def expire(self, batch_rows: DataFrame) -> Expiry:
         """Delete the rows whose series and hour the batch view covers.
 
-        Days covered in full are dropped, days covered in part are rewritten, and the others aren't touched.
+        Hours covered in full are dropped, hours covered in part are rewritten, and the others aren't touched.
         """
         stored = self._view.read().withColumn("hour", floor_time("fecha", HOUR))
         first, last = stored.select("hour").distinct().agg(F.min(hour_label("hour")), F.max(hour_label("hour"))).first()
         hours = with_hour(batch_rows.where(F.col("fecha").between(first, last))).select(*SERIES, "hour").distinct()
         marked = Lookup.of(hours.withColumn("covered", F.lit(True)), *SERIES, "hour", salts=1).attach(stored)
 
-        day, survives = F.col("window_day").cast("string"), F.col("covered").isNull()
-        by_day = marked.groupBy(day.alias("day"))
-        days = by_day.agg(F.count("covered").alias("removed"), F.count_if(survives).alias("kept")).collect()
-        partly_covered = [row.day for row in days if row.removed and row.kept]
+        folder = F.format_string("window_day=%s/clock_hour=%d", F.col("window_day").cast("string"), "clock_hour")
+        survives, by_hour = F.col("covered").isNull(), marked.groupBy(folder.alias("folder"))
+        counts = by_hour.agg(F.count("covered").alias("removed"), F.count_if(survives).alias("kept")).collect()
+        partly_covered = [row.folder for row in counts if row.removed and row.kept]
         if partly_covered:
-            self._view.replace_partitions(marked.where(day.isin(partly_covered) & survives))
-        self._folder.remove_entries({f"window_day={row.day}" for row in days if not row.kept})
-        return Expiry(sum(row.removed for row in days), sum(row.kept for row in days))
+            self._view.write_batch(marked.where(folder.isin(partly_covered) & survives), _COPIED)
+        self._folder.remove_entries({tuple(row.folder.split("/")) for row in counts if not row.kept})
+        return Expiry(sum(row.removed for row in counts), sum(row.kept for row in counts))
 
 
-def speed_view_compact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the stored speed view without repeated rows, in files laid out for lookups."""
-    return compact_speed_rows(DataFolder(spark, data_dir).read("speed_store"), new_folder(spark, "speed-view")).rows()
+def speed_view_compact(spark: SparkSession, data_dir: str, drop_repeats: bool = False) -> DataFrame:
+    """Rewrite the stored speed view, row for row, in few files laid out for lookups."""
+    stored = DataFolder(spark, data_dir).read("speed_store")
+    return compact_speed_rows(stored, new_folder(spark, "speed-view"), drop_repeats=drop_repeats).rows()
 
 
-def speed_view_outages(spark: SparkSession, data_dir: str, longer_than: int = HOUR) -> DataFrame:
+def speed_view_outages(
+    spark: SparkSession, data_dir: str, longer_than: int = HOUR, until: datetime | None = None
+) -> DataFrame:
     """Find the times for which the speed view lacks whole groups, so that lookups there aren't trusted."""
-    return find_outages(DataFolder(spark, data_dir).read("speed_store"), longer_than)
+    return find_outages(DataFolder(spark, data_dir).read("speed_store"), longer_than, until)
 
 
 def speed_view_expire(spark: SparkSession, data_dir: str) -> DataFrame:

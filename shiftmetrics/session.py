@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike Spark's default, this encoding has row-group statistics, which time lookups skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Metric lines compress so well that far less than the default 4 MB of a file is worth a task.
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.enabled": "true",
     # Streams run for months and checkpoint intermediate results in every micro-batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

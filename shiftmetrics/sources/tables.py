@@ -14,6 +14,7 @@ from shiftmetrics.stores.views import BatchView, SpeedView
 
 TABLES = {
     "metric_messages": schemas.MESSAGES,
+    "remote_messages": schemas.MESSAGES,
     "spec_messages": schemas.MESSAGES,
     "batch_store": schemas.BATCH_ROWS,
     "speed_store": schemas.SPEED_ROWS,

@@ -8,14 +8,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftmetrics import files, schemas
+from shiftmetrics import schemas
 from shiftmetrics.functions.clock import epoch_seconds, instant
 
 KAFKA_SCHEME = "kafka://"
 # A broker partition with more records than this is read by several tasks, so one busy sender can't stall a job.
 RECORDS_PER_TASK = 2_000_000
-# Spark gives a task at least 4 MB of a file. Lines compress so well that this much is already worth one.
-DUMP_BYTES_PER_TASK = 512 * 1024
 
 
 @dataclass(frozen=True)
@@ -59,25 +57,14 @@ class ParquetTopic:
     def read(self, spark: SparkSession, since: datetime | None = None) -> DataFrame:
         """All messages in the dump, or those appended from ``since`` on."""
         messages = spark.read.schema(schemas.MESSAGES).options(**self.options).parquet(self.path)
-        return self._on_all_cores(_appended_since(messages, since))
+        return _appended_since(messages, since)
 
     def stream(self, spark: SparkSession, *, from_start: bool = True) -> DataFrame:
         """The messages of the files present, then of those that arrive. A dump is always read from its start."""
         # A file stream refuses the path of a single file, but takes a pattern that matches only it.
         folder, name = posixpath.split(self.path.rstrip("/"))
         pattern = posixpath.join(folder, f"{{{name}}}") if name.endswith(".parquet") else self.path
-        return self._on_all_cores(spark.readStream.schema(schemas.MESSAGES).options(**self.options).parquet(pattern))
-
-    def _on_all_cores(self, messages: DataFrame) -> DataFrame:
-        """Share out a dump of a few megabytes, whose scan would leave most cores idle. Others aren't shuffled.
-
-        Neighbouring offsets stay together, so that tasks can still sum up a series' samples before a shuffle.
-        """
-        spark = messages.sparkSession
-        tasks, cores = files.size(spark, self.path) // DUMP_BYTES_PER_TASK, spark.sparkContext.defaultParallelism
-        if not 4 <= tasks < 4 * cores:
-            return messages
-        return messages.repartition(min(tasks, cores), "msg_partition", F.shiftright("msg_offset", 11))
+        return spark.readStream.schema(schemas.MESSAGES).options(**self.options).parquet(pattern)
 
 
 Topic = KafkaTopic | ParquetTopic

@@ -4,19 +4,40 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shiftmetrics.schemas import MESSAGE_ID, SPEED_COLUMNS, SPEED_ROWS
+from shiftmetrics.stores.table import refuse_flat_folder
+
+# No part of the key is ever null. A line that was sent twice has two offsets, and so keeps both rows.
+DELIVERY_KEY = (*MESSAGE_ID, "shift_key")
+DELIVERED_COLUMNS = (*DELIVERY_KEY, *SPEED_COLUMNS)
+
+_DELIVERED_ROWS = f"msg_partition bigint, msg_offset bigint, shift_key string, {SPEED_ROWS}"
+_FILE_FORMATS = ("avro", "csv", "json", "orc", "parquet", "xml")
 
 
 @dataclass(frozen=True)
 class ConnectorStore:
-    """A table behind any Spark data source, such as Cassandra. The caller supplies every connection option."""
+    """A table behind any Spark data source, such as Cassandra. The caller supplies every connection option.
+
+    Give the table ``DELIVERY_KEY`` as its primary key. File formats have no keys, and get a folder per micro-batch.
+    """
 
     format: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's rows."""
-        return spark.read.load(format=self.format, **self.options)
+        schema = _DELIVERED_ROWS if self.format.lower() in _FILE_FORMATS else None
+        return spark.read.load(format=self.format, schema=schema, **self.options)
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
-        """Append a micro-batch. One replayed after a failure is sent again: a keyed store absorbs it."""
-        rows.write.save(format=self.format, mode="append", **self.options)
+        """Deliver a micro-batch of speed rows. One replayed after a failure overwrites itself and adds nothing."""
+        keyed = rows.withColumn("shift_key", F.coalesce("turno", F.lit(""))).select(*DELIVERED_COLUMNS)
+        if self.format.lower() in _FILE_FORMATS:
+            refuse_flat_folder(rows.sparkSession, self.options["path"])
+            writer = keyed.withColumn("batch", F.lit(batch)).write.partitionBy("batch").mode("overwrite")
+            writer.options(**self.options).option("partitionOverwriteMode", "dynamic").save(format=self.format)
+        else:
+            keyed.write.save(format=self.format, mode="append", **self.options)

@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def print_rows(rows: DataFrame) -> None:
-    """Print every row in full, as a line of JSON. Only one partition is fetched at a time."""
+def print_rows(rows: DataFrame) -> int:
+    """Print every row in full, as a line of JSON, and return their number. Only one partition is fetched at a time."""
     as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false", "timeZone": "UTC"})
+    printed = 0
     for (line,) in rows.select(as_json).toLocalIterator():
         print(line)
+        printed += 1
+    return printed
 
 
 def print_batch(rows: DataFrame, batch: str) -> None:

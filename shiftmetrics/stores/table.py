@@ -1,5 +1,6 @@
 """A partitioned Parquet folder that jobs can write to again, after a failure or on purpose, without harm."""
 
+import posixpath
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -9,8 +10,15 @@ from pyspark.sql.types import StructType
 from shiftmetrics import files
 from shiftmetrics.workspace import materialize_measured
 
-# Stored with the rows of a merged partition and hidden from readers: the change that wrote them.
-_CHANGE = "last_change"
+
+class FlatFolderError(ValueError):
+    """A job was pointed at a folder of unpartitioned files, which Spark ignores once it has partitions."""
+
+
+def refuse_flat_folder(spark: SparkSession, path: str) -> None:
+    """Raise ``FlatFolderError`` if writing partitions to ``path`` would hide rows that are stored there."""
+    if files.has_data_files(spark, path):
+        raise FlatFolderError(f"{path} holds unpartitioned files; copy them with import-view or compact-speed first")
 
 
 class PartitionedTable:
@@ -25,8 +33,8 @@ class PartitionedTable:
     ):
         self.spark = spark
         self.path = path
-        self._stored_schema = StructType.fromDDL(f"{schema}, {_CHANGE} string")
-        self.columns = self._stored_schema.names[:-1]
+        self._stored_schema = StructType.fromDDL(schema)
+        self.columns = self._stored_schema.names
         self.partition_by = tuple(partition_by)
         self.sort_by = tuple(sort_by)
 
@@ -34,6 +42,10 @@ class PartitionedTable:
         """Whether anything was ever written here."""
         return files.exists(self.spark, self.path)
 
+    def is_flat(self) -> bool:
+        """Whether the rows lie in unpartitioned files, as older jobs left them. Such a table can only be read."""
+        return files.has_data_files(self.spark, self.path)
+
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """All stored rows; none before the first write.
 
@@ -41,6 +53,11 @@ class PartitionedTable:
         """
         return self._scan(self.path, partitions).selectExpr(*self.columns)
 
+    def partitions(self) -> list[str]:
+        """The stored values of the first partition column, as text."""
+        names, prefix = map(posixpath.basename, files.children(self.spark, self.path)), f"{self.partition_by[0]}="
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
     def folder_of(self, partition) -> str:
         """Where the rows with this value of the first partition column lie."""
         return f"{self.path}/{self.partition_by[0]}={partition}"
@@ -59,56 +76,25 @@ class PartitionedTable:
         self._overwrite(rows)
 
     def clustered(self, rows: DataFrame) -> DataFrame:
-        """Gather the rows of each partition, so that it gets few files. Spark splits a large one over tasks."""
-        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "false":
-            # Stateful streams don't adapt their plans and would ignore the hint, so sizes are sampled instead.
-            return rows.repartitionByRange(self.partition_by[0], *self.sort_by)
-        return rows.hint("rebalance", self.partition_by[0])
-
-    def upsert(self, changes: DataFrame, keys: Sequence[str], newest_by: Sequence[str] = ()) -> None:
-        """Insert or update ``changes``, which hold each key once. A key must always fall in the same partition.
+        """Deal rows out in ranges of partition and sort order, so that files don't overlap and a lookup opens few.
 
-        A change replaces the stored row unless that is newer by the ``newest_by`` columns.
+        Spark samples ``rows`` to find the ranges, so they should be stored or come straight from a shuffle.
         """
-        values = [column for column in self.columns if column not in keys]
+        return rows.repartitionByRange(*self.partition_by, *self.sort_by)
 
-        def keep_newest(stored: DataFrame, pending: DataFrame) -> DataFrame:
-            both = stored.withColumn("fresh", F.lit(False)).unionByName(pending.withColumn("fresh", F.lit(True)))
-            newest = F.max_by(F.struct(*values), F.struct(*newest_by, "fresh"))
-            return both.groupBy(*keys).agg(newest.alias("newest")).select(*keys, "newest.*")
-
-        self.merge(changes, keep_newest)
-
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], change_id: str | None = None
-    ) -> None:
-        """Rewrite the partitions that ``changes`` touch as ``combine(their stored rows, changes)``.
-
-        Into a new table the changes are written as they are. If the last merge is repeated under the same
-        ``change_id``, the partitions that already took it are left out, so even sums survive a replay.
-        """
-        changes = changes.select(*self.columns)
-        stamp = F.lit(change_id).cast("string")
-        if not self.exists():
-            self.replace_partitions(self.clustered(changes).withColumn(_CHANGE, stamp))
-            return
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Rewrite the partitions that ``changes`` touch as ``combine(their stored rows, changes)``."""
+        refuse_flat_folder(self.spark, self.path)
         self.finish_interrupted_merge()
-
         (partition,) = self.partition_by
-        changes, measured = materialize_measured(changes, touched=F.collect_set(partition))
-        touched = set(measured["touched"])
-        stored = self._scan(self.path, touched)
-        if change_id is not None:
-            taken = stored.where(F.col(_CHANGE) == change_id).select(partition).distinct()
-            touched -= {row[partition] for row in taken.collect()}
-        if not touched:
+        changes, measured = materialize_measured(changes.select(*self.columns), touched=F.collect_set(partition))
+        if not measured["touched"]:
             return
 
-        affected = F.col(partition).isin(touched)
-        merged = combine(stored.where(affected).select(*self.columns), changes.where(affected))
+        merged = combine(self.read(measured["touched"]), changes)
         # Spark swaps a partition by deleting and then renaming. The staged copy repairs a stop in between.
         staged = files.OwnFolder(self.spark, f"{self.path}/_staged")
-        self.clustered(merged).withColumn(_CHANGE, stamp).write.parquet(staged.path)
+        self.clustered(merged).write.parquet(staged.path)
         files.touch(self.spark, f"{staged.path}/_READY")
         self._publish(staged.path)
         staged.remove()
@@ -135,8 +121,8 @@ class PartitionedTable:
         return self.spark.range(0).select(*nulls)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        columns = [*self.columns, _CHANGE] if _CHANGE in rows.columns else self.columns
-        ordered = rows.select(*columns).sortWithinPartitions(*self.partition_by, *self.sort_by)
+        refuse_flat_folder(self.spark, self.path)
+        ordered = rows.select(*self.columns).sortWithinPartitions(*self.partition_by, *self.sort_by)
         return ordered.write.partitionBy(*self.partition_by)
 
 

@@ -1,19 +1,19 @@
 """The two views that the system serves: hourly statistics (batch) and labelled samples (speed).
 
-Both are written with one partition per window day. Both can also be read from a flat folder of Parquet
+Both are partitioned by window day. Both can also be read, but not written, as a flat folder of Parquet
 files, as older jobs left them; ``window_day`` is then null and lookups rely on row-group statistics alone.
 """
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shiftmetrics import files
-from shiftmetrics.functions.clock import CUTOFF_HOUR, Period, window_day
+from shiftmetrics.functions.clock import CUTOFF_HOUR, Period, hour_of_day, window_day
 from shiftmetrics.functions.time_labels import parse_minute
-from shiftmetrics.schemas import BATCH_COLUMNS, BATCH_ROWS, SPEED_COLUMNS, SPEED_ROWS
+from shiftmetrics.schemas import BATCH_COLUMNS, BATCH_ROWS, MESSAGE_PLACE, SPEED_COLUMNS, SPEED_ROWS
 from shiftmetrics.stores.table import PartitionedTable
 
 
@@ -39,33 +39,40 @@ class BatchView(PartitionedTable):
     def lookup(self, node: str, hour: str) -> DataFrame:
         """The rows stored for exactly this node and hour label, reading only the day they can be in."""
         try:
-            day = _read_day_of(self, parse_minute(hour))
+            days = [_window_day_of(parse_minute(hour))]
         except ValueError:
-            day = self.read()
+            days = []
+        day = self.read(None if self.is_flat() else days)
         return day.where((F.col("nodo") == node) & (F.col("fecha") == hour)).select(*BATCH_COLUMNS)
 
 
 class SpeedView(PartitionedTable):
-    """Every streamed sample with its shift and group, in one folder per window day and micro-batch.
+    """Every streamed sample with its shift, group and message, in a folder per hour and micro-batch, sorted by node."""
 
-    A stream needn't sort them: their order of arrival is close enough to time order for a lookup to skip most.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, row_schema: str = SPEED_ROWS, sort_by: Sequence[str] = ()):
-        schema = f"{row_schema}, window_day date, batch string"
-        super().__init__(spark, path, schema, partition_by=["window_day", "batch"], sort_by=sort_by)
+    def __init__(self, spark: SparkSession, path: str):
+        schema = f"{SPEED_ROWS}, {MESSAGE_PLACE}, window_day date, clock_hour int, batch string"
+        super().__init__(spark, path, schema, ["window_day", "clock_hour", "batch"], sort_by=["nodo", "fecha"])
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
         """Add a micro-batch. Written again, it replaces its own folders and so adds nothing."""
-        self.replace_partitions(rows.withColumns({"window_day": window_day("fecha"), "batch": F.lit(batch)}))
+        # Otherwise every task would leave a tiny file in each hour for which it met a late sample.
+        self.replace_partitions(self.placed(rows, batch).hint("rebalance", "window_day", "clock_hour"))
+
+    def placed(self, rows: DataFrame, batch: str) -> DataFrame:
+        """Add the columns that say where rows are stored. Rows of older jobs get null for their message."""
+        unknown = (field for field in StructType.fromDDL(MESSAGE_PLACE) if field.name not in rows.columns)
+        place = {"window_day": window_day("fecha"), "clock_hour": hour_of_day("fecha"), "batch": F.lit(batch)}
+        return rows.withColumns(place | {field.name: F.lit(None).cast(field.dataType) for field in unknown})
 
     def rows(self) -> DataFrame:
         """The view's rows without bookkeeping columns."""
         return self.read().select(*SPEED_COLUMNS)
 
     def lookup(self, node: str, minute: str) -> DataFrame:
-        """The rows stored for this node and minute, reading only the day they can be in."""
-        return rows_of_minute(_read_day_of(self, parse_minute(minute)), node, minute)
+        """The rows stored for this node and minute, listing only the hour they can be in."""
+        moment = parse_minute(minute)
+        hour = None if self.is_flat() else [f"{_window_day_of(moment)}/clock_hour={moment.hour}"]
+        return rows_of_minute(self.read(hour), node, minute)
 
 
 def minute_period(minute: str) -> Period:
@@ -79,9 +86,5 @@ def rows_of_minute(speed_rows: DataFrame, node: str, minute: str) -> DataFrame:
     return speed_rows.where((F.col("nodo") == node) & minute_period(minute).contains("fecha")).select(*SPEED_COLUMNS)
 
 
-def _read_day_of(view: PartitionedTable, moment: datetime) -> DataFrame:
-    """The folder of the window day that holds ``moment``. Without one, the view is flat or lacks that day."""
-    day = (moment - timedelta(hours=CUTOFF_HOUR)).date()
-    if files.exists(view.spark, view.folder_of(day)):
-        return view.read([day])
-    return view.read().where("window_day IS NULL")
+def _window_day_of(moment: datetime) -> date:
+    return (moment - timedelta(hours=CUTOFF_HOUR)).date()

@@ -3,8 +3,13 @@
 All that a rule has to remember about a series is its *streak*: how many of the latest samples breached in a
 row. A streak is the distance back to the last calm sample, which windows can find block by block. So a batch
 needs no state machine per series, and a series that floods the topic is still shared among tasks.
+
+Streaks follow message order, but a batch may hold more of one topic partition than of another. So samples are held
+back until every partition has been read past their time.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,68 +22,109 @@ from shiftmetrics.operators.ordered import before, in_even_blocks, so_far
 from shiftmetrics.operators.rules import Rules
 from shiftmetrics.schemas import MESSAGE_ID, MESSAGE_ORDER, SAMPLES, SERIES
 from shiftmetrics.sources.tables import DataFolder
-from shiftmetrics.stores.table import BatchLog, PartitionedTable
-from shiftmetrics.streaming.runner import Schedule, key_bucket, start
+from shiftmetrics.stores.changes import ChangeLog
+from shiftmetrics.stores.table import BatchLog
+from shiftmetrics.streaming.runner import Schedule, start
 from shiftmetrics.workspace import cached, materialize, new_folder
 
 # A watch is one rule applied to one series.
 _WATCH = ("rule_id", *SERIES)
 # A backlog is searched for breaches in periods of this many seconds, and only those near one are sorted.
 _PERIOD = 6 * HOUR
+_LOG_COLUMNS = ("rule_id", *MESSAGE_ID, *SERIES, "ts", "valor", "state")
 
 
 class AlertLog:
-    """A log with one row for each time an alert is raised or cleared, and the streaks needed to continue it."""
+    """A log with one row for each time an alert is raised or cleared, and the state needed to continue it."""
 
     def __init__(self, spark: SparkSession, path: str):
+        held = f"rule_id bigint, {SAMPLES}, hits int, breach boolean, amount bigint"
+        streaks = "rule_id bigint, nodo string, indicador string, amount bigint"
+        progress = "msg_partition bigint, reached bigint"
         self._changes = BatchLog(spark, f"{path}/changes", f"rule_id bigint, {SAMPLES}, state string")
-        self._streaks = PartitionedTable(
-            spark,
-            f"{path}/streaks",
-            "rule_id bigint, nodo string, indicador string, batch string, opening bigint, closing bigint, bucket int",
-            partition_by=["bucket"],
-        )
-
-    def start(self, metric_stream: DataFrame, specs: Specs, rules: Rules, schedule: Schedule) -> StreamingQuery:
-        """Follow the metric topic. Batches are taken as they come, and each one in message order."""
-        return start(rules.check(specs.with_group(parse_samples(metric_stream))), self.write_batch, schedule)
-
-    def write_batch(self, checked: DataFrame, batch: str) -> None:
-        """Log the changes of state that a batch of checked samples causes, and store the streaks it leaves."""
-        with cached(checked):
-            by_period = checked.withColumn("period", steps_since_epoch("msg_time", _PERIOD))
-            periods = self._uneasy_periods(by_period, batch)
-            uneasy = in_even_blocks(periods.attach(by_period, "inner"), _WATCH, MESSAGE_ORDER)
-        number = F.row_number().over(_within_block())
-        numbered = uneasy.withColumns({"number": number, "calm_number": F.when(~F.col("breach"), number)})
-        blocks = materialize(_streaks_at_block_ends(numbered))
-        self._changes.write_batch(_state_changes(numbered, blocks), batch)
-
-        ends = blocks.groupBy(*_WATCH, "opening").agg(F.max_by("leaving", "block").alias("closing"))
-        moved = ends.where(F.col("opening") != F.col("closing"))
-        self._streaks.upsert(moved.withColumns({"batch": F.lit(batch), "bucket": key_bucket(*_WATCH)}), _WATCH)
+        self._held = ChangeLog(spark, f"{path}/held", held, _net_amounts, sort_by=["msg_time"])
+        self._streaks = ChangeLog(spark, f"{path}/streaks", streaks, _net_amounts, sort_by=_WATCH)
+        self._progress = ChangeLog(spark, f"{path}/progress", progress, _furthest, sort_by=["msg_partition"])
+
+    def start(
+        self,
+        metric_stream: DataFrame,
+        specs: Specs,
+        rules: Rules,
+        schedule: Schedule,
+        partitions: Collection[int],
+        max_wait: int | None = None,
+    ) -> StreamingQuery:
+        """Follow the metric topic, whose ``partitions`` must be named so that one not yet heard from is waited for.
+
+        A silent partition holds the log up. With ``max_wait``, one that is more seconds than that behind the foremost
+        isn't waited for, and its samples are judged as they come.
+        """
 
-    def rows(self) -> DataFrame:
-        """Every change of state, with the sample that caused it."""
-        return self._changes.read().select("rule_id", *MESSAGE_ID, *SERIES, "ts", "valor", "state")
+        def take_in(messages: DataFrame, batch: str) -> None:
+            held = self._held.read(before=batch).drop("amount")
+            with cached(messages):
+                due = F.unix_micros("msg_time") < self._advance(messages, batch, partitions, max_wait)
+                arrived = materialize(rules.check(specs.with_group(parse_samples(messages))).select(*held.columns))
+            changes, streak_moves = _judge(arrived.union(held).where(due), self._streaks.read(before=batch))
+            self._changes.write_batch(changes, batch)
+            self._streaks.write_batch(streak_moves, batch)
+            released = held.where(due).withColumn("amount", F.lit(-1))
+            self._held.write_batch(arrived.where(~due).withColumn("amount", F.lit(1)).union(released), batch)
 
-    def _uneasy_periods(self, checked: DataFrame, batch: str) -> Lookup:
-        """Per watch, the periods of arrival that hold a breach or follow one. No state changes in the others.
+        return start(metric_stream, take_in, schedule)
 
-        ``opening`` is the streak before the batch, even if an earlier attempt at it has stored the one after it.
-        """
-        self._streaks.finish_interrupted_merge()
-        opening = F.when(F.col("batch") == batch, F.col("opening")).otherwise(F.col("closing"))
-        ongoing = self._streaks.read().select(*_WATCH, opening.alias("opening")).where("opening > 0")
-        periods = (
-            checked.groupBy(*_WATCH, "period")
-            .agg(F.bool_or("breach").alias("holds"))
-            .join(ongoing.hint("merge"), list(_WATCH), "left")
-            .withColumn("follows", F.lag("holds").over(Window.partitionBy(*_WATCH).orderBy("period")))
-            .where("holds OR coalesce(follows, opening > 0)")
-            .selectExpr(*_WATCH, "period", "coalesce(opening, 0) AS opening")
-        )
-        return Lookup.of(periods, *_WATCH, "period", salts=1)
+    def logged(self) -> DataFrame:
+        """The changes of state that are final, each with the sample that caused it. Notify from these."""
+        return self._changes.read().select(*_LOG_COLUMNS)
+
+    def rows(self) -> DataFrame:
+        """``logged``, and the changes that the samples still held back will cause unless earlier ones arrive."""
+        # A batch writes its progress first and its held samples last.
+        unfinished = min(self._progress.folders().keys() - self._held.folders().keys(), default=None)
+        pending, _ = _judge(self._held.read().drop("amount"), self._streaks.read(before=unfinished))
+        finished = self._changes.read().where(~F.col("batch").eqNullSafe(unfinished))
+        return finished.select(*_LOG_COLUMNS).union(pending.select(*_LOG_COLUMNS))
+
+    def _advance(self, messages: DataFrame, batch: str, partitions: Collection[int], max_wait: int | None) -> int:
+        """Note how far each partition has been read, and return the microsecond before which nothing more can come."""
+        self._progress.write_batch(_furthest(messages.withColumn("reached", F.unix_micros("msg_time"))), batch)
+        reached = (dict.fromkeys(partitions, 0) | dict(self._progress.read().collect())).values()
+        hindmost, foremost = min(reached, default=0), max(reached, default=0)
+        return hindmost if max_wait is None else max(hindmost, foremost - max_wait * 1_000_000)
+
+
+def _furthest(progress: DataFrame) -> DataFrame:
+    return progress.groupBy("msg_partition").agg(F.max("reached").alias("reached"))
+
+
+def _net_amounts(entries: DataFrame) -> DataFrame:
+    """Add up the ``amount`` of equal entries. A streak that has ended or a sample that was released nets to nothing."""
+    return entries.groupBy(*entries.drop("amount").columns).agg(F.sum("amount").alias("amount")).where("amount != 0")
+
+
+def _judge(checked: DataFrame, streaks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The changes of state that checked samples cause after the given streaks, and by what ``amount`` those move."""
+    by_period = checked.withColumn("period", steps_since_epoch("msg_time", _PERIOD))
+    uneasy = in_even_blocks(_uneasy_periods(by_period, streaks).attach(by_period, "inner"), _WATCH, MESSAGE_ORDER)
+    number = F.row_number().over(_within_block())
+    numbered = uneasy.withColumns({"number": number, "calm_number": F.when(~F.col("breach"), number)})
+    blocks = materialize(_streaks_at_block_ends(numbered))
+    moves = blocks.groupBy(*_WATCH).agg(F.expr("max_by(leaving - opening, block) AS amount"))
+    return _state_changes(numbered, blocks), moves.where("amount != 0")
+
+
+def _uneasy_periods(checked: DataFrame, streaks: DataFrame) -> Lookup:
+    """Per watch, its ``opening`` streak and the periods that hold a breach or follow one. Nothing changes in others."""
+    periods = (
+        checked.groupBy(*_WATCH, "period")
+        .agg(F.bool_or("breach").alias("holds"))
+        .join(streaks.hint("merge"), list(_WATCH), "left")
+        .withColumn("follows", F.lag("holds").over(Window.partitionBy(*_WATCH).orderBy("period")))
+        .where("holds OR coalesce(follows, amount > 0)")
+        .selectExpr(*_WATCH, "period", "coalesce(amount, 0) AS opening")
+    )
+    return Lookup.of(periods, *_WATCH, "period", salts=1)
 
 
 def _within_block() -> WindowSpec:
@@ -115,5 +161,6 @@ def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the metric topic through the alert rules and return each raising and clearing of an alert."""
     data, log = DataFolder(spark, data_dir), AlertLog(spark, new_folder(spark, "alerts"))
     specs, rules = data.specs(), Rules(data.read("threshold_rules"))
-    log.start(data.stream("metric_messages"), specs, rules, Schedule.drain_afresh(spark)).awaitTermination()
+    partitions = [number for (number,) in data.read("metric_messages").select("msg_partition").distinct().collect()]
+    log.start(data.stream("metric_messages"), specs, rules, Schedule.drain_afresh(spark), partitions).awaitTermination()
     return log.rows()

@@ -9,17 +9,17 @@ from shiftmetrics.operators.lines import arrival_delay_micros, parse_samples
 from shiftmetrics.operators.records import latest_group, node_records
 from shiftmetrics.schemas import MESSAGE_ORDER, MESSAGE_PLACE, SERIES
 from shiftmetrics.sources.tables import DataFolder
-from shiftmetrics.stores.table import PartitionedTable
-from shiftmetrics.streaming.runner import Schedule, key_bucket, start
+from shiftmetrics.stores.changes import ChangeLog
+from shiftmetrics.streaming.runner import Schedule, start
 from shiftmetrics.workspace import new_folder
 
 
-class NodeGroupBoard(PartitionedTable):
+class NodeGroupBoard(ChangeLog):
     """The current group of every node, when it was last stated, and how often."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = "servidor_nombre string, servidor_grupo string, updated_at timestamp, records bigint, bucket int"
-        super().__init__(spark, path, schema, partition_by=["bucket"], sort_by=["servidor_nombre"])
+        schema = "servidor_nombre string, servidor_grupo string, updated_at timestamp, records bigint"
+        super().__init__(spark, path, schema, self._newest, sort_by=["servidor_nombre"])
 
     def start(self, spec_stream: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Follow the spec topic. Spark's state holds one row per node, so a replayed batch counts nothing twice."""
@@ -31,23 +31,25 @@ class NodeGroupBoard(PartitionedTable):
                 F.max("msg_time").alias("updated_at"),
                 F.count("*").alias("records"),
             )
-            .withColumn("bucket", key_bucket("servidor_nombre"))
         )
-        return start(nodes, lambda changed, batch: self.upsert(changed, ["servidor_nombre"]), schedule, stateful=True)
+        return start(nodes, self.write_batch, schedule, stateful=True)
 
     def rows(self) -> DataFrame:
-        """The board without bookkeeping columns."""
-        return self.read().drop("bucket")
+        """One row per node."""
+        return self.read()
 
+    @staticmethod
+    def _newest(versions: DataFrame) -> DataFrame:
+        newest = F.max(F.struct("updated_at", "records", "servidor_grupo")).alias("newest")
+        return versions.groupBy("servidor_nombre").agg(newest).select("servidor_nombre", "newest.*")
 
-class LatestValueBoard(PartitionedTable):
-    """The newest value of every series. A late sample never replaces a newer one, and silent series stay."""
 
-    _NEWEST_BY = ("ts", *MESSAGE_ORDER)
+class LatestValueBoard(ChangeLog):
+    """The newest value of every series. A late sample never replaces a newer one, and silent series stay."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"nodo string, indicador string, grupo string, ts timestamp, valor double, {MESSAGE_PLACE}, bucket int"
-        super().__init__(spark, path, schema, partition_by=["bucket"], sort_by=SERIES)
+        schema = f"nodo string, indicador string, grupo string, ts timestamp, valor double, {MESSAGE_PLACE}"
+        super().__init__(spark, path, schema, self._newest, sort_by=SERIES)
 
     def start(self, metric_stream: DataFrame, specs: Specs, schedule: Schedule, max_ahead: int = 600) -> StreamingQuery:
         """Follow the metric topic.
@@ -57,9 +59,7 @@ class LatestValueBoard(PartitionedTable):
         """
 
         def upsert_batch(samples: DataFrame, batch: str) -> None:
-            newest = samples.groupBy(*SERIES).agg(F.max(F.struct(*self._NEWEST_BY, "valor")).alias("newest"))
-            rows = newest.select(*SERIES, "newest.*", key_bucket(*SERIES).alias("bucket"))
-            self.upsert(specs.with_group(rows, default=None), SERIES, self._NEWEST_BY)
+            self.write_batch(self._newest(specs.with_group(samples, default=None)), batch)
 
         plausible = F.col("valor").isNotNull() & (arrival_delay_micros() >= -max_ahead * 1_000_000)
         return start(parse_samples(metric_stream).where(plausible), upsert_batch, schedule)
@@ -68,6 +68,11 @@ class LatestValueBoard(PartitionedTable):
         """The board without bookkeeping columns."""
         return self.read().select(*SERIES, "grupo", "ts", "valor")
 
+    @staticmethod
+    def _newest(samples: DataFrame) -> DataFrame:
+        newest = F.max(F.struct("ts", *MESSAGE_ORDER, "valor", "grupo")).alias("newest")
+        return samples.groupBy(*SERIES).agg(newest).select(*SERIES, "newest.*")
+
 
 def stream_node_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the spec topic into a table of current node groups and return it."""

@@ -13,17 +13,17 @@ from shiftmetrics.functions.clock import HOUR, seconds_between, steps_since_epoc
 from shiftmetrics.operators.lines import arrived_within, parse_samples
 from shiftmetrics.operators.ordered import before
 from shiftmetrics.sources.tables import DataFolder
-from shiftmetrics.stores.table import PartitionedTable
-from shiftmetrics.streaming.runner import Schedule, key_bucket, start
+from shiftmetrics.stores.changes import ChangeLog
+from shiftmetrics.streaming.runner import Schedule, start
 from shiftmetrics.workspace import new_folder
 
 
-class NodeSessions(PartitionedTable):
+class NodeSessions(ChangeLog):
     """Sessions, which end where a node sends nothing for more than ``gap`` seconds."""
 
     def __init__(self, spark: SparkSession, path: str, gap: int = 2 * HOUR):
-        schema = "nodo string, first_ts timestamp, last_ts timestamp, samples bigint, bucket int"
-        super().__init__(spark, path, schema, partition_by=["bucket"], sort_by=["nodo", "first_ts"])
+        schema = "nodo string, first_ts timestamp, last_ts timestamp, samples bigint"
+        super().__init__(spark, path, schema, self._joined, sort_by=["nodo", "first_ts"])
         self.gap = gap
 
     def start(self, metric_stream: DataFrame, schedule: Schedule, tolerance: int = 48 * HOUR) -> StreamingQuery:
@@ -32,17 +32,17 @@ class NodeSessions(PartitionedTable):
         A late sample may extend a stored session or join two into one.
         """
 
-        def merge_batch(samples: DataFrame, batch: str) -> None:
+        def add_batch(samples: DataFrame, batch: str) -> None:
             intervals = samples.groupBy("nodo", steps_since_epoch("ts", self.gap)).agg(
                 F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("samples")
             )
-            self.merge(self._joined(intervals), lambda stored, new: self._joined(stored.unionByName(new)), batch)
+            self.write_batch(intervals, batch)
 
-        return start(parse_samples(metric_stream).where(arrived_within(tolerance)), merge_batch, schedule)
+        return start(parse_samples(metric_stream).where(arrived_within(tolerance)), add_batch, schedule)
 
     def rows(self) -> DataFrame:
-        """The sessions, open ones included, without bookkeeping columns."""
-        return self.read().drop("bucket")
+        """The sessions, open ones included."""
+        return self.read()
 
     def _joined(self, intervals: DataFrame) -> DataFrame:
         """Join a node's intervals that overlap or lie at most ``gap`` apart."""
@@ -53,7 +53,6 @@ class NodeSessions(PartitionedTable):
             .withColumn("session", F.max("begins_at").over(in_order))
             .groupBy("nodo", F.col("session").alias("first_ts"))
             .agg(F.max("last_ts").alias("last_ts"), F.sum("samples").alias("samples"))
-            .withColumn("bucket", key_bucket("nodo"))
         )
 
 

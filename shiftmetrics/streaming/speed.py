@@ -4,24 +4,26 @@ Unlike the batch view, the speed view leaves a missing group or shift null.
 """
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shiftmetrics.functions.clock import HOUR, instant, steps_since_epoch
 from shiftmetrics.operators.labels import Specs
 from shiftmetrics.operators.lines import parse_samples
-from shiftmetrics.operators.lookup import Lookup
 from shiftmetrics.operators.timeline import SpecTimeline
 from shiftmetrics.schemas import MESSAGE_ID, MESSAGE_ORDER, MESSAGE_PLACE, SERIES, SPEED_COLUMNS, SPEED_ROWS
 from shiftmetrics.sources.tables import DataFolder
-from shiftmetrics.sources.topics import ParquetTopic, Topic
-from shiftmetrics.stores.table import PartitionedTable
+from shiftmetrics.sources.topics import Topic
+from shiftmetrics.stores.changes import TIME_SERIES_RUN, ChangeLog
+from shiftmetrics.stores.connector import DELIVERED_COLUMNS, ConnectorStore
+from shiftmetrics.stores.console import print_batch
 from shiftmetrics.stores.views import SpeedView
+from shiftmetrics.streaming.replay import replay
 from shiftmetrics.streaming.runner import BatchHandler, Schedule, start, to_all
-from shiftmetrics.workspace import materialize_measured, new_folder
+from shiftmetrics.workspace import new_folder
 
 
 def start_speed_view(
@@ -29,87 +31,60 @@ def start_speed_view(
 ) -> StreamingQuery:
     """Append the labelled samples to every sink: a ``SpeedView``, a ``ConnectorStore``, the console.
 
-    The stream has no state and, while the specs are small enough to broadcast, no shuffle. No sample is
-    dropped for being late.
+    Sinks get each row with its message's place in the topic. The stream has no state, and no sample is dropped
+    for being late.
     """
     labelled = specs.label(parse_samples(metric_stream), at="ts", default=None)
-    return start(labelled.withColumnRenamed("ts", "fecha").select(*SPEED_COLUMNS), to_all(sinks), schedule)
+    rows = labelled.withColumnRenamed("ts", "fecha").select(*SPEED_COLUMNS, *MESSAGE_ORDER)
+    return start(rows, to_all(sinks), schedule)
 
 
-class KeyedSpeedView(PartitionedTable):
+def start_refreshing_speed_view(
+    metric_stream: DataFrame, spec_topic: Topic, sinks: Sequence[BatchHandler], schedule: Schedule
+) -> StreamingQuery:
+    """Like ``start_speed_view``, with the labels that were published when each sample's message arrived.
+
+    The running stream takes in new spec messages before each batch. Since labels depend only on message
+    times, neither later specs nor batch boundaries nor replays can change a row.
+    """
+    deliver, timeline, known_extent = to_all(sinks), None, None
+
+    def label_batch(samples: DataFrame, batch: str) -> None:
+        nonlocal timeline, known_extent
+        messages = spec_topic.read(metric_stream.sparkSession)
+        extent = messages.agg(F.count("*"), F.max(F.unix_micros("msg_time"))).first()
+        if extent != known_extent:
+            timeline, known_extent = SpecTimeline(messages), extent
+        grouped = timeline.with_group(samples.withColumnRenamed("ts", "fecha"), known_at="msg_time")
+        labelled = timeline.per_shift(grouped, at="fecha", known_at="msg_time")
+        deliver(labelled.select(*SPEED_COLUMNS, *MESSAGE_ORDER), batch)
+
+    return start(parse_samples(metric_stream), label_batch, schedule)
+
+
+class KeyedSpeedView(ChangeLog):
     """A speed view with one row per series, second and shift, in which a resent sample replaces the original.
 
     Rows remember their message's place in the topic, so an older message never overwrites a newer one,
     whatever the order of the batches.
     """
 
-    KEY = ("fecha", "turno", *SERIES)
-
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"{SPEED_ROWS}, {MESSAGE_PLACE}, unix_hour bigint"
-        super().__init__(spark, path, schema, partition_by=["unix_hour"], sort_by=["nodo", "fecha"])
+        schema = f"{SPEED_ROWS}, {MESSAGE_PLACE}"
+        super().__init__(spark, path, schema, self._last_sent, ["nodo", "fecha"], TIME_SERIES_RUN)
 
     def start(self, metric_stream: DataFrame, specs: Specs, schedule: Schedule) -> StreamingQuery:
         """Keep the view up to date from the stream."""
-
-        def upsert_batch(samples: DataFrame, batch: str) -> None:
-            last_sent = F.max(F.struct(*MESSAGE_ORDER, "valor")).alias("last_sent")
-            newest = samples.groupBy(F.col("ts").alias("fecha"), *SERIES).agg(last_sent)
-            rows = specs.label(newest.select("fecha", *SERIES, "last_sent.*"), at="fecha", default=None)
-            self._take_in(rows.withColumn("unix_hour", steps_since_epoch("fecha", HOUR)))
-
-        return start(parse_samples(metric_stream), upsert_batch, schedule)
+        return start_speed_view(metric_stream, specs, [self.write_batch], schedule)
 
     def rows(self) -> DataFrame:
         """The view's rows without bookkeeping columns."""
         return self.read().select(*SPEED_COLUMNS)
 
-    def _take_in(self, rows: DataFrame) -> None:
-        """Rewrite only the hours in which a sample was sent again. Late samples touch many; those are appended to."""
-        if self.exists():
-            self.finish_interrupted_merge()
-            rows, touched = materialize_measured(rows, hours=F.collect_set("unix_hour"))
-            sent = Lookup.of(rows.select("fecha", *SERIES), "fecha", *SERIES, salts=1)
-            resent = sent.attach(self.read(touched["hours"]), "left_semi")
-            has_resend = F.col("unix_hour").isin([hour for (hour,) in resent.select("unix_hour").distinct().collect()])
-            self.upsert(rows.where(has_resend), self.KEY, newest_by=MESSAGE_ORDER)
-            rows = rows.where(~has_resend)
-        self.append(self.clustered(rows))
-
-
-class RefreshingSpeedView(SpeedView):
-    """A speed view whose rows carry the labels that were published when their message arrived.
-
-    The running stream takes in new spec messages before each batch. Since labels depend only on message
-    times, neither later specs nor batch boundaries nor replays can change a row.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, f"{MESSAGE_PLACE}, {SPEED_ROWS}")
-        self._timeline: SpecTimeline | None = None
-        self._spec_extent = None
-
-    def start(self, metric_stream: DataFrame, spec_topic: Topic, schedule: Schedule) -> StreamingQuery:
-        """Keep appending to the view from the stream."""
-
-        def append_batch(samples: DataFrame, batch: str) -> None:
-            timeline = self._current_timeline(spec_topic)
-            grouped = timeline.with_group(samples.withColumnRenamed("ts", "fecha"), known_at="msg_time")
-            self.write_batch(timeline.per_shift(grouped, at="fecha", known_at="msg_time"), batch)
-
-        return start(parse_samples(metric_stream), append_batch, schedule)
-
-    def rows(self) -> DataFrame:
-        """The view's rows, each with the message it came from."""
-        return self.read().select(*MESSAGE_ID, *SPEED_COLUMNS)
-
-    def _current_timeline(self, spec_topic: Topic) -> SpecTimeline:
-        """The specs are parsed again only if the topic has changed since the last batch."""
-        messages = spec_topic.read(self.spark)
-        extent = messages.agg(F.count("*"), F.max(F.unix_micros("msg_time"))).first()
-        if extent != self._spec_extent:
-            self._timeline, self._spec_extent = SpecTimeline(messages), extent
-        return self._timeline
+    @staticmethod
+    def _last_sent(rows: DataFrame) -> DataFrame:
+        key, last = ("fecha", "turno", *SERIES), F.max(F.struct(*MESSAGE_ORDER, "grupo", "valor"))
+        return rows.groupBy(*key).agg(last.alias("last")).select(*key, "last.*")
 
 
 def speed_view_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,16 +103,9 @@ def speed_view_restart(spark: SparkSession, data_dir: str, stop_at: datetime = d
     """
     data, view = DataFolder(spark, data_dir), SpeedView(spark, new_folder(spark, "speed-view"))
     specs, schedule = data.specs(), Schedule.drain_afresh(spark)
-    replay = ParquetTopic(new_folder(spark, "replay"))
-
-    def run_until_drained() -> None:
-        start_speed_view(replay.stream(spark), specs, [view.write_batch], schedule).awaitTermination()
-
-    before_stop = F.col("msg_time") < instant(stop_at)
-    for arrived in (before_stop, ~before_stop):
-        data.read("metric_messages").where(arrived).write.mode("append").parquet(replay.path)
-        run_until_drained()
-    run_until_drained()
+    for topic, _ in replay(data.read("metric_messages"), [stop_at - timedelta(microseconds=1)]):
+        start_speed_view(topic.stream(spark), specs, [view.write_batch], schedule).awaitTermination()
+    start_speed_view(topic.stream(spark), specs, [view.write_batch], schedule).awaitTermination()
     return (
         view.rows()
         .groupBy("nodo", "turno")
@@ -160,7 +128,42 @@ def speed_view_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def speed_view_spec_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a speed view that follows spec changes without relabelling earlier rows."""
-    data, view = DataFolder(spark, data_dir), RefreshingSpeedView(spark, new_folder(spark, "speed-view"))
-    spec_topic = data.topic("spec_messages")
-    view.start(data.stream("metric_messages"), spec_topic, Schedule.drain_afresh(spark)).awaitTermination()
-    return view.rows()
+    data, view = DataFolder(spark, data_dir), SpeedView(spark, new_folder(spark, "speed-view"))
+    metrics, spec_topic = data.stream("metric_messages"), data.topic("spec_messages")
+    start_refreshing_speed_view(metrics, spec_topic, [view.write_batch], Schedule.drain_afresh(spark)).awaitTermination()
+    return view.read().select(*MESSAGE_ID, *SPEED_COLUMNS)
+
+
+def speed_view_keyed_delivery(
+    spark: SparkSession, data_dir: str, fail_at: datetime = datetime(2025, 10, 25), console: bool = False
+) -> DataFrame:
+    """Rehearse a failed delivery to an external store, for which files stand in, and return what it holds.
+
+    The topic arrives in two parts. The job fails when it has delivered the first, before Spark has noted that, and so
+    delivers it again on its restart. With ``console`` the rows are printed as well.
+    """
+    data, schedule = DataFolder(spark, data_dir), Schedule.drain_afresh(spark)
+    store = ConnectorStore("parquet", {"path": new_folder(spark, "keyed-store")})
+    sinks = [store.write_batch, print_batch] if console else [store.write_batch]
+
+    def drain(topic: Topic, *more: BatchHandler) -> None:
+        metrics, spec_topic = topic.stream(spark), data.topic("spec_messages")
+        start_refreshing_speed_view(metrics, spec_topic, [*sinks, *more], schedule).awaitTermination()
+
+    for topic, pause in replay(data.read("metric_messages"), [fail_at]):
+        if pause is not None:
+            try:
+                drain(topic, _fail)
+            except StreamingQueryException as error:
+                if _RehearsedFailure.__name__ not in str(error):
+                    raise
+        drain(topic)
+    return store.read(spark).select(*DELIVERED_COLUMNS)
+
+
+class _RehearsedFailure(Exception):
+    """Stops a stream on purpose."""
+
+
+def _fail(rows: DataFrame, batch: str) -> None:
+    raise _RehearsedFailure(f"stopping on purpose after batch {batch}")

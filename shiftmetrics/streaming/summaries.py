@@ -1,24 +1,25 @@
 """Figures over time that are kept current as samples arrive, unfinished hours included.
 
 Whether a sample counts is decided by comparing its own time with its arrival, never by what else the stream
-has seen. So a clock that runs far ahead can't push other samples out, and batch boundaries don't matter. It
-also confines each batch to a few hourly partitions of its table.
+has seen. So a clock that runs far ahead can't push other samples out, and batch boundaries don't matter. Each
+batch appends its partial figures to a ``ChangeLog``, which combines them on reading, so no hour ever closes.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shiftmetrics.functions.clock import HOUR, WEEK, steps_since_epoch, utc_date
+from shiftmetrics.functions.clock import HOUR, MINUTE, floor_time
 from shiftmetrics.functions.indicators import LOAD, MEMORY_FREE, MEMORY_USED
-from shiftmetrics.functions.statistics import combined_statistics
+from shiftmetrics.functions.statistics import combined_statistics, statistics_of
 from shiftmetrics.functions.time_labels import hour_label
 from shiftmetrics.operators.hourly import series_hours
 from shiftmetrics.operators.labels import Specs
 from shiftmetrics.operators.lines import arrived_within, parse_samples
-from shiftmetrics.schemas import BATCH_COLUMNS, BATCH_ROWS, MESSAGE_ORDER, MESSAGE_PLACE, SAMPLES, VIEW_KEY
+from shiftmetrics.schemas import BATCH_ROWS, MESSAGE_ORDER, MESSAGE_PLACE, SAMPLES, VIEW_KEY
 from shiftmetrics.sources.tables import DataFolder
-from shiftmetrics.stores.table import BatchLog, PartitionedTable
+from shiftmetrics.stores.changes import TIME_SERIES_RUN, ChangeLog
+from shiftmetrics.stores.table import BatchLog
 from shiftmetrics.streaming.runner import Schedule, start, to_all
 from shiftmetrics.workspace import new_folder
 
@@ -26,24 +27,22 @@ from shiftmetrics.workspace import new_folder
 TOLERANCE = 2 * HOUR
 
 
-class LiveHourlyView(PartitionedTable):
+class LiveHourlyView(ChangeLog):
     """The batch view's statistics without the wait for the night. Untimely samples are kept in ``set_aside``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"{BATCH_ROWS}, unix_hour bigint"
-        super().__init__(spark, f"{path}/hours", schema, partition_by=["unix_hour"], sort_by=["nodo"])
+        super().__init__(spark, f"{path}/hours", BATCH_ROWS, self._add_up, ["fecha", "nodo"], TIME_SERIES_RUN)
         self.set_aside = BatchLog(spark, f"{path}/set-aside", SAMPLES)
 
     def start(
         self, metric_stream: DataFrame, specs: Specs, schedule: Schedule, tolerance: int = TOLERANCE
     ) -> StreamingQuery:
-        """Add each batch's statistics to the stored ones. The view is its own state, so no hour ever closes."""
+        """Add each batch's statistics to the stored ones."""
         timely = arrived_within(tolerance)
 
         def add_timely(samples: DataFrame, batch: str) -> None:
             hours = specs.label(series_hours(samples.where(timely)), at="hour")
-            changes = hours.withColumns({"fecha": hour_label("hour"), "unix_hour": steps_since_epoch("hour", HOUR)})
-            self.merge(changes, self._add_up, change_id=batch)
+            self.write_batch(hours.withColumn("fecha", hour_label("hour")), batch)
 
         def set_aside_others(samples: DataFrame, batch: str) -> None:
             self.set_aside.write_batch(samples.where(~timely), batch)
@@ -51,63 +50,59 @@ class LiveHourlyView(PartitionedTable):
         return start(parse_samples(metric_stream), to_all([add_timely, set_aside_others]), schedule)
 
     def rows(self) -> DataFrame:
-        """The view's rows without bookkeeping columns."""
-        return self.read().select(*BATCH_COLUMNS)
+        """The statistics of every hour so far."""
+        return self.read()
 
     @staticmethod
-    def _add_up(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return stored.unionByName(changes).groupBy("unix_hour", *VIEW_KEY).agg(*combined_statistics())
+    def _add_up(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*VIEW_KEY).agg(*combined_statistics())
 
 
-class SlidingGroupLoad(PartitionedTable):
-    """Each group's load in windows of an hour that begin every quarter hour."""
+class SlidingGroupLoad(ChangeLog):
+    """Each group's load in windows of an hour that begin every quarter hour.
 
-    KEY = ("window_start", "grupo")
+    Quarter hours are stored, and four make a window on reading. There is no watermark, so a topic partition may be
+    read any time behind the others.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = "window_start timestamp, grupo string, avg double, max double, count bigint, day date"
-        super().__init__(spark, path, schema, partition_by=["day"], sort_by=self.KEY)
+        schema = "quarter timestamp, grupo string, min double, avg double, max double, count bigint"
+        super().__init__(spark, path, schema, self._add_up, ["quarter", "grupo"], TIME_SERIES_RUN)
 
     def start(
-        self,
-        metric_stream: DataFrame,
-        specs: Specs,
-        schedule: Schedule,
-        tolerance: int = TOLERANCE,
-        max_lag: int = WEEK,
+        self, metric_stream: DataFrame, specs: Specs, schedule: Schedule, tolerance: int = TOLERANCE
     ) -> StreamingQuery:
-        """Aggregate the windows in Spark's state and store those that change.
+        """Follow the metric topic."""
+
+        def add_batch(samples: DataFrame, batch: str) -> None:
+            quarters = samples.groupBy(floor_time("ts", 15 * MINUTE).alias("quarter"), "grupo")
+            self.write_batch(quarters.agg(*statistics_of()), batch)
 
-        The watermark frees a window's state only when no timely sample can still reach it, even from a topic
-        partition that is read ``max_lag`` seconds behind the others. Set that to the topic's retention.
-        """
         load = parse_samples(metric_stream, indicators=[LOAD])
-        windows = (
-            specs.with_group(load.where(F.col("valor").isNotNull() & arrived_within(tolerance)))
-            .withWatermark("ts", f"{2 * tolerance + max_lag} seconds")
-            .groupBy(F.window("ts", "60 minutes", "15 minutes"), "grupo")
-            .agg(F.avg("valor").alias("avg"), F.max("valor").alias("max"), F.count("*").alias("count"))
-            .withColumns({"window_start": F.col("window.start"), "day": utc_date("window.start")})
-        )
-        return start(windows, lambda changed, batch: self.upsert(changed, self.KEY), schedule, stateful=True)
+        timely = load.where(F.col("valor").isNotNull() & arrived_within(tolerance))
+        return start(specs.with_group(timely), add_batch, schedule)
 
     def rows(self) -> DataFrame:
-        """The windows without bookkeeping columns."""
-        return self.read().drop("day")
+        """Every window that has a sample, unfinished ones included."""
+        windows = self.read().groupBy(F.window("quarter", "60 minutes", "15 minutes"), "grupo")
+        figures = windows.agg(*combined_statistics())
+        return figures.select(F.col("window.start").alias("window_start"), "grupo", "avg", "max", "count")
 
+    @staticmethod
+    def _add_up(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("quarter", "grupo").agg(*combined_statistics())
 
-class MemoryShare(PartitionedTable):
+
+class MemoryShare(ChangeLog):
     """Used and free memory, which nodes send separately, paired by node and second.
 
     A half waits in the table for its partner, so they may arrive in any order and any number of batches apart.
     """
 
-    _KEY = ("ts", "nodo", "unix_hour")
-
     def __init__(self, spark: SparkSession, path: str):
         half = f"struct<{MESSAGE_PLACE}, valor double>"
-        schema = f"nodo string, ts timestamp, used {half}, free {half}, unix_hour bigint"
-        super().__init__(spark, path, schema, partition_by=["unix_hour"], sort_by=["nodo", "ts"])
+        schema = f"nodo string, ts timestamp, used {half}, free {half}"
+        super().__init__(spark, path, schema, self._pair, ["nodo", "ts"], TIME_SERIES_RUN)
 
     def start(self, metric_stream: DataFrame, schedule: Schedule, tolerance: int = TOLERANCE) -> StreamingQuery:
         """Follow the metric topic. Of a half that is sent twice, the first in message order counts."""
@@ -115,14 +110,11 @@ class MemoryShare(PartitionedTable):
         def half(indicator: str) -> Column:
             return F.when(F.col("indicador") == indicator, F.struct(*MESSAGE_ORDER, "valor"))
 
-        def merge_batch(halves: DataFrame, batch: str) -> None:
-            self.merge(self._pair(halves), lambda stored, changes: self._pair(stored.unionByName(changes)))
-
         samples = parse_samples(metric_stream, indicators=[MEMORY_USED, MEMORY_FREE])
         halves = samples.where(F.col("valor").isNotNull() & arrived_within(tolerance)).withColumns(
-            {"used": half(MEMORY_USED), "free": half(MEMORY_FREE), "unix_hour": steps_since_epoch("ts", HOUR)}
+            {"used": half(MEMORY_USED), "free": half(MEMORY_FREE)}
         )
-        return start(halves, merge_batch, schedule)
+        return start(halves, self.write_batch, schedule)
 
     def rows(self) -> DataFrame:
         """The complete pairs with their ``used_percent``."""
@@ -131,8 +123,9 @@ class MemoryShare(PartitionedTable):
         pairs = self.read().where(used.isNotNull() & free.isNotNull())
         return pairs.select("nodo", "ts", used.alias("used"), free.alias("free"), percent.alias("used_percent"))
 
-    def _pair(self, halves: DataFrame) -> DataFrame:
-        return halves.groupBy(*self._KEY).agg(F.min("used").alias("used"), F.min("free").alias("free"))
+    @staticmethod
+    def _pair(halves: DataFrame) -> DataFrame:
+        return halves.groupBy("ts", "nodo").agg(F.min("used").alias("used"), F.min("free").alias("free"))
 
 
 def stream_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,9 +47,10 @@ def test_the_nightly_job_and_its_lookups(command):
     assert command(f"sql '{statement}' --view ~/view") == ['{"n":5,"t":"00:01:01"}']
 
 
-def test_the_real_time_job_feeds_all_its_sinks_and_resumes(command):
+@pytest.mark.parametrize("job", ["stream", "stream-refreshing"])
+def test_the_real_time_job_feeds_all_its_sinks_and_resumes(command, job):
     store = "--store-format orc --store-option path=~/store"
-    stream = f"stream {METRICS} {SPECS} --view ~/view {store} --console --checkpoint ~/progress --drain"
+    stream = f"{job} {METRICS} {SPECS} --view ~/view {store} --console --checkpoint ~/progress --drain"
     assert sum("x" * 100 in line for line in command(stream)) == 2
     assert command(stream) == []
     for source in ("--view ~/view", store):
@@ -60,6 +61,7 @@ def test_the_real_time_job_feeds_all_its_sinks_and_resumes(command):
 
 def test_maintenance_commands_build_on_each_other(command, spark, tmp_path, caplog):
     command(f"archive {METRICS} --archive ~/archive --quarantine ~/quarantine")
+    command("import-view --old-view ~/batch_store.parquet --view ~/view --set-aside ~/unreadable")
     command(f"backfill {METRICS} {SPECS} --view ~/view --days 2025-10-20 2025-10-20")
     command(f"rebuild 2025-10-20 2025-10-20 --archive ~/archive {SPECS} --view ~/view")
     command("compact --view ~/view --output ~/compact --set-aside ~/aside")
@@ -76,10 +78,10 @@ def test_maintenance_commands_build_on_each_other(command, spark, tmp_path, capl
 @pytest.mark.parametrize(
     "job",
     [
-        *(f"stream-{name} {METRICS} {SPECS}" for name in ("keyed", "refreshing", "hourly", "latest", "group-load")),
+        *(f"stream-{name} {METRICS} {SPECS}" for name in ("keyed", "hourly", "latest", "group-load")),
         *(f"stream-{name} {METRICS}" for name in ("memory", "sessions")),
         f"stream-groups {SPECS}",
-        f"stream-alerts {METRICS} {SPECS} --rules ~/threshold_rules.parquet",
+        f"stream-alerts {METRICS} {SPECS} --rules ~/threshold_rules.parquet --partitions 1",
     ],
     ids=lambda job: job.split()[0],
 )
@@ -114,6 +116,8 @@ def test_the_help_and_the_manual_describe_every_query(command, capsys):
         ("lookup-speed a 2025-10-20T22:00", "either --view or --store-format"),
         ("lookup-batch a 2025-10-20T22:00 --view ~/mistyped", "nothing is stored"),
         (f"nightly {METRICS} {SPECS} --view ~/view --strict-shifts", "invalid shift"),
+        (f"nightly {METRICS} {SPECS} --view ~/batch_store.parquet", "unpartitioned files"),
+        (f"stream {METRICS} {SPECS} --view ~ --checkpoint ~/progress", "unpartitioned files"),
         (f"nightly {METRICS} {SPECS} --view ~/view --zone Mars", "unknown time zone"),
         (f"stream {METRICS} {SPECS} --checkpoint ~/progress", "at least one of"),
         ("run batch_view_daily --data ~ --set zone=UTC", "no parameter 'zone'"),

@@ -11,14 +11,31 @@ from tests.compare import assert_matches_statement, plan_of
 QUERIES, STATEMENTS = queries(), statements()
 
 
+@pytest.fixture
+def stored_plans(spark, monkeypatch) -> list[str]:
+    """Fills with the plan of every frame that is written or checkpointed, which a result's own plan no longer shows."""
+    plans, frames = [], type(spark.range(0))
+
+    def recording(store):
+        def record_and_store(frame):
+            plans.append(plan_of(frame))
+            return store(frame)
+
+        return record_and_store
+
+    monkeypatch.setattr(frames, "checkpoint", recording(frames.checkpoint))
+    monkeypatch.setattr(frames, "write", property(recording(frames.write.fget)))
+    return plans
+
+
 def test_every_statement_belongs_to_a_query():
     assert set(STATEMENTS) <= set(QUERIES)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement_without_pairing_all_rows(spark, any_folder, name):
+def test_query_matches_its_statement_without_pairing_all_rows(spark, any_folder, stored_plans, name):
     result = QUERIES[name](spark, any_folder)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", "".join([*stored_plans, plan_of(result)]))
     assert_matches_statement(result, STATEMENTS[name], any_folder)
 
 

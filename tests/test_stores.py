@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftmetrics.schemas import SPEED_ROWS
+from shiftmetrics.stores import changes
+from shiftmetrics.stores.changes import ChangeLog
 from shiftmetrics.stores.table import PartitionedTable
 from shiftmetrics.stores.views import SpeedView
 from shiftmetrics.workspace import materialize, new_folder, shared_folder
@@ -26,28 +28,21 @@ def table(spark, tmp_path) -> PartitionedTable:
     return table
 
 
-def add_up(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return stored.union(changes).groupBy("part", "key").agg(F.sum("total").alias("total"))
+def add_up(stored: DataFrame, added: DataFrame) -> DataFrame:
+    return stored.union(added).groupBy("part", "key").agg(F.sum("total").alias("total"))
 
 
-def test_an_upsert_keeps_the_newest_row_and_leaves_other_partitions_alone(spark, table):
+def test_a_merge_leaves_other_partitions_alone(spark, table):
     untouched = files_under(f"{table.path}/part=1")
-    for total in (7, 6):
-        table.upsert(frame(spark, [(2, None, total), (3, "c", -total)], TOTALS), ["key"], newest_by=["total"])
-    assert rows_of(table.read()) == [(1, "a", 5), (2, None, 7), (3, "c", -6)]
+    table.merge(frame(spark, [(2, None, 2), (3, "c", 1)], TOTALS), add_up)
+    assert rows_of(table.read()) == [(1, "a", 5), (2, None, 7), (3, "c", 1)]
     assert files_under(f"{table.path}/part=1") == untouched
 
 
-def test_a_repeated_merge_adds_nothing(spark, table):
-    for change_id in ("first", "first", "second", "second"):
-        table.merge(frame(spark, [(1, "a", 1), (3, "c", 1)], TOTALS), add_up, change_id)
-    assert rows_of(table.read()) == [(1, "a", 7), (2, None, 5), (3, "c", 2)]
-
-
 @pytest.fixture
 def interrupted_changes(spark, table, monkeypatch) -> DataFrame:
     """Changes whose merge into ``table`` stopped while it was swapping partitions."""
-    changes, overwrite = frame(spark, [(1, "a", 1), (2, None, 1)], TOTALS), table._overwrite
+    pending, overwrite = frame(spark, [(1, "a", 1), (2, None, 1)], TOTALS), table._overwrite
 
     def damage_one_partition_and_stop(rows: DataFrame) -> None:
         overwrite(frame(spark, [(1, "half written", 0)], TOTALS))
@@ -55,19 +50,19 @@ def interrupted_changes(spark, table, monkeypatch) -> DataFrame:
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(table, "_overwrite", damage_one_partition_and_stop)
-        table.merge(changes, add_up, "first")
-    return changes
+        table.merge(pending, add_up)
+    return pending
 
 
 def test_an_interrupted_merge_is_completed_once(table, interrupted_changes):
-    table.merge(interrupted_changes, add_up, "first")
-    table.merge(interrupted_changes, add_up, "second")
+    table.finish_interrupted_merge()
+    table.merge(interrupted_changes, add_up)
     assert rows_of(table.read()) == [(1, "a", 7), (2, None, 7)]
 
 
 def test_an_interrupted_merge_cannot_undo_a_later_rebuild(spark, table, interrupted_changes):
     table.replace_partitions(frame(spark, [(1, "a", 100)], TOTALS))
-    table.merge(interrupted_changes, add_up, "second")
+    table.merge(interrupted_changes, add_up)
     assert rows_of(table.read()) == [(1, "a", 101), (2, None, 7)]
 
 
@@ -94,6 +89,44 @@ def test_a_speed_batch_written_again_adds_nothing_and_can_be_looked_up(spark, tm
     assert rows_of(view.lookup("o'neil", "2025-10-20T02:00")) == sorted(rows[1:4] * 2)
 
 
+def test_a_speed_lookup_lists_one_hour_whose_files_are_sorted_by_node(spark, tmp_path):
+    view = SpeedView(spark, str(tmp_path / "speed"))
+    rows = [(at(hours=hour), None, None, node, "i", 1.0) for node in "zamb" for hour in (5, 6)]
+    view.write_batch(frame(spark, rows, SPEED_ROWS), "first")
+    (file,) = view.lookup("a", "2025-10-20T05:00").inputFiles()
+    assert pq.ParquetFile(file.removeprefix("file://")).read()["nodo"].to_pylist() == list("abmz")
+    assert view.lookup("a", "2025-10-22T05:00").inputFiles() == []
+
+
+def sums_at(spark, path, **settings) -> ChangeLog:
+    total = F.sum("total").alias("total")
+    return ChangeLog(spark, str(path), "total bigint", lambda parts: parts.agg(total), ["total"], **settings)
+
+
+@pytest.mark.parametrize(("longest_run", "folders"), [(100, [10, 9, 0]), (3, [10, 9, 6, 3, 0])])
+def test_a_change_log_folds_batches_across_replays_and_restarts(spark, tmp_path, monkeypatch, longest_run, folders):
+    monkeypatch.setattr(changes, "FAN_IN", 3)
+    for number in range(11):
+        if number % 5 == 0:
+            log = sums_at(spark, tmp_path, longest_run=longest_run)
+        for _ in range(2):
+            log.write_batch(frame(spark, [(2**number,)], "total bigint"), f"a-stream-{number:08d}")
+        assert (log.read(before=f"a-stream-{number:08d}").first().total or 0) == 2**number - 1
+        assert log.read().first().total == 2 ** (number + 1) - 1
+    assert [int(name[-8:]) for name in log.folders()] == folders
+
+
+def test_a_change_log_ignores_a_half_written_batch_and_removes_only_its_own_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(changes, "FAN_IN", 3)
+    one, log = frame(spark, [(1,)], "total bigint"), sums_at(spark, tmp_path)
+    sums_at(spark, tmp_path).write_batch(one, "s-00000001")
+    one.write.parquet(f"{tmp_path}/s-00000004.stopped")
+    for number in (2, 3, 4):
+        log.write_batch(one, f"s-{number:08d}")
+    assert log.read().first().total == 4
+    assert sorted(int(path.name[2:10]) for path in tmp_path.iterdir()) == [1, 3, 4, 4]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     folder = spark.conf.get("spark.checkpoint.dir")
     assert new_folder(spark, "trial").startswith(folder)

@@ -1,5 +1,6 @@
 """Every stream gives the same result in several batches, across restarts and after a crash, as SQL does at once."""
 
+import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -9,19 +10,23 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shiftmetrics.functions.indicators import LOAD, MEMORY_USED
 from shiftmetrics.operators.rules import Rules
-from shiftmetrics.schemas import MESSAGE_ID, MESSAGE_ORDER, MESSAGES
+from shiftmetrics.plans.serving.upkeep import compact_speed_rows
+from shiftmetrics.schemas import MESSAGE_ID, MESSAGE_ORDER, MESSAGES, SPEED_COLUMNS, THRESHOLD_RULES
 from shiftmetrics.sources.tables import DataFolder
 from shiftmetrics.sources.topics import ParquetTopic
 from shiftmetrics.statements import statements
+from shiftmetrics.stores import changes
+from shiftmetrics.stores.connector import DELIVERED_COLUMNS, ConnectorStore
 from shiftmetrics.stores.views import SpeedView
 from shiftmetrics.streaming.alerts import AlertLog
 from shiftmetrics.streaming.boards import LatestValueBoard, NodeGroupBoard
 from shiftmetrics.streaming.runner import Schedule
 from shiftmetrics.streaming.sessions import NodeSessions
-from shiftmetrics.streaming.speed import KeyedSpeedView, RefreshingSpeedView, start_speed_view
+from shiftmetrics.streaming.speed import KeyedSpeedView, start_refreshing_speed_view, start_speed_view
 from shiftmetrics.streaming.summaries import LiveHourlyView, MemoryShare, SlidingGroupLoad
-from tests.builders import Message, arrow_table, at, node_record, sample, specs_of, topic_rows
+from tests.builders import Message, arrow_table, at, frame, node_record, sample, specs_of, topic_rows
 from tests.compare import assert_matches_statement, assert_same_rows, rows_of, select
 
 PARTS = 3
@@ -35,13 +40,13 @@ class Rehearsal:
 
     def __init__(self, data: DataFolder, folder: Path):
         self.data, self.folder, self.table_path = data, folder, str(folder / "table")
-        self.crash = False
+        self.crash, self.order = False, MESSAGE_ORDER
 
     def run(
         self, start: Callable[[DataFrame, Schedule], StreamingQuery], name: str = "metric_messages", step: int = 1
     ) -> None:
-        """Deliver the parts in message order, or with ``step=-1`` the newest first."""
-        messages = pq.read_table(self.data.location(name)).sort_by([(column, "ascending") for column in MESSAGE_ORDER])
+        """Deliver the parts in their order, or with ``step=-1`` the newest first."""
+        messages = pq.read_table(self.data.location(name)).sort_by([(column, "ascending") for column in self.order])
         size, inbox = len(messages) // PARTS + 1, self.folder / "inbox"
         inbox.mkdir()
 
@@ -75,6 +80,7 @@ def rehearsal(spark, awkward_folder, tmp_path, monkeypatch) -> Rehearsal:
         return for_each_batch(writer, handle_then_crash)
 
     monkeypatch.setattr(DataStreamWriter, "foreachBatch", with_crash)
+    monkeypatch.setattr(changes, "FAN_IN", 2)
     return rehearsal
 
 
@@ -87,6 +93,7 @@ def test_speed_view(spark, specs, rehearsal):
     view = SpeedView(spark, rehearsal.table_path)
     rehearsal.run(lambda stream, schedule: start_speed_view(stream, specs, [view.write_batch], schedule))
     rehearsal.check(view.rows(), "speed_view_stream")
+    rehearsal.check(compact_speed_rows(view.rows(), f"{rehearsal.folder}/compacted").rows(), "speed_view_stream")
 
 
 def test_keyed_speed_view_newest_part_first(spark, specs, rehearsal):
@@ -95,10 +102,12 @@ def test_keyed_speed_view_newest_part_first(spark, specs, rehearsal):
     rehearsal.check(view.rows(), "speed_view_upsert")
 
 
-def test_refreshing_speed_view(spark, rehearsal):
-    view = RefreshingSpeedView(spark, rehearsal.table_path)
-    rehearsal.run(lambda stream, schedule: view.start(stream, rehearsal.data.topic("spec_messages"), schedule))
-    rehearsal.check(view.rows(), "speed_view_spec_refresh")
+def test_refreshing_speed_view_and_an_external_store(spark, rehearsal):
+    view, store = SpeedView(spark, rehearsal.table_path), ConnectorStore("orc", {"path": f"{rehearsal.folder}/store"})
+    spec_topic, sinks = rehearsal.data.topic("spec_messages"), [view.write_batch, store.write_batch]
+    rehearsal.run(lambda stream, schedule: start_refreshing_speed_view(stream, spec_topic, sinks, schedule))
+    rehearsal.check(view.read().select(*MESSAGE_ID, *SPEED_COLUMNS), "speed_view_spec_refresh")
+    rehearsal.check(store.read(spark).select(*DELIVERED_COLUMNS), "speed_view_keyed_delivery")
 
 
 def test_node_groups_newest_part_first(spark, rehearsal):
@@ -121,9 +130,9 @@ def test_hourly_statistics_and_what_they_set_aside(spark, specs, rehearsal):
     assert_same_rows(view.set_aside.read().select(*MESSAGE_ID), select(rehearsal.data.path, untimely))
 
 
-def test_sliding_group_load(spark, specs, rehearsal):
+def test_sliding_group_load_newest_part_first(spark, specs, rehearsal):
     table = SlidingGroupLoad(spark, rehearsal.table_path)
-    rehearsal.run(lambda stream, schedule: table.start(stream, specs, schedule))
+    rehearsal.run(lambda stream, schedule: table.start(stream, specs, schedule), step=-1)
     rehearsal.check(table.rows(), "stream_sliding_group_load")
 
 
@@ -139,9 +148,12 @@ def test_sessions(spark, rehearsal):
     rehearsal.check(table.rows(), "stream_node_sessions")
 
 
-def test_alerts(spark, specs, rehearsal):
+@pytest.mark.parametrize("order", [MESSAGE_ORDER, ("msg_partition", *MESSAGE_ORDER)], ids=["by time", "by partition"])
+def test_alerts(spark, specs, rehearsal, order):
+    partitions = [number for (number,) in select(rehearsal.data.path, "SELECT DISTINCT msg_partition FROM samples")]
+    rehearsal.order = order
     log, rules = AlertLog(spark, rehearsal.table_path), Rules(rehearsal.data.read("threshold_rules"))
-    rehearsal.run(lambda stream, schedule: log.start(stream, specs, rules, schedule))
+    rehearsal.run(lambda stream, schedule: log.start(stream, specs, rules, schedule, partitions))
     rehearsal.check(log.rows(), "stream_threshold_alerts")
 
 
@@ -179,8 +191,9 @@ def test_a_running_stream_takes_in_new_specs(spark, tmp_path):
     metrics, spec_topic = (tmp_path / name for name in ("metrics", "specs"))
     metrics.mkdir()
     spec_topic.mkdir()
-    view, schedule = RefreshingSpeedView(spark, f"{tmp_path}/view"), Schedule(f"{tmp_path}/progress")
-    query = view.start(ParquetTopic(str(metrics)).stream(spark), ParquetTopic(str(spec_topic)), schedule)
+    view, schedule = SpeedView(spark, f"{tmp_path}/view"), Schedule(f"{tmp_path}/progress")
+    stream = ParquetTopic(str(metrics)).stream(spark)
+    query = start_refreshing_speed_view(stream, ParquetTopic(str(spec_topic)), [view.write_batch], schedule)
 
     def publish(folder: Path, message: Message) -> None:
         # Spark ignores the file while it has this name, and so can't read half of it.
@@ -195,3 +208,56 @@ def test_a_running_stream_takes_in_new_specs(spark, tmp_path):
     finally:
         query.stop()
     assert rows_of(view.rows().select("grupo", "valor")) == [("db", 2.0), ("web", 1.0)]
+
+
+def test_load_from_a_partition_read_a_month_behind_still_counts(spark, tmp_path):
+    table, specs = SlidingGroupLoad(spark, f"{tmp_path}/load"), specs_of(spark)
+    messages = [sample("a", 1, at(days=days), partition=days) for days in (60, 30, 0)]
+    steps = deliver_one_by_one(spark, tmp_path, lambda stream, schedule: table.start(stream, specs, schedule), messages)
+    assert [table.rows().groupBy().sum("count").first()[0] for _ in steps] == [4, 8, 12]
+
+
+@pytest.mark.parametrize(("max_wait", "states"), [(None, []), (30, ["cleared", "raised"])])
+def test_a_calm_sample_from_a_lagging_partition_prevents_an_alert(spark, tmp_path, max_wait, states):
+    log, specs = AlertLog(spark, f"{tmp_path}/alerts"), specs_of(spark)
+    rules = Rules(frame(spark, [(1, LOAD, None, None, 5.0, 2)], THRESHOLD_RULES))
+    breaches, calm = [sample("a", 9, at(minutes=1)), sample("a", 9, at(minutes=3))], at(minutes=2)
+    messages = [*breaches, sample("b", 1, at(minutes=9)), sample("a", 1, calm, partition=1), Message("", at(hours=1), 1)]
+
+    def start(stream: DataFrame, schedule: Schedule) -> StreamingQuery:
+        return log.start(stream, specs, rules, schedule, [0, 1], max_wait)
+
+    list(deliver_one_by_one(spark, tmp_path, start, messages))
+    assert sorted(row.state for row in log.logged().collect()) == states
+
+
+@pytest.mark.parametrize("kind", [KeyedSpeedView, LiveHourlyView, LatestValueBoard, MemoryShare, NodeSessions, AlertLog])
+def test_what_a_batch_writes_does_not_grow_with_the_table(spark, tmp_path, monkeypatch, kind):
+    """Every batch brings 100 new nodes in the same hour, and resends a sample of the first."""
+    inbox, folder, seen, written = tmp_path / "inbox", tmp_path / "table", set(), []
+    inbox.mkdir()
+    for batch in range(20):
+        nodes = ["first", *(f"node-{batch}-{number}" for number in range(100))]
+        messages = [sample(node, 9, at(), indicator, delay=batch) for node in nodes for indicator in (LOAD, MEMORY_USED)]
+        pq.write_table(arrow_table(topic_rows(messages), MESSAGES), inbox / f"{batch:02d}.parquet")
+        os.utime(inbox / f"{batch:02d}.parquet", (batch + 1, batch + 1))
+    for_each_batch = DataStreamWriter.foreachBatch
+
+    def measuring(writer: DataStreamWriter, handle: Callable) -> DataStreamWriter:
+        def handle_and_measure(rows: DataFrame, number: int) -> None:
+            handle(rows, number)
+            new = set(folder.rglob("*.parquet")) - seen
+            seen.update(new)
+            written.append(sum(file.stat().st_size for file in new))
+
+        return for_each_batch(writer, handle_and_measure)
+
+    monkeypatch.setattr(DataStreamWriter, "foreachBatch", measuring)
+    needs = {} if kind in (MemoryShare, NodeSessions) else {"specs": specs_of(spark)}
+    if kind is AlertLog:
+        needs |= {"rules": Rules(frame(spark, [(1, LOAD, None, None, 5.0, 1)], THRESHOLD_RULES)), "partitions": [0]}
+    stream = ParquetTopic(str(inbox), {"maxFilesPerTrigger": "1"}).stream(spark)
+    schedule = Schedule(f"{tmp_path}/progress", drain=True)
+    kind(spark, str(folder)).start(stream, schedule=schedule, **needs).awaitTermination()
+    del written[changes.FAN_IN]
+    assert len(written) == 19 and max(written[2:]) < 1.25 * written[2]

@@ -6,7 +6,6 @@ from unittest.mock import MagicMock
 import pytest
 
 from shiftmetrics.schemas import MESSAGES
-from shiftmetrics.sources import topics
 from shiftmetrics.sources.tables import DataFolder
 from shiftmetrics.sources.topics import KafkaTopic, ParquetTopic, open_topic
 from tests.builders import at, frame
@@ -59,9 +58,5 @@ def test_a_dump_skips_older_messages_in_the_scan(spark, awkward_folder):
     assert "GreaterThanOrEqual(msg_time" in plan_of(recent)
 
 
-@pytest.mark.parametrize(("tasks_worth", "shuffled"), [(1, False), (4, True), (10_000, False)])
-def test_only_a_dump_that_would_leave_cores_idle_is_shuffled(spark, awkward_folder, monkeypatch, tasks_worth, shuffled):
-    dump = DataFolder(spark, awkward_folder).topic("spec_messages")
-    monkeypatch.setattr(topics.files, "size", lambda *_: tasks_worth * topics.DUMP_BYTES_PER_TASK)
-    assert ("Exchange" in plan_of(dump.read(spark))) == (shuffled and spark.sparkContext.defaultParallelism > 1)
-    assert_same_rows(dump.read(spark), spark.read.parquet(dump.path))
+def test_a_dump_is_read_without_a_shuffle(spark, sample_folder):
+    assert "Exchange" not in plan_of(DataFolder(spark, sample_folder).read("metric_messages"))
