@@ -49,7 +49,8 @@ def learn_decision_list(
         confirmed = targets[covered & held_out].any() or targets[held_out].sum() <= least_support
         if not rule or targets[covered].sum() < least_support or not precise or not confirmed:
             break
-        rules.append(rule)
+        # A later condition on the same side of a feature is the tighter one, and replaces the earlier.
+        rules.append(tuple({(condition.feature, condition.above): condition for condition in rule}.values()))
         uncovered &= ~covered
     return rules
 

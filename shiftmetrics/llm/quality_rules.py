@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,33 +13,43 @@ from shiftmetrics.llm.frames import lowest_draws
 from shiftmetrics.llm.text_statistics import RATIOS, ratio, with_statistics
 
 
-def learn_quality_rules(docs: DataFrame, labels: DataFrame, *, most_examples: int = 20_000) -> list[Rule]:
+class BaseRules(NamedTuple):
+    """The limits that every text must keep, whatever is learned."""
+
+    least_words: int = 50
+    most_repeat_percent: int = 50
+
+    def failed(self) -> Column:
+        """Whether a row with statistics has too few words, or too many of them in repeats."""
+        too_repetitive = 100 * F.col("n_repeat_words") > self.most_repeat_percent * F.col("n_words")
+        return (F.col("n_words") < self.least_words) | too_repetitive
+
+
+def learn_quality_rules(
+    docs: DataFrame, labels: DataFrame, *, base: BaseRules = BaseRules(), most_examples: int = 20_000
+) -> list[Rule]:
     """Learn which ``RATIOS`` mark the documents whose ``quality`` in ``labels`` (``doc_id``, ``quality``) is 0.
 
     At most ``most_examples`` labelled documents, drawn by a hash of their ids, are measured and collected. Labels
     with a null id or quality, or without a document, are ignored; of several labels of one id the lowest counts.
-    Without examples of both kinds no rule is learned.
+    Documents that fail the ``base`` rules teach nothing, and without examples of both kinds no rule is learned.
     """
     known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL")
     verdicts = known.groupBy("doc_id").agg((F.min("quality") == 0).alias("junk"))
     drawn = lowest_draws(verdicts.withColumn("draw", F.xxhash64("doc_id")), most_examples)
-    measured = with_statistics(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"))
+    measured = with_statistics(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")).where(~base.failed())
     examples = measured.select("draw", "junk", *(ratio(name).alias(name) for name in RATIOS))
     table = examples.orderBy(*examples.columns).limit(most_examples).toArrow()
     return learn_decision_list({name: table[name].to_numpy() for name in RATIOS}, table["junk"].to_numpy())
 
 
-def apply_quality_rules(
-    docs: DataFrame, rules: Sequence[Rule], *, least_words: int = 50, most_repeat_percent: int = 50
-) -> DataFrame:
+def apply_quality_rules(docs: DataFrame, rules: Sequence[Rule], *, base: BaseRules = BaseRules()) -> DataFrame:
     """Add the text statistics, ``base_failed``, ``rule`` and ``kept``, without a shuffle.
 
-    ``base_failed`` marks texts with fewer than ``least_words`` words, null and empty ones included, or with more than
-    ``most_repeat_percent`` of their words in repeats. ``rule`` spells out the first of ``rules`` that rejects the
-    text, if any does. A row is ``kept`` if neither applies. Every row is judged by itself, whatever its id.
+    ``rule`` spells out the first of ``rules`` that rejects the text, if any does. A row is ``kept`` if neither that nor
+    ``base`` applies; null and empty texts have too few words. Every row is judged by itself, whatever its id.
     """
-    base_failed = F.expr(f"n_words < {least_words} OR 100 * n_repeat_words > {most_repeat_percent} * n_words")
-    judged = with_statistics(docs).withColumns({"base_failed": base_failed, "rule": first_rejecting_rule(rules)})
+    judged = with_statistics(docs).withColumns({"base_failed": base.failed(), "rule": first_rejecting_rule(rules)})
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
 
 

@@ -6,7 +6,7 @@ import pytest
 from shiftmetrics.llm import queries
 from shiftmetrics.llm.decision_list import Condition, covers, learn_decision_list
 from shiftmetrics.llm.quality_classifier import score_quality, train_quality_model
-from shiftmetrics.llm.quality_rules import apply_quality_rules, learn_quality_rules
+from shiftmetrics.llm.quality_rules import BaseRules, apply_quality_rules, learn_quality_rules
 from shiftmetrics.llm.weak_labels import estimate_accuracies
 from tests.compare import plan_of
 from tests.llm import brute_force
@@ -39,7 +39,7 @@ def test_statistics_of_odd_texts(spark):
 def test_the_first_rule_that_applies_is_named(spark):
     symbols, short = Condition("symbols_per_word", True, 0.5), Condition("mean_word_length", False, 2.0)
     docs = documents(spark, ["# #", "### ###", "clean words"])
-    assert by_id(apply_quality_rules(docs, [(symbols, short), (symbols,)], least_words=1), "rule", "kept") == {
+    assert by_id(apply_quality_rules(docs, [(symbols, short), (symbols,)], base=BaseRules(1)), "rule", "kept") == {
         0: ("symbols_per_word > 0.5 and mean_word_length <= 2", False),
         1: ("symbols_per_word > 0.5", False),
         2: (None, True),
