@@ -1,12 +1,12 @@
 """An index from every window of words in a corpus to a reference block that has it earlier.
 
-A reference block is a fixed stretch of a document. An index entry is (window hash, document, block). Entries outnumber
-documents by hundreds, so they travel packed, one row per hash range and megabytes of text. A task resolves its own
-repeats before the shuffle and sends a hash once, so a passage that a third of all documents share makes no hot key.
+A reference block is a fixed stretch of a document. An index entry is (window hash, document, block). Entries, and the
+links that repeated ones give, outnumber documents by hundreds, so they travel packed in parcels. A task resolves the
+repeats among a million entries before the shuffle, so a passage that a third of all documents share makes no hot key.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import groupby, pairwise
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -14,15 +14,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftmetrics.llm.batches import chunks, map_batches, slices, text_bytes
-from shiftmetrics.llm.words import AS_WRITTEN, Words, repeated, run_starts
+from shiftmetrics.llm.words import AS_WRITTEN, Words, mix, repeated, run_starts
 
 # A task holds about this many entries, of 24 bytes, beside the distinct entries of one hash range.
 ENTRIES_AT_ONCE = 1 << 20
 TEXT_BYTES_PER_RANGE = 4 << 20
 
-_BATCHES_PER_CHUNK = 16
+_TRIPLES_PER_BATCH = 1 << 16
 _LINK_COLUMNS = ("doc_id", "source_id", "block")
 
+Batches = Iterable[pa.RecordBatch]
+
 
 def reference_links(texts: DataFrame, window: int, block_words: int) -> DataFrame:
     """Rows ``doc_id``, ``source_id``, ``block``: the blocks of earlier documents that a document must be held against.
@@ -32,16 +34,25 @@ def reference_links(texts: DataFrame, window: int, block_words: int) -> DataFram
     """
     texts = texts.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), text_bytes())
     ranges = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TEXT_BYTES_PER_RANGE
-    parcels = map_batches(
-        texts,
-        lambda batches: _parcels(_entries(batches, window, block_words), ranges),
-        "hash_range long, resolved boolean, triples binary",
-    )
-    by_range = parcels.repartition("hash_range").sortWithinPartitions("hash_range", "resolved")
-    return map_batches(by_range, _links, ", ".join(f"{name} long" for name in _LINK_COLUMNS)).distinct()
 
+    def index(batches: Batches) -> Batches:
+        for chunk in chunks(_entries(batches, window, block_words), ENTRIES_AT_ONCE):
+            firsts, links = _resolve(chunk)
+            yield from _dealt(firsts, ranges, resolved=False)
+            yield from _dealt(links, ranges, resolved=True)
+
+    def link(batches: Batches) -> Batches:
+        for chunk in chunks(_links(batches), ENTRIES_AT_ONCE):
+            yield from _dealt(_distinct(chunk), ranges, resolved=True)
+
+    parcels = texts
+    for step in (index, link):
+        parcels = map_batches(parcels, step, "hash_range long, resolved boolean, triples binary")
+        parcels = parcels.repartition("hash_range").sortWithinPartitions("hash_range", "resolved")
+    return map_batches(parcels, _link_rows, ", ".join(f"{name} long" for name in _LINK_COLUMNS))
 
-def _entries(batches: Iterable[pa.RecordBatch], window: int, block_words: int) -> Iterator[np.ndarray]:
+
+def _entries(batches: Batches, window: int, block_words: int) -> Iterator[np.ndarray]:
     for batch in batches:
         for part in slices(batch["text"]):
             words = Words(batch["text"][part].to_pylist(), AS_WRITTEN)
@@ -51,30 +62,22 @@ def _entries(batches: Iterable[pa.RecordBatch], window: int, block_words: int) -
             yield np.column_stack([hashes.view(np.int64), batch["doc_id"][part].to_numpy()[rows], blocks])
 
 
-def _parcels(entries: Iterable[np.ndarray], ranges: int) -> Iterator[pa.RecordBatch]:
-    """Pack the entries that are first among their neighbours by hash range, and the links of the others beside them."""
-    for chunk in chunks(entries, ENTRIES_AT_ONCE):
-        firsts, links = _resolve(chunk)
-        targets = (firsts[:, 0] % ranges).astype(np.min_scalar_type(ranges))
-        for part in np.array_split(np.argsort(targets, kind="stable"), _BATCHES_PER_CHUNK):
-            ordered, starts = firsts.take(part, axis=0), np.flatnonzero(run_starts(targets[part]))
-            packed = [_pack(ordered[start:end]) for start, end in pairwise([*starts, len(part)])]
-            yield _batch(targets[part[starts]].tolist(), packed, resolved=False)
-        yield _batch([int(chunk[0, 0] % ranges)], [_pack(links)], resolved=True)
-
-
-def _batch(ranges: list[int], packed: list[bytes], *, resolved: bool) -> pa.RecordBatch:
-    schema = pa.schema({"hash_range": pa.int64(), "resolved": pa.bool_(), "triples": pa.binary()})
-    return pa.record_batch([ranges, [resolved] * len(packed), packed], schema=schema)
-
-
-def _links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parcels = (parcel for batch in batches for part in slices(batch["triples"]) for parcel in batch[part].to_pylist())
-    for (_, resolved), alike in groupby(parcels, lambda parcel: (parcel["hash_range"], parcel["resolved"])):
+def _links(batches: Batches) -> Iterator[np.ndarray]:
+    """Resolve each hash range of entries, and pass on the links that were resolved before the shuffle."""
+    for resolved, parts in _gathered(batches):
         firsts = np.empty((0, 3), np.int64)
-        for chunk in chunks((_unpack(parcel["triples"]) for parcel in alike), ENTRIES_AT_ONCE):
+        for chunk in parts:
             firsts, links = (firsts, chunk) if resolved else _resolve(np.concatenate([firsts, chunk]))
-            yield pa.record_batch(dict(zip(_LINK_COLUMNS, links.T)))
+            yield links
+
+
+def _link_rows(batches: Batches) -> Batches:
+    """The windows of a copied block give the same link in many hash ranges. Here, by document, it becomes one row."""
+    for _, parts in _gathered(batches):
+        links = np.empty((0, 3), np.int64)
+        for chunk in parts:
+            links = _distinct(np.concatenate([links, chunk]))
+        yield pa.record_batch(dict(zip(_LINK_COLUMNS, links.T)))
 
 
 def _resolve(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,13 +89,40 @@ def _resolve(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     tied = tied[np.lexsort((entries[tied, 1], entries[tied, 0]))]
     leads = run_starts(entries[tied, 0])
     later, sources = tied[~leads], tied[leads][np.cumsum(leads)[~leads] - 1]
-    links = pa.table(dict(zip(_LINK_COLUMNS, [entries[later, 1], entries[sources, 1], entries[sources, 2]])))
-    links = np.column_stack(links.group_by(_LINK_COLUMNS, use_threads=False).aggregate([]).columns)
+    links = _distinct(np.column_stack([entries[later, 1], entries[sources, 1], entries[sources, 2]]))
     earliest = np.ones(len(entries), bool)
     earliest[later] = False
     return entries.compress(earliest, axis=0), links[links[:, 0] != links[:, 1]]
 
 
+def _distinct(links: np.ndarray) -> np.ndarray:
+    table = pa.table(dict(zip(_LINK_COLUMNS, links.T)))
+    return np.column_stack(table.group_by(_LINK_COLUMNS, use_threads=False).aggregate([]).columns)
+
+
+def _dealt(triples: np.ndarray, ranges: int, *, resolved: bool) -> Batches:
+    """Pack entries or links into parcels, by a hash of their first column."""
+    targets = (mix(triples[:, 0].view(np.uint64)) % np.uint64(ranges)).astype(np.min_scalar_type(ranges))
+    order = np.argsort(targets, kind="stable")
+    for first in range(0, len(order), _TRIPLES_PER_BATCH):
+        part = order[first : first + _TRIPLES_PER_BATCH]
+        starts = np.flatnonzero(run_starts(targets[part]))
+        yield pa.record_batch(
+            {
+                "hash_range": targets[part[starts]].astype(np.int64),
+                "resolved": [resolved] * len(starts),
+                "triples": [_pack(alike) for alike in np.split(triples.take(part, axis=0), starts[1:])],
+            }
+        )
+
+
+def _gathered(batches: Batches) -> Iterator[tuple[bool, Iterator[np.ndarray]]]:
+    """For each hash range and kind of sorted parcels: whether they hold links, and their contents in chunks."""
+    parcels = (parcel for batch in batches for parcel in batch.to_pylist())
+    for (_, resolved), alike in groupby(parcels, lambda parcel: (parcel["hash_range"], parcel["resolved"])):
+        yield resolved, chunks((_unpack(parcel["triples"]) for parcel in alike), ENTRIES_AT_ONCE)
+
+
 def _pack(triples: np.ndarray) -> bytes:
     """Byte plane by byte plane, so that shuffle compression removes the planes in which ids and blocks agree."""
     return np.ascontiguousarray(triples).view(np.uint8).T.tobytes()
