@@ -45,10 +45,11 @@ def reference_links(texts: DataFrame, window: int, block_words: int) -> DataFram
         for chunk in chunks(_links(batches), ENTRIES_AT_ONCE):
             yield from _dealt(_distinct(chunk), ranges, resolved=True)
 
-    parcels = texts
+    parcels, tasks = texts, min(ranges, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     for step in (index, link):
         parcels = map_batches(parcels, step, "hash_range long, resolved boolean, triples binary")
-        parcels = parcels.repartition("hash_range").sortWithinPartitions("hash_range", "resolved")
+        parcels = parcels.repartitionById(tasks, (F.col("hash_range") % tasks).cast("int"))
+        parcels = parcels.sortWithinPartitions("hash_range", "resolved")
     return map_batches(parcels, _link_rows, ", ".join(f"{name} long" for name in _LINK_COLUMNS))
 
 
