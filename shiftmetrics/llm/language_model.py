@@ -104,7 +104,7 @@ def train_masked_model(
 
 
 def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
-    """Add ``n_tokens``, ``log_likelihood`` (natural, summed over all words) and ``pseudo_perplexity``, without a shuffle.
+    """Add ``n_tokens``, ``log_likelihood`` (natural log, summed) and ``pseudo_perplexity``, without a shuffle.
 
     A null or empty text has a log likelihood of 0 and a null perplexity. Every row is scored by itself.
     """
@@ -157,7 +157,8 @@ def _averaged_copies(texts: DataFrame, model: MaskedModel, mask_rate: float, see
     def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values, seen = shared.value.network.trained(masked(batches))
         if seen:
-            yield pa.record_batch({"index": np.arange(len(values)), "value": values, "seen": np.full(len(values), seen)})
+            index = np.arange(len(values))
+            yield pa.record_batch({"index": index, "value": values, "seen": np.full_like(index, seen)})
 
     copies = map_batches(texts, train, "index long, value float, seen long")
     return copies.groupBy("index").agg(F.expr("sum(double(value) * seen) / sum(seen) AS value")).toArrow()

@@ -13,8 +13,10 @@ from shiftmetrics.llm.frames import settle, settle_measured
 def propagate(edges: DataFrame, seeds: DataFrame, *, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """The ``trust`` and ``distrust`` of every ``host`` that a seed reaches.
 
-    ``edges`` has ``source`` and ``target``; repeats, loops and nulls are ignored. ``seeds`` has ``host`` and the boolean
-    ``trusted``. A seed starts with 1 and every host passes ``damping`` of what it gets to its neighbours in equal parts.
+    ``edges`` has ``source`` and ``target``; repeats, loops and nulls are ignored. ``seeds`` has ``host`` and the
+    boolean ``trusted``.
+
+    A seed starts with 1, and every host passes ``damping`` of what it gets to its neighbours in equal parts.
     That is PageRank in units of one seed's restart mass, so a threshold means the same in graphs of any size.
     Only newly arrived mass is passed on, until no host gains more than ``tolerance`` in a pass.
     """

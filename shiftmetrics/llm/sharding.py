@@ -103,8 +103,8 @@ def _histogram(sizes: DataFrame, cells: set[Probe], bits: int, finer: int) -> li
     below = {cell.key >> bits: cell for cell in cells}
     wanted = sizes.sparkSession.range(1).select(F.explode(_numbers(list(below))).alias("cell"))
     inside = sizes.join(F.broadcast(wanted), F.shiftright("key", bits) == F.col("cell"), "left_semi")
-    parts = []
-    for part, size, rows in sorted(inside.groupBy(F.shiftright("key", finer)).agg(F.sum("size"), F.count("*")).collect()):
+    counts, parts = inside.groupBy(F.shiftright("key", finer)).agg(F.sum("size"), F.count("*")), []
+    for part, size, rows in sorted(counts.collect()):
         cell = part >> (bits - finer)
         low = below[cell]._replace(key=part << finer)
         below[cell] = Probe((part + 1) << finer, low.size + size, low.rows + rows)
@@ -115,8 +115,11 @@ def _histogram(sizes: DataFrame, cells: set[Probe], bits: int, finer: int) -> li
 def _range_of(key: Column, starts: Sequence[int]) -> Column:
     """The number of the last of the ascending ``starts`` that isn't above ``key``, by binary search."""
     steps = F.lit([1 << power for power in reversed(range(len(starts).bit_length()))])
-    table = _numbers(starts)
-    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(table, at + step) <= key, at + step).otherwise(at))
+
+    def advance(at: Column, step: Column) -> Column:
+        return F.when(F.get(_numbers(starts), at + step) <= key, at + step).otherwise(at)
+
+    return F.aggregate(steps, F.lit(0), advance)
 
 
 def _hash_bits(column: str, bits: int) -> Column:

@@ -31,8 +31,8 @@ def remove_repeated_passages(docs: DataFrame, *, window: int = 20, block_words:
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     links = settle(reference_links(texts, window, block_words))
-    blocks = _reference_blocks(texts, links, window, block_words)
-    references = links.join(blocks, ["source_id", "block"]).groupBy("doc_id").agg(F.collect_set("words").alias("blocks"))
+    blocks = links.join(_reference_blocks(texts, links, window, block_words), ["source_id", "block"])
+    references = blocks.groupBy("doc_id").agg(F.collect_set("words").alias("blocks"))
 
     rows = docs.select(carried(docs, _OUTPUTS), "doc_id").join(settle(references), "doc_id", "left")
     parsed = annotate(

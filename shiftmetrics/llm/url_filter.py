@@ -40,7 +40,7 @@ def judge_urls(
     A url that is null or lacks ``://`` has an empty host and path, and is allowed, as nothing speaks against it.
     Null html has no links. Every row is judged, repeated ones too.
     """
-    located = pages.select(carried(pages, _OUTPUTS), _host(F.col("url")).alias("host"), _url_part("url", 2).alias("path"))
+    located = pages.select(carried(pages, _OUTPUTS), _host().alias("host"), _url_part(2).alias("path"))
     edges = settle(host_links(pages))
     hosts = located.select("host").union(edges.select("target")).where("host != ''").distinct()
     hosts = settle(_with_rules(hosts, rules))
@@ -59,7 +59,7 @@ def judge_urls(
 def host_links(pages: DataFrame) -> DataFrame:
     """The distinct pairs of ``source`` and ``target`` host for which a page links to another host."""
     targets = F.explode(F.array_distinct(F.regexp_extract_all("html", F.lit(_LINK_HOST), 1))).alias("target")
-    links = pages.select(_host(F.col("url")).alias("source"), targets).withColumn("target", _lower(F.col("target")))
+    links = pages.select(_host().alias("source"), targets).withColumn("target", _lower(F.col("target")))
     return links.where("source != '' AND source != target").distinct()
 
 
@@ -84,12 +84,12 @@ def _seeds(hosts: DataFrame, blocked_words: Sequence[str]) -> DataFrame:
     return hosts.where(blocked | F.array_contains("rules.verdict", "allow")).select("host", (~blocked).alias("trusted"))
 
 
-def _host(url: Column) -> Column:
-    return _lower(_url_part(url, 1))
+def _host() -> Column:
+    return _lower(_url_part(1))
 
 
-def _url_part(url: Column | str, group: int) -> Column:
-    return F.coalesce(F.regexp_extract(url, _URL, group), F.lit(""))
+def _url_part(group: int) -> Column:
+    return F.coalesce(F.regexp_extract("url", _URL, group), F.lit(""))
 
 
 def _lower(host: Column) -> Column:

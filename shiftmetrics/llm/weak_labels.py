@@ -38,7 +38,7 @@ def default_labellers() -> dict[str, Column]:
 
 
 def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Each labeller's accuracy by expectation-maximisation, from rows of votes (0 abstains) and how often each occurs."""
+    """Each labeller's accuracy by expectation-maximisation, from rows of votes (0 abstains) and their counts."""
     accuracies, cast = np.full(patterns.shape[1], _PRIOR_ACCURACY), counts @ (patterns != 0)
     for _ in range(_MOST_STEPS):
         good = posterior(patterns, accuracies)

@@ -15,7 +15,7 @@ ODD_TEXTS = (
     " \t\r\n\x0b\x0c ",
     "one",
     "ONE",
-    "Ünï ÜNÏ çödé 日本語 🙂 no break thin space\x1f\x85",
+    "Ünï ÜNÏ çödé 日本語 🙂 no\u00a0break thin\u2009space\x1f\x85",
     "  leading and trailing \n\n leading and trailing \n\n leading and trailing \n",
     "nul\x00inside " + "x" * 5000 + " " + "x" * 4999 + "y",
     "again " * 70,

@@ -41,7 +41,8 @@ def test_the_sample_corpus_is_scanned_without_a_shuffle(spark, sample_folder):
 @pytest.mark.parametrize("part_bytes", [1 << 20, 200])
 def test_short_repeated_and_missing_items_in_one_part_or_several(spark, part_bytes):
     first, second = prose(30, 1), prose(25, 2)
-    items = [(9, first), (10, first), (10, second), (3, "It's 12:30"), (4, "one"), (5, "?!"), (6, None), (None, "again")]
+    items = [(9, first), (10, first), (10, second), (3, "It's 12:30"), (4, "one")]
+    items += [(5, "?!"), (6, None), (None, "again")]
     texts = [*ODD_TEXTS, first.upper(), f"{prose(99_000, 3)} {second} - {first}", " ".join(first.split()[:9])] * 2
     found = decontaminate(documents(spark, texts), spark.createDataFrame(items, ITEMS), part_bytes=part_bytes)
     result = by_id(found, "clean_text", "n_hit", "item_ids")

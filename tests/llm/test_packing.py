@@ -76,7 +76,7 @@ def test_the_encoder_gives_the_tokenizers_ids_also_when_it_forgets_words(name, m
     monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 40)
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
     encoder = Encoder(tokenizer.to_str())
-    for text in [*ODD_TEXTS[1:], prose(900, 1), "    e ́ ΟΔΟΣ İ", *ODD_TEXTS[1:]]:
+    for text in [*ODD_TEXTS[1:], prose(900, 1), "\u00a0 \u2009 e \u0301 ΟΔΟΣ İ", *ODD_TEXTS[1:]]:
         assert np.frombuffer(encoder.encode([text.encode()])[0], ID_TYPE).tolist() == ids_of(tokenizer, text)
 
 

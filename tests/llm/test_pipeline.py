@@ -40,13 +40,15 @@ def test_planted_faults_go_at_their_stage_and_clean_documents_stay_whole(spark,
 
 def test_the_sample_corpus_end_to_end(spark, sample_folder):
     texts = column_by_id(sample_folder, "documents")
-    good = {key: texts[key] for key, kept in by_id(queries.quality_verdicts(spark, sample_folder), "kept").items() if kept}
+    verdicts = by_id(queries.quality_verdicts(spark, sample_folder), "kept")
+    good = {key: text for key, text in texts.items() if verdicts[key]}
     unique = {key: good[key] for key, (_, _, kept) in brute_force.near_duplicates(good).items() if kept}
     fresh = {key: " ".join(words) for key, words in brute_force.unrepeated_words(unique).items() if words}
     found = brute_force.contamination(fresh, list(column_by_id(sample_folder, "benchmark").items()))
 
     packed = corpus_pipeline.run(spark, sample_folder)
-    assert {row.doc_id for row in packed.collect()} == {key for key, (left, hit, _) in found.items() if hit <= len(left)}
+    mostly_clean = {key for key, (left, hit, _) in found.items() if hit <= len(left)}
+    assert {row.doc_id for row in packed.collect()} == mostly_clean
     untouched = spark.createDataFrame([(key, fresh[key]) for key, (_, hit, _) in found.items() if not hit], DOCUMENTS)
     pieces = tokenize_into_pieces(untouched, queries.default_tokenizer_file())
     assert pieces.exceptAll(packed.select(pieces.columns)).isEmpty()

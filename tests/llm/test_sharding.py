@@ -27,7 +27,8 @@ def test_the_sample_corpus(spark, sample_folder):
     result = queries.balanced_shards(spark, sample_folder)
     assert plan_of(result).count("Exchange") == 1 and not re.search("Python|Arrow", plan_of(result))
     texts = {key: text.encode() for key, text in column_by_id(sample_folder, "documents").items()}
-    assert by_id(result, "size", "text_crc32") == {key: (len(text) + 8, zlib.crc32(text)) for key, text in texts.items()}
+    expected = {key: (len(text) + 8, zlib.crc32(text)) for key, text in texts.items()}
+    assert by_id(result, "size", "text_crc32") == expected
     assert_balanced_and_gapless(result.collect(), 24)
 
 
