@@ -43,7 +43,8 @@ def find_outages(speed_rows: DataFrame, longer_than: int = HOUR, until: datetime
     may run far ahead.
     """
     grouped = speed_rows.fillna({"grupo": UNASSIGNED}).withColumnRenamed("fecha", "ts")
-    end = instant(until) if until else F.timestamp_micros(F.lit(grouped.agg(F.max(F.unix_micros("ts"))).first()[0] or 0))
+    latest = grouped.agg(F.max(F.unix_micros("ts")))
+    end = instant(until) if until else F.timestamp_micros(F.lit(latest.first()[0] or 0))
     return pauses(grouped.where(F.col("ts") <= end), ["grupo"], longer_than, until=end)
 
 

@@ -4,7 +4,6 @@ Both are partitioned by window day. Both can also be read, but not written, as a
 files, as older jobs left them; ``window_day`` is then null and lookups rely on row-group statistics alone.
 """
 
-from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession

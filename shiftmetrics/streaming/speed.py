@@ -130,7 +130,8 @@ def speed_view_spec_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a speed view that follows spec changes without relabelling earlier rows."""
     data, view = DataFolder(spark, data_dir), SpeedView(spark, new_folder(spark, "speed-view"))
     metrics, spec_topic = data.stream("metric_messages"), data.topic("spec_messages")
-    start_refreshing_speed_view(metrics, spec_topic, [view.write_batch], Schedule.drain_afresh(spark)).awaitTermination()
+    schedule = Schedule.drain_afresh(spark)
+    start_refreshing_speed_view(metrics, spec_topic, [view.write_batch], schedule).awaitTermination()
     return view.read().select(*MESSAGE_ID, *SPEED_COLUMNS)
 
 

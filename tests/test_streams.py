@@ -30,6 +30,7 @@ from tests.builders import Message, arrow_table, at, frame, node_record, sample,
 from tests.compare import assert_matches_statement, assert_same_rows, rows_of, select
 
 PARTS = 3
+LIVE_TABLES = (KeyedSpeedView, LiveHourlyView, LatestValueBoard, MemoryShare, NodeSessions, AlertLog)
 
 
 class Rehearsal:
@@ -222,7 +223,7 @@ def test_a_calm_sample_from_a_lagging_partition_prevents_an_alert(spark, tmp_pat
     log, specs = AlertLog(spark, f"{tmp_path}/alerts"), specs_of(spark)
     rules = Rules(frame(spark, [(1, LOAD, None, None, 5.0, 2)], THRESHOLD_RULES))
     breaches, calm = [sample("a", 9, at(minutes=1)), sample("a", 9, at(minutes=3))], at(minutes=2)
-    messages = [*breaches, sample("b", 1, at(minutes=9)), sample("a", 1, calm, partition=1), Message("", at(hours=1), 1)]
+    messages = [*breaches, sample("b", 1, at(minutes=9)), sample("a", 1, calm, partition=1), Message("", at(days=1), 1)]
 
     def start(stream: DataFrame, schedule: Schedule) -> StreamingQuery:
         return log.start(stream, specs, rules, schedule, [0, 1], max_wait)
@@ -231,14 +232,14 @@ def test_a_calm_sample_from_a_lagging_partition_prevents_an_alert(spark, tmp_pat
     assert sorted(row.state for row in log.logged().collect()) == states
 
 
-@pytest.mark.parametrize("kind", [KeyedSpeedView, LiveHourlyView, LatestValueBoard, MemoryShare, NodeSessions, AlertLog])
+@pytest.mark.parametrize("kind", LIVE_TABLES)
 def test_what_a_batch_writes_does_not_grow_with_the_table(spark, tmp_path, monkeypatch, kind):
     """Every batch brings 100 new nodes in the same hour, and resends a sample of the first."""
     inbox, folder, seen, written = tmp_path / "inbox", tmp_path / "table", set(), []
     inbox.mkdir()
     for batch in range(20):
         nodes = ["first", *(f"node-{batch}-{number}" for number in range(100))]
-        messages = [sample(node, 9, at(), indicator, delay=batch) for node in nodes for indicator in (LOAD, MEMORY_USED)]
+        messages = [sample(node, 9, at(), name, delay=batch) for node in nodes for name in (LOAD, MEMORY_USED)]
         pq.write_table(arrow_table(topic_rows(messages), MESSAGES), inbox / f"{batch:02d}.parquet")
         os.utime(inbox / f"{batch:02d}.parquet", (batch + 1, batch + 1))
     for_each_batch = DataStreamWriter.foreachBatch

@@ -9,7 +9,7 @@ from shiftmetrics.schemas import MESSAGES
 from shiftmetrics.sources.tables import DataFolder
 from shiftmetrics.sources.topics import KafkaTopic, ParquetTopic, open_topic
 from tests.builders import at, frame
-from tests.compare import assert_same_rows, plan_of, rows_of
+from tests.compare import plan_of, rows_of
 
 KAFKA_RECORDS = (
     "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
