@@ -48,7 +48,14 @@ def test_a_batch_lookup_reads_one_day_and_pushes_both_filters_down(spark, tmp_pa
     assert "EqualTo(nodo,a)" in plan and "EqualTo(fecha,2025-10-20T01:00)" in plan
 
 
-def test_a_speed_lookup_pushes_its_range_down(spark, sample_folder):
+def test_a_speed_lookup_that_logs_its_count_does_not_scan_again(spark, sample_folder, caplog):
+    caplog.set_level("INFO", "shiftmetrics")
+    found = speed_view_lookup(spark, sample_folder)
+    assert f"rows={found.count()}" in caplog.text and "FileScan" not in plan_of(found)
+
+
+def test_a_speed_lookup_pushes_its_range_down(spark, sample_folder, caplog):
+    caplog.set_level("WARNING", "shiftmetrics")
     pushed = plan_of(speed_view_lookup(spark, sample_folder)).partition("PushedFilters")[2]
     assert all(test in pushed for test in ("EqualTo(nodo", "GreaterThanOrEqual(fecha", "LessThan(fecha"))
 
