@@ -30,7 +30,7 @@ def compact_speed_rows(speed_rows: DataFrame, destination: str, *, drop_repeats:
     rows don't say which message they came from, it also merges the lines that really were sent twice.
     """
     view = SpeedView(speed_rows.sparkSession, destination)
-    placed = view.placed(speed_rows, "compacted")
+    placed = view.placed(speed_rows).withColumn("batch", F.lit("compacted"))
     view.create(view.clustered(placed.distinct() if drop_repeats else placed))
     return view
 

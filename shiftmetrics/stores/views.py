@@ -55,12 +55,14 @@ class SpeedView(PartitionedTable):
     def write_batch(self, rows: DataFrame, batch: str) -> None:
         """Add a micro-batch. Written again, it replaces its own folders and so adds nothing."""
         # Otherwise every task would leave a tiny file in each hour for which it met a late sample.
-        self.replace_partitions(self.placed(rows, batch).hint("rebalance", "window_day", "clock_hour"))
+        by_hour = self.placed(rows).hint("rebalance", "window_day", "clock_hour")
+        self.replace_partitions(by_hour.withColumn("batch", F.lit(batch)))
 
-    def placed(self, rows: DataFrame, batch: str) -> DataFrame:
-        """Add the columns that say where rows are stored. Rows of older jobs get null for their message."""
+    @staticmethod
+    def placed(rows: DataFrame) -> DataFrame:
+        """Add the day and hour that rows are stored under. Rows of older jobs get null for their message."""
         unknown = (field for field in StructType.fromDDL(MESSAGE_PLACE) if field.name not in rows.columns)
-        place = {"window_day": window_day("fecha"), "clock_hour": hour_of_day("fecha"), "batch": F.lit(batch)}
+        place = {"window_day": window_day("fecha"), "clock_hour": hour_of_day("fecha")}
         return rows.withColumns(place | {field.name: F.lit(None).cast(field.dataType) for field in unknown})
 
     def rows(self) -> DataFrame:
