@@ -83,9 +83,12 @@ def score_combinations(signals: DataFrame, correlations: DataFrame) -> DataFrame
     def measure(hours: pd.DataFrame, upper_halves: pd.Series) -> pd.DataFrame:
         present, values = hours.notna().to_numpy(), hours.fillna(0.0).to_numpy()
         rows, columns = np.triu_indices(len(names), 1)
-        matrices = np.tile(np.eye(len(names)), (len(hours), 1, 1))
-        matrices[:, rows, columns] = np.stack(upper_halves) * present[:, rows] * present[:, columns]
-        variances, axes = np.linalg.eigh(matrices, UPLO="U")
+        # The hours of one group that have the same signals share a matrix, which is decomposed once.
+        halves = np.stack(upper_halves) * present[:, rows] * present[:, columns]
+        kinds, distinct = pd.factorize(pd.Series([half.tobytes() for half in halves]))
+        matrices = np.tile(np.eye(len(names)), (len(distinct), 1, 1))
+        matrices[:, rows, columns] = [np.frombuffer(half) for half in distinct]
+        variances, axes = (part[kinds] for part in np.linalg.eigh(matrices, UPLO="U"))
         along_axes = np.einsum("hsa,hs->ha", axes, values) / np.maximum(variances, LEAST_VARIANCE)
         shares = values * np.einsum("hsa,ha->hs", axes, along_axes)
         count, squared = present.sum(axis=1), shares.sum(axis=1)
