@@ -5,11 +5,15 @@ vertex under its least one, and then hangs each child under its grandparent. Nei
 are halved, and only minima are aggregated, so a vertex with very many neighbours is never gathered in one task.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftmetrics.operators.lookup import Lookup
 
+_LEAST_BYTES_PER_TASK = 2 << 20
+
 
 def with_components(frame: DataFrame, vertex: str, edges: DataFrame) -> DataFrame:
     """Add ``component``: the least vertex that ``edges`` (``a``, ``b``) connect with the row's, itself included."""
@@ -20,7 +24,7 @@ def component_roots(edges: DataFrame) -> Lookup:
     """Every vertex (``child``) that ``edges`` connect with a lesser one, and the least such vertex (``parent``)."""
     edges = edges.where("a != b").selectExpr("greatest(a, b) AS child", "least(a, b) AS parent")
     while True:
-        forest = Lookup.of(edges.distinct(), "child", salts=1)
+        forest = _by_child(edges.distinct())
         unsettled = _unsettled(forest.rows) if forest.size_bytes else forest
         if not unsettled.size_bytes:
             return forest
@@ -40,4 +44,10 @@ def _unsettled(edges: DataFrame) -> Lookup:
     """The vertices that have several parents, or both a parent and children, each with its least parent."""
     ends = edges.selectExpr("stack(2, child, parent, parent, NULL) AS (child, parent)")
     vertices = ends.groupBy("child").agg(F.min("parent").alias("least_parent"), F.count("*").alias("degree"))
-    return Lookup.of(vertices.where("least_parent IS NOT NULL AND degree > 1").drop("degree"), "child", salts=1)
+    return _by_child(vertices.where("least_parent IS NOT NULL AND degree > 1").drop("degree"))
+
+
+def _by_child(frame: DataFrame) -> Lookup:
+    """Store a pass's table. It is read several times, so no more tasks read it than its size is worth."""
+    stored = Lookup.of(frame, "child", salts=1)
+    return replace(stored, rows=stored.rows.coalesce(1 + stored.size_bytes // _LEAST_BYTES_PER_TASK))
