@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shiftmetrics.workspace import materialize, materialize_measured
 
+_LEAST_NARROW_ROWS_PER_TASK = 50_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -34,6 +35,12 @@ def settle_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, di
         return materialize_measured(frame, **measures)
 
 
+def settle_narrow(frame: DataFrame) -> DataFrame:
+    """Like ``settle``, for rows of a few numbers: no more tasks read them back than their count is worth."""
+    stored, measured = settle_measured(frame, rows=F.count("*"))
+    return stored.coalesce(1 + measured["rows"] // _LEAST_NARROW_ROWS_PER_TASK)
+
+
 def lowest_draws(frame: DataFrame, size: int) -> DataFrame:
     """A repeatable sample: the ``size`` rows with the lowest ``draw``, which is a distinct 64-bit hash for each.
 

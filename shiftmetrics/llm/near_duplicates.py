@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftmetrics.llm.batches import annotate, share
-from shiftmetrics.llm.frames import settle
+from shiftmetrics.llm.frames import settle, settle_narrow
 from shiftmetrics.llm.minhash import CirculantMinHash, shingle_sets
 from shiftmetrics.operators.components import component_roots, with_roots
 from shiftmetrics.operators.lookup import Lookup
@@ -43,15 +43,15 @@ def near_duplicate_groups(
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     originals = linkable.groupBy("fingerprint", "buckets").agg(F.min("doc_id").alias("doc_id"))
 
-    members = settle(_shared_buckets(originals))
+    members = settle_narrow(_shared_buckets(originals))
     centrality = members.groupBy("doc_id").agg(F.sum("bucket_size").alias("centrality"))
     sets = settle(_sets(texts.join(centrality, "doc_id"), shingle_words))
-    pairs = settle(_pivot_pairs(members.join(centrality, "doc_id")))
-    groups = component_roots(settle(_exact_copies(linkable).union(_confirmed(pairs, sets, percent))))
+    pairs = settle_narrow(_pivot_pairs(members.join(centrality, "doc_id")))
+    groups = component_roots(settle_narrow(_exact_copies(linkable).union(_confirmed(pairs, sets, percent))))
 
     undecided = settle(sets.join(_in_split_buckets(pairs, groups), "doc_id"))
     late_links = _confirmed(_possible_pairs(undecided, percent), undecided, percent, name="group")
-    merged_groups = component_roots(settle(late_links))
+    merged_groups = component_roots(settle_narrow(late_links))
 
     result = sketches.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     for roots in (groups, merged_groups):
@@ -88,7 +88,7 @@ def _sets(texts: DataFrame, width: int) -> DataFrame:
 
 def _with_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
     """Join rows to an aggregate of themselves. Spark splits a hot key only if the aggregate is stored first."""
-    return rows.join(settle(summary), key)
+    return rows.join(settle_narrow(summary), key)
 
 
 def _exact_copies(sketches: DataFrame) -> DataFrame:
@@ -132,7 +132,7 @@ def _possible_pairs(sets: DataFrame, percent: int) -> DataFrame:
     The family that a shingle mainly belongs to looks in a lane where only strangers are listed, so a large family is
     not joined with itself.
     """
-    prefixes = settle(_prefixes(sets, percent))
+    prefixes = settle_narrow(_prefixes(sets, percent))
     lanes = F.expr("if(at_home, array('all'), array('all', 'strangers'))")
     listed = prefixes.where("reach >= size").withColumn("size_class", _size_class(F.col("size")))
     classes = F.sequence(_size_class(F.col("size") * percent / 100), _size_class(F.least("size", "reach")))
