@@ -5,8 +5,7 @@ links that repeated ones give, outnumber documents by hundreds, so they travel p
 repeats among a million entries before the shuffle, so a passage that a third of all documents share makes no hot key.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import groupby
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,17 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftmetrics.llm.batches import chunks, map_batches, slices, text_bytes
-from shiftmetrics.llm.words import AS_WRITTEN, Words, mix, repeated, run_starts
+from shiftmetrics.llm.parcels import Batches, HashRanges, Load
+from shiftmetrics.llm.words import AS_WRITTEN, Words, repeated, run_starts
 
 # A task holds about this many entries, of 24 bytes, beside the distinct entries of one hash range.
 ENTRIES_AT_ONCE = 1 << 20
 TEXT_BYTES_PER_RANGE = 4 << 20
 
-_TRIPLES_PER_BATCH = 1 << 16
+_ENTRIES, _LINKS = range(2)
 _LINK_COLUMNS = ("doc_id", "source_id", "block")
 
-Batches = Iterable[pa.RecordBatch]
-
 
 def reference_links(texts: DataFrame, window: int, block_words: int) -> DataFrame:
     """Rows ``doc_id``, ``source_id``, ``block``: the blocks of earlier documents that a document must be held against.
@@ -33,24 +31,22 @@ def reference_links(texts: DataFrame, window: int, block_words: int) -> DataFram
     windows that start at words ``n * block_words`` and following. Rows without an id take no part.
     """
     texts = texts.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), text_bytes())
-    ranges = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TEXT_BYTES_PER_RANGE
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges = HashRanges.at_least(1 + size // TEXT_BYTES_PER_RANGE, ENTRIES_AT_ONCE)
 
-    def index(batches: Batches) -> Batches:
-        for chunk in chunks(_entries(batches, window, block_words), ENTRIES_AT_ONCE):
-            firsts, links = _resolve(chunk)
-            yield from _dealt(firsts, ranges, resolved=False)
-            yield from _dealt(links, ranges, resolved=True)
+    def index(batches: Batches) -> Iterator[Load]:
+        for chunk in chunks(_entries(batches, window, block_words), ranges.at_once):
+            yield from zip((_ENTRIES, _LINKS), _resolve(chunk))
 
-    def link(batches: Batches) -> Batches:
-        for chunk in chunks(_links(batches), ENTRIES_AT_ONCE):
-            yield from _dealt(_distinct(chunk), ranges, resolved=True)
+    def link(batches: Batches) -> Iterator[Load]:
+        for chunk in chunks(_links(batches, ranges), ranges.at_once):
+            yield _LINKS, _distinct(chunk)
 
-    parcels, tasks = texts, min(ranges, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    for step in (index, link):
-        parcels = map_batches(parcels, step, "hash_range long, resolved boolean, triples binary")
-        parcels = parcels.repartitionById(tasks, (F.col("hash_range") % tasks).cast("int"))
-        parcels = parcels.sortWithinPartitions("hash_range", "resolved")
-    return map_batches(parcels, _link_rows, ", ".join(f"{name} long" for name in _LINK_COLUMNS))
+    # Which repeats a task resolves by itself depends on the order of its rows, which a shuffle doesn't keep. If a lost
+    # task resolved others when run again, readers of its old and of its new output would miss some between them.
+    entries = ranges.deliver(texts.sortWithinPartitions("doc_id", "text"), index)
+    schema = ", ".join(f"{name} long" for name in _LINK_COLUMNS)
+    return map_batches(ranges.deliver(entries, link), lambda batches: _link_rows(batches, ranges), schema)
 
 
 def _entries(batches: Batches, window: int, block_words: int) -> Iterator[np.ndarray]:
@@ -63,18 +59,18 @@ def _entries(batches: Batches, window: int, block_words: int) -> Iterator[np.nda
             yield np.column_stack([hashes.view(np.int64), batch["doc_id"][part].to_numpy()[rows], blocks])
 
 
-def _links(batches: Batches) -> Iterator[np.ndarray]:
+def _links(batches: Batches, ranges: HashRanges) -> Iterator[np.ndarray]:
     """Resolve each hash range of entries, and pass on the links that were resolved before the shuffle."""
-    for resolved, parts in _gathered(batches):
+    for _, kind, parts in ranges.gathered(batches):
         firsts = np.empty((0, 3), np.int64)
         for chunk in parts:
-            firsts, links = (firsts, chunk) if resolved else _resolve(np.concatenate([firsts, chunk]))
+            firsts, links = (firsts, chunk) if kind == _LINKS else _resolve(np.concatenate([firsts, chunk]))
             yield links
 
 
-def _link_rows(batches: Batches) -> Batches:
+def _link_rows(batches: Batches, ranges: HashRanges) -> Batches:
     """The windows of a copied block give the same link in many hash ranges. Here, by document, it becomes one row."""
-    for _, parts in _gathered(batches):
+    for _, _, parts in ranges.gathered(batches):
         links = np.empty((0, 3), np.int64)
         for chunk in parts:
             links = _distinct(np.concatenate([links, chunk]))
@@ -99,35 +95,3 @@ def _resolve(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _distinct(links: np.ndarray) -> np.ndarray:
     table = pa.table(dict(zip(_LINK_COLUMNS, links.T)))
     return np.column_stack(table.group_by(_LINK_COLUMNS, use_threads=False).aggregate([]).columns)
-
-
-def _dealt(triples: np.ndarray, ranges: int, *, resolved: bool) -> Batches:
-    """Pack entries or links into parcels, by a hash of their first column."""
-    targets = (mix(triples[:, 0].view(np.uint64)) % np.uint64(ranges)).astype(np.min_scalar_type(ranges))
-    order = np.argsort(targets, kind="stable")
-    for first in range(0, len(order), _TRIPLES_PER_BATCH):
-        part = order[first : first + _TRIPLES_PER_BATCH]
-        starts = np.flatnonzero(run_starts(targets[part]))
-        yield pa.record_batch(
-            {
-                "hash_range": targets[part[starts]].astype(np.int64),
-                "resolved": [resolved] * len(starts),
-                "triples": [_pack(alike) for alike in np.split(triples.take(part, axis=0), starts[1:])],
-            }
-        )
-
-
-def _gathered(batches: Batches) -> Iterator[tuple[bool, Iterator[np.ndarray]]]:
-    """For each hash range and kind of sorted parcels: whether they hold links, and their contents in chunks."""
-    parcels = (parcel for batch in batches for parcel in batch.to_pylist())
-    for (_, resolved), alike in groupby(parcels, lambda parcel: (parcel["hash_range"], parcel["resolved"])):
-        yield resolved, chunks((_unpack(parcel["triples"]) for parcel in alike), ENTRIES_AT_ONCE)
-
-
-def _pack(triples: np.ndarray) -> bytes:
-    """Byte plane by byte plane, so that shuffle compression removes the planes in which ids and blocks agree."""
-    return np.ascontiguousarray(triples).view(np.uint8).T.tobytes()
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, np.uint8).reshape(24, -1).T.copy().view(np.int64)

@@ -2,7 +2,9 @@
 
 import random
 
-from shiftmetrics.llm import queries, window_index
+import pytest
+
+from shiftmetrics.llm import parcels, queries, window_index
 from shiftmetrics.llm.substring_dedup import remove_repeated_passages
 from tests.llm import brute_force
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, by_id, column_by_id, documents, edited, prose
@@ -26,7 +28,9 @@ def test_the_sample_corpus(spark, sample_folder):
     }
 
 
-def test_a_tiny_alphabet_makes_factors_overlap_and_cross_blocks(spark, as_if_large, monkeypatch):
+@pytest.mark.parametrize("most_ways", [3, parcels.MOST_WAYS])
+def test_a_tiny_alphabet_makes_factors_overlap_and_cross_blocks(spark, as_if_large, monkeypatch, most_ways):
+    monkeypatch.setattr(parcels, "MOST_WAYS", most_ways)
     monkeypatch.setattr(window_index, "ENTRIES_AT_ONCE", 50)
     monkeypatch.setattr(window_index, "TEXT_BYTES_PER_RANGE", 2000)
     chance = random.Random(0)
@@ -34,6 +38,17 @@ def test_a_tiny_alphabet_makes_factors_overlap_and_cross_blocks(spark, as_if_lar
     assert_like_brute_force(spark, texts, window=9, block_words=7)
 
 
+def test_a_task_that_gets_its_rows_in_another_order_finds_the_same_links(spark, configure, monkeypatch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    monkeypatch.setattr(window_index, "ENTRIES_AT_ONCE", 10)
+    rows = [(key, prose(30, 1)) for key in range(20)]
+    first, rerun = (
+        window_index.reference_links(spark.createDataFrame(order, DOCUMENTS).coalesce(1), window=20, block_words=256)
+        for order in (rows, random.Random(0).sample(rows, len(rows)))
+    )
+    assert sorted(first.collect()) == sorted(rerun.collect())
+
+
 def test_copies_odd_texts_and_a_very_long_one(spark):
     long, passage = prose(200_000, 1), prose(20, 2)
     texts = [*ODD_TEXTS, long, edited(long, 500, 3), *ODD_TEXTS, *(f"{prose(9, n)} {passage}" for n in range(200))]
