@@ -1,6 +1,6 @@
 """DataFrame plumbing that the corpus operators share."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +23,11 @@ def carried(frame: DataFrame, outputs: Iterable[str]) -> Column:
     return F.struct(*other_columns(frame, outputs)).alias("row")
 
 
+def number_array(values: Sequence[int]) -> Column:
+    """A constant array. As one string it reaches Spark in one call, however long it is."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
+
+
 def settle(frame: DataFrame) -> DataFrame:
     """Checkpoint ``frame`` into the shared folder, and have Spark free the shuffle files that led to it at once."""
     with _freeing_shuffles(frame.sparkSession):

@@ -5,16 +5,16 @@ piece of each length goes, and Spark numbers the pieces and joins them to it.
 """
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftmetrics.llm.frames import carried, settle
+from shiftmetrics.llm.frames import carried, number_array, settle
 from shiftmetrics.llm.packing_plan import Pattern, plan_sequences
 
-# The pieces of one length are numbered in this many lanes, since a third of all pieces may be full ones.
-_LANES = 1024
+# A third of all pieces may be full ones, so those of one length are numbered in lanes, each sorted by one task.
+_LEAST_LANES, _MOST_PIECES_PER_LANE = 8192, 10_000
 _OUTPUTS = ("sequence_id", "offset")
 _PLACES = "length long, first_rank long, end_rank long, first_sequence long, each long, first_offset long"
 
@@ -26,15 +26,14 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     depend on how the input is partitioned. Repeated rows and rows without ids are placed like any other.
     A length that is null or not from 1 to ``capacity`` raises ``ValueError``.
     """
-    lane = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(_LANES)).alias("lane")
-    rows = settle(pieces.select(carried(pieces, _OUTPUTS), F.col("length").cast("long"), lane))
+    rows = settle(pieces.select(carried(pieces, _OUTPUTS), F.col("length").cast("long")))
     fits = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(rows.groupBy(fits).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces don't have a length from 1 to {capacity}")
     places = rows.sparkSession.createDataFrame(list(_places(plan_sequences(histogram, capacity))), _PLACES)
     return (
-        _ranked_by_length(rows)
+        _ranked_by_length(rows.withColumn("lane", _lane(lanes_by_length(histogram, capacity))))
         .join(F.broadcast(places), "length")
         .where("rank >= first_rank AND rank < end_rank")
         .selectExpr(
@@ -60,6 +59,16 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def lanes_by_length(histogram: Mapping[int, int], capacity: int) -> list[int]:
+    """The number of lanes for each length from 0, such that lanes are many and none grows with the corpus."""
+    per_lane = min(1 + sum(histogram.values()) // _LEAST_LANES, _MOST_PIECES_PER_LANE)
+    return [1 + histogram.get(length, 0) // per_lane for length in range(capacity + 1)]
+
+
+def _lane(lanes: list[int]) -> Column:
+    return F.pmod(F.xxhash64("row.doc_id", "row.piece"), number_array(lanes)[F.col("length")])
+
+
 def _ranked_by_length(rows: DataFrame) -> DataFrame:
     """Add ``rank``, which numbers the pieces of each length from 0."""
     up_to_lane = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))

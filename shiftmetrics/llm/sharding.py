@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftmetrics.llm.frames import carried, settle_measured
+from shiftmetrics.llm.frames import carried, number_array, settle_measured
 
 _TEXT_BITS, _ID_BITS = 32, 24
 _RECORD_HEADER_BYTES = 8
@@ -51,8 +51,8 @@ def assign_shards(docs: DataFrame, shards: int, *, tolerance: float = 0.001, tas
     return (
         keyed.withColumn("range", _range_of(F.col("key"), [start.key for start in range_starts]))
         .repartitionById(len(range_starts), "range")
-        .withColumn("shard", _numbers(shard_of_range)[F.col("range")].cast("int"))
-        .withColumn("slot", _numbers(first_slots)[F.col("range")] + in_range - 1)
+        .withColumn("shard", number_array(shard_of_range)[F.col("range")].cast("int"))
+        .withColumn("slot", number_array(first_slots)[F.col("range")] + in_range - 1)
         .select("row.*", *_OUTPUTS)
     )
 
@@ -101,7 +101,7 @@ def _splitters(sizes: DataFrame, targets: Sequence[tuple[float, float]], largest
 def _histogram(sizes: DataFrame, cells: set[Probe], bits: int, finer: int) -> list[tuple[Probe, Probe]]:
     """Split the cells of 2**bits keys that start at the probes; return both edges of each occupied part, in order."""
     below = {cell.key >> bits: cell for cell in cells}
-    wanted = sizes.sparkSession.range(1).select(F.explode(_numbers(list(below))).alias("cell"))
+    wanted = sizes.sparkSession.range(1).select(F.explode(number_array(list(below))).alias("cell"))
     inside = sizes.join(F.broadcast(wanted), F.shiftright("key", bits) == F.col("cell"), "left_semi")
     counts, parts = inside.groupBy(F.shiftright("key", finer)).agg(F.sum("size"), F.count("*")), []
     for part, size, rows in sorted(counts.collect()):
@@ -117,15 +117,10 @@ def _range_of(key: Column, starts: Sequence[int]) -> Column:
     steps = F.lit([1 << power for power in reversed(range(len(starts).bit_length()))])
 
     def advance(at: Column, step: Column) -> Column:
-        return F.when(F.get(_numbers(starts), at + step) <= key, at + step).otherwise(at)
+        return F.when(F.get(number_array(starts), at + step) <= key, at + step).otherwise(at)
 
     return F.aggregate(steps, F.lit(0), advance)
 
 
 def _hash_bits(column: str, bits: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(column), 64 - bits)
-
-
-def _numbers(values: Sequence[int]) -> Column:
-    """A constant array. As one string it reaches Spark in one call, however long it is."""
-    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from shiftmetrics.llm import queries, tokens
-from shiftmetrics.llm.packing import assemble_sequences, pack
+from shiftmetrics.llm.packing import assemble_sequences, lanes_by_length, pack
 from shiftmetrics.llm.packing_plan import best_fit, plan_sequences
 from shiftmetrics.llm.tokens import ID_TYPE, Encoder, tokenize_into_pieces
 from tests.llm.corpus import ODD_TEXTS, column_by_id, documents, prose
@@ -112,3 +112,9 @@ def test_repeated_rows_and_rows_without_an_id_each_get_a_place(spark):
 def test_a_piece_that_cannot_be_placed_is_refused(spark, length):
     with pytest.raises(ValueError, match="1 pieces"):
         pack(spark.createDataFrame([(1, 0, length)], PIECES), 10)
+
+
+@pytest.mark.parametrize("full_pieces", [10**4, 10**7, 10**10])
+def test_no_lane_holds_much_of_a_common_length_however_large_the_corpus(full_pieces):
+    lanes = lanes_by_length({8: full_pieces, 3: 1}, capacity=8)
+    assert lanes[:8] == [1] * 8 and lanes[8] > 1000 and full_pieces / lanes[8] <= 10_000
