@@ -1,9 +1,11 @@
 """Finding and removing passages of test items in training documents.
 
 The items become a suffix automaton, which is broadcast, and the documents stream through it without a shuffle.
+Where the items need several automata, all but the last see only the few texts that share a window's hash with them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -13,6 +15,10 @@ from shiftmetrics.llm.batches import annotate, share, text_bytes
 from shiftmetrics.llm.frames import carried, settle
 from shiftmetrics.llm.suffix_automaton import WindowAutomaton
 from shiftmetrics.llm.words import ALPHANUMERIC, SPANS, Words, among, merged
+from shiftmetrics.operators.lookup import Lookup
+
+# The window hashes of this many parts take less memory than the automaton of one.
+PARTS_PER_SCREEN = 32
 
 _OUTPUTS = ("n_words", "n_hit", "hit_spans", "item_ids", "clean_text", "kept")
 _FINDINGS = f"struct<hit_spans: {SPANS}, item_ids: array<string>>"
@@ -29,7 +35,7 @@ def decontaminate(
     the distinct ids of the items found, as sorted strings.
 
     An automaton is built from about ``part_bytes`` of items, and takes some hundred times that in memory. A larger
-    benchmark is dealt into parts that the corpus meets one after the other, with the same result.
+    benchmark is dealt into parts, with the same result. That costs one more pass per ``PARTS_PER_SCREEN`` parts.
 
     Every row is judged by itself, whatever its id. A null text has no words and stays null. Items without words match
     nothing; an item without an id causes hits but isn't listed.
@@ -40,10 +46,10 @@ def decontaminate(
 
     texts = docs.select(carried(docs, _OUTPUTS), "text", F.sha2("text", 256).alias("digest"))
     rows = texts.withColumn("earlier", F.lit(None).cast(_FINDINGS))
-    for part in parts:
-        hit = _scan(rows, part, window).where("n_hit > 0")
-        findings = hit.select("digest", F.struct("hit_spans", "item_ids").alias("earlier")).distinct()
-        rows = texts.join(settle(findings), "digest", "left")
+    if parts:
+        findings = reduce(DataFrame.union, _findings(rows.drop("row"), parts, window))
+        earlier = F.struct(*(F.flatten(F.collect_list(name)).alias(name) for name in ("hit_spans", "item_ids")))
+        rows = Lookup.of(findings.groupBy("digest").agg(earlier.alias("earlier")), "digest", salts=1).attach(texts)
     return (
         _scan(rows, last_part, window)
         .withColumn("clean_text", F.coalesce(F.col("rest").cast("string"), "row.text"))
@@ -52,6 +58,36 @@ def decontaminate(
     )
 
 
+def _findings(texts: DataFrame, parts: Sequence[DataFrame], window: int) -> Iterator[DataFrame]:
+    """For each part of the items, the ``hit_spans`` and ``item_ids`` of each distinct text that it hits."""
+    for first in range(0, len(parts), PARTS_PER_SCREEN):
+        screened = parts[first : first + PARTS_PER_SCREEN]
+        suspects = settle(_suspects(texts, screened, window).distinct())
+        for part in screened:
+            yield settle(_scan(suspects, part, window).where("n_hit > 0").select("digest", "hit_spans", "item_ids"))
+
+
+def _suspects(texts: DataFrame, parts: Sequence[DataFrame], window: int) -> DataFrame:
+    """The texts that have a run of words with the hash of a window of these items, which all that are hit do."""
+    by_size = {}
+    for part in parts:
+        items = Words([row.text for row in part.collect()], ALPHANUMERIC)
+        sizes = np.minimum(items.counts, window)
+        for size in np.unique(sizes[sizes > 0]).tolist():
+            firsts, hashes = items.windows(size)
+            by_size.setdefault(size, []).append(hashes[sizes[items.rows[firsts]] == size])
+    known = share(texts.sparkSession, {size: np.sort(np.concatenate(found)) for size, found in by_size.items()})
+
+    def screen(batch: list[bytes]) -> dict:
+        words, suspect = Words(batch, ALPHANUMERIC), np.zeros(len(batch), bool)
+        for size, wanted in known.value.items():
+            firsts, hashes = words.windows(size)
+            suspect[words.rows[firsts[wanted.take(wanted.searchsorted(hashes), mode="clip") == hashes]]] = True
+        return {"suspect": suspect}
+
+    return annotate(texts, screen, "suspect boolean").where("suspect").drop("suspect")
+
+
 def _scan(rows: DataFrame, items: DataFrame, window: int) -> DataFrame:
     scanner = share(rows.sparkSession, _Scanner(items.collect(), window))
     schema = f"n_words long, n_hit long, hit_spans {SPANS}, item_ids array<string>, rest binary"

@@ -4,12 +4,12 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from shiftmetrics.llm import queries
+from shiftmetrics.llm import decontamination, queries
 from shiftmetrics.llm.decontamination import decontaminate
 from shiftmetrics.llm.suffix_automaton import WindowAutomaton
 from tests.compare import plan_of
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_TEXTS, by_id, column_by_id, documents, prose
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, by_id, column_by_id, documents, prose
 
 ITEMS = "item_id long, text string"
 SYMBOLS = st.lists(st.integers(0, 2), max_size=14)
@@ -38,8 +38,9 @@ def test_the_sample_corpus_is_scanned_without_a_shuffle(spark, sample_folder):
     }
 
 
-@pytest.mark.parametrize("part_bytes", [1 << 20, 200])
-def test_short_repeated_and_missing_items_in_one_part_or_several(spark, part_bytes):
+@pytest.mark.parametrize("part_bytes", [1 << 20, 200, 80])
+def test_short_repeated_and_missing_items_in_one_part_or_several(spark, monkeypatch, part_bytes):
+    monkeypatch.setattr(decontamination, "PARTS_PER_SCREEN", 3)
     first, second = prose(30, 1), prose(25, 2)
     items = [(9, first), (10, first), (10, second), (3, "It's 12:30"), (4, "one")]
     items += [(5, "?!"), (6, None), (None, "again")]
@@ -50,6 +51,23 @@ def test_short_repeated_and_missing_items_in_one_part_or_several(spark, part_byt
     assert actual == brute_force.contamination(dict(enumerate(texts)), items)
 
 
+def test_many_parts_cost_two_passes_over_the_corpus(spark, as_if_large):
+    items = [(number, prose(20, number)) for number in range(12)]
+    texts = [*(f"{prose(30, 99)} {text} {items[0][1]}" for _, text in items), prose(30, 98)]
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    docs = documents(spark, texts).mapInArrow(counted, DOCUMENTS)
+    found = decontaminate(docs, spark.createDataFrame(items, ITEMS), part_bytes=300)
+    expected = brute_force.contamination(dict(enumerate(texts)), items)
+    assert by_id(found, "n_hit", "item_ids") == {key: (hit, names) for key, (_, hit, names) in expected.items()}
+    assert reads.value == 2 * len(texts)
+
+
 def test_spans_are_cut_and_mostly_copied_documents_are_not_kept(spark):
     docs = documents(spark, ["Keep this.\nRed, GREEN blue! And this.", "red green blue sky", "red green", None])
     found = decontaminate(docs, spark.createDataFrame([(1, "red green blue cyan")], ITEMS), window=3)
