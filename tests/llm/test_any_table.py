@@ -1,4 +1,4 @@
-"""Every operator copes with empty tables, null ids, repeated rows and columns named like its own."""
+"""Every operator copes with empty tables, null ids, repeated rows, columns named like its own and lost executors."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,3 +58,14 @@ def test_extra_columns_change_no_result_on_null_and_repeated_rows(spark, name):
         repr(list(row)) for row in expected
     )
     assert {row[column] for row in rows for column in set(crowded.columns) - set(plain.columns)} <= {"extra"}
+
+
+@pytest.mark.parametrize("name", OPERATORS)
+def test_a_result_needs_nothing_that_only_executors_hold(spark, name):
+    result = OPERATORS[name](spark.createDataFrame(ROWS, DOCUMENTS).repartition(2, "doc_id"))
+    expected = sorted(map(repr, result.collect()))
+    context = spark.sparkContext._jsc
+    context.sc().env().mapOutputTracker().removeOutputsOnExecutor(context.sc().env().executorId())
+    for kept in list(context.getPersistentRDDs().values()):
+        kept.unpersist(True)
+    assert sorted(map(repr, result.collect())) == expected
