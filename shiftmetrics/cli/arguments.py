@@ -1,5 +1,6 @@
 """What a command is, and the arguments that several commands share."""
 
+import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -14,6 +15,8 @@ from shiftmetrics.sources.topics import Topic, open_topic
 from shiftmetrics.stores.connector import ConnectorStore
 from shiftmetrics.stores.console import print_rows
 
+log = logging.getLogger(__name__)
+
 AddArguments = Callable[[ArgumentParser], object]
 
 _TOPIC_HELP = "kafka://host:port/name, or the path of a Parquet dump"
@@ -119,16 +122,19 @@ def connector_store(args: Namespace) -> ConnectorStore:
 
 
 def add_output(parser: ArgumentParser) -> None:
-    """Add the argument that ``deliver`` reads."""
+    """Add the arguments that ``deliver`` reads."""
     parser.add_argument("--output", metavar="PATH", help="write the result to this new Parquet folder, not the console")
+    parser.add_argument("--show", type=int, default=1000, metavar="ROWS", help="the most rows to print; 0 for all")
 
 
 def deliver(result: DataFrame, args: Namespace) -> None:
-    """Write or print a result."""
+    """Write a result, or print its first rows. It may be as large as the topic."""
     if args.output:
         result.write.parquet(args.output)
-    else:
+    elif args.show <= 0:
         print_rows(result)
+    elif print_rows(result.limit(args.show)) == args.show:
+        log.warning("stopped after %d rows; --output or --show 0 gives the whole result", args.show)
 
 
 def _topic(location: str, options: list[tuple[str, str]]) -> Topic:

@@ -100,6 +100,13 @@ def test_a_named_query_takes_parameters(command):
     assert len(command("run batch_view_daily --data ~ --set run_time=2025-10-21T02:00")) == 4
 
 
+def test_a_long_result_is_printed_in_part_and_says_so(command, caplog):
+    statement = "sql 'SELECT id FROM range(1500) ORDER BY id DESC' --view ~/batch_store.parquet"
+    whole = command(f"{statement} --show 0")
+    assert len(whole) == 1500 and "stopped after" not in caplog.text
+    assert command(statement) == whole[:1000] and "stopped after 1000 rows" in caplog.text
+
+
 def test_the_help_and_the_manual_describe_every_query(command, capsys):
     with pytest.raises(SystemExit):
         command("run --help")
