@@ -1,7 +1,7 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
 from shiftmetrics.llm.batches import annotate, share
+from shiftmetrics.llm.words import AS_WRITTEN, Words
 
 ID_TYPE = np.dtype("<u4")
 
-# A Python worker remembers the ids of this many words, in about 100 MB.
-_REMEMBERED_WORDS = 500_000
+# A Python worker remembers the ids of some two million words, in about 100 MB.
+_REMEMBERED_IDS, _SLOTS = 1 << 23, 1 << 22
+_SLOT = np.dtype([("hash", np.uint64), ("start", np.int32), ("count", np.int32)])
 _WORDS_PER_CALL = 256
 _SPACING_PROBE = " One  two,\tthree.\n\n4 's (five)\r\nsix "
 
@@ -43,37 +45,34 @@ def tokenize_into_pieces(docs: DataFrame, tokenizer_file: str, *, capacity: int
 
 
 class Encoder:
-    """Gives the ids that the tokenizer gives. If that ignores white space, each distinct word is encoded only once."""
+    """Gives the ids that the tokenizer gives. If that ignores white space, words met before aren't encoded again."""
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         """The ids of each text, as ``ID_TYPE`` bytes. Invalid UTF-8 counts as the replacement character."""
         if self._word_separator is None:
             return [self._ids(text).tobytes() for text in texts]
-        # The words met first are mostly the frequent ones, so the newest go.
-        while len(self._known) > _REMEMBERED_WORDS:
-            for _ in range(_REMEMBERED_WORDS // 4):
-                self._known.popitem()
-        split = [text.split() for text in texts]
-        new = list(set().union(*split).difference(self._known))
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[start : start + _WORDS_PER_CALL])
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
-
-    def _learn(self, words: Sequence[bytes]) -> None:
-        ids = self._ids(b"\n".join(words))
-        breaks = ID_TYPE.itemsize * np.r_[-1, np.flatnonzero(ids == self._word_separator), len(ids)]
-        packed = ids.tobytes()
-        parts = (packed[start + ID_TYPE.itemsize : end] for start, end in pairwise(breaks.tolist()))
-        self._known.update(zip(words, parts, strict=True))
+        words = Words(texts, AS_WRITTEN)
+        ids, bounds = self._memory.ids_of(words, self._encode_words)
+        return [ids[start:end].tobytes() for start, end in pairwise(bounds[words.bounds])]
+
+    def _encode_words(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words end to end, and how many each word has."""
+        calls = (words[start : start + _WORDS_PER_CALL] for start in range(0, len(words), _WORDS_PER_CALL))
+        ids = np.concatenate([self._ids(b"\n".join(some) + b"\n") for some in calls])
+        breaks = ids == self._word_separator
+        return ids[~breaks], np.diff(np.flatnonzero(breaks), prepend=-1) - 1
 
     def _ids(self, text: bytes) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
         return np.array(encoding.ids, ID_TYPE)
 
+    @cached_property
+    def _memory(self) -> "_WordMemory":
+        return _WordMemory()
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # Spark already runs one task per core.
@@ -91,3 +90,35 @@ class Encoder:
             return None
         self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
         return self._tokenizer.token_to_id("\n")
+
+
+class _WordMemory:
+    """The ids of recent words, in flat arrays. A word's hash names its one slot, which a later word may take over."""
+
+    def __init__(self):
+        self._slots, self._pool = np.zeros(_SLOTS, _SLOT), bytearray()
+
+    def ids_of(
+        self, words: Words, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words end to end, and the bounds between words. ``encode`` gets each unknown word once."""
+        if len(self._pool) > _REMEMBERED_IDS * ID_TYPE.itemsize:
+            self._slots["hash"], self._pool = 0, bytearray()
+        places = (words.hashes % np.uint64(_SLOTS)).view(np.int64)
+        found = self._slots.take(places)
+        unknown = np.flatnonzero(found["hash"] != words.hashes)
+        if len(unknown):
+            hashes, firsts, uses = np.unique(words.hashes[unknown], return_index=True, return_inverse=True)
+            learned = self._pooled(hashes, *encode(words.spellings(unknown[firsts])))
+            self._slots[places[unknown[firsts]]], found[unknown] = learned, learned[uses]
+        bounds = np.concatenate([[0], np.cumsum(found["count"])])
+        sources = np.repeat(found["start"] - bounds[:-1], found["count"]) + np.arange(bounds[-1])
+        return np.frombuffer(self._pool, ID_TYPE).take(sources), bounds
+
+    def _pooled(self, hashes: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Keep the ids of new words, and return the slots' contents that point to them."""
+        entries = np.empty(len(hashes), _SLOT)
+        entries["hash"], entries["count"] = hashes, counts
+        entries["start"] = len(self._pool) // ID_TYPE.itemsize + np.cumsum(counts) - counts
+        self._pool += ids.tobytes()
+        return entries

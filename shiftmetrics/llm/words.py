@@ -73,6 +73,11 @@ class Words:
         words = pa.Array.from_buffers(pa.large_binary(), len(self), [None, offsets, letters])
         return words.dictionary_encode().indices.to_numpy()
 
+    def spellings(self, numbers: np.ndarray) -> list[bytes]:
+        """The words with these numbers."""
+        data = self.data.tobytes()
+        return [data[start:end] for start, end in zip(self.starts[numbers].tolist(), self.ends[numbers].tolist())]
+
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word and the hash of every run of ``width`` words that lies within one text."""
         hashes, covered = self.hashes, 1

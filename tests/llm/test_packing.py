@@ -73,13 +73,24 @@ def test_the_plan_for_billions_of_pieces_is_small_and_tight():
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_the_encoder_gives_the_tokenizers_ids_also_when_it_forgets_words(name, monkeypatch):
-    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 40)
+    monkeypatch.setattr(tokens, "_REMEMBERED_IDS", 40)
+    monkeypatch.setattr(tokens, "_SLOTS", 16)
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
     encoder = Encoder(tokenizer.to_str())
     for text in [*ODD_TEXTS[1:], prose(900, 1), "\u00a0 \u2009 e \u0301 ΟΔΟΣ İ", *ODD_TEXTS[1:]]:
         assert np.frombuffer(encoder.encode([text.encode()])[0], ID_TYPE).tolist() == ids_of(tokenizer, text)
 
 
+def test_words_that_compete_for_a_slot_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(tokens, "_SLOTS", 64)
+    tokenizer = Tokenizer.from_file(queries.default_tokenizer_file())
+    encoder = Encoder(tokenizer.to_str())
+    for seed in range(5):
+        texts = [prose(300, seed), "", "\u00a0", prose(300, seed + 1)]
+        encoded = encoder.encode([text.encode() for text in texts])
+        assert [np.frombuffer(ids, ID_TYPE).tolist() for ids in encoded] == [ids_of(tokenizer, text) for text in texts]
+
+
 def test_the_sample_corpus(spark, sample_folder):
     tokenizer, expected = Tokenizer.from_file(queries.default_tokenizer_file()), []
     for key, text in column_by_id(sample_folder, "documents").items():
