@@ -15,6 +15,7 @@ from shiftmetrics.llm.packing_plan import Pattern, plan_sequences
 
 # A third of all pieces may be full ones, so those of one length are numbered in lanes, each sorted by one task.
 _LEAST_LANES, _MOST_PIECES_PER_LANE = 8192, 10_000
+_LANES_PER_BUNDLE = 32
 _OUTPUTS = ("sequence_id", "offset")
 _PLACES = "length long, first_rank long, end_rank long, first_sequence long, each long, first_offset long"
 
@@ -70,11 +71,20 @@ def _lane(lanes: list[int]) -> Column:
 
 
 def _ranked_by_length(rows: DataFrame) -> DataFrame:
-    """Add ``rank``, which numbers the pieces of each length from 0."""
-    up_to_lane = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
-    lanes = rows.groupBy("length", "lane").count().withColumn("before", up_to_lane - F.col("count"))
+    """Add ``rank``, which numbers the pieces of each length from 0. Its lanes are added up a bundle at a time."""
+    lanes = rows.groupBy("length", "lane").count().withColumn("bundle", F.expr(f"lane div {_LANES_PER_BUNDLE}"))
+    bundles = lanes.groupBy("length", "bundle").agg(F.sum("count").alias("count"))
+    starts = (
+        lanes.withColumn("in_bundle", _count_before("lane", "length", "bundle"))
+        .join(bundles.withColumn("before", _count_before("bundle", "length")), ["length", "bundle"])
+        .selectExpr("length", "lane", "before + in_bundle AS before")
+    )
     in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("row.doc_id", "row.piece"))
-    return rows.join(lanes, ["length", "lane"]).withColumn("rank", F.col("before") + in_lane - 1)
+    return rows.join(starts, ["length", "lane"]).withColumn("rank", F.col("before") + in_lane - 1)
+
+
+def _count_before(order: str, *within: str) -> Column:
+    return F.sum("count").over(Window.partitionBy(*within).orderBy(order)) - F.col("count")
 
 
 def _places(patterns: Iterable[Pattern]) -> Iterator[tuple[int, ...]]:
