@@ -16,8 +16,8 @@ from shiftmetrics.llm.words import AS_WRITTEN, Words
 
 ID_TYPE = np.dtype("<u4")
 
-# A Python worker remembers the ids of some two million words, in about 100 MB.
-_REMEMBERED_IDS, _SLOTS = 1 << 23, 1 << 22
+# A Python worker remembers the ids of over a million words, in about 60 MB.
+_REMEMBERED_IDS, _SLOTS = 6 << 20, 1 << 21
 _SLOT = np.dtype([("hash", np.uint64), ("start", np.int32), ("count", np.int32)])
 _WORDS_PER_CALL = 256
 _SPACING_PROBE = " One  two,\tthree.\n\n4 's (five)\r\nsix "
