@@ -1,5 +1,7 @@
 """Stored tables: replacing, merging, recovering from a stop, and looking rows up."""
 
+import atexit
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -138,3 +140,15 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_only_a_temporary_folder_of_the_library_goes_when_the_process_ends(tmp_path, monkeypatch):
+    at_exit = []
+    monkeypatch.setattr(atexit, "register", lambda *call, **options: at_exit.append(partial(*call, **options)))
+    context = SimpleNamespace(master="local[1]", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
+    settings = ({"spark.checkpoint.dir": str(tmp_path)}, {})
+    given, own = (Path(shared_folder(SimpleNamespace(conf=conf, sparkContext=context))) for conf in settings)
+    assert given == tmp_path and own.is_dir()
+    for clean_up in at_exit:
+        clean_up()
+    assert given.is_dir() and not own.exists()
