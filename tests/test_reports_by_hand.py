@@ -258,3 +258,32 @@ def test_the_inventory_tells_silent_unknown_and_ungrouped_nodes(expect):
     rows = [("a", "web", *heard, "ok"), ("b", None, *heard, "no_group"), ("c", None, *heard, "unknown")]
     metrics = [message for node in "abc" for message in hourly(node, [1, "nan"])]
     expect("node_inventory_audit", [*rows, ("d", "web", 0, 0, None, "silent")], metrics, specs)
+
+
+def test_a_node_has_the_group_of_its_last_record(expect):
+    specs = [
+        Message(node_record("a", "late"), hour(1)),
+        Message(node_record("a", "early") + node_record("b", "first") + "\n" + node_record("b", "second"), hour(0)),
+        Message(node_record("c", None), hour(0), partition=1),
+        Message(node_record("c", "web"), hour(0), partition=0),
+        # The second record is cut off on purpose.
+        Message(node_record("A", "db") + node_record("d", "db")[:-3]),
+        SUNDAY_NIGHT,
+    ]
+    expect("node_groups_load", [("a", "late"), ("b", "second"), ("c", None), ("A", "db")], specs=specs)
+
+
+def test_a_batch_lookup_matches_exactly_and_merges_nothing(expect):
+    wanted = [stored_row("puerta00", hour(22), 1.0)] * 2 + [stored_row("puerta00", hour(22), None, "idle", count=0)]
+    others = [stored_row(node, hour(22), 2.0) for node in ("Puerta00", "puerta00 ")]
+    others += [(fecha, *wanted[0][1:]) for fecha in ("2025-10-20T22:30", "2025-10-20T23:00")]
+    expect("batch_view_lookup", wanted, batch_store=wanted + others)
+
+
+def test_sql_labels_the_seconds_on_both_sides_of_the_end_of_a_week(expect):
+    metrics = [sample("a", 1, at(seconds=-1)), sample("a", 1, MONDAY), sample("b", "nan", MONDAY)]
+    rows = [
+        (1_760_918_399, "2025-10-19T23:00", "23:00:00", "23:59:59", 167, 1),
+        (1_760_918_400, "2025-10-20T00:00", "00:00:00", "00:00:00", 0, 2),
+    ]
+    expect("sql_time_conversions", rows, metrics)
