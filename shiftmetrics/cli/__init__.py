@@ -8,20 +8,22 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from shiftmetrics.cli import batch, named, serving, streams
-from shiftmetrics.cli.arguments import UsageError, add_pairs
+from shiftmetrics.cli.arguments import Command, UsageError, add_pairs
 from shiftmetrics.plans.specs.shifts import InvalidShiftError
 from shiftmetrics.session import build_session
 from shiftmetrics.stores.table import FlatFolderError
 
+COMMANDS = (*batch.COMMANDS, *streams.COMMANDS, *serving.COMMANDS, *named.COMMANDS)
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all commands."""
-    parser = argparse.ArgumentParser(prog="shiftmetrics", description=__doc__, fromfile_prefix_chars="@")
+
+def build_parser(program: str, description: str, commands: Sequence[Command]) -> argparse.ArgumentParser:
+    """The parser of a program with these commands."""
+    parser = argparse.ArgumentParser(prog=program, description=description, fromfile_prefix_chars="@")
     add_pairs(parser, "--conf", "a Spark setting")
-    commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
-    for command in (*batch.COMMANDS, *streams.COMMANDS, *serving.COMMANDS, *named.COMMANDS):
+    subparsers = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
+    for command in commands:
         summary = inspect.getdoc(command.run)
-        subparser = commands.add_parser(
+        subparser = subparsers.add_parser(
             command.name, help=summary, description=summary, formatter_class=argparse.RawDescriptionHelpFormatter
         )
         for add_arguments in command.arguments:
@@ -30,9 +32,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def execute(parser: argparse.ArgumentParser, argv: Sequence[str] | None, spark: SparkSession | None) -> None:
     """Run one command, on ``spark`` if given. Arguments are checked before a session is started."""
-    parser = build_parser()
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("shiftmetrics").setLevel(logging.INFO)
@@ -40,3 +41,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         args.run(spark or build_session(dict(args.conf)), args)
     except (UsageError, InvalidShiftError, FlatFolderError) as error:
         parser.exit(2, f"{parser.prog}: error: {error}\n")
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one of the monitoring commands."""
+    execute(build_parser("shiftmetrics", __doc__, COMMANDS), argv, spark)
