@@ -11,6 +11,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from shiftmetrics.llm.words import LOWER_CASE, Words, mix, run_starts
 
 _SHINGLES_AT_ONCE = 512
+_HALF_BITS = np.uint64(32)
 
 
 def shingle_sets(texts: Sequence[bytes], width: int) -> list[np.ndarray]:
@@ -36,8 +37,11 @@ def shingle_sets(texts: Sequence[bytes], width: int) -> list[np.ndarray]:
 class CirculantMinHash:
     """``bands`` x ``rows`` MinHash coordinates from only two permutations of a universe of shingle positions.
 
-    The first permutation scatters a set's positions. Coordinate ``k`` is the least value that the second one,
-    shifted circularly by ``k``, takes on them. All coordinates of one shingle therefore lie side by side in memory.
+    The first permutation scatters a set's positions. Coordinate ``k`` is the shingle on which the second one, shifted
+    circularly by ``k``, is least. All values of one shingle therefore lie side by side in memory.
+
+    The least values themselves would make poor coordinates: in a large corpus, long texts that have nothing in common
+    would agree on such small numbers by chance. As it is, two sets share a bucket only if they share shingles.
     """
 
     bands: int = 40
@@ -50,13 +54,16 @@ class CirculantMinHash:
         return (1 - similarity**self.rows) ** self.bands
 
     def signature(self, shingles: np.ndarray) -> np.ndarray:
-        """All coordinates of one set."""
-        scatter, shifted = self._permutations
-        positions = scatter[shingles % np.uint64(self.universe)]
-        least = np.full(self.bands * self.rows, self.universe, np.uint32)
+        """All coordinates of a sorted set; 0 for an empty one. Of shingles that share a position the least counts."""
+        shifts = np.arange(self.bands * self.rows)
+        if not len(shingles):
+            return np.zeros(len(shifts), np.uint64)
+        (scatter, shifted), (unscatter, uncircle) = self._permutations, self._inverses
+        places = ((shingles >> _HALF_BITS) * np.uint64(self.universe) >> _HALF_BITS).view(np.int64)
+        positions, least = scatter[places], np.full(len(shifts), self.universe, np.uint32)
         for start in range(0, len(positions), _SHINGLES_AT_ONCE):
             np.minimum(least, shifted[positions[start : start + _SHINGLES_AT_ONCE]].min(axis=0), out=least)
-        return least
+        return shingles[places.searchsorted(unscatter.take(uncircle[least] - shifts, mode="wrap"))]
 
     def buckets(self, sets: Sequence[np.ndarray]) -> np.ndarray:
         """For each set and band, a signed hash of the band's number and coordinates."""
@@ -71,3 +78,9 @@ class CirculantMinHash:
         random, size = np.random.default_rng(self.seed), self.bands * self.rows
         scatter, circle = (random.permutation(self.universe).astype(np.uint32) for _ in range(2))
         return scatter, sliding_window_view(np.resize(circle, self.universe + size - 1), size)
+
+    @cached_property
+    def _inverses(self) -> np.ndarray:
+        (scatter, shifted), inverses = self._permutations, np.empty((2, self.universe), np.uint32)
+        inverses[0, scatter] = inverses[1, shifted[:, 0]] = np.arange(self.universe)
+        return inverses

@@ -12,8 +12,16 @@ from tests.llm import brute_force
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, by_id, column_by_id, documents, edited, prose
 
 COLUMNS = ("n_shingles", "component_id", "kept")
-# Every set gets the same buckets, so one pivot has to be backed by the exact filter for all other pairs.
-ONE_BUCKET = CirculantMinHash(universe=1)
+
+
+def one_bucket() -> CirculantMinHash:
+    """Every set gets the same bucket, so one pivot has to be backed by the exact filter for all other pairs."""
+
+    class OneBucket(CirculantMinHash):
+        def buckets(self, sets):
+            return np.zeros((len(sets), 1), np.int64)
+
+    return OneBucket()
 
 
 def tangled_texts() -> list[str | None]:
@@ -32,7 +40,7 @@ def test_the_sample_corpus(spark, sample_folder):
     assert by_id(queries.near_duplicates(spark, sample_folder), *COLUMNS) == expected
 
 
-@pytest.mark.parametrize("minhash", [CirculantMinHash(), ONE_BUCKET])
+@pytest.mark.parametrize("minhash", [CirculantMinHash(), one_bucket()])
 def test_families_chains_and_shared_passages(spark, as_if_large, minhash):
     texts = tangled_texts()
     groups = near_duplicate_groups(documents(spark, texts), minhash=minhash)
@@ -60,8 +68,25 @@ def test_coordinates_agree_as_often_as_the_sets_overlap_and_pairs_at_the_thresho
     minhash, chance, agreement = CirculantMinHash(), np.random.default_rng(0), []
     for _ in range(500):
         pool = chance.integers(1 << 63, size=400, dtype=np.uint64)
-        left, right = pool[:350], pool[50:]
+        left, right = np.sort(pool[:350]), np.sort(pool[50:])
         agreement.append(np.mean(minhash.signature(left) == minhash.signature(right)))
         assert np.equal(*minhash.buckets([left, right])).any()
     assert np.mean(agreement) == pytest.approx(0.75, abs=0.01)
     assert np.var(agreement) < 1.2 * 0.75 * 0.25 / 160
+
+
+@pytest.mark.parametrize("size", [1, 40, 3000])
+def test_a_coordinate_is_the_first_shingle_under_the_shifted_permutation(size):
+    universe, chance = 1000, np.random.default_rng(0)
+    scatter, circle = (chance.permutation(universe).tolist() for _ in range(2))
+    shingles = np.sort(chance.integers(1 << 64, size=size, dtype=np.uint64))
+    positions = {shingle: scatter[(shingle >> 32) * universe >> 32] for shingle in shingles.tolist()}
+    expected = [min((circle[(at + shift) % universe], s) for s, at in positions.items())[1] for shift in range(160)]
+    assert CirculantMinHash(universe=universe).signature(shingles).tolist() == expected
+
+
+def test_long_texts_with_nothing_in_common_share_no_bucket():
+    chance = np.random.default_rng(0)
+    sets = [np.sort(chance.integers(1 << 64, size=200_000, dtype=np.uint64)) for _ in range(60)]
+    buckets = CirculantMinHash().buckets(sets)
+    assert len(np.unique(buckets)) == buckets.size
