@@ -5,24 +5,26 @@ All but the last return the columns of ``docs``. Empty input gives empty output;
 stage, and pass unchanged through the next three if those are called by themselves.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftmetrics.llm.decontamination import decontaminate
-from shiftmetrics.llm.frames import carried
+from shiftmetrics import files
+from shiftmetrics.llm.cleaning import without_benchmark_passages, without_junk, without_repeated_passages
 from shiftmetrics.llm.near_duplicates import drop_near_duplicates
-from shiftmetrics.llm.packing import pack
-from shiftmetrics.llm.quality_rules import apply_quality_rules, learn_quality_rules
+from shiftmetrics.llm.packing import assemble_sequences, pack
+from shiftmetrics.llm.quality_rules import learn_quality_rules
 from shiftmetrics.llm.queries import SEQUENCE_TOKENS, default_tokenizer_file, read_table
-from shiftmetrics.llm.substring_dedup import remove_repeated_passages
 from shiftmetrics.llm.tokens import tokenize_into_pieces
+from shiftmetrics.session import build_session
 from shiftmetrics.workspace import new_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the fixed rules reject, or the rules learned from the folder's labelled documents."""
     rules = learn_quality_rules(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
-    return _restored(apply_quality_rules(_set_aside(docs), rules).where("kept"), "text")
+    return without_junk(docs, rules)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,14 +34,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occur earlier in the corpus, and drop the documents that consist of nothing else."""
-    cleaned = remove_repeated_passages(_set_aside(docs))
-    return _restored(cleaned.where("n_removed = 0 OR n_removed < n_words"), "clean_text")
+    return without_repeated_passages(docs)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of the folder's test items, and drop the documents that consist mostly of them."""
-    cleaned = decontaminate(_set_aside(docs), read_table(spark, sf_dir, "benchmark"))
-    return _restored(cleaned.where("kept"), "clean_text")
+    return without_benchmark_passages(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,24 +59,37 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all ``STAGES`` to the folder's documents. Each result is written to the shared folder and read again."""
-    docs, folder = read_table(spark, sf_dir, "documents"), new_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, progress: str | None = None) -> DataFrame:
+    """Apply all ``STAGES`` to the folder's documents. Each result is written as Parquet and read again.
+
+    Results go to ``progress``, or else to the shared folder. Given the ``progress`` of a stopped run on the same data,
+    a run goes on at the first unfinished stage. Every attempt at a stage has its own folder, so none is overwritten.
+    """
+    docs, folder, finished = read_table(spark, sf_dir, "documents"), progress or new_folder(spark, "corpus"), True
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        attempt = _last_attempt(spark, f"{folder}/{name}")
+        finished = finished and files.exists(spark, f"{folder}/{name}/attempt-{attempt}/_SUCCESS")
+        if not finished:
+            attempt += 1
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}/attempt-{attempt}")
+        docs = spark.read.parquet(f"{folder}/{name}/attempt-{attempt}")
     return docs
 
 
-def _set_aside(docs: DataFrame) -> DataFrame:
-    """The id and the text, with the rest of the row in a struct, where no operator's output can replace a column."""
-    return docs.select("doc_id", "text", carried(docs, ()).withField("text", F.lit("")).alias("original"))
+def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Turn the documents of a data folder into packed training sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, metavar="PATH", help="the folder with documents, labels and benchmark")
+    parser.add_argument("--output", required=True, metavar="PATH", help="a new Parquet folder for the sequences")
+    parser.add_argument("--progress", metavar="PATH", help="keep each stage's result here, and resume from it")
+    args = parser.parse_args(argv)
+    assemble_sequences(run(spark or build_session(), args.data, args.progress)).write.parquet(args.output)
+
+
+def _last_attempt(spark: SparkSession, stage_folder: str) -> int:
+    numbers = (path.rpartition("/attempt-")[2] for path in files.children(spark, stage_folder))
+    return max((int(number) for number in numbers if number.isdigit()), default=0)
 
 
-def _restored(judged: DataFrame, text: str) -> DataFrame:
-    """The original columns around the column ``text``. Where that has changed, ``n_chars`` is counted again."""
-    row = F.col("original").withField("text", F.col(text))
-    if "n_chars" in judged.schema["original"].dataType.names:
-        recounted = F.when(F.col(text) != F.col("text"), F.length(text)).otherwise(F.col("original.n_chars"))
-        row = row.withField("n_chars", recounted)
-    return judged.select(row.alias("row")).select("row.*")
+if __name__ == "__main__":
+    main()

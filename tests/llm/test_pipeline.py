@@ -54,6 +54,30 @@ def test_the_sample_corpus_end_to_end(spark, sample_folder):
     assert pieces.exceptAll(packed.select(pieces.columns)).isEmpty()
 
 
+def test_a_stopped_run_goes_on_at_its_unfinished_stage(spark, tmp_path, monkeypatch):
+    documents(spark, ["one", "two words"]).write.parquet(f"{tmp_path}/documents.parquet")
+    calls = []
+
+    def shout(spark, docs, sf_dir):
+        calls.append("shout")
+        return docs.withColumn("text", F.upper("text"))
+
+    def pack_at_second_try(spark, docs, sf_dir):
+        calls.append("pack")
+        packed = corpus_pipeline.pack_sequences(spark, docs, sf_dir)
+        return packed.where(F.assert_true(F.lit(calls.count("pack") > 1), "made-up failure").isNull())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("shouting", shout), ("packing", pack_at_second_try)])
+    arguments = ["--data", str(tmp_path), "--output", f"{tmp_path}/out", "--progress", f"{tmp_path}/progress"]
+    with pytest.raises(Exception, match="made-up failure"):
+        corpus_pipeline.main(arguments, spark)
+    corpus_pipeline.main(arguments, spark)
+    assert calls == ["shout", "pack", "pack"]
+    (sequence,) = spark.read.parquet(f"{tmp_path}/out").collect()
+    ids = by_id(tokenize_into_pieces(documents(spark, ["ONE", "TWO WORDS"]), queries.default_tokenizer_file()), "ids")
+    assert sorted(sequence.doc_ids) == [0, 1] and sequence.ids == b"".join(ids[key] for key in sequence.doc_ids)
+
+
 @pytest.mark.parametrize("name", STAGES)
 def test_a_stage_by_itself_on_no_rows_and_on_odd_ones(spark, sample_folder, name):
     schema = f"{DOCUMENTS}, lang string, n_chars long, original string, row int"
