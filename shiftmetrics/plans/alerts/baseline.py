@@ -17,8 +17,8 @@ _KEY = ("grupo", "indicador")
 def clip_outliers(series: DataFrame, specs: Specs, deviations: float = 3.0, most_passes: int = 10) -> DataFrame:
     """Mean and deviation per group and indicator after repeatedly discarding values far from the mean.
 
-    A group whose extremes are within bounds is settled. Each pass hands on only the surviving values of the other
-    groups, so later passes read less and less.
+    Equal values are counted first, so the passes work on distinct values and not on readings. A group whose extremes
+    are within bounds is settled. Each pass hands on only the surviving values of the other groups.
     """
 
     def is_near(value: str) -> str:
@@ -28,7 +28,7 @@ def clip_outliers(series: DataFrame, specs: Specs, deviations: float = 3.0, most
     is_open = f"NOT ({is_settled})"
     survives = F.expr(is_near("valor"))
 
-    values = materialize(specs.with_group(series).select(*_KEY, "valor"))
+    values = materialize(specs.with_group(series).groupBy(*_KEY, "valor").agg(F.count("*").alias("uses")))
     figures = _describe(values).withColumn("samples", F.col("kept"))
     outcomes = []
     while len(outcomes) < most_passes:
@@ -37,8 +37,8 @@ def clip_outliers(series: DataFrame, specs: Specs, deviations: float = 3.0, most
             break
         outcomes.append(figures.where(is_settled))
         unsettled = Lookup(figures.where(is_open), _KEY, measured["open_size"])
-        survivors = unsettled.attach(values.select(*_KEY, "valor"), "inner", where=survives)
-        values = materialize(survivors.select(*_KEY, "samples", "valor"))
+        survivors = unsettled.attach(values.select(*_KEY, "valor", "uses"), "inner", where=survives)
+        values = materialize(survivors.select(*_KEY, "samples", "valor", "uses"))
         figures = _describe(values, "samples")
 
     numbered = (outcome.withColumn("rounds", F.lit(passes)) for passes, outcome in enumerate([*outcomes, figures]))
@@ -46,14 +46,15 @@ def clip_outliers(series: DataFrame, specs: Specs, deviations: float = 3.0, most
 
 
 def _describe(values: DataFrame, *carried: str) -> DataFrame:
+    """The figures of each group's counted values. Squares are summed about the mean, where they can't cancel."""
+    means = values.groupBy(*_KEY).agg(F.expr("sum(uses * valor) / sum(uses) AS mean"))
     figures = (
-        "count(*) AS kept",
-        "avg(valor) AS mean",
-        "if(min(valor) < max(valor), stddev_samp(valor), 0D) AS deviation",
+        "sum(uses) AS kept",
+        "if(count(*) > 1, sqrt(sum(uses * pow(valor - mean, 2)) / (sum(uses) - 1)), 0D) AS deviation",
         "min(valor) AS low",
         "max(valor) AS high",
     )
-    return values.groupBy(*_KEY, *carried).agg(*map(F.expr, figures))
+    return Lookup.of(means, *_KEY).attach(values, "inner").groupBy(*_KEY, *carried, "mean").agg(*map(F.expr, figures))
 
 
 def robust_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

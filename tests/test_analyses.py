@@ -87,6 +87,13 @@ def test_clipping_stops_after_ten_passes(spark):
     assert_same_rows(clipped, [(name, *clip_by_hand(values[name])) for name in values])
 
 
+def test_clipping_weighs_equal_values_and_keeps_a_small_spread_on_a_high_level(spark):
+    values = {"weighed": [1.0] * 30 + [2.0] * 3 + [50.0], "high": [1e12 + n % 3 for n in range(60)] + [1e18]}
+    readings = [("n", name, at(seconds=index), value) for name in values for index, value in enumerate(values[name])]
+    clipped = clip_outliers(frame(spark, readings, READINGS), specs_of(spark)).drop("grupo")
+    assert_same_rows(clipped, [(name, *clip_by_hand(values[name])) for name in values])
+
+
 def test_level_shifts_equal_segmenting_by_hand(spark, any_folder):
     nodes = select(
         any_folder,
