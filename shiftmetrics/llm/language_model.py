@@ -11,11 +11,12 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftmetrics.llm.batches import annotate, chunks, map_batches, share, slices, text_bytes
-from shiftmetrics.llm.frames import settle
+from shiftmetrics.llm.frames import carried, settle
 from shiftmetrics.llm.window_network import WindowNetwork
 from shiftmetrics.llm.words import AS_WRITTEN, Words, mix, run_starts
 
@@ -24,33 +25,36 @@ _LOOKS, _LOOK_CLASSES = 2048, 64
 _OWN_INPUTS, _OWN_CLASSES = 2048, 64
 _BEYOND_TEXT = _LOOKS + _OWN_INPUTS
 _WORDS_COUNTED_AT_ONCE = 4_000_000
+# Logs of counts are summed as whole multiples of this, so that the order of the rows doesn't change a score.
+_LOG_UNIT = 2.0**-28
+_PARTIAL_SCORES = "n_tokens long, log_likelihood double, rare_keys array<long>, rare_uses array<int>"
+_OUTPUTS = ("n_tokens", "log_likelihood", "pseudo_perplexity")
 
 
 class Vocabulary:
-    """The frequent words of a corpus. All other words of a look class share what is left of it equally."""
+    """The frequent words of a corpus. Any other word is rare, and has the share of a single use here."""
 
     def __init__(self, frequent: pa.Table, totals: pa.Table):
-        """``frequent``: ``key`` and ``uses``, commonest first. ``totals``: ``look_class``, ``uses`` and ``words``."""
+        """``frequent``: ``key`` and ``uses``, commonest first. ``totals``: ``look_class`` and ``uses``."""
         keys, uses = frequent["key"].to_numpy(), frequent["uses"].to_numpy()
         looks, ranks = keys % _LOOK_CLASSES, np.arange(len(keys))
         classes = np.where(ranks < _OWN_CLASSES, _LOOK_CLASSES + ranks, looks)
-
-        def rare(column: str, of_frequent: np.ndarray | None) -> np.ndarray:
-            """Per look class, with one unseen word added so that no probability is 0."""
-            of_all = np.bincount(totals["look_class"].to_numpy(), totals[column].to_numpy(), _LOOK_CLASSES)
-            return of_all - np.bincount(looks, of_frequent, _LOOK_CLASSES) + 1.0
-
+        look_uses = np.bincount(totals["look_class"].to_numpy(), totals["uses"].to_numpy(), _LOOK_CLASSES)
         class_uses = np.bincount(classes, uses, _LOOK_CLASSES).astype(np.float64)
-        class_uses[:_LOOK_CLASSES] += rare("uses", uses)
+        # Each look class has one use by an unseen word, so that no probability is 0.
+        class_uses[:_LOOK_CLASSES] += look_uses - np.bincount(looks, uses, _LOOK_CLASSES) + 1.0
         self.class_log_priors = np.log(class_uses / class_uses.sum())
-        rare_shares = rare("uses", uses) / rare("words", None) / class_uses[:_LOOK_CLASSES]
-        self._log_shares = np.log(np.concatenate([rare_shares, uses / class_uses[classes]]))
+        self._log_shares = np.log(np.concatenate([1 / class_uses[:_LOOK_CLASSES], uses / class_uses[classes]]))
         self._ranks = pd.Index(keys)
 
-    def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each word's input number, its class, and the log of its share of that class."""
+    def find(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's key and its rank, which is -1 for a rare word."""
         keys = _keys(words)
-        ranks, looks = self._ranks.get_indexer(keys), keys & (_LOOKS - 1)
+        return keys, self._ranks.get_indexer(keys)
+
+    def encode(self, keys: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word's input number, its class, and the log of its share of that class."""
+        looks = keys & (_LOOKS - 1)
         known, look_classes = ranks >= 0, looks & (_LOOK_CLASSES - 1)
         entries = np.where(known, _LOOK_CLASSES + ranks, look_classes)
         inputs = np.where(known & (ranks < _OWN_INPUTS), _LOOKS + ranks, looks)
@@ -58,8 +62,8 @@ class Vocabulary:
 
 
 @dataclass(frozen=True)
-class MaskedModel:
-    """Predicts a word from the ``reach`` words on either side. Its size doesn't depend on the corpus."""
+class Predictor:
+    """Predicts a word's class from the ``reach`` words on either side. Its size doesn't depend on the corpus."""
 
     vocabulary: Vocabulary
     network: WindowNetwork
@@ -67,19 +71,55 @@ class MaskedModel:
 
     def examples(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each word: the input numbers of its neighbours, its class, and the log of its share of that class."""
-        inputs, classes, log_shares = self.vocabulary.encode(words)
+        return self._examples(words, *self.vocabulary.find(words))
+
+    def partial_scores(self, texts: list[bytes]) -> dict:
+        """Each text's score as if the corpus had its rare words once, and their keys and uses in the text."""
+        words = Words(texts, AS_WRITTEN)
+        keys, ranks = self.vocabulary.find(words)
+        contexts, classes, log_shares = self._examples(words, keys, ranks)
+        total = words.sum_by_text(self.network.log_probabilities(contexts, classes) + log_shares)
+
+        keys, rows = keys[ranks < 0], words.rows[ranks < 0]
+        keys = keys[np.lexsort((keys, rows))]
+        starts = np.flatnonzero(run_starts(keys) | run_starts(rows))
+        bounds = np.searchsorted(rows[starts], np.arange(len(texts) + 1)).astype(np.int32)
+        return {
+            "n_tokens": words.counts,
+            "log_likelihood": total,
+            "rare_keys": pa.ListArray.from_arrays(bounds, keys[starts]),
+            "rare_uses": pa.ListArray.from_arrays(bounds, np.diff(starts, append=len(keys)).astype(np.int32)),
+        }
+
+    def _examples(self, words: Words, keys: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        inputs, classes, log_shares = self.vocabulary.encode(keys, ranks)
         places = np.arange(len(words)) + self.reach * (words.rows + 1)
         spaced = np.full(len(words) + self.reach * (len(words.counts) + 1), _BEYOND_TEXT)
         spaced[places] = inputs
         sides = [spaced[places + step] for step in range(-self.reach, self.reach + 1) if step]
         return np.column_stack(sides), classes, log_shares
 
+
+@dataclass(frozen=True)
+class MaskedModel(Predictor):
+    """A predictor with ``counts``, the ``key`` and ``uses`` of every word of the corpus, which stay distributed."""
+
+    counts: DataFrame
+
+    def shared_predictor(self) -> Broadcast:
+        """Broadcast all but the counts."""
+        return share(self.counts.sparkSession, Predictor(self.vocabulary, self.network, self.reach))
+
     def score(self, texts: list[bytes]) -> dict:
-        """The number of words and the summed log probability of each text."""
-        words = Words(texts, AS_WRITTEN)
-        contexts, classes, log_shares = self.examples(words)
-        total = words.sum_by_text(self.network.log_probabilities(contexts, classes) + log_shares)
-        return {"n_tokens": words.counts, "log_likelihood": total}
+        """The number of words and the summed log probability of each of a few texts. A call scans the counts."""
+        partial = self.partial_scores(texts)
+        keys, uses = (partial[name].flatten().to_numpy() for name in ("rare_keys", "rare_uses"))
+        wanted = self.counts.sparkSession.createDataFrame(pa.table({"key": keys}))
+        found = self.counts.join(F.broadcast(wanted), "key", "semi").toArrow()
+        in_corpus = pd.Series(found["uses"].to_numpy(), found["key"].to_numpy()).reindex(keys, fill_value=1)
+        rows = partial["rare_keys"].value_parent_indices().to_numpy()
+        gains = np.bincount(rows, uses * np.log(in_corpus.to_numpy()), len(texts))
+        return {"n_tokens": partial["n_tokens"], "log_likelihood": partial["log_likelihood"] + gains}
 
 
 def train_masked_model(
@@ -91,11 +131,15 @@ def train_masked_model(
     parts. In each, every task trains a copy on its own documents, and Spark averages the copies by the examples they
     saw. The model therefore depends a little on the partitioning, but a task that is run again gives the same copy.
 
+    The ``vocabulary_size`` commonest words are broadcast. The counts of all others are joined when texts are scored.
+
     Words are parted by ASCII white space and taken as written. Repeated rows count as often as they occur. A corpus
     without words gives a model to which all words are equally likely.
     """
-    vocabulary = _count_vocabulary(docs.select(text_bytes()), vocabulary_size)
-    model = MaskedModel(vocabulary, WindowNetwork(_BEYOND_TEXT + 1, 2 * reach, vocabulary.class_log_priors), reach)
+    counts = _count_words(docs.select(text_bytes()))
+    vocabulary = _commonest(counts, vocabulary_size)
+    network = WindowNetwork(_BEYOND_TEXT + 1, 2 * reach, vocabulary.class_log_priors)
+    model = MaskedModel(vocabulary, network, reach, counts)
     for part in range(merges):
         texts = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(merges)) == part).select(text_bytes())
         averaged = _averaged_copies(texts, model, mask_rate, seed=part)
@@ -104,13 +148,33 @@ def train_masked_model(
 
 
 def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
-    """Add ``n_tokens``, ``log_likelihood`` (natural log, summed) and ``pseudo_perplexity``, without a shuffle.
+    """Add ``n_tokens``, ``log_likelihood`` (natural log, summed) and ``pseudo_perplexity``.
 
-    A null or empty text has a log likelihood of 0 and a null perplexity. Every row is scored by itself.
+    A null or empty text has a log likelihood of 0 and a null perplexity. Every row is scored by itself. A word that
+    the model's corpus lacks counts as used once.
     """
-    shared = share(docs.sparkSession, model)
-    scored = annotate(docs, lambda batch: shared.value.score(batch), "n_tokens long, log_likelihood double")
-    return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+    shared, digest = model.shared_predictor(), F.sha2(text_bytes(), 256).alias("digest")
+    partial = annotate(docs.select("text"), lambda batch: shared.value.partial_scores(batch), _PARTIAL_SCORES)
+    # Stored, so that the rows keep their numbers.
+    partial = settle(partial.select("*", digest, F.monotonically_increasing_id().alias("number")).drop("text"))
+    total = F.col("log_likelihood") + F.coalesce("gain", F.lit(0.0))
+    scores = (
+        partial.join(_rare_word_gains(partial, model.counts), "number", "left")
+        .groupBy("digest")
+        .agg(F.max("n_tokens").alias("n_tokens"), F.max(total).alias("log_likelihood"))
+    )
+    # Stored first, so that Spark is free to split the rows of a text that has very many copies.
+    scored = docs.select(carried(docs, _OUTPUTS), digest).join(settle(scores), "digest", "left")
+    perplexity = F.exp(-F.try_divide("log_likelihood", "n_tokens"))
+    return scored.withColumn("pseudo_perplexity", perplexity).select("row.*", *_OUTPUTS)
+
+
+def _rare_word_gains(partial: DataFrame, counts: DataFrame) -> DataFrame:
+    """By ``number``, the ``gain`` in log likelihood from the counts of a text's rare words. A count of 1 adds none."""
+    in_texts = partial.selectExpr("number", "inline(arrays_zip(rare_keys, rare_uses)) AS (key, uses)")
+    log_uses = F.rint(F.log("uses") / _LOG_UNIT).cast("long").alias("log_uses")
+    joined = in_texts.join(counts.where("uses > 1").select("key", log_uses), "key")
+    return joined.groupBy("number").agg((F.sum(F.col("uses") * F.col("log_uses")) * _LOG_UNIT).alias("gain"))
 
 
 def _keys(words: Words) -> np.ndarray:
@@ -127,14 +191,17 @@ def _words_of(batches: Iterable[pa.RecordBatch]) -> Iterator[Words]:
             yield Words(batch["text"][rows].to_pylist(), AS_WRITTEN)
 
 
-def _count_vocabulary(texts: DataFrame, size: int) -> Vocabulary:
+def _count_words(texts: DataFrame) -> DataFrame:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys in chunks(map(_keys, _words_of(batches)), _WORDS_COUNTED_AT_ONCE):
             keys.sort()
             starts = np.flatnonzero(run_starts(keys))
             yield pa.record_batch({"key": keys[starts], "uses": np.diff(starts, append=len(keys))})
 
-    counts = settle(map_batches(texts, count, "key long, uses long").groupBy("key").agg(F.sum("uses").alias("uses")))
+    return settle(map_batches(texts, count, "key long, uses long").groupBy("key").agg(F.sum("uses").alias("uses")))
+
+
+def _commonest(counts: DataFrame, size: int) -> Vocabulary:
     kinds = counts.groupBy(F.pmod("key", F.lit(_LOOK_CLASSES)).alias("look_class"), F.expr("int(log2(uses)) AS power"))
     totals = kinds.agg(F.sum("uses").alias("uses"), F.count("*").alias("words")).toArrow()
     # Only words that can be among the commonest go to the one task that picks them. One seen once never is.
@@ -145,7 +212,7 @@ def _count_vocabulary(texts: DataFrame, size: int) -> Vocabulary:
 
 def _averaged_copies(texts: DataFrame, model: MaskedModel, mask_rate: float, seed: int) -> pa.Table:
     """The ``index`` and mean ``value`` of every parameter; no rows if no task had an example."""
-    shared = share(texts.sparkSession, model)
+    shared = model.shared_predictor()
 
     def masked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         random = np.random.default_rng(seed)

@@ -1,6 +1,7 @@
 """The masked model is a proper distribution, learns from both sides, and prefers real word order."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -62,3 +63,23 @@ def test_a_score_covers_all_words_and_does_not_depend_on_neighbouring_rows(spark
         assert tokens == len(brute_force.words(texts[key]))
         assert total == pytest.approx(model.score([(texts[key] or "").encode()])["log_likelihood"][0], rel=1e-5)
         assert perplexity == (pytest.approx(np.exp(-total / tokens)) if tokens else None)
+
+
+def test_words_beyond_the_vocabulary_get_their_exact_share(spark, as_if_large):
+    # Made-up words: 250 of the 300 are repeated, and the vocabulary holds 80.
+    corpus = [f"word{number}" for number in range(300) for _ in range(1 + number % 6)]
+    random.Random(0).shuffle(corpus)
+    texts = [" ".join(corpus[start::5]) for start in range(5)]
+    model = train_masked_model(documents(spark, texts), vocabulary_size=80)
+    _, classes, _ = model.examples(Words([" ".join(corpus).encode()], AS_WRITTEN))
+    uses, class_uses = Counter(corpus), Counter(classes.tolist()) + Counter(range(64))
+
+    texts += [texts[0], "word1 word1 unseen word1", ""]
+    scored = score_pseudo_likelihood(documents(spark, texts), model).collect()
+    assert sorted(row.text for row in scored) == sorted(texts)
+    for row in scored:
+        contexts, classes, _ = model.examples(Words([row.text.encode()], AS_WRITTEN))
+        shares = [uses.get(word, 1) / class_uses[kind] for word, kind in zip(row.text.split(), classes)]
+        expected = model.network.log_probabilities(contexts, classes).sum() + np.log(shares).sum()
+        assert row.log_likelihood == pytest.approx(expected, rel=1e-6)
+        assert model.score([row.text.encode()])["log_likelihood"][0] == pytest.approx(expected, rel=1e-6)
