@@ -18,7 +18,8 @@ def propagate(edges: DataFrame, seeds: DataFrame, *, damping: float = 0.85, tole
 
     A seed starts with 1, and every host passes ``damping`` of what it gets to its neighbours in equal parts.
     That is PageRank in units of one seed's restart mass, so a threshold means the same in graphs of any size.
-    Only newly arrived mass is passed on, until no host gains more than ``tolerance`` in a pass.
+    Only newly arrived mass is passed on, until all hosts together gain at most ``tolerance`` in a pass: many small gains
+    can meet again at one host. The ranks then lack at most ``tolerance * damping / (1 - damping)`` in total.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be at least 0 and below 1, and tolerance above 0")
@@ -31,7 +32,7 @@ def propagate(edges: DataFrame, seeds: DataFrame, *, damping: float = 0.85, tole
         )
         both = ranks.withColumn("fresh", F.lit(0.0)).unionByName(passed.withColumn("rank", F.col("fresh")))
         summed = both.groupBy("host", "trusted").agg(F.sum("rank").alias("rank"), F.sum("fresh").alias("fresh"))
-        ranks, measured = settle_measured(summed, gain=F.max("fresh"))
+        ranks, measured = settle_measured(summed, gain=F.sum("fresh"))
         gain = measured["gain"] or 0.0
     return ranks.groupBy("host").agg(
         F.expr("sum(if(trusted, rank, 0D)) AS trust"), F.expr("sum(if(trusted, 0D, rank)) AS distrust")
