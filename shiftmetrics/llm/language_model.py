@@ -123,11 +123,11 @@ class MaskedModel(Predictor):
 
 
 def train_masked_model(
-    docs: DataFrame, *, vocabulary_size: int = 1 << 17, reach: int = 2, mask_rate: float = 0.15, merges: int = 3
+    docs: DataFrame, *, vocabulary_size: int = 1 << 17, reach: int = 2, merges: int = 3
 ) -> MaskedModel:
     """Count all words of ``docs``, then train the network for one epoch over all of them, on the executors.
 
-    As usual for masked models, training hides ``mask_rate`` of the words of every text. The epoch has ``merges``
+    Every word of every text is an example, to be predicted from its neighbours alone. The epoch has ``merges``
     parts. In each, every task trains a copy on its own documents, and Spark averages the copies by the examples they
     saw. The model therefore depends a little on the partitioning, but a task that is run again gives the same copy.
 
@@ -142,7 +142,7 @@ def train_masked_model(
     model = MaskedModel(vocabulary, network, reach, counts)
     for part in range(merges):
         texts = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(merges)) == part).select(text_bytes())
-        averaged = _averaged_copies(texts, model, mask_rate, seed=part)
+        averaged = _averaged_copies(texts, model, seed=part)
         model.network.parameters[averaged["index"].to_numpy()] = averaged["value"].to_numpy()
     return model
 
@@ -210,7 +210,7 @@ def _commonest(counts: DataFrame, size: int) -> Vocabulary:
     return Vocabulary(contenders.orderBy(F.desc("uses"), "key").limit(size).toArrow(), totals)
 
 
-def _averaged_copies(texts: DataFrame, model: MaskedModel, mask_rate: float, seed: int) -> pa.Table:
+def _averaged_copies(texts: DataFrame, model: MaskedModel, seed: int) -> pa.Table:
     """The ``index`` and mean ``value`` of every parameter; no rows if no task had an example."""
     shared = model.shared_predictor()
 
@@ -218,8 +218,8 @@ def _averaged_copies(texts: DataFrame, model: MaskedModel, mask_rate: float, see
         random = np.random.default_rng(seed)
         for words in _words_of(batches):
             contexts, classes, _ = shared.value.examples(words)
-            hidden = random.permutation(np.flatnonzero(random.random(len(words), np.float32) < mask_rate))
-            yield contexts[hidden], classes[hidden]
+            order = random.permutation(len(words))
+            yield contexts[order], classes[order]
 
     def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values, seen = shared.value.network.trained(masked(batches))

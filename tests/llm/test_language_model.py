@@ -83,3 +83,13 @@ def test_words_beyond_the_vocabulary_get_their_exact_share(spark, as_if_large):
         expected = model.network.log_probabilities(contexts, classes).sum() + np.log(shares).sum()
         assert row.log_likelihood == pytest.approx(expected, rel=1e-6)
         assert model.score([row.text.encode()])["log_likelihood"][0] == pytest.approx(expected, rel=1e-6)
+
+
+def test_every_position_is_a_training_example(spark):
+    # The words fit one step of training, so their order doesn't matter.
+    text = prose(300, 1)
+    docs = documents(spark, [text]).coalesce(1)
+    untrained, trained = (train_masked_model(docs, merges=merges) for merges in (0, 1))
+    contexts, classes, _ = untrained.examples(Words([text.encode()], AS_WRITTEN))
+    expected, seen = untrained.network.trained([(contexts, classes)])
+    assert seen == 300 and np.abs(trained.network.parameters - expected).max() < 1e-3
