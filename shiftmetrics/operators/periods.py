@@ -1,75 +1,97 @@
 """Statistics of a node's series over arbitrary, possibly overlapping periods.
 
-Joining periods to readings would touch a busy node's readings once per period. Instead the readings are summed
-up in nested cells of time, and each period is put together from the coarsest cells that fit in it: wide ones in
-the middle, and single seconds only at its two ends. So the work per period and series is bounded, however long
-the period is and however densely the series is sampled.
+Joining periods to readings would move a busy node's readings once per period. Instead a block of a series is one
+row, which meets its node's periods as a list. A period's ends are found in it by bisection, and its statistics are
+put together from those of whole *chunks* of readings in the middle and from single readings at its two ends. So the
+work per period, series and block grows only with the square root of the block's readings.
 """
 
-from itertools import pairwise
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftmetrics.functions.clock import DAY, HOUR, MINUTE
-from shiftmetrics.functions.statistics import statistics_of
 from shiftmetrics.operators.lookup import Lookup
-from shiftmetrics.operators.ordered import in_time_blocks
+from shiftmetrics.operators.series import SERIES_BLOCK, packed_readings
 from shiftmetrics.schemas import SERIES
+from shiftmetrics.workspace import materialize
 
-# Cell widths in seconds. Each divides the next, and the last is longer than any time of ten digits.
-_WIDTHS = (1, 5 * MINUTE, HOUR, 6 * HOUR, 2 * DAY, 64 * DAY, 128_000 * DAY)
-_BLOCK = 8 * DAY
+_PERIODS_PER_LIST = 1024
+_FOLDS = {"min": "array_min({})", "sum": "aggregate({}, 0D, (total, term) -> total + term)", "max": "array_max({})"}
 
 
-def period_parts(readings: DataFrame, periods: DataFrame) -> DataFrame:
-    """For each period (``nodo``, ``start``, ``end``) and ``indicador``: the statistics of the cells that make it up.
+def period_parts(readings: DataFrame, periods: DataFrame, lead_seconds: int = 0) -> DataFrame:
+    """For each period (``nodo``, ``start``, ``end``) and ``indicador``: its statistics in each block of the series.
 
-    The other columns of ``periods`` are passed on. Group by them and ``indicador``, and combine the statistics.
+    ``lead_avg`` and ``lead_count`` describe the ``lead_seconds`` before the start. The other columns of ``periods``
+    are passed on. Group by them and ``indicador``, and combine the statistics; a part that is ``whole`` is its
+    group's only one, and needn't be shuffled for that.
     """
+    blocks = materialize(packed_readings(readings))
+    lists = Lookup.of(_period_lists(periods, blocks, lead_seconds), "nodo", "block")
+    located = f"""transform(periods, p -> struct(
+        p.own, {_readings_before("p.lead")} AS lead, {_readings_before("p.since")} AS low,
+        {_readings_before("p.until")} AS high))"""
+    parts = f"""transform(filter({located}, p -> p.lead < p.high), p -> struct(
+        p.own,
+        {_fold("min", "p.low", "p.high")} AS min,
+        {_mean("p.low", "p.high")} AS avg,
+        {_fold("max", "p.low", "p.high")} AS max,
+        bigint(p.high - p.low) AS count,
+        {_mean("p.lead", "p.low")} AS lead_avg,
+        bigint(p.low - p.lead) AS lead_count))"""
+    met = _with_chunks(lists.attach(blocks, "inner"))
+    return met.selectExpr(*SERIES, "whole", f"inline({parts})").select("own.*", "*").drop("own")
+
+
+def _period_lists(periods: DataFrame, blocks: DataFrame, lead_seconds: int) -> DataFrame:
+    """For each ``block`` in which a ``nodo`` has readings, the ``periods`` that touch it, in lists of bounded size."""
     passed_on = [column for column in periods.columns if column not in ("nodo", "start", "end")]
-    cells = ", ".join(
-        f"struct({width} AS width, {_down('second', parent)} AS parent, {_down('second', width)} AS cell)"
-        for width, parent in pairwise(_WIDTHS)
-    )
-    # With a block's cells in one task, the caller's aggregate combines most of a period before its shuffle.
-    summed = (
-        in_time_blocks(readings, _BLOCK)
-        .repartition(*SERIES, "block")
-        .selectExpr("*", "unix_seconds(ts) AS second")
-        .selectExpr(*SERIES, "block", "valor", f"inline(array({cells}))")
-        .groupBy(*SERIES, "block", "width", "parent", "cell")
-        .agg(*statistics_of())
+    since, until = _next_second("start"), _next_second("end")
+    lead = since - lead_seconds
+    first, last = F.floor(lead / SERIES_BLOCK), F.floor((until - 1) / SERIES_BLOCK)
+    period = F.struct(F.struct(*passed_on).alias("own"), lead.alias("lead"), since.alias("since"), until.alias("until"))
+    number = F.row_number().over(Window.partitionBy("nodo", "block").orderBy("start"))
+    return (
+        periods.where(since <= until)
+        .join(blocks.select("nodo", "block").distinct(), "nodo")
+        .where(F.col("block").between(first, last))
+        .withColumn("list", F.ceil(number / _PERIODS_PER_LIST))
+        .groupBy("nodo", "block", "list", (first == last).alias("whole"))
+        .agg(F.collect_list(period).alias("periods"))
+        .drop("list")
     )
-    # Stretches begin and end on their cells' boundaries, so a cell lies wholly inside or outside each.
-    stretches = Lookup.of(_stretches(periods, passed_on), "nodo", "width", "parent")
-    return stretches.attach(summed, "inner", where=F.expr("low <= cell AND cell < high"))
 
 
-def _stretches(periods: DataFrame, passed_on: list[str]) -> DataFrame:
-    """Per cell ``width``, the cells before a period's first whole ``parent`` cell, and those after its last one."""
-    levels = ", ".join(f"struct({width} AS width, {parent}L AS wider)" for width, parent in pairwise(_WIDTHS))
-    return (
-        periods.select(*passed_on, "nodo", _next_second("start").alias("since"), _next_second("end").alias("until"))
-        .selectExpr("*", f"inline(array({levels}))")
-        .selectExpr("*", f"{_up('since', 'width')} AS head", f"{_down('until', 'width')} AS tail_end")
-        .selectExpr("*", f"least({_up('head', 'wider')}, tail_end) AS head_end")
-        .selectExpr("*", f"greatest({_down('tail_end', 'wider')}, head_end) AS tail")
-        .selectExpr("*", "stack(2, head, head_end, tail, tail_end) AS (low, high)")
-        .where("low < high")
-        .selectExpr(*passed_on, "nodo", "width", f"{_down('low', 'wider')} AS parent", "low", "high")
+def _with_chunks(blocks: DataFrame) -> DataFrame:
+    """Add each fold of every ``width`` values in a row, and the falling ``steps`` of a bisection."""
+    chunk = "slice(values, place, width)"
+    return blocks.selectExpr("*", "int(sqrt(size(values))) AS width").selectExpr(
+        "*",
+        "transform(sequence(length(bin(size(values))) - 1, 0, -1), bit -> shiftleft(1, bit)) AS steps",
+        *(
+            f"transform(sequence(1, size(values), width), place -> {fold.format(chunk)}) AS chunk_{name}"
+            for name, fold in _FOLDS.items()
+        ),
     )
 
 
-def _next_second(ts: str) -> Column:
-    """The first whole second not before ``ts``, brought within the times that samples can have."""
-    second = F.unix_seconds(ts) + (F.pmod(F.unix_micros(ts), 1_000_000) > 0).cast("bigint")
-    return F.least(F.greatest(second, F.lit(0)), F.lit(_WIDTHS[-1] - _WIDTHS[-2]))
+def _readings_before(second: str) -> str:
+    return f"aggregate(steps, 0, (found, step) -> if(get(seconds, found + step - 1) < {second}, found + step, found))"
+
 
+def _fold(name: str, low: str, high: str) -> str:
+    """One of the folds over the values from place ``low``, counted from 0, up to but not including ``high``."""
+    first, end = f"int(({low} + width - 1) DIV width)", f"int({high} DIV width)"
+    pieces = f"""concat(
+        slice(values, {low} + 1, {first} * width - {low}),
+        slice(chunk_{name}, {first} + 1, {end} - {first}),
+        slice(values, {end} * width + 1, {high} % width))"""
+    return _FOLDS[name].format(f"if({high} - {low} <= width, slice(values, {low} + 1, {high} - {low}), {pieces})")
 
-def _down(second: str, width: int | str) -> str:
-    return f"{second} DIV {width} * {width}"
 
+def _mean(low: str, high: str) -> str:
+    return f"if({low} < {high}, {_fold('sum', low, high)} / ({high} - {low}), NULL)"
 
-def _up(second: str, width: str) -> str:
-    return _down(f"({second} + {width} - 1)", width)
+
+def _next_second(ts: str) -> Column:
+    """The first whole second not before ``ts``."""
+    return F.unix_seconds(ts) + (F.pmod(F.unix_micros(ts), 1_000_000) > 0).cast("bigint")

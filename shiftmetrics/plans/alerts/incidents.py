@@ -19,26 +19,26 @@ def compare_with_day_before(tickets: DataFrame, samples: DataFrame, run_time: da
     Tickets that are still open last until ``run_time``.
     """
     opened, closed = F.col("opened_at"), F.coalesce("closed_at", instant(run_time))
-    day_before = F.timestamp_micros(F.unix_micros(opened) - DAY * 1_000_000)
-    phases = F.stack(F.lit(2), F.lit(True), opened, closed, F.lit(False), day_before, opened)
     periods = tickets.where(F.col("nodo").isNotNull() & (opened < closed)).select(
-        "ticket_id", "nodo", phases.alias("during", "start", "end")
+        "ticket_id", "nodo", opened.alias("start"), closed.alias("end")
     )
-    spans = Lookup.of(periods.groupBy("nodo").agg(F.min("start").alias("start"), F.max("end").alias("end")), "nodo")
+    day_before = F.timestamp_micros(F.unix_micros(F.min("start")) - DAY * 1_000_000)
+    spans = Lookup.of(periods.groupBy("nodo").agg(day_before.alias("start"), F.max("end").alias("end")), "nodo")
     relevant = spans.attach(samples, "left_semi", where=F.col("ts").between(F.col("start"), F.col("end")))
 
-    during, count = F.col("during"), F.col("count")
-    return (
-        period_parts(readings(relevant), periods)
-        .groupBy("ticket_id", "indicador", "nodo")
+    key = ("ticket_id", "indicador", "nodo")
+    parts = period_parts(readings(relevant), periods, lead_seconds=DAY)
+    combined = (
+        parts.where("NOT whole")
+        .groupBy(*key)
         .agg(
-            F.sum(F.when(during, count)).alias("samples"),
-            weighted_mean("avg", F.when(during, count)).alias("avg_during"),
-            F.max(F.when(during, F.col("max"))).alias("max_during"),
-            weighted_mean("avg", F.when(~during, count)).alias("avg_before"),
+            F.sum("count").alias("samples"),
+            weighted_mean("avg", F.col("count")).alias("avg_during"),
+            F.max("max").alias("max_during"),
+            weighted_mean("lead_avg", F.col("lead_count")).alias("avg_before"),
         )
-        .where(F.col("samples").isNotNull())
     )
+    return combined.union(parts.where("whole").select(*key, "count", "avg", "max", "lead_avg")).where("samples > 0")
 
 
 def incident_context(spark: SparkSession, data_dir: str, run_time: datetime = datetime(2025, 10, 28, 20)) -> DataFrame:
