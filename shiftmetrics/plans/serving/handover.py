@@ -10,10 +10,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftmetrics.functions.clock import HOUR, floor_time
 from shiftmetrics.functions.statistics import combined_statistics, statistics_of
 from shiftmetrics.functions.time_labels import hour_label
+from shiftmetrics.operators.hourly import with_hour
 from shiftmetrics.operators.labels import Specs
-from shiftmetrics.operators.lookup import Lookup
 from shiftmetrics.plans.batch.nightly import run_nightly
 from shiftmetrics.plans.serving.upkeep import compact_speed_rows
 from shiftmetrics.schemas import SERIES, UNASSIGNED, VIEW_KEY
@@ -23,11 +24,11 @@ from shiftmetrics.stores.views import BatchView, SpeedView
 from shiftmetrics.streaming.replay import replay
 from shiftmetrics.streaming.runner import Schedule
 from shiftmetrics.streaming.speed import start_speed_view
-from shiftmetrics.workspace import new_folder
+from shiftmetrics.workspace import materialize, new_folder
 
 DEFAULT_NIGHTS = tuple(datetime(2025, 10, day, 2) for day in (26, 27, 28))
 
-_SERIES_HOUR = ("hour_label", *SERIES)
+_SERIES_HOUR = ("hour", *SERIES)
 
 
 def hand_over(
@@ -36,27 +37,54 @@ def hand_over(
     """Run the nightly job, and return a new speed view without the samples it took. Continue the stream on that one.
 
     The stream must be stopped meanwhile. The old speed view isn't changed, so a failed handover can just be repeated.
+    Only days that lose samples are rewritten. The new view shares the others with the old ones, which must be kept
+    until ``compact_speed_rows`` has made a copy that stands alone.
     """
     run_nightly(appended_until(metric_messages, run_time), specs, batch, run_time)
-    return compact_speed_rows(uncounted_rows(batch, speed), destination)
+    if speed.is_flat():
+        return compact_speed_rows(uncounted_rows(batch, speed), destination)
+    overlapping, untouched = _split_days(batch, speed)
+    remaining = compact_speed_rows(materialize(_uncounted_in(overlapping, batch, speed)), destination)
+    remaining.share(speed, untouched)
+    return remaining
 
 
 def uncounted_rows(batch: BatchView, speed: SpeedView) -> DataFrame:
-    """The speed rows whose samples the batch view doesn't count. Only the days that both hold are compared."""
-    shared_days = batch.read(speed.partitions()).withColumnRenamed("fecha", "hour_label")
-    counted = shared_days.groupBy(*_SERIES_HOUR).agg(F.max("last_arrival").alias("counted_until"))
-    rows, is_counted = speed.read().withColumn("hour_label", hour_label("fecha")), F.expr("msg_time <= counted_until")
-    return Lookup.of(counted, *_SERIES_HOUR, salts=1).attach(rows, "left_anti", where=is_counted).drop("hour_label")
+    """The speed rows whose samples the batch view doesn't count. Only the days in which both overlap are compared."""
+    overlapping, untouched = _split_days(batch, speed)
+    return _uncounted_in(overlapping, batch, speed).union(speed.read(untouched)) if overlapping else speed.read()
+
+
+def _split_days(batch: BatchView, speed: SpeedView) -> tuple[list[str], list[str]]:
+    """The speed view's days with a row that arrived by the batch view's last arrival for that day, and the others."""
+    days = speed.partitions()
+    common = sorted(set(days).intersection(batch.partitions()))
+    first = speed.read(common).groupBy("window_day").agg(F.min("msg_time").alias("first_arrival"))
+    last = batch.read(common).groupBy("window_day").agg(F.max("last_arrival").alias("last_arrival"))
+    found = first.join(last, "window_day").where("first_arrival <= last_arrival").selectExpr("string(window_day)")
+    overlapping = [day for (day,) in found.collect()]
+    return overlapping, [day for day in days if day not in overlapping]
+
+
+def _uncounted_in(days: Sequence[str], batch: BatchView, speed: SpeedView) -> DataFrame:
+    # The join sorts by its keys, and a leading number compares much faster than text.
+    key_hash = F.xxhash64(*_SERIES_HOUR)
+    counted = with_hour(batch.read(days)).withColumn("key_hash", key_hash).alias("counted")
+    rows = speed.read(days).withColumn("hour", floor_time("fecha", HOUR)).withColumn("key_hash", key_hash)
+    same_key = " AND ".join(f"speed.{key} = counted.{key}" for key in ("key_hash", *_SERIES_HOUR))
+    is_counted = F.expr(f"{same_key} AND msg_time <= last_arrival")
+    return rows.alias("speed").join(counted.hint("merge"), is_counted, "left_anti").drop("hour", "key_hash")
 
 
 def serve_both(batch: BatchView, speed: SpeedView) -> DataFrame:
     """Hourly statistics over both views, with every sample counted once, and the number of values from each."""
     recent = (
         uncounted_rows(batch, speed)
-        .withColumn("fecha", hour_label("fecha"))
+        .withColumn("fecha", floor_time("fecha", HOUR))
         .fillna(UNASSIGNED, subset=["turno", "grupo"])
         .groupBy(*VIEW_KEY)
         .agg(*statistics_of())
+        .withColumn("fecha", hour_label("fecha"))
     )
     return (
         batch.rows()
