@@ -77,19 +77,21 @@ def runs(
     extremes_of: str | None = None,
     states: Column | None = None,
     least_samples: Column | int = 1,
+    weight: Column | int = 1,
 ) -> DataFrame:
     """One row per longest stretch of rows, consecutive by ``ts``, with equal ``state`` (null equals null).
 
     A run has its ``first_ts``, ``last_ts``, number of ``samples``, the ``next_ts`` of the row that ended it (null
     if none did), the ``block`` it began in, and the ``min`` and ``max`` of ``extremes_of``. Only runs of at least
     ``least_samples`` whose state meets the condition ``states`` are returned; the others are dropped early.
+    A row counts as ``weight`` samples.
     """
     wanted = F.lit(True) if states is None else states
     keep = wanted & (F.col("samples") >= least_samples)
     extremes = {"min": F.min, "max": F.max} if extremes_of else {}
 
     at_edge = F.col("opens_block") | F.col("next_ts").isNull()
-    too_short = F.col("begins") & F.col("ends") & (F.lit(1) < least_samples)
+    too_short = F.col("begins") & F.col("ends") & (F.lit(weight) < least_samples)
     within = Window.partitionBy(*keys, "block").orderBy("ts")
     fragments = (
         _with_run_marks(blocks, within, state)
@@ -99,7 +101,7 @@ def runs(
         .agg(
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
-            F.count("*").alias("samples"),
+            F.sum(F.lit(weight)).alias("samples"),
             F.max_by("next_ts", "ts").alias("next_ts"),
             F.bool_or("opens_block").alias("opens_block"),
             *(extreme(extremes_of).alias(name) for name, extreme in extremes.items()),

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from shiftmetrics.functions.clock import DAY, add_seconds, seconds_between, steps_since_epoch
 from shiftmetrics.operators.lines import arrived_within, parse_samples
-from shiftmetrics.operators.ordered import in_time_blocks, runs, so_far
+from shiftmetrics.operators.ordered import runs, so_far
+from shiftmetrics.operators.series import SERIES_BLOCK, packed_times
 from shiftmetrics.schemas import SERIES
 from shiftmetrics.sources.tables import DataFolder
 from shiftmetrics.workspace import materialize
@@ -20,43 +21,51 @@ def find_cadences(samples: DataFrame, steady_gaps: int = 6) -> DataFrame:
     short bursts begin none. A series that is never steady has one period with its commonest gap, ``usual_seconds``.
     A gap stands for as many ``expected`` samples as intervals fit in it, rounded, and at least one.
     """
-    gaps = materialize(_gaps(samples))
+    gaps = _gaps(samples)
     # A period is announced in each block that it touches, so that its gaps find it without a join on ranges.
-    blocks = F.explode(F.sequence(steps_since_epoch("from_ts", DAY), steps_since_epoch("to_ts", DAY))).alias("block")
+    first, last = (steps_since_epoch(bound, SERIES_BLOCK) for bound in ("from_ts", "to_ts"))
+    blocks = F.explode(F.sequence(first, last)).alias("block")
     announced = _periods(gaps, steady_gaps).select(
         *SERIES, blocks, F.col("from_ts").alias("ts"), F.struct(*_PERIOD).alias("period")
     )
     in_block = Window.partitionBy(*SERIES, "block").orderBy("ts", F.asc_nulls_first("gap"))
-    expected = "sum(greatest(1, (2 * gap + interval_seconds) DIV (2 * interval_seconds))) AS expected"
+    expected = "sum(repeats * greatest(1, (2 * gap + interval_seconds) DIV (2 * interval_seconds))) AS expected"
     return (
         gaps.unionByName(announced, allowMissingColumns=True)
         .withColumn("period", F.last("period", ignorenulls=True).over(so_far(in_block)))
         .where("gap IS NOT NULL")
-        .select(*SERIES, "period.*", "gap")
+        .select(*SERIES, "period.*", "gap", "repeats")
         .groupBy(*SERIES, *_PERIOD)
-        .agg(F.count("*").alias("arrived"), F.expr(expected))
+        .agg(F.sum("repeats").alias("arrived"), F.expr(expected))
         .withColumn("share", F.col("arrived") / F.col("expected"))
     )
 
 
 def _gaps(samples: DataFrame) -> DataFrame:
-    """Each distinct ``ts`` of a series but its last, with the ``gap`` in seconds to the next."""
-    within, across = Window.partitionBy(*SERIES, "block").orderBy("ts"), Window.partitionBy(*SERIES).orderBy("ts")
-    times = in_time_blocks(samples.select(*SERIES, "ts").distinct())
-    times = times.withColumns({"opens": F.lag("ts").over(within).isNull(), "next_ts": F.lead("ts").over(within)})
-    edges = times.where("opens OR next_ts IS NULL").withColumn("beyond", F.lead("ts").over(across))
-    crossing = edges.where("next_ts IS NULL").withColumn("next_ts", F.col("beyond")).drop("beyond")
-    gap = seconds_between("ts", "next_ts").alias("gap")
-    return times.union(crossing).where("next_ts IS NOT NULL").select(*SERIES, "block", "ts", gap)
+    """The seconds between a series' distinct times: from ``ts`` on, the same ``gap`` comes ``repeats`` times in a row.
+
+    The gap that leads out of a ``block`` always has a row of its own.
+    """
+    turns = """filter(sequence(0, size(seconds) - 1),
+        i -> coalesce(get(seconds, i + 1) - seconds[i] != seconds[i] - get(seconds, i - 1), true)) AS turns"""
+    from_turns = """inline(transform(turns, (i, turn) -> struct(
+        timestamp_seconds(seconds[i]) AS ts, get(seconds, i + 1) - seconds[i] AS gap,
+        coalesce(get(turns, turn + 1) - i, 1) AS repeats, i = 0 AS opens)))"""
+    stretches = materialize(packed_times(samples).selectExpr("*", turns).selectExpr(*SERIES, "block", from_turns))
+    across = Window.partitionBy(*SERIES).orderBy("ts")
+    edges = stretches.where("opens OR gap IS NULL").withColumn("beyond", F.lead("ts").over(across))
+    crossing = edges.where("gap IS NULL").withColumn("gap", seconds_between("ts", "beyond")).drop("beyond")
+    return stretches.union(crossing).where("gap IS NOT NULL").drop("opens")
 
 
 def _periods(gaps: DataFrame, steady_gaps: int) -> DataFrame:
-    steady = runs(gaps, SERIES, "gap", least_samples=steady_gaps).selectExpr(*SERIES, "block", "gap", "first_ts AS ts")
+    steady = runs(gaps, SERIES, "gap", least_samples=steady_gaps, weight=F.col("repeats"))
+    steady = steady.selectExpr(*SERIES, "block", "gap", "first_ts AS ts")
     intervals = materialize(runs(steady, SERIES, "gap").select(*SERIES, "gap", "first_ts", "next_ts"))
-    ends_at = add_seconds("ts", F.col("gap"))
+    ends_at = add_seconds("ts", F.col("gap") * F.col("repeats"))
     series = (
         gaps.groupBy(*SERIES, "gap")
-        .agg(F.count("*").alias("uses"), F.min("ts").alias("start"), F.max(ends_at).alias("end"))
+        .agg(F.sum("repeats").alias("uses"), F.min("ts").alias("start"), F.max(ends_at).alias("end"))
         .groupBy(*SERIES)
         .agg(
             F.min_by("gap", F.struct(-F.col("uses"), "gap")).alias("usual_seconds"),
