@@ -10,6 +10,7 @@ from shiftmetrics.schemas import UNASSIGNED
 _ANCHOR_LENGTH = 3
 # The anchor of masks with a wildcard near their start. No indicator contains white space.
 _ANY_START = " "
+_MASKS_WORTH_SEARCHING = 32
 
 
 class Rules:
@@ -40,17 +41,47 @@ class Rules:
         )
         self._filed = Lookup.of(filed, "anchor")
 
+    def covering_masks(self) -> list[str]:
+        """A few masks that match every indicator which a rule applies to, so that other lines needn't be parsed."""
+        masks = self._filed.rows.select("rule.mask").dropna().distinct().take(_MASKS_WORTH_SEARCHING + 1)
+        return [mask for (mask,) in masks] if len(masks) <= _MASKS_WORTH_SEARCHING else ["*"]
+
     def check(self, samples: DataFrame) -> DataFrame:
         """Give each sample once per rule that applies, with ``rule_id``, ``hits`` and whether it is a ``breach``.
 
         Samples need their node's ``grupo``. Those without a value are left out.
         """
+        matched = self._applying_to(samples.where(F.col("valor").isNotNull()))
+        return matched.select(*samples.columns, "rule_id", "hits", _breaches(F.col("valor")).alias("breach"))
+
+    def check_packed(self, blocks: DataFrame) -> DataFrame:
+        """Like ``check`` for ``packed_readings``, which meet the rules once per block instead of once per reading.
+
+        Gives the ``ts`` and ``valor`` of every breach, and of the first reading of each stretch without one in a block.
+        """
+        values = F.col("values")
+
+        def matters(place: Column) -> Column:
+            return (place == 0) | _breaches(F.get(values, place)) | _breaches(F.get(values, place - 1))
+
+        def reading(place: Column) -> Column:
+            ts, value = F.timestamp_seconds(F.get("seconds", place)), F.get(values, place)
+            return F.struct(ts.alias("ts"), value.alias("valor"), _breaches(value).alias("breach"))
+
+        has_breach = _breaches(F.array_min(values)) | _breaches(F.array_max(values))
+        places = F.sequence(F.lit(0), F.when(has_breach, F.size(values) - 1).otherwise(0))
+        checked = F.inline(F.transform(F.filter(places, matters), reading))
+        return self._applying_to(blocks).select(*blocks.drop("seconds", "values").columns, "rule_id", "hits", checked)
+
+    def _applying_to(self, rows: DataFrame) -> DataFrame:
         anchors = F.array(F.substring("indicador", 1, _ANCHOR_LENGTH), F.lit(_ANY_START))
-        probes = samples.where(F.col("valor").isNotNull()).withColumn("anchor", F.explode(anchors))
+        probes = rows.withColumn("anchor", F.explode(anchors))
         for_group = F.col("rule.grupo").isNull() | (F.col("rule.grupo") == F.coalesce("grupo", F.lit(UNASSIGNED)))
-        matched = self._filed.attach(probes, "inner", where=for_group & _mask_matches())
-        breach = ~F.col("valor").between(F.col("rule.lower_limit"), F.col("rule.upper_limit"))
-        return matched.select(*samples.columns, "rule_id", "hits", breach.alias("breach"))
+        return self._filed.attach(probes, "inner", where=for_group & _mask_matches())
+
+
+def _breaches(value: Column) -> Column:
+    return ~value.between(F.col("rule.lower_limit"), F.col("rule.upper_limit"))
 
 
 def _limit(name: str, none: float) -> Column:

@@ -8,9 +8,9 @@ from shiftmetrics.functions.time_labels import hour_label
 from shiftmetrics.operators.components import with_components
 from shiftmetrics.operators.labels import Specs
 from shiftmetrics.operators.lookup import Lookup
-from shiftmetrics.operators.ordered import in_time_blocks, runs, so_far
+from shiftmetrics.operators.ordered import runs, so_far
 from shiftmetrics.operators.rules import Rules
-from shiftmetrics.operators.series import readings
+from shiftmetrics.operators.series import packed_readings, readings
 from shiftmetrics.schemas import SERIES
 from shiftmetrics.sources.tables import DataFolder
 from shiftmetrics.workspace import materialize
@@ -18,7 +18,7 @@ from shiftmetrics.workspace import materialize
 
 def find_episodes(series: DataFrame, specs: Specs, rules: Rules) -> DataFrame:
     """Per rule and series, each unbroken run of breaching readings that is at least the rule's ``hits`` long."""
-    checked = in_time_blocks(rules.check(specs.with_group(series)))
+    checked = rules.check_packed(specs.with_group(packed_readings(series)))
     watch = ["rule_id", *SERIES, "hits", "grupo"]
     episodes = runs(checked, watch, "breach", extremes_of="valor", states=F.col("breach"), least_samples=F.col("hits"))
     return specs.with_shifts(episodes, at="first_ts").select(
@@ -69,8 +69,9 @@ def bundle_storms(samples: DataFrame, specs: Specs, rules: Rules) -> DataFrame:
 def threshold_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each sustained breach of a rule, with the node's group and the shifts on duty when it began."""
     data = DataFolder(spark, data_dir)
-    series = readings(data.samples())
-    return find_episodes(series, data.specs(), Rules(data.read("threshold_rules")))
+    rules = Rules(data.read("threshold_rules"))
+    series = readings(data.samples(indicators=rules.covering_masks()))
+    return find_episodes(series, data.specs(), rules)
 
 
 def alert_storms(spark: SparkSession, data_dir: str) -> DataFrame:
